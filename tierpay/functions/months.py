@@ -27,6 +27,10 @@ class Month(NamedTuple):
         """The month on a running count, on which neighbours differ by one."""
         return self.year * 12 + self.month - 1
 
+    @property
+    def name(self) -> str:
+        return calendar.Month(self.month).name.lower()
+
     @property
     def first_day(self) -> date:
         return date(self.year, self.month, 1)
@@ -39,6 +43,10 @@ class Month(NamedTuple):
         year, offset = divmod(self.number + months, 12)
         return Month(year, offset + 1)
 
+    def back(self, months: int) -> list[Month]:
+        """This month and that many before it, oldest first."""
+        return [self.plus(offset) for offset in range(-months, 1)]
+
     def checked(self) -> Month:
         """This month, or a ``ValueError`` if the calendar has no such month."""
         if self.year not in range(1, 10000) or self.month not in range(1, 13):

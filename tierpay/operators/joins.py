@@ -1,4 +1,7 @@
-"""Join preparation for large and skewed inputs."""
+"""Ways of combining DataFrames that hold up on large, skewed and dirty inputs."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +22,17 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``, so that repeats don't fan out."""
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equally named keys, letting null match null. The result has the left side's keys."""
+    theirs = {key: f"their_{key}" for key in keys}
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name, with null where a part lacks a column."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

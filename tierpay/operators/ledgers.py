@@ -22,11 +22,10 @@ r999         collection ratio  multiplier
 ===========  ================  ==========
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.operators.joins import stacked
 from tierpay.operators.keys import EMPLOYEE, RUN
 from tierpay.operators.payout import GROSS, NET
 from tierpay.run import ROLE_CODES, Run
@@ -108,8 +107,7 @@ def detail_invoices(invoices: DataFrame) -> DataFrame:
 
 def detail_ledger(parts: list[DataFrame], run: Run, scheme: Scheme) -> DataFrame:
     """Detail rows of all kinds in the ledger's layout."""
-    rows = reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
-    return _laid_out(_stamped(rows, run, scheme), DETAIL)
+    return _laid_out(_stamped(stacked(parts), run, scheme), DETAIL)
 
 
 def recap_ledger(spine: DataFrame, payouts: DataFrame, run: Run, scheme: Scheme) -> DataFrame:
@@ -126,7 +124,7 @@ def recap_ledger(spine: DataFrame, payouts: DataFrame, run: Run, scheme: Scheme)
     lines = F.when(F.isnull("employee_id"), F.array_repeat(F.lit(None), len(sections))).otherwise(
         F.array([line for section in sections.values() for line in section])
     )
-    employees = _stamped(spine.join(payouts, EMPLOYEE, "left"), run, scheme)
+    employees = _stamped(spine.join(payouts.drop("employee_name"), EMPLOYEE, "left"), run, scheme)
     return _laid_out(
         employees.select("*", F.expr("employee_name AS area_name"), F.inline(lines)), RECAP
     )

@@ -51,7 +51,7 @@ def scorecards(
     figures = ("qty", "amount", "outlet_gross", "new_outlet_gross", *COLLECTION)
     return (
         spine.groupBy(EMPLOYEE)
-        .agg(F.count("*").alias("spine_rows"))
+        .agg(F.count("*").alias("spine_rows"), F.min("employee_name").alias("employee_name"))
         .join(sold, EMPLOYEE, "left")
         .join(collections, EMPLOYEE, "left")
         .withColumns({name: or_zero(name) for name in figures})

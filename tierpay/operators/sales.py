@@ -70,6 +70,16 @@ def outlet_sales(customer_sales: DataFrame) -> DataFrame:
     return customer_sales.drop("branch", "depot")
 
 
+def monthly_buyers(sales: DataFrame) -> DataFrame:
+    """The months in which each customer's net ``amount`` is positive, with their ``sales_rows``."""
+    return (
+        sales.where("customer_key IS NOT NULL")
+        .groupBy(CUSTOMER)
+        .agg(*totals(amount="net_amount"), F.count("*").alias("sales_rows"))
+        .where("amount > 0")
+    )
+
+
 def pack_factor_blockers(sales: DataFrame, products: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Credited sales of products that can't be converted to packs, per run, region and product."""
     unusable = products.where("coalesce(pack_factor, 0) = 0")
