@@ -50,7 +50,7 @@ def sales_credit_reconciliation(
         .groupBy(*MONTH, F.expr(status))
         .agg(
             F.sum("sales_rows").alias("sales_rows"),
-            *totals(amount="sold", credited_amount=F.expr("sold * credits")),
+            *totals(amount="sold", credited_amount="sold * credits"),
         )
     )
 
@@ -77,7 +77,7 @@ def double_credit_audit(
         .join(owed, "customer_key", "left")
         .withColumns(
             {name: or_zero(name) for name in measures}
-            | {f"excess_{name}": or_zero(F.expr(f"{name} * (credits - 1)")) for name in measures}
+            | {f"excess_{name}": or_zero(f"{name} * (credits - 1)") for name in measures}
         )
     )
 
@@ -87,7 +87,9 @@ def next_month_returns(
 ) -> DataFrame:
     """For every month, how much of each rep's sales came back a month later, for clawbacks."""
     calculation = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme)
-    return returned_sales(calculation).drop("role")
+    return returned_sales(calculation).select(
+        *MONTH, "region", "employee_id", "sold", "returned", "return_share"
+    )
 
 
 def returned_sales(calculation: Calculation) -> DataFrame:
@@ -106,12 +108,10 @@ def returned_sales(calculation: Calculation) -> DataFrame:
         .withColumn("selling_month", selling_month)
         .withColumns(month_of_number("selling_month"))
         .groupBy(*CUSTOMER, "product_key")
-        .agg(
-            *totals(sold=F.expr("greatest(net_amount, 0)"), back=F.expr("greatest(-net_amount, 0)"))
-        )
+        .agg(*totals(sold="greatest(net_amount, 0)", back="greatest(-net_amount, 0)"))
         .where("sold > 0")
         .groupBy(CUSTOMER)
-        .agg(*totals("sold", returned=F.least("sold", "back")))
+        .agg(*totals("sold", returned="least(sold, back)"))
     )
     return (
         per_customer.join(customer_holders(calculation.portfolio), CUSTOMER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.months import VALID_MONTH, months_in
 from tierpay.operators.joins import broadcast_if_small, count_copies, stacked
-from tierpay.operators.keys import AREA
+from tierpay.operators.keys import AREA, MONTH
 from tierpay.operators.scoping import region_scope
 from tierpay.plans.calculation import Calculation
 from tierpay.run import DEFAULT_RUN, ROLES, Run
@@ -101,9 +101,9 @@ def assignment_conflicts(
         .selectExpr(*AREA, "inline(posts)")
         .withColumn("problem", F.expr(problem))
         .where("problem IS NOT NULL")
-        .join(affected, ["region", "area"], "left")
+        .join(affected, ["area", "region"], "left")
         .fillna({"customers": 0})
-        .select(*AREA, "role", "problem", "entries", "holders", "customers")
+        .select(*MONTH, "region", "area", "role", "problem", "entries", "holders", "customers")
     )
 
 

@@ -62,7 +62,7 @@ def recap_restatement(
     new = calculation.recap.selectExpr("'new' AS side", *line, *values)
     sides = ("old", "new")
     figures = {f"{side}_rows": F.count_if(F.col("side") == side) for side in sides} | {
-        f"{side}_{value}": total(F.when(F.col("side") == side, F.col(value)))
+        f"{side}_{value}": total(f"if(side = '{side}', {value}, 0)")
         for side in sides
         for value in values
     }

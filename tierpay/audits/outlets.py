@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.months import VALID_MONTH
 from tierpay.operators.clusters import clusters
-from tierpay.run import DEFAULT_RUN, MAIN, Run
+from tierpay.run import DEFAULT_RUN, Run
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import materialize
 
@@ -46,14 +46,14 @@ def doubtful_new_outlets(inputs: Inputs, run: Run) -> DataFrame:
     return claims.withColumn("signs", signs).where("signs > 0")
 
 
-def duplicate_outlet_clusters(spark: SparkSession, data_dir: str, entity: str = MAIN) -> DataFrame:
+def duplicate_outlet_clusters(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each customer key with the cluster of keys that are the same outlet registered again.
 
     Keys are linked by the same code, or by the same name in the same area. A cluster's first date
     shows when the outlet really began to trade.
     """
     customers = Inputs(spark, data_dir)["customers"].where(
-        (F.col("entity") == entity) & F.isnotnull("customer_key")
+        (F.col("entity") == run.entity) & F.isnotnull("customer_key")
     )
     by_code = customers.where("customer_code <> ''").selectExpr(
         "customer_key AS node", "struct(int(NULL), '', customer_code) AS link"

@@ -13,20 +13,25 @@ FIGURE = "decimal(25,6)"
 FACTOR = "decimal(9,6)"
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value as a figure, with 0 for null."""
-    return F.coalesce(value, F.lit(0)).cast(FIGURE)
+def figure(expression: str) -> Column:
+    """A SQL expression as a figure."""
+    return F.expr(f"CAST({expression} AS {FIGURE})")
 
 
-def total(value: Column | str) -> Column:
-    """The sum of a group as a figure, 0 if there is nothing to add."""
-    return or_zero(F.sum(value))
+def or_zero(expression: str) -> Column:
+    """A SQL expression as a figure, with 0 for null."""
+    return figure(f"coalesce({expression}, 0)")
 
 
-def totals(*names: str, **renamed: Column | str) -> list[Column]:
-    """``total`` of several columns, under their own names or under the keywords given."""
-    values = {**{name: name for name in names}, **renamed}
-    return [total(value).alias(name) for name, value in values.items()]
+def total(expression: str) -> Column:
+    """The sum of a SQL expression over a group as a figure, 0 if there is nothing to add."""
+    return or_zero(f"sum({expression})")
+
+
+def totals(*names: str, **expressions: str) -> list[Column]:
+    """The ``total`` of columns under their own names, and of expressions under their keywords."""
+    named = {name: name for name in names} | expressions
+    return [total(expression).alias(name) for name, expression in named.items()]
 
 
 def scaled(figure: Column, factor: Column) -> Column:
@@ -39,7 +44,7 @@ def ratio(achieved: Column, asked: Column) -> Column:
     # A full-width dividend makes Spark divide straight to six decimals. A narrower one gives a
     # quotient of thirteen, which the cast would round a second time.
     quotient = achieved.cast("decimal(38,6)") / asked
-    return F.when(F.least(achieved, asked) > 0, quotient).otherwise(0).cast(FIGURE)
+    return F.when((achieved > 0) & (asked > 0), quotient).otherwise(0).cast(FIGURE)
 
 
 def packs() -> Column:
@@ -47,8 +52,8 @@ def packs() -> Column:
     return F.expr("try_divide(CAST(net_qty AS decimal(38,19)), pack_factor)")
 
 
-def total_packs(fractions: Column | str) -> Column:
-    """The sum of ``packs`` as a figure, null if there is nothing to add."""
+def total_packs(fractions: str = "packs") -> str:
+    """The SQL expression that sums ``packs``, ready to be cast to a figure."""
     # Thirds of a pack add up to 0.999...9. Dropping the last five digits restores such sums, so
     # one that lies exactly on a half is rounded as exact arithmetic would round it.
-    return F.round(F.sum(fractions), 14).cast(FIGURE)
+    return f"round(sum({fractions}), 14)"

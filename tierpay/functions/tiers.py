@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import or_zero
+from tierpay.functions.decimals import FIGURE
 from tierpay.scheme import Ladder, OutletBonus
 
 BANDS = ("low", "middle", "high")
@@ -14,7 +14,7 @@ BANDS = ("low", "middle", "high")
 def tier_value(ladder: Ladder, achieved: Column) -> Column:
     """The value of the highest tier that ``achieved`` reaches, 0 below the lowest."""
     reached = [F.when(achieved >= tier.start, tier.value) for tier in reversed(ladder)]
-    return or_zero(F.coalesce(*reached))
+    return F.coalesce(*reached, F.lit(0)).cast(FIGURE)
 
 
 def role_rate(ladders: Mapping[str, Ladder], attainment: Column) -> Column:

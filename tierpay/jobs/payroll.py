@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, or_zero
+from tierpay.functions.decimals import FIGURE, figure, or_zero
 from tierpay.jobs.publish import logged
 from tierpay.operators.keys import MONTH, STORED_EMPLOYEE
 from tierpay.operators.ledgers import NET_CODES, SCORE_CODE, recap_value
@@ -48,11 +48,11 @@ def pay_lines(recap: DataFrame) -> DataFrame:
         .groupBy(STORED_EMPLOYEE)
         .agg(
             F.min("employee_name").alias("employee_name"),
-            *(value.alias(name) for name, value in found.items()),
+            *(F.expr(value).alias(name) for name, value in found.items()),
         )
         .withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in found)))
         .withColumns({name: or_zero(name) for name in found})
-        .withColumn("payout", F.expr(" + ".join(NET)).cast(FIGURE))
+        .withColumn("payout", figure(" + ".join(NET)))
         .select(*PAY_LINE)
     )
 

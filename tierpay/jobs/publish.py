@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from tierpay.operators.keys import RUN
 from tierpay.plans.calculation import Calculation
 from tierpay.run import ROLES, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
+from tierpay.sources.files import OwnFolder
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.ledgers import Ledgers, run_slice
+from tierpay.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +60,13 @@ def close_month(
 
 def publish_run(calculation: Calculation, ledgers: Ledgers) -> None:
     """Replace the slices of all of a calculation's runs in both ledgers, or in neither."""
-    calculation.keep("spine", "customer_sales")
-    where = run_slice(calculation.scope, calculation.scheme)
-    ledgers.replace(where, calculation.detail, calculation.recap)
+    spark = calculation.inputs.spark
+    scratch = OwnFolder(spark, shared_folder(spark))
+    try:
+        kept = copy(calculation).keep("spine", "customer_sales", under=scratch.path)
+        ledgers.replace(run_slice(kept.scope, kept.scheme), kept.detail, kept.recap)
+    finally:
+        scratch.discard()
 
 
 def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[int]]:

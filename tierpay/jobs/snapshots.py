@@ -34,9 +34,9 @@ class MasterHistory:
         inputs.check("customer_history", "product_history", "depots")
         concurrently(
             inputs.spark,
-            partial(self.customers.overwrite_partitions, inputs["customer_history"]),
-            partial(self.products.overwrite_partitions, inputs["product_history"]),
-            partial(self.depots.overwrite_partitions, inputs["depots"]),
+            partial(self.customers.create, inputs["customer_history"]),
+            partial(self.products.create, inputs["product_history"]),
+            partial(self.depots.create, inputs["depots"]),
         )
 
     def take_snapshot(self, inputs: Inputs, month: Month) -> None:

@@ -66,7 +66,7 @@ def _series(calculation: Calculation, month: Month) -> DataFrame:
     sales = calculation.inputs["monthly_sales"].where(up_to(month))
     holders = calculation.portfolio.where("employee_id IS NOT NULL").drop(*MONTH)
     quantities = [
-        or_zero(total_packs(F.when(F.col("age") == age, F.col("packs")))).alias(f"qty_{age}")
+        or_zero(total_packs(f"if(age = {age}, packs, NULL)")).alias(f"qty_{age}")
         for age in range(_MEMORY + 2)
     ]
     return (

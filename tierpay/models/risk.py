@@ -112,7 +112,7 @@ def _invoices_at_first_cutoff(receivables: DataFrame, scheme: Scheme) -> DataFra
     return (
         known.groupBy(*CUSTOMER, invoice_number(scheme), "cutoff_date")
         .agg(
-            *totals("paid", open_amount=F.expr("coalesce(due, 0) - coalesce(paid, 0)")),
+            *totals("paid", open_amount="coalesce(due, 0) - coalesce(paid, 0)"),
             F.max("due_date").alias("due_date"),
         )
         .withColumn("unpaid", F.expr("max_by(open_amount > 0, cutoff_date)").over(in_month))

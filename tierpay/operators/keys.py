@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 MONTH = ["year", "month"]
 RUN = [*MONTH, "role"]
-AREA = [*MONTH, "region", "area"]
-CUSTOMER = [*MONTH, "customer_key"]
-EMPLOYEE = [*RUN, "region", "employee_id"]
+
+# The most telling column leads, because Spark sorts on a prefix of the first key before it compares
+# whole rows.
+AREA = ["area", "region", *MONTH]
+CUSTOMER = ["customer_key", *MONTH]
+EMPLOYEE = ["employee_id", "region", *RUN]
 
 # The ledgers hold the role as a code, and the rows of several policy letters side by side.
 STORED_REGION = [*MONTH, "role_code", "letter_no", "region"]
@@ -19,4 +22,4 @@ STORED_EMPLOYEE = [*STORED_REGION, "employee_id"]
 
 def master_keys(master: DataFrame, *keys: str) -> list[str]:
     """The join keys of a master. One with ``year`` and ``month`` has its own rows for each month."""
-    return [*(name for name in MONTH if name in master.columns), *keys]
+    return [*keys, *(name for name in MONTH if name in master.columns)]

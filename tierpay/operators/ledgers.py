@@ -49,9 +49,9 @@ def incentive_code(line_code: int) -> str:
     return f"(role_code * 1000L + {line_code})"
 
 
-def recap_value(line_code: int, column: str) -> Column:
-    """Aggregate an employee's stored recap rows into one line's value: the greatest, or null."""
-    return F.expr(f"max({column}) FILTER (WHERE incentive_code = {incentive_code(line_code)})")
+def recap_value(line_code: int, column: str) -> str:
+    """The SQL aggregate for one line's value in an employee's recap rows: the greatest, or null."""
+    return f"max({column}) FILTER (WHERE incentive_code = {incentive_code(line_code)})"
 
 
 def detail_sales(outlet_sales: DataFrame) -> DataFrame:

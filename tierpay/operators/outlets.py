@@ -7,7 +7,7 @@ three bands, and three times towards the gate, or in none although its groups ad
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, or_zero, totals
+from tierpay.functions.decimals import figure, or_zero, totals
 from tierpay.functions.tiers import BANDS
 from tierpay.operators.keys import EMPLOYEE
 from tierpay.operators.tallies import ACTIVE, NEW, active_outlet_entry, new_outlet_entry, tally
@@ -17,6 +17,8 @@ from tierpay.scheme import OutletBonus, Scheme
 BAND_COUNTS = [f"{name}_outlets" for name in BANDS]
 BAND_PAY = [f"{name}_pay" for name in BANDS]
 
+_QUALIFYING_MANAGERS = "count(aam_id) FILTER (WHERE tariff_total > 0)"
+
 
 def outlet_bands(customer_sales: DataFrame, scheme: Scheme) -> DataFrame:
     """Distinct active outlets in each band, per employee and area manager."""
@@ -42,7 +44,7 @@ def new_outlet_bonus(tallies: DataFrame, scheme: Scheme) -> DataFrame:
 def outlet_bonus(tariffs: DataFrame, scheme: Scheme) -> DataFrame:
     """Each employee's active-outlet ``bonus``, with the figures behind it."""
     return tariffs.groupBy(EMPLOYEE).agg(
-        _qualifying_managers().alias("qualifying_aams"),
+        F.expr(_QUALIFYING_MANAGERS).alias("qualifying_aams"),
         *totals(*BAND_PAY),
         outlet_pay(scheme).alias("bonus"),
     )
@@ -54,12 +56,8 @@ def outlet_pay(scheme: Scheme) -> Column:
     A regional manager earns a flat sum for each area manager who passed the gate; everyone else
     earns the tariffs.
     """
-    flat = _qualifying_managers() * scheme.pay_per_qualifying_manager
-    return or_zero(F.when(F.col("role") == REGIONAL_MANAGER, flat).otherwise(F.sum("tariff_total")))
-
-
-def _qualifying_managers() -> Column:
-    return F.expr("count(aam_id) FILTER (WHERE tariff_total > 0)")
+    flat = f"{_QUALIFYING_MANAGERS} * {scheme.pay_per_qualifying_manager:f}"
+    return or_zero(f"if(role = '{REGIONAL_MANAGER}', {flat}, sum(tariff_total))")
 
 
 def _priced(tallies: DataFrame, bonus: OutletBonus, eligible: str, total_name: str) -> DataFrame:
@@ -69,5 +67,5 @@ def _priced(tallies: DataFrame, bonus: OutletBonus, eligible: str, total_name: s
         for name, count, tariff in zip(BAND_PAY, BAND_COUNTS, bonus.tariffs)
     }
     pay[total_name] = " + ".join(pay.values())
-    figures = {name: F.expr(f"CAST({value} AS {FIGURE})") for name, value in pay.items()}
+    figures = {name: figure(value) for name, value in pay.items()}
     return tallies.withColumns({"outlets": F.expr(outlets), **figures})

@@ -9,10 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, or_zero, ratio, scaled, totals
+from tierpay.functions.decimals import FIGURE, figure, ratio, scaled, totals
 from tierpay.functions.tiers import role_rate
 from tierpay.operators import outlets, tallies
 from tierpay.operators.commissions import group_pay, total_pay
+from tierpay.operators.joins import stacked
 from tierpay.operators.keys import EMPLOYEE
 from tierpay.scheme import Scheme
 
@@ -36,26 +37,23 @@ def scorecards(
         tallies.active_outlet_entry(scheme),
         tallies.new_outlet_entry(scheme),
     )
-    sold = (
-        outlets.new_outlet_bonus(outlets.outlet_tariffs(counted, scheme), scheme)
+    priced = outlets.new_outlet_bonus(outlets.outlet_tariffs(counted, scheme), scheme)
+    results = stacked([priced, collections]).where("employee_id IS NOT NULL")
+    # One aggregation over the stacked parts does the work of a chain of outer joins.
+    return (
+        stacked([spine, results])
         .groupBy(EMPLOYEE)
         .agg(
+            F.expr("count(employee_name) AS spine_rows"),
+            F.expr("min(employee_name) AS employee_name"),
             F.expr(
                 """collect_list(struct(product_group, qty, amount))
                    FILTER (WHERE product_group IS NOT NULL) AS group_sales"""
             ),
             outlets.outlet_pay(scheme).alias("outlet_gross"),
-            *totals("qty", "amount", new_outlet_gross="bonus"),
+            *totals("qty", "amount", *COLLECTION, new_outlet_gross="bonus"),
         )
     )
-    figures = ("qty", "amount", "outlet_gross", "new_outlet_gross", *COLLECTION)
-    return (
-        spine.groupBy(EMPLOYEE)
-        .agg(F.count("*").alias("spine_rows"), F.min("employee_name").alias("employee_name"))
-        .join(sold, EMPLOYEE, "left")
-        .join(collections, EMPLOYEE, "left")
-        .withColumns({name: or_zero(name) for name in figures})
-    )
 
 
 def component_totals(scorecards: DataFrame, sheets: DataFrame, scheme: Scheme) -> DataFrame:
@@ -66,7 +64,7 @@ def component_totals(scorecards: DataFrame, sheets: DataFrame, scheme: Scheme) -
     """
 
     def group_line(sold: Column) -> Column:
-        target = or_zero(F.col("group_targets")[sold["product_group"]])
+        target = F.col("group_targets")[sold["product_group"]]
         return _line(ratio(sold["qty"], target), sold["amount"])
 
     def total_line(target: Column) -> Column:
@@ -91,7 +89,7 @@ def component_totals(scorecards: DataFrame, sheets: DataFrame, scheme: Scheme) -
 def final_payout(components: DataFrame) -> DataFrame:
     """Apply the multiplier. ``payout`` is rounded once, so the net parts may miss it by a hair."""
     multiplier = F.col("multiplier")
-    gross = F.expr(" + ".join(GROSS)).cast(FIGURE)
+    gross = figure(" + ".join(GROSS))
     net = {name: scaled(F.col(part), multiplier) for name, part in zip(NET, GROSS)}
     return components.withColumns({**net, "gross": gross, "payout": scaled(gross, multiplier)})
 
@@ -104,4 +102,4 @@ def _earned(lines: Column, pay: Callable[[Column], Column]) -> Column:
     once = F.aggregate(
         lines, F.lit(0).cast(FIGURE), lambda earned, line: (earned + pay(line)).cast(FIGURE)
     )
-    return or_zero(once * F.col("spine_rows"))
+    return F.coalesce(once * F.col("spine_rows"), F.lit(0)).cast(FIGURE)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, packs, total_packs, totals
+from tierpay.functions.decimals import figure, packs, total_packs, totals
 from tierpay.operators.joins import broadcast_if_small
-from tierpay.operators.keys import CUSTOMER, EMPLOYEE, master_keys
+from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, RUN, master_keys
 from tierpay.operators.territories import credit
 
 # Customer keys that agree in all of these are one outlet to the employee who holds them.
@@ -59,8 +59,8 @@ def customer_sales(credited: DataFrame) -> DataFrame:
         .groupBy(*EMPLOYEE, *OUTLET, "product_group")
         .agg(
             F.expr("first_year = year AND first_month = month AS is_new"),
-            total_packs("packs").alias("qty"),
-            F.sum("net_amount").cast(FIGURE).alias("amount"),
+            figure(total_packs()).alias("qty"),
+            figure("sum(net_amount)").alias("amount"),
         )
     )
 
@@ -80,20 +80,25 @@ def monthly_buyers(sales: DataFrame) -> DataFrame:
     )
 
 
-def pack_factor_blockers(sales: DataFrame, products: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Credited sales of products that can't be converted to packs, per run, region and product."""
+def pack_factor_blockers(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, posts: DataFrame
+) -> DataFrame:
+    """Credited sales of products that can't be converted to packs, per run, region and product.
+
+    Such sales are rare, so they are followed to their holders without building the portfolio.
+    """
     unusable = products.where("coalesce(pack_factor, 0) = 0")
     keys = master_keys(products, "product_key")
-    sold = (
+    located = master_keys(customers, "customer_key")
+    return (
         sales.join(broadcast_if_small(unusable.select(keys)), keys, "left_semi")
         .groupBy(*CUSTOMER, "product_key")
         .agg(F.count("*").alias("sales_rows"), F.sum("net_amount").alias("amount"))
-    )
-    held = portfolio.select(*CUSTOMER, "role", "region")
-    return (
-        sold.join(held, CUSTOMER)
+        .join(customers.select(*located, "region", "area"), located)
+        .join(posts.select(*AREA, "role").distinct(), AREA)
+        .drop("area")
         .distinct()
-        .groupBy("year", "month", "role", "region", "product_key")
+        .groupBy(*RUN, "region", "product_key")
         .agg(
             F.sum("sales_rows").alias("sales_rows"),
             F.count("*").alias("customers"),

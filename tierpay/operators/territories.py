@@ -65,7 +65,7 @@ def portfolio(
         depot_names, master_keys(depot_names, "region"), "left"
     )
     return (
-        posts.join(customers, master_keys(customers, "region", "area"), "left")
+        posts.join(customers, master_keys(customers, "area", "region"), "left")
         .withColumn("region_name", F.coalesce("region_name", "depot_region_name"))
         .fillna({"aam_name": NO_NAME, "customer_name": NO_NAME})
         .drop("depot_region_name", "entity")

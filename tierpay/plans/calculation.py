@@ -82,9 +82,9 @@ class Calculation:
             *("monthly_sales", "receivables", "assignments", "targets", "depots", "item_groups"),
         )
 
-    def keep(self, *steps: str) -> Calculation:
+    def keep(self, *steps: str, under: str | None = None) -> Calculation:
         """Compute the named steps now, so that the steps built on them afterwards share the work."""
-        actions = [partial(materialize, getattr(self, step)) for step in steps]
+        actions = [partial(materialize, getattr(self, step), under) for step in steps]
         for step, rows in zip(steps, concurrently(self.inputs.spark, *actions)):
             setattr(self, step, rows)
         return self
@@ -152,7 +152,9 @@ class Calculation:
 
     @cached_property
     def blockers(self) -> DataFrame:
-        return sales.pack_factor_blockers(self.sales, self.masters.products, self.portfolio)
+        return sales.pack_factor_blockers(
+            self.sales, self.masters.products, self.customers, self.posts
+        )
 
     @cached_property
     def group_commission(self) -> DataFrame:

@@ -64,7 +64,9 @@ def area_hierarchy(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """The rep, area manager and regional manager of every sales area in the run's month."""
-    return Calculation(Inputs(spark, data_dir), run, scheme).hierarchy.drop(*MONTH)
+    return Calculation(Inputs(spark, data_dir), run, scheme).hierarchy.select(
+        "region", "area", "ae_id", "ae_name", "aam_id", "aam_name", "rbm_id", "rbm_name"
+    )
 
 
 def portfolio(
@@ -140,7 +142,9 @@ def outlet_bonus(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """The month's active-outlet bonus of everyone with credited sales, in all three roles."""
-    return Calculation(Inputs(spark, data_dir), run, scheme, roles=ROLES).outlet_bonus.drop(*MONTH)
+    return Calculation(Inputs(spark, data_dir), run, scheme, roles=ROLES).outlet_bonus.select(
+        "role", *_EMPLOYEE, "qualifying_aams", *BAND_PAY, "bonus"
+    )
 
 
 def new_outlet_bonus(
@@ -156,7 +160,10 @@ def invoice_receivables(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """Each employee's invoices at the month's last cutoff."""
-    return Calculation(Inputs(spark, data_dir), run, scheme).invoices.drop(*RUN, "cutoff_date")
+    return Calculation(Inputs(spark, data_dir), run, scheme).invoices.select(
+        *(*_EMPLOYEE, "employee_name", "customer_code", "customer_name"),
+        *("invoice_no", "due_date", "invoice_value", "due", "paid"),
+    )
 
 
 def collection_multiplier(

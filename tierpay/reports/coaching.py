@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, totals
+from tierpay.functions.decimals import FIGURE, figure, totals
 from tierpay.functions.months import up_to
 from tierpay.functions.tiers import band, next_tier, tier_value
 from tierpay.operators.commissions import group_pay
@@ -32,7 +32,7 @@ def next_tier_gap(
             "product_group",
             "attainment",
             F.col("next_tier").cast(FIGURE),
-            F.expr("next_tier * target - qty").cast(FIGURE).alias("missing_qty"),
+            figure("next_tier * target - qty").alias("missing_qty"),
             group_pay(F.col("amount"), better_rate).alias("extra_commission"),
         )
         .distinct()
@@ -94,12 +94,12 @@ def collection_worklist(
         .select(
             *_REP,
             F.col("next_tier").cast(FIGURE),
-            F.expr("next_tier * due - paid").cast(FIGURE).alias("needed"),
+            figure("next_tier * due - paid").alias("needed"),
         )
     )
     open_invoices = (
         calculation.invoices.groupBy(*_REP, "customer_code", "invoice_no")
-        .agg(*totals(open_amount=F.expr("due - paid")))
+        .agg(*totals(open_amount="due - paid"))
         .where("open_amount > 0")
         .join(goals, _REP)
     )

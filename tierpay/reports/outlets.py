@@ -16,7 +16,7 @@ from tierpay.functions.tiers import band
 from tierpay.operators.keys import CUSTOMER, MONTH
 from tierpay.operators.sales import monthly_buyers, with_products
 from tierpay.plans.masters import masters_at
-from tierpay.run import CURRENT, MAIN
+from tierpay.run import CURRENT, DEFAULT_RUN, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.inputs import Inputs
 
@@ -67,25 +67,28 @@ def outlet_band_migration(
 def new_outlet_retention(
     spark: SparkSession,
     data_dir: str,
-    first: Month = Month(2024, 12),
-    last: Month = Month(2025, 7),
-    entity: str = MAIN,
+    run: Run = DEFAULT_RUN,
+    month: Month = Month(2025, 7),
+    history: int = 7,
 ) -> DataFrame:
-    """For each region's monthly cohort of new outlets, how many still buy ``age`` months later."""
+    """For each region's monthly cohort of new outlets, how many still buy ``age`` months later.
+
+    It observes ``month`` and the ``history`` months before it, for the customers of the run's entity.
+    """
+    observed = month.back(history)
     inputs = Inputs(spark, data_dir)
     cohort = ["region", "cohort"]
     members = (
         inputs["customers"]
-        .where(F.col("entity") == entity)
+        .where(F.col("entity") == run.entity)
         .dropna(subset=["customer_key", "region", "first_txn_date"])
         .groupBy("customer_key")
         .agg(F.min(F.struct("first_txn_date", "region")).alias("start"))
         .select("customer_key", "start.*")
-        .where(F.col("first_txn_date").between(first.first_day, last.last_day))
+        .where(F.col("first_txn_date").between(observed[0].first_day, month.last_day))
         .withColumns(month_of_date("first_txn_date"))
         .select("customer_key", "region", month_number().alias("cohort"))
     )
-    observed = last.back(last.number - first.number)
     buying = (
         monthly_buyers(inputs["monthly_sales"].where(in_months(observed)))
         .join(members, "customer_key")
@@ -95,7 +98,7 @@ def new_outlet_retention(
     return (
         members.groupBy(cohort)
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn("age", F.expr(f"explode(sequence(0, {last.number} - cohort))"))
+        .withColumn("age", F.expr(f"explode(sequence(0, {month.number} - cohort))"))
         .join(buying, [*cohort, "age"], "left")
         .fillna({"buyers": 0})
         .select(

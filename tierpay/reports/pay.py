@@ -5,7 +5,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FACTOR, FIGURE, totals
+from tierpay.functions.decimals import FACTOR, FIGURE, figure, totals
 from tierpay.functions.months import month_number
 from tierpay.operators.keys import EMPLOYEE, MONTH, RUN
 from tierpay.operators.ordering import running_sums
@@ -36,8 +36,8 @@ def late_sales_true_up(
     return (
         at_close.payouts.selectExpr(*EMPLOYEE, "payout AS payout_at_close")
         .join(now.payouts.selectExpr(*EMPLOYEE, "payout AS payout_now"), EMPLOYEE)
-        .withColumn("adjustment", F.expr("payout_now - payout_at_close").cast(FIGURE))
-        .drop(*RUN)
+        .select("region", "employee_id", "payout_at_close", "payout_now")
+        .withColumn("adjustment", figure("payout_now - payout_at_close"))
     )
 
 
@@ -46,8 +46,8 @@ def payout_year_to_date(
 ) -> DataFrame:
     """Each rep's pay in every month, its running total for the year, and the change on the last."""
     payouts = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme).payouts
-    career = Window.partitionBy("region", "employee_id").orderBy("month_no")
-    this_year = Window.partitionBy("region", "employee_id", "year").orderBy("month_no")
+    career = Window.partitionBy("employee_id", "region").orderBy("month_no")
+    this_year = Window.partitionBy("employee_id", "region", "year").orderBy("month_no")
     month_before = F.max("payout").over(career.rangeBetween(-1, -1))
     return (
         payouts.where(_STAFFED)
@@ -71,7 +71,7 @@ def incentive_cost_rollup(
             level.alias("level"),
             F.count("*").alias("employees"),
             F.count_if(F.col("payout") > 0).alias("earners"),
-            *totals("gross", "payout", forfeited=F.expr("gross - payout")),
+            *totals("gross", "payout", forfeited="gross - payout"),
         )
         .select("level", "role", "region", "employees", "earners", "gross", "payout", "forfeited")
     )
@@ -120,7 +120,7 @@ def commission_by_customer(
         calculation.collections.select(*EMPLOYEE, "multiplier"), EMPLOYEE, "right"
     )
     rate = "coalesce(group_rate, 0) + coalesce(total_rate, 0)"
-    cost = F.expr(f"amount * CAST(CAST(multiplier AS {FACTOR}) * ({rate}) AS decimal(15,12))")
+    cost = f"amount * CAST(CAST(multiplier AS {FACTOR}) * ({rate}) AS decimal(15,12))"
     return (
         calculation.customer_sales.where(_STAFFED)
         .join(summed_rate(earning_groups, group_line, "group_rate"), group_line, "left")

@@ -27,7 +27,7 @@ def receivables_aging(
         .agg(
             F.count("*").alias("invoices"),
             F.count_distinct("customer_code").alias("customers"),
-            *totals(open_amount=F.expr("due - paid")),
+            *totals(open_amount="due - paid"),
         )
     )
 
@@ -87,8 +87,8 @@ def invoice_settlement(
             F.max("cutoff_date").alias("last_cutoff"),
             F.max("due_date").alias("due_date"),
             *totals(
-                collected=F.expr(f"if({ends_month}, paid, NULL)"),
-                open_amount=F.expr("if(next_cutoff IS NULL, due - paid, NULL)"),
+                collected=f"if({ends_month}, paid, NULL)",
+                open_amount="if(next_cutoff IS NULL, due - paid, NULL)",
             ),
             F.expr(f"min(cutoff_date) FILTER (WHERE {settles}) AS settled_on"),
         )

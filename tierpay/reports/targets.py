@@ -51,8 +51,10 @@ def budget_target_uplift(
 
     If no whole percentage up to ``max_uplift`` does, that one is shown and ``budget_met`` is false.
     """
-    calculation = Calculation(Inputs(spark, data_dir), run, scheme).keep("scorecards")
-    found = _least_uplift(calculation, budget_share, max_uplift)
+    calculation = Calculation(Inputs(spark, data_dir), run, scheme)
+    # Scorecards are small for the pricing work that each is about to cause, so spread them out.
+    calculation.scorecards = calculation.scorecards.repartition(spark.sparkContext.defaultParallelism)
+    found = _least_uplift(calculation.keep("scorecards"), budget_share, max_uplift)
     uplift = max_uplift if found is None else found
     return (
         _payouts_at(calculation, {_AS_SET, _AS_SET + uplift})

@@ -24,9 +24,12 @@ Ladder = tuple[Tier, ...]
 
 def ladder(tiers: Mapping[str, str | Decimal]) -> Ladder:
     """A ladder from a mapping of each tier's start to its value."""
-    if not tiers:
-        raise ValueError("a ladder needs at least one tier")
-    return tuple(sorted(Tier(Decimal(start), Decimal(value)) for start, value in tiers.items()))
+    steps = sorted(Tier(Decimal(start), Decimal(value)) for start, value in tiers.items())
+    if not steps or steps[0].start <= 0:
+        raise ValueError("a ladder needs at least one tier, and each must start above 0")
+    if any(number != round(number, 6) for tier in steps for number in tier):
+        raise ValueError("tiers are kept to six decimals")
+    return tuple(steps)
 
 
 @dataclass(frozen=True)
@@ -107,17 +110,21 @@ class Scheme:
     def from_json(cls, text: str) -> Scheme:
         """The default scheme with the terms that a JSON object changes."""
         terms = json.loads(text, parse_float=Decimal)
-        unknown = terms.keys() - {term.name for term in fields(cls)}
-        if unknown:
-            raise ValueError(f"unknown scheme terms: {sorted(unknown)}")
         for name, rates in (("group_rates", GROUP_RATES), ("total_rates", TOTAL_RATES)):
             changed = {role: ladder(tiers) for role, tiers in terms.get(name, {}).items()}
             terms[name] = rates | changed
         for name, bonus in (("active_outlets", ACTIVE_OUTLETS), ("new_outlets", NEW_OUTLETS)):
-            terms[name] = replace(bonus, **terms.get(name, {}))
+            terms[name] = _amended(bonus, terms.get(name, {}))
         if "multipliers" in terms:
             terms["multipliers"] = ladder(terms["multipliers"])
-        return cls(**terms)
+        return _amended(cls(), terms)
+
+
+def _amended[Terms: (Scheme, OutletBonus)](terms: Terms, changes: Mapping[str, object]) -> Terms:
+    unknown = changes.keys() - {term.name for term in fields(terms)}
+    if unknown:
+        raise ValueError(f"unknown scheme terms: {sorted(unknown)}")
+    return replace(terms, **changes)
 
 
 DEFAULT_SCHEME = Scheme()

@@ -55,8 +55,14 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._location)
+        self._notes: list[str] = []
 
-    def discard(self, first: str) -> None:
-        """Remove the folder, beginning with the note ``first`` that vouches for the rest of it."""
-        self._file_system.delete(self._entry(first), False)
+    def write_note(self, name: str, text: str) -> None:
+        super().write_note(name, text)
+        self._notes.append(name)
+
+    def discard(self) -> None:
+        """Remove the folder. Its notes go first, so that none vouches for half-removed rows."""
+        for name in self._notes:
+            self._file_system.delete(self._entry(name), False)
         self._file_system.delete(self._location, True)

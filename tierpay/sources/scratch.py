@@ -9,25 +9,32 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tierpay-"))
+    configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tierpay-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, under: str | None = None) -> str:
+    """A path that nothing else uses, in the shared folder or ``under`` a part of it."""
+    return f"{under or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as read back from the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, under: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as read back from a ``new_folder``.
+
+    A written table serves better here than ``checkpoint()``. Readers can skip columns, and Spark
+    plans with its true size, whereas a checkpoint keeps an estimate that every join multiplies.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows", under)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -29,10 +29,19 @@ class Table:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
     def read(self, where: str = "true") -> DataFrame:
         """The rows stored now that meet a SQL condition."""
         return self._stored().where(where).selectExpr(*self.columns)
 
+    def create(self, rows: DataFrame) -> None:
+        """Fill a table that doesn't exist yet."""
+        if self.exists():
+            raise FileExistsError(f"there is already a table at {self.path}")
+        self.overwrite_partitions(rows)
+
     def overwrite_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in.
 
@@ -63,13 +72,13 @@ class Table:
 
     def _stored(self) -> DataFrame:
         columns = {**self.columns, **dict.fromkeys(self.derived, "int")}
-        if not Folder(self.spark, self.path).exists():
+        if not self.exists():
             return self._no_rows(columns)
         reader = self.spark.read.format(self.file_format).options(**self.read_options)
         return reader.schema(ddl(columns)).load(self.path)
 
     def _one_file_per_partition(self, where: str) -> list[list[str]]:
-        if not Folder(self.spark, self.path).exists():
+        if not self.exists():
             return []
         files = self._stored().where(where).select(*self.partitions, "_metadata.file_path")
         chosen = files.distinct().groupBy(*self.partitions).agg(F.min("file_path").alias("path"))

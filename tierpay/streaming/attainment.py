@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, total_packs, totals
+from tierpay.functions.decimals import FIGURE, figure, total_packs, totals
 from tierpay.functions.months import Month
 from tierpay.operators.commissions import group_commission, with_attainment
 from tierpay.operators.keys import EMPLOYEE, MONTH, RUN
@@ -46,7 +46,7 @@ class GroupAttainment(MonthlyStream):
         targets = group_targets(self.calculation(months).targets)
         lines = (
             journal.groupBy(*EMPLOYEE, "product_group")
-            .agg(total_packs("packs").alias("qty"), *totals("amount"))
+            .agg(figure(total_packs()).alias("qty"), *totals("amount"))
             .join(targets, [*RUN, "product_group"], "left")
         )
         self.result.overwrite_partitions(group_commission(with_attainment(lines), self.scheme))

@@ -76,7 +76,7 @@ class CustomerUpsert:
         latest_records(known).write.parquet(f"{stage.path}/rows")
         stage.write_note(complete, "")
         self.result.overwrite_partitions(self._staged_rows(stage))
-        stage.discard(first=complete)
+        stage.discard()
 
     def _staged_rows(self, stage: Folder) -> DataFrame:
         return self._spark.read.schema(ddl(CUSTOMER_HISTORY)).parquet(f"{stage.path}/rows")

@@ -65,6 +65,6 @@ class SalesLanding:
                 F.count_if(landed).alias("landed_rows"),
                 F.count_if(landed & is_late).alias("late_rows"),
                 F.count("reason").alias("quarantined_rows"),
-                total(F.when(landed, F.col("net_amount"))).alias("landed_amount"),
+                total("if(reason IS NULL, net_amount, 0)").alias("landed_amount"),
             )
         )
