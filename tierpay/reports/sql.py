@@ -215,7 +215,7 @@ FROM (SELECT region, year(cohort)::INT AS cohort_year, month(cohort)::INT AS coh
       GROUP BY ALL)
 """
 
-OUTLET_AMOUNTS = f"""
+OUTLET_AMOUNTS_SQL = f"""
     SELECT year, month, customer_key, product_group, {total("net_amount")} AS amount
     FROM monthly_sales LEFT JOIN ({PRODUCT_DIM_CURRENT_SQL}) USING (product_key)
     WHERE {VALID_MONTH} AND customer_key IS NOT NULL GROUP BY ALL"""
@@ -225,7 +225,7 @@ WITH banded AS (
     SELECT year, month, year * 12 + month AS number, customer_key,
         CASE WHEN max(amount) > 50000000 THEN 'high' WHEN max(amount) >= 10000000 THEN 'middle'
              WHEN max(amount) >= 500000 THEN 'low' ELSE 'below' END AS band
-    FROM ({OUTLET_AMOUNTS}) GROUP BY ALL)
+    FROM ({OUTLET_AMOUNTS_SQL}) GROUP BY ALL)
 SELECT year, month, coalesce(was, 'absent') AS from_band, coalesce(band, 'absent') AS to_band,
     count(*) AS customers
 FROM (SELECT number, customer_key, band FROM banded)
@@ -234,3 +234,24 @@ FULL JOIN (SELECT number + 1 AS number, customer_key, band AS was FROM banded)
 JOIN (SELECT DISTINCT year, month, number FROM banded) USING (number)
 GROUP BY ALL
 """
+
+BUYING_OUTLETS_SQL = f"""
+WITH bought AS (
+    SELECT DISTINCT year, month, unnest([product_group, NULL]) AS product_group, customer_key
+    FROM monthly_sales LEFT JOIN ({PRODUCT_DIM_CURRENT_SQL}) USING (product_key)
+    WHERE {VALID_MONTH} AND customer_key IS NOT NULL AND net_amount > 0)
+SELECT m.*, count(DISTINCT customer_key) AS outlets_3m
+FROM (SELECT year, month, product_group, count(*) AS outlets FROM bought GROUP BY ALL) m
+JOIN bought b ON b.product_group IS NOT DISTINCT FROM m.product_group
+    AND (m.year - b.year) * 12 + m.month - b.month BETWEEN 0 AND 2
+GROUP BY ALL
+"""
+
+KEY_SHARES_SQL = f"""
+SELECT year, month, dimension, key_value, count(*) AS key_rows,
+    sum(count(*)) OVER (PARTITION BY year, month, dimension) AS month_rows
+FROM (SELECT year, month, unnest(['customer', 'product']) AS dimension,
+          unnest([customer_key, product_key]) AS key_value
+      FROM monthly_sales WHERE {VALID_MONTH})
+GROUP BY year, month, dimension, key_value QUALIFY key_value IS NOT NULL
+"""
