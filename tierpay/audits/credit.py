@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.decimals import or_zero, totals
 from tierpay.functions.months import VALID_MONTH, in_months, month_number, month_of_number
 from tierpay.operators.clusters import clusters
+from tierpay.operators.joins import join_summary
 from tierpay.operators.keys import CUSTOMER, EMPLOYEE, MONTH
 from tierpay.operators.scoping import region_scope
 from tierpay.operators.territories import customer_holders
@@ -145,4 +146,4 @@ def shared_territory_groups(
         F.count_distinct("employee_id").alias("group_employees"),
         F.count_distinct("area").alias("group_areas"),
     )
-    return grouped.drop("area").distinct().join(groups, ["region", "label"]).drop("label")
+    return join_summary(grouped.drop("area").distinct(), groups, ["region", "label"]).drop("label")

@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierpay.functions.decimals import totals
 from tierpay.functions.months import VALID_MONTH, months_in
-from tierpay.operators.joins import broadcast_if_small, count_copies, stacked
+from tierpay.operators.joins import broadcast_if_small, count_copies, stacked, times_copies
 from tierpay.operators.keys import AREA, MONTH
+from tierpay.operators.sales import with_products
 from tierpay.operators.scoping import region_scope
+from tierpay.operators.targets import group_targets
 from tierpay.plans.calculation import Calculation
 from tierpay.run import DEFAULT_RUN, ROLES, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
@@ -107,6 +110,30 @@ def assignment_conflicts(
     )
 
 
+def target_coverage_audit(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
+) -> DataFrame:
+    """Where group targets and sales miss each other in any month, often through a stray spelling.
+
+    A group with ``no_target`` is sold but can't earn a commission; one with ``no_sales`` has a
+    positive target that nothing counts towards.
+    """
+    calculation = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme)
+    group = [*MONTH, "product_group"]
+    sold = (
+        with_products(calculation.sales, calculation.masters.products)
+        .groupBy(group)
+        .agg(*totals(amount=times_copies("net_amount")))
+    )
+    problem = """CASE WHEN target > 0 AND amount IS NULL THEN 'no_sales'
+                      WHEN coalesce(target, 0) <= 0 AND amount IS NOT NULL THEN 'no_target' END"""
+    return (
+        sold.join(group_targets(calculation.targets), group, "full")
+        .selectExpr(*group, f"{problem} AS problem", "target", "amount")
+        .where("problem IS NOT NULL")
+    )
+
+
 def _faults(
     rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str], repeats: str | None = None
 ) -> DataFrame:

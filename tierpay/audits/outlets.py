@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.months import VALID_MONTH
 from tierpay.operators.clusters import clusters
+from tierpay.operators.joins import join_summary
 from tierpay.run import DEFAULT_RUN, Run
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import materialize
@@ -75,7 +76,7 @@ def duplicate_outlet_clusters(spark: SparkSession, data_dir: str, run: Run = DEF
         F.count("*").alias("cluster_size"),
         F.min("first_date").alias("cluster_first_date"),
     )
-    return members.join(summary, "cluster").drop("cluster", "first_date")
+    return join_summary(members, summary, ["cluster"]).drop("cluster", "first_date")
 
 
 def cleaned_name(name: str) -> Column:

@@ -1,7 +1,15 @@
 """The audits restated as DuckDB SQL, which the tests compare the Spark queries with."""
 
 from tierpay.jobs.sql import ledger_slice
-from tierpay.plans.sql import ALL_ROLES, JUNE, VALID_MONTH, calculation, figure, total
+from tierpay.plans.sql import (
+    ALL_ROLES,
+    JUNE,
+    PRODUCT_DIM_CURRENT_SQL,
+    VALID_MONTH,
+    calculation,
+    figure,
+    total,
+)
 
 
 def _rule(table: str, rule: str, broken: str) -> str:
@@ -68,6 +76,42 @@ SELECT year, month, region, area, role,
 FROM posts p WHERE entries <> 1
 """
 
+TARGET_COVERAGE_AUDIT_SQL = f"""
+WITH sold AS (
+    SELECT year, month, product_group, {total("net_amount")} AS amount
+    FROM monthly_sales LEFT JOIN ({PRODUCT_DIM_CURRENT_SQL}) USING (product_key) GROUP BY ALL),
+asked AS (
+    SELECT year, month, label AS product_group, {total("target")} AS target FROM targets
+    WHERE role = 'AE' AND kind = 'KP' AND region IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+    SELECT year, month, product_group, 'no_target' AS problem, target, amount
+    FROM sold LEFT JOIN asked USING (year, month, product_group) WHERE (target > 0) IS NOT TRUE
+    UNION ALL
+    SELECT year, month, product_group, 'no_sales', target, NULL
+    FROM asked ANTI JOIN sold USING (year, month, product_group) WHERE target > 0)
+SEMI JOIN assignments USING (year, month) WHERE {VALID_MONTH}
+"""
+
+REGION_NAME_OVERPAY_SQL = f"""{calculation()}
+SELECT region, employee_id, region_names, payout,
+    {figure("(commissions + outlet_gross + new_outlet_gross) * multiplier::DECIMAL(3,2)")}
+        AS single_payout,
+    {figure("payout - single_payout")} AS overpaid
+FROM payouts
+JOIN (SELECT region, employee_id, count(*) AS region_names, max(commissions) AS commissions
+      FROM (SELECT region, employee_id, region_name, {total("commission")} AS commissions
+            FROM (FROM group_commission UNION ALL FROM total_commission) GROUP BY ALL)
+      GROUP BY ALL) USING (region, employee_id)
+WHERE region_names > 1
+"""
+
+MISSED_CUTOFF_AUDIT_SQL = f"""{calculation()}
+SELECT region, employee_id, cutoff_date AS own_cutoff, c.collection_ratio, c.multiplier, gross,
+    {figure("gross * c.multiplier::DECIMAL(3,2)")} AS lost_payout
+FROM all_collections c JOIN payouts USING (region, employee_id)
+QUALIFY cutoff_date = max(cutoff_date) OVER (PARTITION BY region, employee_id) AND NOT is_final
+"""
+
 SALES_CREDIT_RECONCILIATION_SQL = f"""{calculation(months=VALID_MONTH)},
 main AS (SELECT * FROM customers WHERE entity = 'main'),
 eligible AS (SELECT * FROM main WHERE region IS NOT NULL AND first_txn_date IS NOT NULL)

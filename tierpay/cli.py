@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -31,6 +31,14 @@ from tierpay.streaming.running_pay import OutletGate, RecapRefresh
 
 EXIT_REFUSED = 3
 
+
+def _scheme(path: str) -> Scheme:
+    try:
+        return Scheme.from_json(Path(path).read_text(encoding="utf-8"))
+    except (ValueError, OSError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 _OPTIONS = {
     "data": {"required": True, "help": "folder of the input tables"},
     "ledgers": {"required": True, "help": "folder of the two ledgers"},
@@ -42,7 +50,8 @@ _OPTIONS = {
     "entity": {"default": MAIN, "help": "main or alternate, or their codes 0, 1, 2"},
     "user": {"default": "payroll", "help": "who is named on the recap rows"},
     "run-time": {"type": datetime.fromisoformat, "help": "stamp on the rows (default: now)"},
-    "scheme": {"type": Path, "help": "JSON file of the terms that differ from the default scheme"},
+    "scheme": {"type": _scheme, "default": DEFAULT_SCHEME, "help": "JSON file of changed terms"},
+    "proposal": {"type": _scheme, "help": "JSON file of the terms to compare the scheme with"},
     "force": {"action": "store_true", "help": "publish even if a pack factor is unusable"},
     "progress": {"required": True, "help": "folder that records finished months"},
     "history": {"required": True, "help": "folder of the master history tables"},
@@ -104,7 +113,8 @@ def export_payroll(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query: a step of the calculation, an audit, a report or a model."""
     function = ready_made_queries()[args.query]
-    known = {"run": args.run, "scheme": args.scheme, "month": args.run.period}
+    known = {name: getattr(args, name) for name in ("run", "scheme", "proposal")}
+    known["month"] = args.run.period
     taken = inspect.signature(function).parameters
     result = function(spark, args.data, **{name: known[name] for name in known if name in taken})
     if args.save:
@@ -154,7 +164,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]
     run: ("data", "ledgers", *_RUN, "force"),
     close: ("data", "ledgers", *_RUN, "force"),
     backfill: ("data", "ledgers", "progress", *_RUN),
-    query: ("data", *_RUN, "save"),
+    query: ("data", *_RUN, "proposal", "save"),
     adopt_ledgers: ("data", "ledgers"),
     adopt_history: ("data", "history"),
     snapshot: ("data", "history", "year", "month"),
@@ -176,8 +186,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "role" in args:
         try:
             args.run = _run_of(args)
-            args.scheme = Scheme.from_json(args.scheme.read_text()) if args.scheme else DEFAULT_SCHEME
-        except (ValueError, OSError) as error:
+        except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierpay").setLevel(logging.INFO)

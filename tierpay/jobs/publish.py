@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from copy import copy
 
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ def publish_run(calculation: Calculation, ledgers: Ledgers) -> None:
     spark = calculation.inputs.spark
     scratch = OwnFolder(spark, shared_folder(spark))
     try:
-        kept = copy(calculation).keep("spine", "customer_sales", under=scratch.path)
+        kept = calculation.keep("spine", "customer_sales", under=scratch.path)
         ledgers.replace(run_slice(kept.scope, kept.scheme), kept.detail, kept.recap)
     finally:
         scratch.discard()

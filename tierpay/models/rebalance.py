@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import total, totals
-from tierpay.operators import sales, tallies
+from tierpay.operators import tallies
 from tierpay.operators.ordering import running_sums
 from tierpay.operators.outlets import BAND_COUNTS
 from tierpay.operators.targets import total_targets
@@ -65,16 +65,13 @@ def territory_rebalance(
 
 def _holdings(calculation: Calculation) -> DataFrame:
     """Each rep's areas, with the packs and outlets that the area brings to whoever holds it."""
-    held = calculation.posts.dropna(subset=["area", "employee_id"])
+    held = calculation.role_assignments.dropna(subset=["area", "employee_id"])
     # Crediting each area as if it were an employee measures it by the rules of the scheme itself.
-    areas = held.withColumns({"employee_id": F.col("area"), "employee_name": F.col("area")}).distinct()
-    credited = sales.credited_sales(
-        sales.sales_by_pack(calculation.sales, calculation.masters.products),
-        calculation.portfolio_of(areas.withColumn("copies", F.lit(1))),
-    )
+    as_employee = dict.fromkeys(["employee_id", "employee_name"], F.col("area"))
+    by_area = calculation.given(role_assignments=held.withColumns(as_employee).distinct())
     entries = tallies.group_entry(), tallies.active_outlet_entry(calculation.scheme)
     brought = (
-        tallies.tally(sales.customer_sales(credited), *entries)
+        tallies.tally(by_area.customer_sales, *entries)
         .groupBy("region", F.col("employee_id").alias("area"))
         .agg(*totals("qty"), F.expr(f"sum({' + '.join(BAND_COUNTS)}) AS outlets"))
     )

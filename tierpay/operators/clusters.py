@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.operators.joins import join_summary
 from tierpay.sources.scratch import materialize
 
 _JOINS_PER_PLAN = 8
@@ -19,7 +20,7 @@ def clusters(links: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.max("node").alias("last"))
         .where("other <> last")
     )
-    return connected_components(links.join(hubs, "link").select("node", "other"))
+    return connected_components(join_summary(links, hubs, ["link"]).select("node", "other"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _followed(first: DataFrame, then: DataFrame) -> DataFrame:
     onward = then.selectExpr("node AS cluster", "cluster AS onward")
-    return first.join(onward, "cluster", "left").selectExpr(
+    return join_summary(first, onward, ["cluster"], "left").selectExpr(
         "node", "coalesce(onward, cluster) AS cluster"
     )
 

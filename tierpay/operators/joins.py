@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.functions.decimals import FIGURE
+
 # Some tens of megabytes for a lookup of a few narrow columns.
 BROADCAST_ROWS = 500_000
 
@@ -24,6 +26,24 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
+def times_copies(measure: str) -> str:
+    """The SQL expression for a figure counted once per copy. Most rows skip the multiplication."""
+    return f"if(copies > 1, CAST({measure} * copies AS {FIGURE}), {measure})"
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary that was grouped by the same keys, of which one may be hot.
+
+    Spark would keep the summary's partitioning, and it can't split a hot key in such a join.
+    With a hash of the keys as a further key, both sides are shuffled afresh and it can.
+    """
+    digest = F.xxhash64(*keys)
+    rows, summary = (side.withColumn("key_hash", digest) for side in (rows, summary))
+    return rows.join(summary, ["key_hash", *keys], how).drop("key_hash")
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

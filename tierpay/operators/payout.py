@@ -13,7 +13,7 @@ from tierpay.functions.decimals import FIGURE, figure, ratio, scaled, totals
 from tierpay.functions.tiers import role_rate
 from tierpay.operators import outlets, tallies
 from tierpay.operators.commissions import group_pay, total_pay
-from tierpay.operators.joins import stacked
+from tierpay.operators.joins import join_summary, stacked
 from tierpay.operators.keys import EMPLOYEE
 from tierpay.scheme import Scheme
 
@@ -80,7 +80,7 @@ def component_totals(scorecards: DataFrame, sheets: DataFrame, scheme: Scheme) -
     )
     keys = [name for name in EMPLOYEE if name in sheets.columns]
     return (
-        scorecards.join(sheets, keys, "left")
+        join_summary(scorecards, sheets, keys, "left")
         .withColumns({"group_gross": group_gross, "total_gross": total_gross})
         .drop("group_targets", "total_targets")
     )

@@ -40,19 +40,28 @@ def receivables_at_cutoff(receivables: DataFrame) -> DataFrame:
     return receivables.join(F.broadcast(last_cutoffs(receivables)), "cutoff_date", "left_semi")
 
 
+def mark_final(rows: DataFrame, receivables: DataFrame) -> DataFrame:
+    """Add ``is_final``: whether a row's ``cutoff_date`` is its month's last in the receivables."""
+    final = last_cutoffs(receivables).selectExpr("cutoff_date", "true AS is_final")
+    return rows.join(F.broadcast(final), "cutoff_date", "left").fillna({"is_final": False})
+
+
 def invoice_receivables(receivables: DataFrame, portfolio: DataFrame, scheme: Scheme) -> DataFrame:
     """Each employee's invoices at a cutoff, with the instalments merged."""
     measures = ("invoice_value", "due", "paid")
     names = ("employee_name", "customer_code", "customer_name")
-    # Invoices don't shrink when summed by customer, so the portfolio side is collapsed instead.
+    invoice = ("invoice_no", "due_date", "cutoff_date")
+    invoices = (
+        receivables.withColumn("invoice_no", invoice_number(scheme))
+        .groupBy(*CUSTOMER, *invoice)
+        .agg(*totals(*measures))
+    )
+    # One customer can still have very many invoices, so their repeats in the master are folded too.
     holders = portfolio.groupBy(*EMPLOYEE, *names, "customer_key").agg(
         F.sum("copies").alias("copies")
     )
-    return (
-        credit(receivables, holders, *measures)
-        .groupBy(*EMPLOYEE, *names, invoice_number(scheme), "due_date", "cutoff_date")
-        .agg(*totals(*measures))
-    )
+    credited = credit(invoices, holders, *measures)
+    return credited.groupBy(*EMPLOYEE, *names, *invoice).agg(*totals(*measures))
 
 
 def credited_balances(receivables: DataFrame, portfolio: DataFrame) -> DataFrame:

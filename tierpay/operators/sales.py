@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import figure, packs, total_packs, totals
-from tierpay.operators.joins import broadcast_if_small
+from tierpay.operators.joins import broadcast_if_small, count_copies, times_copies
 from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, RUN, master_keys
 from tierpay.operators.territories import credit
 
@@ -20,12 +20,16 @@ OUTLET = [
     "first_year",
     "first_month",
 ]
+_MEASURES = ("net_qty", "net_amount")
 
 
 def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sale with every listing of its product. An unknown product has no group or pack factor."""
+    """Each sale with every distinct listing of its product, and that listing's ``copies``.
+
+    An unknown product has no group or pack factor.
+    """
     keys = master_keys(products, "product_key")
-    lookup = products.select(*keys, "product_group", "pack_factor")
+    lookup = count_copies(products.select(*keys, "product_group", "pack_factor"))
     return sales.join(broadcast_if_small(lookup), keys, "left")
 
 
@@ -38,13 +42,13 @@ def sales_by_pack(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (
         with_products(sales, products)
         .groupBy(*CUSTOMER, "product_group", "pack_factor")
-        .agg(F.sum("net_qty").alias("net_qty"), F.sum("net_amount").alias("net_amount"))
+        .agg(*(F.expr(f"sum({times_copies(name)}) AS {name}") for name in _MEASURES))
     )
 
 
 def credited_sales(by_pack: DataFrame, portfolio: DataFrame) -> DataFrame:
     """``sales_by_pack`` for every holder of the customer, with the unrounded ``packs``."""
-    return credit(by_pack, portfolio, "net_qty", "net_amount").withColumn("packs", packs())
+    return credit(by_pack, portfolio, *_MEASURES).withColumn("packs", packs())
 
 
 def customer_sales(credited: DataFrame) -> DataFrame:

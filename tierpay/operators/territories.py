@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.operators.joins import join_summary, times_copies
 from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, master_keys
 from tierpay.operators.scoping import run_scope
 from tierpay.run import ROLES, Scope
@@ -46,35 +47,39 @@ def canonical_names(assignments: DataFrame) -> DataFrame:
     named = assignments.fillna({"employee_name": NO_NAME})
     least = named.groupBy(EMPLOYEE).agg(F.min("employee_name").alias("least_name"))
     return (
-        named.join(least, EMPLOYEE, "left")
+        join_summary(named, least, EMPLOYEE, "left")
         .withColumn("employee_name", F.coalesce("least_name", "employee_name"))
         .drop("least_name")
     )
 
 
-def portfolio(
-    assignments: DataFrame, customers: DataFrame, region_names: DataFrame, hierarchy: DataFrame
-) -> DataFrame:
-    """Each assignment with every customer of its area; an empty area keeps one row.
+def posts(assignments: DataFrame, hierarchy: DataFrame, region_names: DataFrame) -> DataFrame:
+    """Assignments under canonical names, with their area manager and each depot name of the region.
 
-    Nothing is deduplicated: a repeated assignment or customer, or a second depot name for the
-    region, is credited again. The small lookups are joined before the customers multiply the rows.
+    These lookups are done here, before the customers multiply the rows.
     """
-    depot_names = region_names.drop("entity").withColumnRenamed("region_name", "depot_region_name")
-    posts = assignments.join(hierarchy.select(*AREA, "aam_id", "aam_name"), AREA, "left").join(
-        depot_names, master_keys(depot_names, "region"), "left"
-    )
+    managers = hierarchy.select(*AREA, "aam_id", "aam_name")
+    keys = master_keys(region_names, "region")
     return (
-        posts.join(customers, master_keys(customers, "area", "region"), "left")
-        .withColumn("region_name", F.coalesce("region_name", "depot_region_name"))
-        .fillna({"aam_name": NO_NAME, "customer_name": NO_NAME})
-        .drop("depot_region_name", "entity")
+        join_summary(canonical_names(assignments), managers, AREA, "left")
+        .join(region_names.selectExpr(*keys, "region_name AS depot_region_name"), keys, "left")
+        .fillna({"aam_name": NO_NAME})
     )
 
 
-def employee_spine(portfolio: DataFrame) -> DataFrame:
+def portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each post with every customer of its area; an empty area keeps one row.
+
+    Nothing is deduplicated: a repeated assignment or customer, or a second depot name for the
+    region, is credited again.
+    """
+    return _with_customers(posts, customers).fillna({"customer_name": NO_NAME})
+
+
+def employee_spine(posts: DataFrame, customers: DataFrame) -> DataFrame:
     """Everyone a run reports on, once for each region name that their portfolio shows."""
-    return portfolio.select(SPINE).distinct()
+    area_names = customers.select(master_keys(customers, "area", "region", "region_name")).distinct()
+    return _with_customers(posts, area_names).select(SPINE).distinct()
 
 
 def customer_holders(portfolio: DataFrame) -> DataFrame:
@@ -90,5 +95,10 @@ def credit(facts: DataFrame, portfolio: DataFrame, *measures: str) -> DataFrame:
     facts by customer first: one with a third of all rows then reaches this join as a handful.
     """
     return facts.join(portfolio, CUSTOMER).withColumns(
-        {measure: F.expr(f"{measure} * copies") for measure in measures}
+        {measure: F.expr(times_copies(measure)) for measure in measures}
     )
+
+
+def _with_customers(posts: DataFrame, customers: DataFrame) -> DataFrame:
+    joined = posts.join(customers, master_keys(customers, "area", "region"), "left")
+    return joined.withColumn("region_name", F.coalesce("region_name", "depot_region_name"))

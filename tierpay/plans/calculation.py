@@ -32,7 +32,7 @@ class Calculation:
     """Every step of a run as a lazy DataFrame, keyed by ``year``, ``month`` and ``role``.
 
     ``months`` and ``roles`` widen the run: each combination is worked out as if it were run alone,
-    but all in one plan that reads each fact once. ``masters`` overrides the run's position.
+    but all in one plan that reads each fact once.
     """
 
     def __init__(
@@ -43,7 +43,6 @@ class Calculation:
         *,
         months: Iterable[Month] | None = None,
         roles: Iterable[str] | None = None,
-        masters: Masters | None = None,
     ):
         self.inputs = inputs
         self.run = run
@@ -53,27 +52,31 @@ class Calculation:
             (run.role,) if roles is None else tuple(roles),
             run.regions,
         )
-        self._masters = masters
+        self._given: dict[str, DataFrame | Masters] = {}
 
     @classmethod
     def of_all_months(cls, inputs: Inputs, run: Run, scheme: Scheme) -> Calculation:
         """The run repeated for every month that has an assignment sheet."""
         return cls(inputs, run, scheme, months=months_in(inputs["assignments"]))
 
-    def with_sales(self, other_sales: DataFrame) -> Calculation:
-        """The same calculation on other sales, sharing the steps that don't depend on them."""
+    def given(self, **steps: DataFrame | Masters) -> Calculation:
+        """This calculation with the results of some steps supplied, and the rest built on them."""
+        unknown = [name for name in steps if not hasattr(Calculation, name)]
+        if unknown:
+            raise ValueError(f"unknown steps: {unknown}")
         other = Calculation(
-            self.inputs.replacing(monthly_sales=other_sales),
-            self.run,
-            self.scheme,
-            months=self.scope.months,
-            roles=self.scope.roles,
-            masters=self.masters,
+            self.inputs, self.run, self.scheme, months=self.scope.months, roles=self.scope.roles
         )
-        for step in ("portfolio", "spine", "targets", "collections"):
-            setattr(other, step, getattr(self, step))
+        other._given = self._given | steps
+        vars(other).update(other._given)
         return other
 
+    def keep(self, *steps: str, under: str | None = None) -> Calculation:
+        """This calculation with the named steps computed now, so that later steps share them."""
+        actions = [partial(materialize, getattr(self, step), under) for step in steps]
+        kept = concurrently(self.inputs.spark, *actions)
+        return self.given(masters=self.masters, **dict(zip(steps, kept)))
+
     def check_inputs(self) -> None:
         """Raise ``SchemaError`` if a table that the run reads isn't stored as declared."""
         current = self.run.position == CURRENT
@@ -82,18 +85,11 @@ class Calculation:
             *("monthly_sales", "receivables", "assignments", "targets", "depots", "item_groups"),
         )
 
-    def keep(self, *steps: str, under: str | None = None) -> Calculation:
-        """Compute the named steps now, so that the steps built on them afterwards share the work."""
-        actions = [partial(materialize, getattr(self, step), under) for step in steps]
-        for step, rows in zip(steps, concurrently(self.inputs.spark, *actions)):
-            setattr(self, step, rows)
-        return self
-
     # Who is credited with what
 
     @cached_property
     def masters(self) -> Masters:
-        return self._masters or masters_at(self.inputs, self.run.position)
+        return masters_at(self.inputs, self.run.position)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -109,27 +105,29 @@ class Calculation:
         return customer_master(of_entity, self.scope.regions)
 
     @cached_property
-    def posts(self) -> DataFrame:
+    def region_names(self) -> DataFrame:
+        of_entity = self.masters.depots.where(f"entity = '{self.run.entity}'")
+        return region_names(of_entity, self.scope.regions, self.scheme)
+
+    @cached_property
+    def role_assignments(self) -> DataFrame:
         return territories.role_assignments(self.assignments, self.scope.roles)
 
+    @cached_property
+    def posts(self) -> DataFrame:
+        """The posts being paid, with repeated assignments folded into a number of ``copies``."""
+        return self.posts_of(count_copies(self.role_assignments))
+
+    def posts_of(self, assignments: DataFrame) -> DataFrame:
+        return territories.posts(assignments, self.hierarchy, self.region_names)
+
     @cached_property
     def portfolio(self) -> DataFrame:
-        """The portfolio, with repeated assignments folded into a number of ``copies``."""
-        return self.portfolio_of(count_copies(self.posts))
-
-    def portfolio_of(self, posts: DataFrame) -> DataFrame:
-        """The given assignments, each with the customers of its area."""
-        depots = self.masters.depots.where(f"entity = '{self.run.entity}'")
-        return territories.portfolio(
-            territories.canonical_names(posts),
-            self.customers,
-            region_names(depots, self.scope.regions, self.scheme),
-            self.hierarchy,
-        )
+        return territories.portfolio(self.posts, self.customers)
 
     @cached_property
     def spine(self) -> DataFrame:
-        return territories.employee_spine(self.portfolio)
+        return territories.employee_spine(self.posts, self.customers)
 
     # Sales against targets
 
@@ -153,7 +151,7 @@ class Calculation:
     @cached_property
     def blockers(self) -> DataFrame:
         return sales.pack_factor_blockers(
-            self.sales, self.masters.products, self.customers, self.posts
+            self.sales, self.masters.products, self.customers, self.role_assignments
         )
 
     @cached_property
@@ -184,11 +182,15 @@ class Calculation:
 
     # Collections
 
+    @cached_property
+    def all_cutoffs(self) -> DataFrame:
+        """The receivables at every cutoff of the months."""
+        return receivables.receivables_in_months(self.inputs["receivables"], self.scope.months)
+
     @cached_property
     def receivables(self) -> DataFrame:
         """The receivables at each month's last cutoff."""
-        dated = receivables.receivables_in_months(self.inputs["receivables"], self.scope.months)
-        return receivables.receivables_at_cutoff(dated)
+        return receivables.receivables_at_cutoff(self.all_cutoffs)
 
     @cached_property
     def invoices(self) -> DataFrame:
@@ -196,8 +198,16 @@ class Calculation:
 
     @cached_property
     def collections(self) -> DataFrame:
-        credited = receivables.credited_balances(self.receivables, self.portfolio)
-        ratios = receivables.collection_ratio(credited)
+        """The collection ratios and multipliers that decide pay."""
+        return self._collections_of(self.receivables)
+
+    @cached_property
+    def collection_history(self) -> DataFrame:
+        """Ratios and multipliers at every cutoff; ``is_final`` marks those that decide pay."""
+        return receivables.mark_final(self._collections_of(self.all_cutoffs), self.all_cutoffs)
+
+    def _collections_of(self, rows: DataFrame) -> DataFrame:
+        ratios = receivables.collection_ratio(receivables.credited_balances(rows, self.portfolio))
         return receivables.collection_multiplier(ratios, self.scheme)
 
     # Pay
@@ -208,11 +218,7 @@ class Calculation:
 
     @cached_property
     def payouts(self) -> DataFrame:
-        return self.payouts_against(self.targets)
-
-    def payouts_against(self, other_targets: DataFrame) -> DataFrame:
-        """The payouts if the same results were measured against other targets."""
-        sheets = targets.target_sheets(other_targets)
+        sheets = targets.target_sheets(self.targets)
         return payout.final_payout(payout.component_totals(self.scorecards, sheets, self.scheme))
 
     # Ledger rows

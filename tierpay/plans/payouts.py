@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.months import month_number, month_of_number, months_in
 from tierpay.operators import payout
 from tierpay.operators.keys import MONTH
-from tierpay.operators.targets import run_targets, target_sheets
+from tierpay.operators.targets import run_targets
 from tierpay.plans.calculation import Calculation
 from tierpay.plans.masters import masters_as_of, snapshots_as_of
 from tierpay.run import (
@@ -83,7 +83,7 @@ def payout_per_region_runs(
     calculation = Calculation(Inputs(spark, data_dir), run, scheme)
     own = run_targets(calculation.inputs["targets"], calculation.scope, scheme, per_region=True)
     pooled = calculation.payouts.withColumnRenamed("payout", "pooled_payout")
-    alone = payout.final_payout(payout.component_totals(pooled, target_sheets(own), scheme))
+    alone = calculation.given(scorecards=pooled, targets=own).payouts
     return alone.select(*PAY_SLIP, "pooled_payout")
 
 
@@ -93,9 +93,8 @@ def payout_as_of_masters(
     """Every month's incentives on the master snapshot that held at the time, for audits."""
     inputs = Inputs(spark, data_dir)
     snapshots = snapshots_as_of(inputs, months_in(inputs["assignments"]))
-    calculation = Calculation(
-        inputs, run, scheme, months=snapshots, masters=masters_as_of(inputs, snapshots)
-    )
+    masters = masters_as_of(inputs, snapshots)
+    calculation = Calculation(inputs, run, scheme, months=snapshots).given(masters=masters)
     taken = F.lit(sorted({snapshot.number for snapshot in snapshots.values()})).cast("array<int>")
     used = F.array_max(F.filter(taken, lambda snapshot: snapshot <= month_number()))
     return calculation.payouts.withColumn("snapshot", used).select(

@@ -130,6 +130,7 @@ def calculation(
     sales: str = "true",
     pooled: bool = True,
     percents: str = "[100]",
+    gate: int = 96,
 ) -> str:
     """A ``WITH`` clause that names every step of the runs described by the arguments."""
     return f"""
@@ -223,7 +224,7 @@ total_commission AS (
     SELECT *, {TOTAL_RATE} AS rate, {figure("amount * rate::DECIMAL(7,6)")} AS commission
     FROM total_lines),
 outlet_tariffs AS (
-    SELECT *, {_outlet_pay("outlets >= 96", 2500, 10000, 20000)} AS tariff_total
+    SELECT *, {_outlet_pay(f"outlets >= {gate}", 2500, 10000, 20000)} AS tariff_total
     FROM (SELECT {EMPLOYEE}, aam_id, {_outlet_counts(500000, 10000000, 50000000)}
           FROM customer_sales GROUP BY ALL)),
 outlet_bonus AS (

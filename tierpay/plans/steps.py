@@ -6,11 +6,10 @@ Each reads the input tables from ``data_dir``. The rules are documented with the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.operators import masters
+from tierpay.operators import masters, territories
 from tierpay.operators.keys import MONTH, RUN
 from tierpay.operators.outlets import BAND_COUNTS, BAND_PAY
 from tierpay.operators.sales import OUTLET
-from tierpay.operators.territories import SPINE
 from tierpay.plans.calculation import Calculation
 from tierpay.plans.masters import masters_at
 from tierpay.run import CURRENT, DEFAULT_RUN, HISTORY, ROLES, Run
@@ -74,7 +73,8 @@ def portfolio(
 ) -> DataFrame:
     """A row for each time that an employee is credited with a customer."""
     calculation = Calculation(Inputs(spark, data_dir), run, scheme)
-    return calculation.portfolio_of(calculation.posts).select(
+    every_post = calculation.posts_of(calculation.role_assignments)
+    return territories.portfolio(every_post, calculation.customers).select(
         *("region", "region_name", "area", "employee_id", "employee_name", "aam_id", "aam_name"),
         *("customer_key", "customer_code", "customer_name", "branch", "depot", "first_txn_date"),
     )
@@ -86,7 +86,7 @@ def employee_spine(
     """Everyone the run reports on, with the number of areas and customers they hold."""
     return (
         Calculation(Inputs(spark, data_dir), run, scheme)
-        .portfolio.groupBy(SPINE)
+        .portfolio.groupBy(territories.SPINE)
         .agg(
             F.count_distinct("area").alias("areas"),
             F.count_distinct("customer_key").alias("customers"),

@@ -13,6 +13,7 @@ from tierpay.functions.months import (
     month_of_number,
 )
 from tierpay.functions.tiers import band
+from tierpay.operators.joins import times_copies
 from tierpay.operators.keys import CUSTOMER, MONTH
 from tierpay.operators.sales import monthly_buyers, with_products
 from tierpay.plans.masters import masters_at
@@ -27,7 +28,7 @@ def outlet_amounts(inputs: Inputs) -> DataFrame:
     return (
         with_products(sales, masters_at(inputs, CURRENT).products)
         .groupBy(*CUSTOMER, "product_group")
-        .agg(*totals(amount="net_amount"))
+        .agg(*totals(amount=times_copies("net_amount")))
     )
 
 

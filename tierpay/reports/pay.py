@@ -1,14 +1,17 @@
 """What the incentives cost, who earns them, and how they move."""
 
+from dataclasses import replace
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FACTOR, FIGURE, figure, totals
+from tierpay.functions.decimals import FACTOR, FIGURE, figure, scaled, total, totals
 from tierpay.functions.months import month_number
+from tierpay.operators.joins import join_summary, stacked
 from tierpay.operators.keys import EMPLOYEE, MONTH, RUN
 from tierpay.operators.ordering import running_sums
+from tierpay.operators.payout import COMPONENTS, GROSS
 from tierpay.plans.calculation import Calculation
 from tierpay.run import DEFAULT_RUN, ROLES, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
@@ -32,13 +35,8 @@ def late_sales_true_up(
     """
     closed_at = closed_at or datetime.combine(run.period.last_day + timedelta(days=3), time())
     now = Calculation(Inputs(spark, data_dir), run, scheme)
-    at_close = now.with_sales(now.sales.where(f"loaded_at < TIMESTAMP_NTZ '{closed_at}'"))
-    return (
-        at_close.payouts.selectExpr(*EMPLOYEE, "payout AS payout_at_close")
-        .join(now.payouts.selectExpr(*EMPLOYEE, "payout AS payout_now"), EMPLOYEE)
-        .select("region", "employee_id", "payout_at_close", "payout_now")
-        .withColumn("adjustment", figure("payout_now - payout_at_close"))
-    )
+    at_close = now.given(sales=now.sales.where(f"loaded_at < TIMESTAMP_NTZ '{closed_at}'"))
+    return _side_by_side("adjustment", payout_at_close=at_close, payout_now=now)
 
 
 def payout_year_to_date(
@@ -58,6 +56,61 @@ def payout_year_to_date(
     )
 
 
+def payout_change_causes(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
+) -> DataFrame:
+    """Why each rep's pay differs from the month before, as five effects that add up to the change.
+
+    Each component's change is valued at the earlier multiplier, and the rest is the effect of
+    collections. Only reps who were in post in both months are listed.
+    """
+    payouts = Calculation(Inputs(spark, data_dir), run, scheme, months=run.period.back(1)).payouts
+
+    def before(name: str) -> str:
+        return f"if(month = {run.month}, 0, {name})"
+
+    def change(name: str) -> str:
+        return f"if(month = {run.month}, {name}, -{name})"
+
+    effects = {
+        f"{component}_effect": scaled(F.col(gross), F.col("multiplier"))
+        for component, gross in zip(COMPONENTS, GROSS)
+    }
+    return (
+        payouts.where(_STAFFED)
+        .groupBy("region", "employee_id")
+        .agg(
+            F.count("*").alias("months"),
+            *totals(multiplier=before("multiplier"), payout_before=before("payout")),
+            *totals(change=change("payout"), **{gross: change(gross) for gross in GROSS}),
+        )
+        .where("months = 2")
+        .withColumns(effects)
+        .select("region", "employee_id", "payout_before", "change", *effects)
+        .withColumn("collection_effect", figure(" - ".join(["change", *effects])))
+    )
+
+
+def scheme_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    scheme: Scheme = DEFAULT_SCHEME,
+    proposal: Scheme | None = None,
+) -> DataFrame:
+    """Each rep's pay under the scheme and under a proposed one, from one crediting of the sales.
+
+    Without a ``proposal``, it shows what dropping the active-outlet gate would cost.
+    """
+    proposal = proposal or replace(scheme, active_outlets=replace(scheme.active_outlets, gate=0))
+    inputs = Inputs(spark, data_dir)
+    present, proposed = Calculation(inputs, run, scheme), Calculation(inputs, run, proposal)
+    if (proposal.division, proposal.depot_type) == (scheme.division, scheme.depot_type):
+        present = present.keep("spine", "customer_sales")
+        proposed = proposed.given(spine=present.spine, customer_sales=present.customer_sales)
+    return _side_by_side("change", payout=present, proposed_payout=proposed)
+
+
 def incentive_cost_rollup(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
@@ -110,21 +163,39 @@ def commission_by_customer(
 ) -> DataFrame:
     """The net commissions paid to reps, traced back to the customers whose sales earned them."""
     calculation = Calculation(Inputs(spark, data_dir), run, scheme).keep("spine", "customer_sales")
-
-    def summed_rate(lines: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return lines.groupBy(keys).agg(F.sum("rate").cast(FACTOR).alias(name))
-
-    group_line = [*EMPLOYEE, "product_group"]
-    earning_groups = calculation.group_commission.where("amount > 0")
-    per_employee = summed_rate(calculation.total_commission, EMPLOYEE, "total_rate").join(
-        calculation.collections.select(*EMPLOYEE, "multiplier"), EMPLOYEE, "right"
+    group_rates = (
+        calculation.group_commission.where("amount > 0 AND rate <> 0")
+        .groupBy(*EMPLOYEE, "product_group")
+        .agg(F.sum("rate").cast(FACTOR).alias("group_rate"))
+    )
+    terms = (
+        stacked([group_rates, calculation.total_commission, calculation.collections])
+        .groupBy(EMPLOYEE)
+        .agg(
+            F.max("multiplier").cast(FACTOR).alias("multiplier"),
+            total("rate").cast(FACTOR).alias("total_rate"),
+            F.expr(
+                """map_from_entries(collect_list(struct(product_group, group_rate))
+                   FILTER (WHERE product_group IS NOT NULL)) AS group_rates"""
+            ),
+        )
     )
-    rate = "coalesce(group_rate, 0) + coalesce(total_rate, 0)"
-    cost = f"amount * CAST(CAST(multiplier AS {FACTOR}) * ({rate}) AS decimal(15,12))"
+    net_rate = "multiplier * (total_rate + coalesce(group_rates[product_group], 0))"
+    cost = f"amount * CAST({net_rate} AS decimal(15,12))"
     return (
-        calculation.customer_sales.where(_STAFFED)
-        .join(summed_rate(earning_groups, group_line, "group_rate"), group_line, "left")
-        .join(per_employee, EMPLOYEE, "left")
+        join_summary(calculation.customer_sales.where(_STAFFED), terms, EMPLOYEE, "left")
         .groupBy("region", "customer_code")
         .agg(*totals(credited_amount="amount", commission=cost))
     )
+
+
+def _side_by_side(difference: str, **calculations: Calculation) -> DataFrame:
+    """Each rep's payout in two calculations, under their keywords, and the second minus the first."""
+    first, second = calculations
+    left, right = (
+        calculation.payouts.selectExpr(*EMPLOYEE, f"payout AS {name}")
+        for name, calculation in calculations.items()
+    )
+    return left.join(right, EMPLOYEE).select(
+        "region", "employee_id", first, second, figure(f"{second} - {first}").alias(difference)
+    )

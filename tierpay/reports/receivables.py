@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import FIGURE, totals
-from tierpay.operators import receivables
-from tierpay.operators.keys import EMPLOYEE, MONTH
+from tierpay.operators.keys import EMPLOYEE
+from tierpay.operators.receivables import invoice_number
 from tierpay.plans.calculation import Calculation
 from tierpay.run import DEFAULT_RUN, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
@@ -35,23 +35,13 @@ def receivables_aging(
 def collection_trend(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
-    """Each rep's collection ratio and multiplier at every cutoff. The ``is_final`` ones decide pay."""
-    inputs = Inputs(spark, data_dir)
-    calculation = Calculation.of_all_months(inputs, run, scheme)
-    dated = receivables.receivables_in_months(inputs["receivables"], calculation.scope.months)
-    ratios = receivables.collection_ratio(receivables.credited_balances(dated, calculation.portfolio))
-    deciding = receivables.last_cutoffs(dated).withColumnRenamed("cutoff_date", "last_cutoff")
+    """Each rep's collection ratio and multiplier at every cutoff. The final ones decide pay."""
+    history = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme).collection_history
     before = F.lag("collection_ratio").over(Window.partitionBy(EMPLOYEE).orderBy("cutoff_date"))
-    return (
-        receivables.collection_multiplier(ratios, scheme)
-        .where("employee_id IS NOT NULL")
-        .join(F.broadcast(deciding), MONTH)
-        .select(
-            *("cutoff_date", "region", "employee_id"),
-            *("due", "paid", "collection_ratio", "multiplier"),
-            (F.col("collection_ratio") - before).cast(FIGURE).alias("ratio_change"),
-            F.expr("cutoff_date = last_cutoff AS is_final"),
-        )
+    return history.where("employee_id IS NOT NULL").select(
+        *("cutoff_date", "region", "employee_id", "due", "paid", "collection_ratio", "multiplier"),
+        (F.col("collection_ratio") - before).cast(FIGURE).alias("ratio_change"),
+        "is_final",
     )
 
 
@@ -68,7 +58,7 @@ def invoice_settlement(
     states = (
         Inputs(spark, data_dir)["receivables"]
         .dropna(subset=[*invoice, "cutoff_date"])
-        .groupBy("customer_key", receivables.invoice_number(scheme), "cutoff_date")
+        .groupBy("customer_key", invoice_number(scheme), "cutoff_date")
         .agg(*totals("due", "paid"), F.max("due_date").alias("due_date"))
         .withColumns(
             {

@@ -25,6 +25,25 @@ SELECT p.year, p.month, region, employee_id, p.payout,
 FROM payouts p JOIN payouts o USING (region, employee_id) GROUP BY ALL
 """
 
+_EFFECTS = ", ".join(
+    figure(f"(n.{part}_gross - b.{part}_gross) * b.multiplier::DECIMAL(3,2)") + f" AS {part}_effect"
+    for part in ("group", "total", "outlet", "new_outlet")
+)
+
+PAYOUT_CHANGE_CAUSES_SQL = f"""{calculation(months="year = 2025 AND month IN (5, 6)")}
+SELECT region, employee_id, b.payout AS payout_before, {figure("n.payout - b.payout")} AS change,
+    {_EFFECTS},
+    {figure("change - group_effect - total_effect - outlet_effect - new_outlet_effect")}
+        AS collection_effect
+FROM payouts n JOIN payouts b USING (region, employee_id) WHERE n.month = 6 AND b.month = 5
+"""
+
+SCHEME_COMPARISON_SQL = f"""
+SELECT region, employee_id, n.payout, p.payout AS proposed_payout,
+    {figure("p.payout - n.payout")} AS change
+FROM ({pay_slips()}) n JOIN ({pay_slips(gate=0)}) p USING (region, employee_id)
+"""
+
 INCENTIVE_COST_ROLLUP_SQL = f"""{calculation(roles=ALL_ROLES)}
 SELECT CASE grouping(role, region) WHEN 0 THEN 'role_region' WHEN 1 THEN 'role'
         WHEN 2 THEN 'region' ELSE 'all' END AS level,

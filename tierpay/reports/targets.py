@@ -13,6 +13,7 @@ from tierpay.plans.calculation import Calculation
 from tierpay.run import DEFAULT_RUN, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.inputs import Inputs
+from tierpay.sources.scratch import materialize
 
 _AS_SET = 100
 
@@ -53,8 +54,9 @@ def budget_target_uplift(
     """
     calculation = Calculation(Inputs(spark, data_dir), run, scheme)
     # Scorecards are small for the pricing work that each is about to cause, so spread them out.
-    calculation.scorecards = calculation.scorecards.repartition(spark.sparkContext.defaultParallelism)
-    found = _least_uplift(calculation.keep("scorecards"), budget_share, max_uplift)
+    spread = calculation.scorecards.repartition(spark.sparkContext.defaultParallelism)
+    calculation = calculation.given(scorecards=materialize(spread))
+    found = _least_uplift(calculation, budget_share, max_uplift)
     uplift = max_uplift if found is None else found
     return (
         _payouts_at(calculation, {_AS_SET, _AS_SET + uplift})
@@ -85,7 +87,7 @@ def _least_uplift(calculation: Calculation, budget_share: Decimal, max_uplift: i
 
 
 def _payouts_at(calculation: Calculation, percents: set[int]) -> DataFrame:
-    return calculation.payouts_against(scaled_targets(calculation.targets, sorted(percents)))
+    return calculation.given(targets=scaled_targets(calculation.targets, sorted(percents))).payouts
 
 
 def _payout_at(percent: int) -> Column:

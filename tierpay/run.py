@@ -82,6 +82,12 @@ class Scope:
     roles: tuple[str, ...]
     regions: tuple[int, ...] | None
 
+    def __post_init__(self) -> None:
+        for month in self.months:
+            month.checked()
+        if not self.roles or not set(self.roles) <= set(ROLES):
+            raise ValueError(f"unknown roles {self.roles!r}; expected some of {ROLES}")
+
 
 # The run that the ready-made queries describe unless they are given another.
 DEFAULT_RUN = Run(2025, 6, created_at=datetime(2025, 9, 1, 8))
