@@ -12,9 +12,7 @@ from tierpay.sources.schemas import TABLES
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order but with their repeats. Only floats are rounded."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(
-        tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows
-    )
+    return Counter(tuple(round(x, 9) if isinstance(x, float) else x for x in row) for row in rows)
 
 
 def keyed(rows: DataFrame, *keys: str) -> dict:

@@ -8,6 +8,9 @@ import pytest
 from tests.data import Example, dirty_copy, write_tables
 from tierpay.session import start_session
 
+# The tests run many short plans, which never repay the work of the JVM's optimising compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run many short plans, which never repay the optimising compiler's work.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -44,7 +44,8 @@ def post(area, role, employee, **other) -> dict:
 
 
 def target(kind, label, packs, role="AE", **other) -> dict:
-    return {**JUNE, "region": 1, "role": role, "kind": kind, "label": label, "target": packs, **other}
+    line = {"kind": kind, "label": label, "target": packs}
+    return {**JUNE, "region": 1, "role": role, **line, **other}
 
 
 def customer(key, **other) -> dict:
@@ -117,7 +118,8 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
             values = [None if value is None else Decimal(value) for value in values]
         return pa.array(values, _ARROW_TYPES[kind])
 
-    pq.write_table(pa.table({label: column(label, kind) for label, kind in TABLES[name].items()}), path)
+    columns = {label: column(label, kind) for label, kind in TABLES[name].items()}
+    pq.write_table(pa.table(columns), path)
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:

@@ -29,8 +29,8 @@ def test_buying_outlets_are_within_five_percent(spark, sample_root):
 
 def test_quantiles_are_amounts_that_occur_near_their_rank(spark, dirty_dir):
     amounts = duck(dirty_dir).sql(OUTLET_AMOUNTS_SQL).filter("amount > 0")
-    listed = amounts.aggregate("year, month, product_group, list(amount ORDER BY amount)").fetchall()
-    exact = {row[:3]: row[3] for row in listed}
+    listed = amounts.aggregate("year, month, product_group, list(amount ORDER BY amount)")
+    exact = {row[:3]: row[3] for row in listed.fetchall()}
     found = approx_outlet_amount_quantiles(spark, dirty_dir).collect()
     assert Counter(row[:3] for row in found) == dict.fromkeys(exact, 6)
     for row in found:
@@ -71,7 +71,9 @@ def test_the_sample_has_exact_sizes_and_ignores_input_order(spark, dirty_dir, st
     assert bag(content) <= bag([row[name] for name in content.columns] for row in rows)
     sizes = bag([row[name] for name in sample.columns[:5]] for row in rows)
     assert bag(row[:7] for row in sample.collect()) == bag(
-        (*stratum, draw + 1, size) for stratum, size in sizes.items() for draw in range(min(size, 25))
+        (*stratum, draw + 1, size)
+        for stratum, size in sizes.items()
+        for draw in range(min(size, 25))
     )
     assert bag(ledger_audit_sample(spark, stored(stored_detail=rows[::-1]))) == bag(sample)
     assert bag(ledger_audit_sample(spark, dirty_dir, seed=2)) != bag(sample)
@@ -79,7 +81,7 @@ def test_the_sample_has_exact_sizes_and_ignores_input_order(spark, dirty_dir, st
 
 def test_copies_of_a_row_are_drawn_like_separate_rows(spark, stored):
     employees = 40 * ["COPY"] + [f"E{number}" for number in range(60)]
-    rows = [ledger_row(region=region, employee_id=who) for region in range(400) for who in employees]
+    rows = [ledger_row(region=code, employee_id=who) for code in range(400) for who in employees]
     sample = ledger_audit_sample(spark, stored(stored_detail=rows)).where("employee_id = 'COPY'")
     drawn = bag(sample.select("region"))
     copies = [drawn[region,] for region in range(400)]

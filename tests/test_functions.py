@@ -2,6 +2,7 @@
 
 import random
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import FIGURE, ratio, scaled
-from tierpay.functions.months import Month, in_months, month_number, month_of_number, months_in, up_to
+from tierpay.functions.months import (
+    Month,
+    in_months,
+    month_number,
+    month_of_number,
+    months_in,
+    up_to,
+)
 from tierpay.functions.tiers import band, next_tier, role_rate, tier_value
 from tierpay.scheme import DEFAULT_SCHEME
 
@@ -35,7 +43,7 @@ def around(*edges):
 def climbing(*values):
     """What a rising ladder gives for ``around`` its tier starts."""
     steps = [0, *map(Decimal, values)]
-    return [value for below, reached in zip(steps, steps[1:]) for value in (below, reached, reached)]
+    return [value for below, reached in pairwise(steps) for value in (below, reached, reached)]
 
 
 @pytest.mark.parametrize(
@@ -111,7 +119,8 @@ def test_month_conditions_pick_exactly_their_months_among_invalid_ones(spark):
     assert rows.where(in_months([])).isEmpty()
     assert rows.where(up_to(Month(2025, 1))).collect() == valid[:3]
     numbered = rows.select(month_number().alias("number")).dropna()
-    assert numbered.withColumns(month_of_number("number")).collect() == [(m.number, *m) for m in valid]
+    restored = numbered.withColumns(month_of_number("number"))
+    assert restored.collect() == [(month.number, *month) for month in valid]
 
 
 @given(st.integers(100, 9000), st.integers(1, 12), st.integers(-500, 500))

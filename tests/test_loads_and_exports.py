@@ -96,7 +96,8 @@ def test_a_snapshot_replaces_only_the_history_of_its_month(spark, stored, tmp_pa
     untouched = {(2, 5): 1, (2, None): 1}
     assert bag(history.customers.read().select("customer_key", "month")) == untouched | {(1, 7): 2}
     assert bag(history.products.read().select("product_key", "month")) == untouched
-    assert bag(history.depots.read("NOT is_current").select("depot", "month")) == untouched | {(1, 7): 1}
+    past_depots = history.depots.read("NOT is_current")
+    assert bag(past_depots.select("depot", "month")) == untouched | {(1, 7): 1}
     assert history.depots.read("is_current").count() == 1
 
 
@@ -134,7 +135,7 @@ def test_pay_lines_take_repeated_codes_once_and_flag_missing_ones(spark, stored)
 def test_payroll_files_keep_awkward_values_and_replace_earlier_files(spark, stored, tmp_path):
     # Awkward names, made up for the test.
     names = [None, "", " ", " pad ", "a,b", '"', '""', 'say "x"', "a\\", '\\"', "\\N", "null", "#1"]
-    names += ["a\tb", "a\nb", "a\rb", "a\r\nb", "\n", "Ünï 店 🙂", "﻿mark"]
+    names += ["a\tb", "a\nb", "a\rb", "a\r\nb", "\n", "Ünï 店 🙂", "\ufeffmark"]
     amount = Decimal("-1234567890123456.000001")
     rows = [
         ledger_row(letter_no=name, employee_id=name or str(number), employee_name=name)
@@ -143,7 +144,7 @@ def test_payroll_files_keep_awkward_values_and_replace_earlier_files(spark, stor
     ]
     rows += [ledger_row(region=9), ledger_row(region=None, month=None)]
     recap = Inputs(spark, stored(stored_recap=rows))["stored_recap"]
-    (tmp_path / "_notes.txt").write_text("not ours")
+    (tmp_path / "notes.txt").write_text("Somebody else's file,\nwhich must survive.\n")
     assert bag(export_pay_lines(recap, str(tmp_path)).read()) == bag(pay_lines(recap))
 
     (path,) = tmp_path.glob("year=2025/month=6/region=1/*.csv")
@@ -152,4 +153,4 @@ def test_payroll_files_keep_awkward_values_and_replace_earlier_files(spark, stor
 
     fewer = recap.where("region = 9")
     assert bag(export_pay_lines(fewer, str(tmp_path)).read()) == bag(pay_lines(fewer))
-    assert (tmp_path / "_notes.txt").exists()
+    assert (tmp_path / "notes.txt").exists()

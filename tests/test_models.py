@@ -18,6 +18,8 @@ from tierpay.models.risk import late_payment_risk, outlet_lapse_risk
 from tierpay.models.segments import outlet_segments
 from tierpay.sources.schemas import TABLES
 
+MID_JULY = date(2025, 7, 15)
+
 
 @pytest.fixture(scope="module")
 def blind_dir(dirty_dir, tmp_path_factory) -> str:
@@ -27,7 +29,7 @@ def blind_dir(dirty_dir, tmp_path_factory) -> str:
         row for row in tables["monthly_sales"] if (row["year"], row["month"]) != (2025, 7)
     ]
     tables["receivables"] = [
-        row for row in tables["receivables"] if (row["cutoff_date"] or date.min) <= date(2025, 7, 15)
+        row for row in tables["receivables"] if (row["cutoff_date"] or date.min) <= MID_JULY
     ]
     return write_tables(tmp_path_factory.mktemp("blind"), tables)
 
@@ -58,7 +60,7 @@ def test_risks_rank_well_and_are_calibrated_without_hindsight(
 
 
 def test_without_any_history_a_risk_is_even(spark, stored):
-    data_dir = stored(monthly_sales=[sale(1)], receivables=[balance(1, "A", 5, 0, date(2025, 7, 9))])
+    data_dir = stored(monthly_sales=[sale(1)], receivables=[balance(1, "A", 5, 0, MID_JULY)])
     assert outlet_lapse_risk(spark, data_dir).collect() == [(1, 1_000_000, True, 0.5)]
     assert late_payment_risk(spark, data_dir).collect() == [(1, "A", 5, True, 0.5)]
 
@@ -67,17 +69,21 @@ def test_the_forecast_beats_repeating_last_month_without_hindsight(spark, dirty_
     result = quantity_forecast(spark, dirty_dir)
     assert_matches_sql(result.drop("forecast_qty"), sql.FORECAST_SERIES_SQL, dirty_dir)
     least, error, naive = result.selectExpr(
-        "min(forecast_qty)", "sum(abs(forecast_qty - actual_qty))", "sum(abs(june_qty - actual_qty))"
+        "min(forecast_qty)",
+        "sum(abs(forecast_qty - actual_qty))",
+        "sum(abs(june_qty - actual_qty))",
     ).first()
     assert least >= 0 and error < naive
-    assert bag(quantity_forecast(spark, blind_dir).drop("actual_qty")) == bag(result.drop("actual_qty"))
+    blind = quantity_forecast(spark, blind_dir)
+    assert bag(blind.drop("actual_qty")) == bag(result.drop("actual_qty"))
 
 
 def test_segments_are_tight_and_outlets_lie_nearest_their_own(spark, dirty_dir):
     result = outlet_segments(spark, dirty_dir)
     assert_matches_sql(result.drop("segment"), sql.OUTLET_MEASURES_SQL, dirty_dir)
-    rows = np.array(result.selectExpr("segment", "months", "log1p(products)", "log1p(amount)").collect())
-    segment, points = rows[:, 0].astype(int), (rows[:, 1:] - rows[:, 1:].mean(0)) / rows[:, 1:].std(0)
+    rows = result.selectExpr("segment", "months", "log1p(products)", "log1p(amount)").toPandas()
+    segment = rows.pop("segment").to_numpy()
+    points = ((rows - rows.mean()) / rows.std(ddof=0)).to_numpy()
     means = np.array([points[segment == number].mean(0) for number in range(6)])
     nearest = ((points[:, None] - means) ** 2).sum(2).argmin(1)
     assert (nearest == segment).mean() >= 0.95
@@ -110,14 +116,16 @@ def test_suggestions_are_new_ordered_and_beat_the_best_sellers(spark, dirty_dir,
         plain = [item for item in best_sellers if item not in bought][:10]
         plain_hits += sum((buyer, item) in july for item in plain)
         assert [row.rank for row in offers[buyer]] == list(range(1, len(plain) + 1))
-        assert len({row.product_key for row in offers[buyer]} & buyers.keys() - bought) == len(plain)
+        offered = {row.product_key for row in offers[buyer]}
+        assert len(offered) == len(plain) and offered <= buyers.keys() - bought
         assert offers[buyer] == sorted(offers[buyer], key=lambda row: -row.score)
     assert sum((row.customer_key, row.product_key) in july for row in rows) >= 1.2 * plain_hits
     assert bag(product_recommendations(spark, blind_dir)) == bag(rows)
 
 
 def test_a_small_catalogue_is_suggested_as_far_as_it_goes(spark, stored):
-    sales = [sale(1, 1), sale(2, 1), sale(2, 2), sale(2, 99), sale(3, 3, month=7), sale(4, 3, qty=-1)]
+    sales = [sale(1, 1), sale(2, 1), sale(2, 2), sale(2, 99)]
+    sales += [sale(3, 3, month=7), sale(4, 3, qty=-1)]
     data_dir = stored(monthly_sales=sales, products=[product(key, 1) for key in (1, 2, 2, 3)])
     assert product_recommendations(spark, data_dir).drop("score").collect() == [(1, 1, 2)]
 

@@ -64,13 +64,14 @@ def test_the_detail_explains_the_example(calculate):
 
 def test_the_recap_has_ten_lines_per_employee_and_four_blank_ones_per_vacancy(calculate, example):
     example.assignments.append(post("A3", "AE", None, employee_name="Vacant"))
-    recap = calculate(Run(2025, 6, user="clerk", created_at=datetime(2025, 7, 3, 9, 30))).recap
+    started = datetime(2025, 7, 3, 9, 30)
+    recap = calculate(Run(2025, 6, user="clerk", created_at=started)).recap
     assert recap.dtypes == list(RECAP.items())
     rows = recap.collect()
     assert Counter(row.area_name for row in rows) == {"E1": 10, "E2": 10, "Vacant": 4}
-    assert {(row.created_by, row.created_at) for row in rows} == {("clerk", datetime(2025, 7, 3, 9, 30))}
-    lines = {row.incentive_code: (row.value_1, row.value_2) for row in rows if row.employee_id != "E2"}
-    assert lines == {
+    assert {(row.created_by, row.created_at) for row in rows} == {("clerk", started)}
+    lines = [row for row in rows if row.employee_id != "E2"]
+    assert {row.incentive_code: (row.value_1, row.value_2) for row in lines} == {
         92600: (618_000, None),
         92601: (168_000, None),
         92602: (260_000, None),
@@ -105,17 +106,19 @@ def test_sales_that_cannot_be_converted_to_packs_keep_their_amount(calculate, ex
     example.monthly_sales = [sale(1, 3), sale(2, 4), sale(3, 99), sale(4, 1, None, None)]
     calculation = calculate()
     assert bag(calculation.customer_sales.select("customer_code", "qty", "amount")) == bag(
-        [("C1", None, 1_000_000), ("C2", None, 1_000_000), ("C3", None, 1_000_000), ("C4", None, None)]
+        [(code, None, 1_000_000) for code in ("C1", "C2", "C3")] + [("C4", None, None)]
     )
     assert keyed(calculation.blockers, "product_key").keys() == {3, 4}
 
 
-def test_thirds_of_a_pack_that_add_up_to_an_exact_half_are_rounded_away_from_zero(calculate, example):
+def test_thirds_of_a_pack_that_add_up_to_a_half_round_away_from_zero(calculate, example):
     example.products = [product(1, 3), product(2, 6), product(3, 12), product(4, 2)]
     example.item_groups = []
     parts = {1: Decimal(1), 2: Decimal(2), 3: Decimal(4), 4: Decimal("0.000001")}
     example.monthly_sales = [
-        sale(buyer, key, sign * qty) for buyer, sign in ((1, 1), (2, -1)) for key, qty in parts.items()
+        sale(buyer, key, sign * qty)
+        for buyer, sign in ((1, 1), (2, -1))
+        for key, qty in parts.items()
     ]
     sold = keyed(calculate().customer_sales, "customer_code")
     assert (sold["C1"].qty, sold["C2"].qty) == (Decimal("1.000001"), Decimal("-1.000001"))
@@ -151,9 +154,9 @@ def test_bands_test_each_product_group_and_count_each_code_once(calculate, examp
     assert counts.collect() == [(2, 0, 1)]
 
 
-@pytest.mark.parametrize(("first_buyer", "active", "new"), [(1, 240_000, 100_000), (2, 0, 0)])
-def test_the_gates_open_at_96_active_and_10_new_outlets(calculate, example, first_buyer, active, new):
-    example.monthly_sales = [sale(key) for key in range(first_buyer, 97)]
+@pytest.mark.parametrize(("first", "active", "new"), [(1, 240_000, 100_000), (2, 0, 0)])
+def test_the_gates_open_at_96_active_and_10_new_outlets(calculate, example, first, active, new):
+    example.monthly_sales = [sale(key) for key in range(first, 97)]
     assert gross(pay_of(calculate()))[2:] == [active, new]
 
 
@@ -181,7 +184,8 @@ def test_repeated_assignments_credit_twice_and_shared_areas_credit_both(calculat
 def test_a_second_region_name_doubles_the_commissions_and_the_recap_lines(calculate, example):
     example.customers[50]["region_name"] = "NORTH"
     recap = calculate().recap.where("employee_id = 'E1' AND incentive_code BETWEEN 92600 AND 92603")
-    assert bag(recap.select("value_1")) == bag(2 * [(1_236_000,), (336_000,), (260_000,), (150_000,)])
+    components = [(1_236_000,), (336_000,), (260_000,), (150_000,)]
+    assert bag(recap.select("value_1")) == bag(2 * components)
 
 
 def test_the_hierarchy_picks_id_and_name_separately(calculate, example):
@@ -189,14 +193,16 @@ def test_the_hierarchy_picks_id_and_name_separately(calculate, example):
         post("A1", "AAM", "M1", employee_name="Zed"),
         post("A1", "AAM", "M2", employee_name="Abe"),
     ]
-    assert calculate().hierarchy.select("aam_id", "aam_name", "ae_id").collect() == [("M2", "Zed", None)]
+    (area,) = calculate().hierarchy.collect()
+    assert (area.aam_id, area.aam_name, area.ae_id) == ("M2", "Zed", None)
 
 
 def test_an_employee_goes_by_their_least_name_and_vacancies_keep_theirs(calculate, example):
-    names = [("E1", "Zed"), ("E1", None), ("E2", "abe"), ("E2", "Bo"), (None, "Open"), (None, "Gone")]
+    names = [("E1", "Zed"), ("E1", None), ("E2", "abe"), ("E2", "Bo")]
+    names += [(None, "Open"), (None, "Gone")]
     example.assignments = [post("A2", "AE", who, employee_name=name) for who, name in names]
     assert bag(calculate().spine.select("employee_id", "employee_name", "region_name")) == bag(
-        [("E1", "N/A", "North"), ("E2", "Bo", "North"), (None, "Open", "North"), (None, "Gone", "North")]
+        (*who, "North") for who in [("E1", "N/A"), ("E2", "Bo"), (None, "Open"), (None, "Gone")]
     )
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the cost of a large run depends on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import keyed
 from tierpay import Calculation, Inputs
 from tierpay.audits.ledgers import ledger_audit_sample
-from tierpay.operators.joins import broadcast_if_small
+from tierpay.operators.joins import broadcast_if_small, join_summary
 from tierpay.reports.coaching import outlet_gate_prospects
 from tierpay.run import DEFAULT_RUN, ROLES
 
@@ -41,8 +42,8 @@ def test_a_payout_scans_the_sales_once_and_stays_in_the_jvm(large, sample_dir, p
 
 def test_a_run_opens_only_its_own_partitions(spark, stored, example, tmp_path, plan_of):
     flat = Inputs(spark, stored(**vars(example)))
-    flat["monthly_sales"].write.partitionBy("year", "month").parquet(f"{tmp_path}/monthly_sales.parquet")
-    flat["receivables"].write.partitionBy("cutoff_date").parquet(f"{tmp_path}/receivables.parquet")
+    for name, layout in {"monthly_sales": ["year", "month"], "receivables": "cutoff_date"}.items():
+        flat[name].write.parquet(f"{tmp_path}/{name}.parquet", partitionBy=layout)
     calculation = Calculation(Inputs(spark, str(tmp_path)), DEFAULT_RUN)
     calculation.inputs.check("monthly_sales", "receivables")
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 6", plan_of(calculation.sales))
@@ -55,6 +56,19 @@ def test_a_lookup_is_broadcast_only_up_to_its_bound(large, plan_of):
     assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(lookup, max_rows=9), "id"))
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(large, plan_of):
+    large.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    large.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = large.range(0, 30_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS payload"
+    )
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert Counter(row["count"] for row in joined.collect()) == {1: 20_000, 10_000: 10_000}
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("query", [ledger_audit_sample, outlet_gate_prospects])
 def test_top_lists_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of, query):
     assert re.search("WindowGroupLimit .*Partial", plan_of(query(spark, sample_dir)))

@@ -1,31 +1,110 @@
 """Every query that SQL can state gives exactly DuckDB's rows, on tables with added dirt."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql, duck
+from tierpay.audits import sql as audits
 from tierpay.catalog import ready_made_queries
+from tierpay.jobs import sql as jobs
 from tierpay.operators.payout import GROSS
+from tierpay.plans import sql as plans
 from tierpay.plans.calculation import Calculation
 from tierpay.plans.payouts import PAY_SLIP
-from tierpay.plans.sql import ALL_ROLES, FINAL_PAYOUT_SQL, pay_slips
+from tierpay.reports import sql as reports
 from tierpay.run import ROLES, Run
 from tierpay.sources.inputs import Inputs
 
+STATED = {
+    "final_payout": plans.FINAL_PAYOUT_SQL,
+    "payout_alternate_entity": plans.PAYOUT_ALTERNATE_ENTITY_SQL,
+    "payout_area_managers": plans.PAYOUT_AREA_MANAGERS_SQL,
+    "payout_as_of_masters": plans.PAYOUT_AS_OF_MASTERS_SQL,
+    "payout_history_masters": plans.PAYOUT_HISTORY_MASTERS_SQL,
+    "payout_per_region_runs": plans.PAYOUT_PER_REGION_RUNS_SQL,
+    "payout_regional_managers": plans.PAYOUT_REGIONAL_MANAGERS_SQL,
+    "area_hierarchy": plans.AREA_HIERARCHY_SQL,
+    "collection_multiplier": plans.COLLECTION_MULTIPLIER_SQL,
+    "customer_master": plans.CUSTOMER_MASTER_SQL,
+    "customer_sales": plans.CUSTOMER_SALES_SQL,
+    "detail_ledger": plans.DETAIL_LEDGER_SQL,
+    "employee_spine": plans.EMPLOYEE_SPINE_SQL,
+    "group_commission": plans.GROUP_COMMISSION_SQL,
+    "invoice_receivables": plans.INVOICE_RECEIVABLES_SQL,
+    "new_outlet_bonus": plans.NEW_OUTLET_BONUS_SQL,
+    "outlet_bonus": plans.OUTLET_BONUS_SQL,
+    "outlet_tariffs": plans.OUTLET_TARIFFS_SQL,
+    "portfolio": plans.PORTFOLIO_SQL,
+    "product_dim_current": plans.PRODUCT_DIM_CURRENT_SQL,
+    "product_dim_history": plans.PRODUCT_DIM_HISTORY_SQL,
+    "recap_ledger": plans.RECAP_LEDGER_SQL,
+    "region_names": plans.REGION_NAMES_SQL,
+    "run_targets": plans.RUN_TARGETS_SQL,
+    "total_commission": plans.TOTAL_COMMISSION_SQL,
+    "payroll_export": jobs.PAYROLL_EXPORT_SQL,
+    "incentive_run": jobs.INCENTIVE_RUN_SQL,
+    "month_close_all_roles": jobs.MONTH_CLOSE_ALL_ROLES_SQL,
+    "publish_detail": jobs.PUBLISH_DETAIL_SQL,
+    "publish_recap": jobs.PUBLISH_RECAP_SQL,
+    "rerun_regions": jobs.RERUN_REGIONS_SQL,
+    "snapshot_masters": jobs.SNAPSHOT_MASTERS_SQL,
+    "double_credit_audit": audits.DOUBLE_CREDIT_AUDIT_SQL,
+    "next_month_returns": audits.NEXT_MONTH_RETURNS_SQL,
+    "sales_credit_reconciliation": audits.SALES_CREDIT_RECONCILIATION_SQL,
+    "shared_territory_groups": audits.SHARED_TERRITORY_GROUPS_SQL,
+    "assignment_conflicts": audits.ASSIGNMENT_CONFLICTS_SQL,
+    "input_quality_report": audits.INPUT_QUALITY_REPORT_SQL,
+    "pack_factor_blockers": audits.PACK_FACTOR_BLOCKERS_SQL,
+    "target_coverage_audit": audits.TARGET_COVERAGE_AUDIT_SQL,
+    "ledger_reconciliation": audits.LEDGER_RECONCILIATION_SQL,
+    "recap_restatement": audits.RECAP_RESTATEMENT_SQL,
+    "duplicate_outlet_clusters": audits.DUPLICATE_OUTLET_CLUSTERS_SQL,
+    "new_outlet_audit": audits.NEW_OUTLET_AUDIT_SQL,
+    "missed_cutoff_audit": audits.MISSED_CUTOFF_AUDIT_SQL,
+    "region_name_overpay": audits.REGION_NAME_OVERPAY_SQL,
+    "collection_worklist": reports.COLLECTION_WORKLIST_SQL,
+    "next_tier_gap": reports.NEXT_TIER_GAP_SQL,
+    "outlet_gate_prospects": reports.OUTLET_GATE_PROSPECTS_SQL,
+    "new_outlet_retention": reports.NEW_OUTLET_RETENTION_SQL,
+    "outlet_band_migration": reports.OUTLET_BAND_MIGRATION_SQL,
+    "commission_by_customer": reports.COMMISSION_BY_CUSTOMER_SQL,
+    "incentive_cost_rollup": reports.INCENTIVE_COST_ROLLUP_SQL,
+    "late_sales_true_up": reports.LATE_SALES_TRUE_UP_SQL,
+    "payout_change_causes": reports.PAYOUT_CHANGE_CAUSES_SQL,
+    "payout_leaderboard": reports.PAYOUT_LEADERBOARD_SQL,
+    "payout_year_to_date": reports.PAYOUT_YEAR_TO_DATE_SQL,
+    "scheme_comparison": reports.SCHEME_COMPARISON_SQL,
+    "collection_trend": reports.COLLECTION_TREND_SQL,
+    "invoice_settlement": reports.INVOICE_SETTLEMENT_SQL,
+    "receivables_aging": reports.RECEIVABLES_AGING_SQL,
+    "budget_target_uplift": reports.BUDGET_TARGET_UPLIFT_SQL,
+    "target_sensitivity": reports.TARGET_SENSITIVITY_SQL,
+    "customer_history_intervals": reports.CUSTOMER_HISTORY_INTERVALS_SQL,
+    "territory_handovers": reports.TERRITORY_HANDOVERS_SQL,
+}
 
-def stated_queries() -> list:
-    cases = []
-    for name, query in ready_made_queries().items():
-        statements = import_module(f"{query.__module__.rpartition('.')[0]}.sql")
-        if sql := getattr(statements, f"{name.upper()}_SQL", None):
-            cases.append(pytest.param(query, sql, id=name))
-    return cases
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir):
+    """The selected comparisons, run side by side in one session, where they must not interfere."""
+    queries = ready_made_queries()
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.originalname == "test_query_equals_its_sql"
+    ]
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_equals_its_sql(spark, dirty_dir, query, sql):
-    assert_matches_sql(query(spark, dirty_dir), sql, dirty_dir)
+    def compare(name):
+        assert_matches_sql(queries[name](spark, dirty_dir), STATED[name], dirty_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("entity", ["main", "alternate"])
@@ -33,10 +112,10 @@ def test_query_equals_its_sql(spark, dirty_dir, query, sql):
 def test_every_role_on_every_master_for_some_regions(spark, sample_dir, position, masters, entity):
     run = Run(2025, 5, regions="1-2-5", position=position, entity=entity)
     payouts = Calculation(Inputs(spark, sample_dir), run, roles=ROLES).payouts
-    sql = pay_slips(
+    sql = plans.pay_slips(
         months="year = 2025 AND month = 5",
         regions="IN (1, 2, 5)",
-        roles=ALL_ROLES,
+        roles=plans.ALL_ROLES,
         masters=masters,
         entity=entity,
     )
@@ -44,6 +123,6 @@ def test_every_role_on_every_master_for_some_regions(spark, sample_dir, position
 
 
 def test_the_compared_payouts_reach_every_component_and_multiplier(dirty_dir):
-    payouts = duck(dirty_dir).sql(FINAL_PAYOUT_SQL).df()
+    payouts = duck(dirty_dir).sql(plans.FINAL_PAYOUT_SQL).df()
     assert (payouts[GROSS] > 0).any().all()
     assert payouts.multiplier.nunique() == 4

@@ -38,7 +38,7 @@ def incentive_gaming_scores(
 ) -> DataFrame:
     """Every rep, most unusual first, with the evidence. It says where to look and proves nothing.
 
-    There are four signals: outlet amounts that clear a band edge by less than ``margin``, commission
+    There are four signals: outlet amounts that clear a band edge by less than ``margin``, group
     and collection tiers cleared as narrowly, new outlets with older records, and sales returned in
     the next month. Each is measured in standard deviations above what is usual among all reps.
     ``score`` is the length of the vector of those that lie above, and ``main_signal`` the largest.
@@ -101,8 +101,8 @@ def _cases(rows: DataFrame, signal: str, suspicious: Column) -> DataFrame:
 
 def _tier_cases(rows: DataFrame, ratio: str, ladder: Ladder, margin: Decimal) -> DataFrame:
     reached = F.col(ratio)
-    narrow = reduce(or_, (reached.between(tier.start, tier.start * (1 + margin)) for tier in ladder))
-    return _cases(rows.where(reached >= ladder[0].start), "tier_edges", narrow)
+    narrow = [reached.between(tier.start, tier.start * (1 + margin)) for tier in ladder]
+    return _cases(rows.where(reached >= ladder[0].start), "tier_edges", reduce(or_, narrow))
 
 
 def _just_in_band(bonus: OutletBonus, margin: Decimal) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import or_zero, total, totals
-from tierpay.operators.joins import count_copies, join_with_nulls
+from tierpay.operators.joins import count_copies, join_with_nulls, stacked
 from tierpay.operators.keys import MONTH, STORED_EMPLOYEE
 from tierpay.operators.ledgers import AMOUNTS_CODE, INVOICE, recap_value
 from tierpay.plans.calculation import Calculation
@@ -36,7 +36,7 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                      WHEN detail_due <> recap_due OR detail_paid <> recap_paid THEN 'differs'
                      ELSE 'agrees' END"""
     return (
-        detail.unionByName(recap, allowMissingColumns=True)
+        stacked([detail, recap])
         .where("employee_id IS NOT NULL")
         .groupBy(STORED_EMPLOYEE)
         .agg(
@@ -57,20 +57,18 @@ def recap_restatement(
     """The recap lines that publishing the run would add, remove or change. Nothing is written."""
     calculation = Calculation(Inputs(spark, data_dir), run, scheme)
     stored = calculation.inputs["stored_recap"].withColumn("scheme_code", F.expr(SCHEME_CODE))
-    line, values = ["region", "employee_id", "incentive_code"], ["value_1", "value_2"]
-    old = stored.where(run_slice(calculation.scope, scheme)).selectExpr("'old' AS side", *line, *values)
-    new = calculation.recap.selectExpr("'new' AS side", *line, *values)
-    sides = ("old", "new")
+    sides = {"old": stored.where(run_slice(calculation.scope, scheme)), "new": calculation.recap}
+    line = ["region", "employee_id", "incentive_code"]
     figures = {f"{side}_rows": F.count_if(F.col("side") == side) for side in sides} | {
         f"{side}_{value}": total(f"if(side = '{side}', {value}, 0)")
         for side in sides
-        for value in values
+        for value in ("value_1", "value_2")
     }
     change = """CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
                      WHEN old_rows <> new_rows OR old_value_1 <> new_value_1
                           OR old_value_2 <> new_value_2 THEN 'changed' END AS change"""
     return (
-        old.union(new)
+        stacked(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
         .groupBy(line)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .selectExpr(*line, change, *figures)

@@ -47,7 +47,9 @@ def doubtful_new_outlets(inputs: Inputs, run: Run) -> DataFrame:
     return claims.withColumn("signs", signs).where("signs > 0")
 
 
-def duplicate_outlet_clusters(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def duplicate_outlet_clusters(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Each customer key with the cluster of keys that are the same outlet registered again.
 
     Keys are linked by the same code, or by the same name in the same area. A cluster's first date

@@ -121,7 +121,8 @@ FROM (
     SELECT *, CASE WHEN NOT {VALID_MONTH} THEN 'bad_month'
         WHEN {_unknown("customer_key", "main")} THEN 'unknown_customer'
         WHEN {_unknown("customer_key", "eligible")} THEN 'ineligible'
-        WHEN credits = 1 THEN 'once' WHEN credits > 1 THEN 'multiple' ELSE 'unassigned' END AS status
+        WHEN credits = 1 THEN 'once' WHEN credits > 1 THEN 'multiple'
+        ELSE 'unassigned' END AS status
     FROM monthly_sales
     LEFT JOIN (SELECT year, month, customer_key, count(employee_id) AS credits
                FROM portfolio GROUP BY ALL) USING (year, month, customer_key))
@@ -219,11 +220,13 @@ FROM reach r JOIN links l ON l.node = r.other GROUP BY ALL
 
 LEDGER_RECONCILIATION_SQL = f"""
 WITH d AS (
-    SELECT struct_pack(year, month, role_code, letter_no, region, employee_id) AS who, true AS found,
+    SELECT struct_pack(year, month, role_code, letter_no, region, employee_id) AS who,
+        true AS found,
         sum(value_3) FILTER (kind = 2) AS due, sum(value_4) FILTER (kind = 2) AS paid
     FROM stored_detail WHERE employee_id IS NOT NULL GROUP BY ALL),
 r AS (
-    SELECT struct_pack(year, month, role_code, letter_no, region, employee_id) AS who, true AS found,
+    SELECT struct_pack(year, month, role_code, letter_no, region, employee_id) AS who,
+        true AS found,
         max(value_1) FILTER (incentive_code = 90999 + 1000 * role_code) AS due,
         max(value_2) FILTER (incentive_code = 90999 + 1000 * role_code) AS paid
     FROM stored_recap WHERE employee_id IS NOT NULL GROUP BY ALL)
@@ -238,7 +241,8 @@ FROM d FULL JOIN r ON d.who IS NOT DISTINCT FROM r.who
 
 RECAP_RESTATEMENT_SQL = f"""{calculation()}
 SELECT region, employee_id, incentive_code,
-    CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+         ELSE 'changed' END AS change,
     old_rows, new_rows, old_value_1, old_value_2, new_value_1, new_value_2
 FROM (
     SELECT region, employee_id, incentive_code, count(was) AS old_rows, count(now) AS new_rows,

@@ -155,8 +155,8 @@ def stream_collections(spark: SparkSession, args: Namespace) -> None:
 
 def stream_recap(spark: SparkSession, args: Namespace) -> None:
     """Republish the recap of each month for which sales arrive."""
-    recap = Ledgers(spark, args.ledgers).recap
-    job = RecapRefresh(Inputs(spark, args.data), args.into, recap, args.run, args.scheme)
+    ledgers = Ledgers(spark, args.ledgers)
+    job = RecapRefresh(Inputs(spark, args.data), args.into, ledgers, args.run, args.scheme)
     _follow(spark, args, job, "monthly_sales")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.decimals import total
 from tierpay.functions.months import Month, months_in
 from tierpay.jobs.publish import PUBLISHED, REFUSED, blocking_products, logged, publish_run
+from tierpay.operators.joins import stacked
 from tierpay.operators.keys import MONTH
 from tierpay.operators.ledgers import NET_CODES, incentive_code
 from tierpay.plans.calculation import Calculation
@@ -19,7 +20,12 @@ from tierpay.sources.ledgers import Ledgers, run_slice
 from tierpay.sources.schemas import ddl
 from tierpay.sources.tables import Table
 
-_PROGRESS = {"year": "int", "month": "int", "status": "string", "blocking_products": "array<bigint>"}
+_PROGRESS = {
+    "year": "int",
+    "month": "int",
+    "status": "string",
+    "blocking_products": "array<bigint>",
+}
 
 
 class Backfill:
@@ -71,8 +77,7 @@ class Backfill:
             *MONTH, "1 AS recap_row", f"if({is_net}, value_1, 0) AS net"
         )
         stored = (
-            detail.unionByName(recap, allowMissingColumns=True)
-            .unionByName(recorded.select(MONTH), allowMissingColumns=True)
+            stacked([recorded.select(MONTH), detail, recap])
             .groupBy(MONTH)
             .agg(
                 F.count("detail_row").alias("detail_rows"),

@@ -72,16 +72,16 @@ def payroll_files(spark: SparkSession, folder: str) -> Table:
     )
 
 
-def payroll_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export the stored recap, to scratch space unless a folder is given, and read the files back."""
-    inputs = Inputs(spark, data_dir)
-    inputs.check("stored_recap")
-    return export_pay_lines(inputs["stored_recap"], export_dir or new_folder(spark, "payroll")).read()
-
-
 def export_pay_lines(recap: DataFrame, folder: str) -> Table:
     """Write the pay lines of ``recap`` in place of those of an earlier export."""
     files = payroll_files(recap.sparkSession, folder)
     with logged("payroll export"):
         files.replace("true", pay_lines(recap))
     return files
+
+
+def payroll_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay lines of the stored recap, as read back from an export to scratch space."""
+    inputs = Inputs(spark, data_dir)
+    inputs.check("stored_recap")
+    return export_pay_lines(inputs["stored_recap"], new_folder(spark, "payroll")).read()

@@ -41,16 +41,14 @@ def close_month(
     roles: Sequence[str] = ROLES,
     force: bool = False,
 ) -> dict[str, str]:
-    """``run_incentives`` for several roles on one reading of the facts; returns each one's status."""
+    """``run_incentives`` for several roles on one reading of the facts. Returns their statuses."""
     with logged(f"pay run {run.period} for {', '.join(roles)}"):
         calculation = Calculation(inputs, run, scheme, roles=roles)
         calculation.check_inputs()
         blocked = set() if force else {role for _, role in blocking_products(calculation)}
         payable = [role for role in roles if role not in blocked]
-        if blocked:
-            calculation = Calculation(inputs, run, scheme, roles=payable)
         if payable:
-            publish_run(calculation, ledgers)
+            publish_run(Calculation(inputs, run, scheme, roles=payable), ledgers)
         statuses = {role: REFUSED if role in blocked else PUBLISHED for role in roles}
         for role, status in statuses.items():
             log.info("%s %s: %s", run.period, role, status)

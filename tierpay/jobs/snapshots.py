@@ -16,7 +16,7 @@ from tierpay.sources.tables import Table
 
 
 class MasterHistory:
-    """The three tables that hold snapshots, partitioned by month and named as ``Inputs`` expects."""
+    """The three snapshot tables, partitioned by month and named as ``Inputs`` expects."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.customers = Table(spark, f"{folder}/customer_history.parquet", CUSTOMER_HISTORY, MONTH)

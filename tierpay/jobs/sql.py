@@ -12,7 +12,8 @@ BLOCKED_MONTHS = """
 
 
 def ledger_slice(months: str = JUNE, role_codes: str = "2", regions: str = "IS NOT NULL") -> str:
-    return f"{months} AND role_code IN ({role_codes}) AND region {regions} AND letter_no LIKE '001%'"
+    return f"""{months} AND role_code IN ({role_codes})
+        AND region {regions} AND letter_no LIKE '001%'"""
 
 
 def republished(ledger: str, where: str) -> str:

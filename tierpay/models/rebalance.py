@@ -53,14 +53,13 @@ def territory_rebalance(
     moves = holdings.where("employee_id <> first_holder").selectExpr(
         *_AREA, "first_holder AS from_id", "employee_id AS to_id", "qty", "outlets"
     )
-    standing = _standing(holdings)
+    columns, standing = moves.columns, _standing(holdings)
     for side in ("from", "to"):
-        figures = [name for name in standing.columns if name not in _REP]
-        named = standing.selectExpr(
-            "region", f"employee_id AS {side}_id", *(f"{name} AS {side}_{name}" for name in figures)
-        )
-        moves = moves.join(named, ["region", f"{side}_id"]).select(*moves.columns, *named.columns[2:])
-    return moves
+        figures = {name: f"{side}_{name}" for name in standing.columns if name not in _REP}
+        named = standing.withColumnsRenamed({"employee_id": f"{side}_id", **figures})
+        moves = moves.join(named, [f"{side}_id", "region"])
+        columns += figures.values()
+    return moves.select(columns)
 
 
 def _holdings(calculation: Calculation) -> DataFrame:
@@ -126,7 +125,7 @@ def _best_moves(holdings: DataFrame, least_gain: float) -> DataFrame:
 
 
 def _standing(holdings: DataFrame) -> DataFrame:
-    """Each rep's packs and outlets with the areas that they had, and with those they end up with."""
+    """Each rep's packs and outlets with the areas they had, and with those they end up with."""
     before, after = (
         holdings.groupBy("region", F.col(holder).alias("employee_id")).agg(
             total("qty").alias(f"qty_{when}"), F.sum("outlets").alias(f"outlets_{when}")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.functions.months import Month, up_to
-from tierpay.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from tierpay.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_summary
+from tierpay.run import NEXT_MONTH
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ _SMOOTHING = 500
 def product_recommendations(
     spark: SparkSession,
     data_dir: str,
-    month: Month = Month(2025, 7),
+    month: Month = NEXT_MONTH,
     suggestions: int = 10,
     tastes: int = 24,
 ) -> DataFrame:
@@ -51,11 +52,13 @@ def product_recommendations(
         .groupBy("taste")
         .agg(F.expr("sort_array(collect_list(struct(score, product_key)), false) AS favourites"))
     )
-    unbought = f"""filter(slice(favourites, 1, {suggestions:d} + size(bought)),
-                          offer -> NOT array_contains(bought, offer.product_key))"""
+    # Even if an outlet has bought only the top favourites, this many leave enough to suggest.
+    shortlist = F.slice("favourites", 1, suggestions + F.size("bought"))
+    unbought = "filter(shortlist, offer -> NOT array_contains(bought, offer.product_key))"
     return (
         baskets.join(_likeliest_taste(purchases, profiles, len(anchors) + 1), "customer_key")
-        .join(favourites, "taste")
+        .transform(join_summary, favourites, ["taste"])
+        .withColumn("shortlist", shortlist)
         .selectExpr("customer_key", f"posexplode(slice({unbought}, 1, {suggestions:d}))")
         .selectExpr("customer_key", "pos + 1 AS rank", "col.product_key", "col.score")
     )

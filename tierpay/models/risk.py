@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import totals
-from tierpay.functions.months import Month, in_months, month_number
+from tierpay.functions.months import Month, in_months, month_number, up_to
 from tierpay.operators.keys import CUSTOMER, MONTH
 from tierpay.operators.receivables import invoice_number, receivables_in_months
 from tierpay.operators.sales import monthly_buyers
+from tierpay.run import DEFAULT_RUN, NEXT_MONTH
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import materialize
@@ -42,7 +43,7 @@ _LAPSE_FEATURES = {
 def late_payment_risk(
     spark: SparkSession,
     data_dir: str,
-    month: Month = Month(2025, 7),
+    month: Month = NEXT_MONTH,
     history: int = 12,
     scheme: Scheme = DEFAULT_SCHEME,
 ) -> DataFrame:
@@ -55,24 +56,24 @@ def late_payment_risk(
     invoices = materialize(_invoices_at_first_cutoff(dated, scheme))
     earlier = Window.partitionBy("customer_key").orderBy(*MONTH).rowsBetween(-history, -1)
     counts = {
-        "open": "count_if(open_amount > 0)",
-        "settled": "count_if(open_amount <= 0)",
-        "unpaid": "count_if(open_amount > 0 AND unpaid)",
+        "open": F.expr("count_if(open_amount > 0)"),
+        "settled": F.expr("count_if(open_amount <= 0)"),
+        "unpaid": F.expr("count_if(open_amount > 0 AND unpaid)"),
     }
     habits = invoices.groupBy(CUSTOMER).agg(
-        *(F.expr(counts[name]).alias(f"now_{name}") for name in ("open", "settled")),
-        *(F.sum(F.expr(count)).over(earlier).alias(f"past_{name}") for name, count in counts.items()),
+        *(counts[name].alias(f"now_{name}") for name in ("open", "settled")),
+        *(F.sum(count).over(earlier).alias(f"past_{name}") for name, count in counts.items()),
     )
     examples = materialize(invoices.where("open_amount > 0").join(habits.fillna(0), CUSTOMER))
-    scored = in_months([month])
-    risk = _learn(examples.where(f"NOT ({scored})"), _LATE_PAYMENT_FEATURES, "unpaid")
-    return examples.where(scored).select("customer_key", "invoice_no", "open_amount", "unpaid", risk)
+    risk = _learn(examples.where(up_to(month.plus(-1))), _LATE_PAYMENT_FEATURES, "unpaid")
+    scored = examples.where(in_months([month]))
+    return scored.select("customer_key", "invoice_no", "open_amount", "unpaid", risk)
 
 
 def outlet_lapse_risk(
     spark: SparkSession,
     data_dir: str,
-    month: Month = Month(2025, 6),
+    month: Month = DEFAULT_RUN.period,
     history: int = 3,
     memory: int = 6,
 ) -> DataFrame:
@@ -105,7 +106,7 @@ def outlet_lapse_risk(
 
 
 def _invoices_at_first_cutoff(receivables: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each invoice as it stood at a month's first cutoff, and whether it ended that month unpaid."""
+    """Each invoice at a month's first cutoff, and whether it ended that month unpaid."""
     known = receivables.dropna(subset=["customer_key", "invoice_no"])
     first_cutoffs = known.groupBy(MONTH).agg(F.min("cutoff_date").alias("cutoff_date"))
     in_month = Window.partitionBy(*CUSTOMER, "invoice_no")
@@ -127,11 +128,10 @@ def _learn(examples: DataFrame, features: Mapping[str, str], outcome: str) -> Co
     seen = examples.selectExpr(f"count_if({outcome}) AS hits", "count(*) AS cases").first()
     if seen.hits in (0, seen.cases):
         return F.lit((seen.hits + 1) / (seen.cases + 2)).alias("risk")
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(
-        examples.select(
-            array_to_vector(F.array(values)).alias("features"), F.expr(f"double({outcome}) AS label")
-        )
+    labelled = examples.withColumns(
+        {"features": array_to_vector(F.array(values)), "label": F.col(outcome).cast("double")}
     )
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((value * weight for value, weight in zip(values, weights)), model.intercept)
     return F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk")

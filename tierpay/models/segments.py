@@ -13,7 +13,9 @@ from tierpay.sources.scratch import materialize
 _FEATURES = ("double(months)", "log1p(products)", "log1p(amount)")
 
 
-def outlet_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed: int = 1) -> DataFrame:
+def outlet_segments(
+    spark: SparkSession, data_dir: str, segments: int = 6, seed: int = 1
+) -> DataFrame:
     """Each outlet's k-means segment by how often, how widely and how much it buys.
 
     The three measures are standardised, the last two on a log scale, so that they weigh the same.
@@ -21,10 +23,11 @@ def outlet_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed:
     purchases = Inputs(spark, data_dir)["monthly_sales"].where(
         f"{VALID_MONTH} AND customer_key IS NOT NULL AND net_amount > 0"
     )
-    volume = purchases.groupBy("customer_key").agg(
+    by_outlet = purchases.groupBy("customer_key")
+    volume = by_outlet.agg(
         F.count_distinct(month_number()).alias("months"), *totals(amount="net_amount")
     )
-    breadth = purchases.groupBy("customer_key").agg(F.count_distinct("product_key").alias("products"))
+    breadth = by_outlet.agg(F.count_distinct("product_key").alias("products"))
     outlets = materialize(
         volume.join(breadth, "customer_key").select("customer_key", "months", "products", "amount")
     )
@@ -39,5 +42,5 @@ def outlet_segments(spark: SparkSession, data_dir: str, segments: int = 6, seed:
     if not varying:
         return outlets.withColumn("segment", F.lit(0))
     described = outlets.withColumn("features", array_to_vector(F.array(varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(described)
-    return model.transform(described).drop("features")
+    means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+    return means.fit(described).transform(described).drop("features")

@@ -45,26 +45,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    apart = edges.where("node <> other")
-    return apart.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    return ordered.where("node <> other").distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Send each node to the first of its neighbourhood in a shuffled order, and on from there."""
-    ends = ", ".join(
-        f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in ("node", "other")
-    )
+    """Draw lots, and send each node to its first neighbour or to that one's, whichever is ahead.
+
+    Looking two steps far merges a star in a single pass, wherever its centre comes in the draw.
+    """
     nearest = (
-        edges.selectExpr("explode(array(node, other)) AS member", f"least({ends}) AS first")
-        .groupBy(F.col("member").alias("node"))
-        .agg(F.min("first")["node"].alias("cluster"))
+        edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        .groupBy("node")
+        .agg(F.expr(f"min(struct(xxhash64({seed}, other) AS lot, other AS node)) AS first"))
     )
-    return _followed(nearest, nearest)
+    onward = nearest.selectExpr("node AS via", "first AS second")
+    steps = join_summary(nearest.withColumn("via", F.col("first.node")), onward, ["via"], "left")
+    return steps.selectExpr("node", "least(first, second).node AS cluster")
 
 
 def _followed(first: DataFrame, then: DataFrame) -> DataFrame:
     onward = then.selectExpr("node AS cluster", "cluster AS onward")
-    return join_summary(first, onward, ["cluster"], "left").selectExpr(
+    return first.join(onward, "cluster", "left").selectExpr(
         "node", "coalesce(onward, cluster) AS cluster"
     )
 

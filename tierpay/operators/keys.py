@@ -21,5 +21,5 @@ STORED_EMPLOYEE = [*STORED_REGION, "employee_id"]
 
 
 def master_keys(master: DataFrame, *keys: str) -> list[str]:
-    """The join keys of a master. One with ``year`` and ``month`` has its own rows for each month."""
+    """The keys to join a master on, with the month if it has its own rows for each month."""
     return [*keys, *(name for name in MONTH if name in master.columns)]

@@ -68,7 +68,9 @@ def detail_sales(outlet_sales: DataFrame) -> DataFrame:
     )
 
 
-def detail_commissions(group_lines: DataFrame, total_lines: DataFrame, spine: DataFrame) -> DataFrame:
+def detail_commissions(
+    group_lines: DataFrame, total_lines: DataFrame, spine: DataFrame
+) -> DataFrame:
     """A detail row for each line of either commission.
 
     Names are looked up by id alone, so an id that is in use in two regions under different names

@@ -13,7 +13,7 @@ from tierpay.scheme import Scheme
 
 
 def snapshot_calendar(depots: DataFrame) -> DataFrame:
-    """The rows that say which snapshots exist, for every master: the main entity's depot history."""
+    """The main entity's depot history, which says for every master which snapshots exist."""
     return depots.where(
         f"entity = '{MAIN}' AND NOT is_current AND year IS NOT NULL AND month IS NOT NULL"
     )
@@ -44,7 +44,7 @@ def region_names(depots: DataFrame, regions: Collection[int] | None, scheme: Sch
 
 
 def product_dim_current(products: DataFrame, item_groups: DataFrame) -> DataFrame:
-    """Products with their group, once for each listing of their item. A missing pack factor is 0."""
+    """Products with their group, once per listing of their item. A missing pack factor is 0."""
     return products.join(item_groups, "item_code", "left").fillna({"pack_factor": 0})
 
 

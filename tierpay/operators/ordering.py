@@ -20,13 +20,14 @@ def running_sums(
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id())
     )
-    in_range = [*keys, "range_no"]
-    earlier = Window.partitionBy(*keys).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(in_range).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range, start = [*keys, "range_no"], Window.unboundedPreceding
+    earlier = Window.partitionBy(*keys).orderBy("range_no").rowsBetween(start, -1)
+    so_far = Window.partitionBy(in_range).orderBy(*order).rowsBetween(start, Window.currentRow)
     offsets = ranged.groupBy(in_range).agg(
         *(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in values.items())
     )
     sums = {
-        name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far) for name, value in values.items()
+        name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far)
+        for name, value in values.items()
     }
     return ranged.join(offsets, in_range).withColumns(sums).drop("range_no")

@@ -71,7 +71,7 @@ def credited_balances(receivables: DataFrame, portfolio: DataFrame) -> DataFrame
 
 
 def collection_ratio(credited: DataFrame) -> DataFrame:
-    """Paid over due per employee and cutoff, from credited invoices or balances. It can exceed 1."""
+    """Paid over due per employee and cutoff, from credited invoices or balances. It has no cap."""
     collected = credited.groupBy(*EMPLOYEE, "cutoff_date").agg(*totals("due", "paid"))
     return collected.withColumn("collection_ratio", ratio(F.col("paid"), F.col("due")))
 

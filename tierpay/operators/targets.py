@@ -68,5 +68,6 @@ def _placeholders(targets: DataFrame, scope: Scope, label: str) -> DataFrame:
         targets.sparkSession.range(0, 1, numPartitions=1)
         .select(F.explode(months).alias("number"))
         .withColumn("role", F.explode(F.lit(list(scope.roles))))
-        .withColumns({**month_of_number("number"), "kind": F.lit(TOTAL_KIND), "label": F.lit(label)})
+        .withColumns(month_of_number("number"))
+        .withColumns({"kind": F.lit(TOTAL_KIND), "label": F.lit(label)})
     )

@@ -78,8 +78,8 @@ def portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def employee_spine(posts: DataFrame, customers: DataFrame) -> DataFrame:
     """Everyone a run reports on, once for each region name that their portfolio shows."""
-    area_names = customers.select(master_keys(customers, "area", "region", "region_name")).distinct()
-    return _with_customers(posts, area_names).select(SPINE).distinct()
+    names = customers.select(master_keys(customers, "area", "region", "region_name")).distinct()
+    return _with_customers(posts, names).select(SPINE).distinct()
 
 
 def customer_holders(portfolio: DataFrame) -> DataFrame:

@@ -308,7 +308,8 @@ recap_rows AS (
     SELECT s.*,
         unnest([90600, 90601, 90602, 90603, 600, 601, 602, 603, 90999, 999]) AS line,
         unnest([group_gross, total_gross, outlet_gross, new_outlet_gross,
-                group_net, total_net, outlet_net, new_outlet_net, due, collection_ratio]) AS value_1,
+                group_net, total_net, outlet_net, new_outlet_net,
+                due, collection_ratio]) AS value_1,
         paid, multiplier
     FROM spine s JOIN payouts USING ({EMPLOYEE})
     UNION ALL BY NAME

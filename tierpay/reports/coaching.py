@@ -20,7 +20,7 @@ _REP = ["region", "employee_id"]
 def next_tier_gap(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
-    """The packs that a rep lacks for a group's next tier, and what it adds on the present amount."""
+    """The packs a rep lacks for a group's next tier, and what it adds on the present amount."""
     ladder = scheme.group_rates[run.role]
     better_rate = tier_value(ladder, F.col("next_tier")) - F.col("rate")
     return (
@@ -97,18 +97,19 @@ def collection_worklist(
             figure("next_tier * due - paid").alias("needed"),
         )
     )
+    invoice = ["customer_code", "invoice_no"]
     open_invoices = (
-        calculation.invoices.groupBy(*_REP, "customer_code", "invoice_no")
+        calculation.invoices.groupBy(*_REP, *invoice)
         .agg(*totals(open_amount="due - paid"))
         .where("open_amount > 0")
         .join(goals, _REP)
     )
-    order = [F.desc("open_amount"), F.asc_nulls_last("customer_code"), F.asc_nulls_last("invoice_no")]
+    order = [F.desc("open_amount"), *(F.asc_nulls_last(name) for name in invoice)]
     return (
         running_sums(open_invoices, _REP, order, priority=F.lit(1), running_amount="open_amount")
         .where("priority = 1 OR running_amount - open_amount < needed")
         .select(
-            *(*_REP, "priority", "customer_code", "invoice_no", "open_amount"),
+            *(*_REP, "priority", *invoice, "open_amount"),
             F.col("running_amount").cast(FIGURE),
             "next_tier",
             "needed",

@@ -17,7 +17,7 @@ from tierpay.operators.joins import times_copies
 from tierpay.operators.keys import CUSTOMER, MONTH
 from tierpay.operators.sales import monthly_buyers, with_products
 from tierpay.plans.masters import masters_at
-from tierpay.run import CURRENT, DEFAULT_RUN, Run
+from tierpay.run import CURRENT, DEFAULT_RUN, NEXT_MONTH, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.inputs import Inputs
 
@@ -69,12 +69,12 @@ def new_outlet_retention(
     spark: SparkSession,
     data_dir: str,
     run: Run = DEFAULT_RUN,
-    month: Month = Month(2025, 7),
+    month: Month = NEXT_MONTH,
     history: int = 7,
 ) -> DataFrame:
     """For each region's monthly cohort of new outlets, how many still buy ``age`` months later.
 
-    It observes ``month`` and the ``history`` months before it, for the customers of the run's entity.
+    It observes ``month`` and the ``history`` months before it, for the run's entity.
     """
     observed = month.back(history)
     inputs = Inputs(spark, data_dir)

@@ -190,7 +190,7 @@ def commission_by_customer(
 
 
 def _side_by_side(difference: str, **calculations: Calculation) -> DataFrame:
-    """Each rep's payout in two calculations, under their keywords, and the second minus the first."""
+    """Each rep's payout in two named calculations, and the second minus the first."""
     first, second = calculations
     left, right = (
         calculation.payouts.selectExpr(*EMPLOYEE, f"payout AS {name}")

@@ -54,7 +54,7 @@ def approx_outlet_amount_quantiles(
 
     Each is an amount that occurs, and its rank is off by at most ``1 / accuracy`` of the outlets.
     """
-    amounts = outlet_amounts(Inputs(spark, data_dir)).withColumn("estimate", F.expr("double(amount)"))
+    amounts = outlet_amounts(Inputs(spark, data_dir)).selectExpr("*", "double(amount) AS estimate")
     shares = [percentile / 100 for percentile in percentiles]
     estimates = (
         amounts.where("amount > 0")
@@ -68,7 +68,9 @@ def approx_outlet_amount_quantiles(
     )
     # The sketch holds doubles, which keep fifteen digits. Longer amounts are looked up again.
     long_amounts = (
-        amounts.where("amount >= 1000000000").groupBy(*_GROUP, "estimate").agg(F.min("amount").alias("exact"))
+        amounts.where("amount >= 1000000000")
+        .groupBy(*_GROUP, "estimate")
+        .agg(F.min("amount").alias("exact"))
     )
     return join_with_nulls(estimates, long_amounts, [*_GROUP, "estimate"], "left").selectExpr(
         *_GROUP, "percentile", "outlets", f"coalesce(exact, CAST(estimate AS {FIGURE})) AS amount"
@@ -93,6 +95,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
         .groupBy(MONTH)
         .agg(F.count("*").alias("month_rows"), *leaders)
         .unpivot([*MONTH, "month_rows"], None, "dimension", "leaders")
-        .selectExpr(*MONTH, "dimension", "inline(leaders) AS (key_value, estimated_rows)", "month_rows")
-        .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= threshold * F.col("month_rows")))
+        .selectExpr("*", "inline(leaders) AS (key_value, estimated_rows)")
+        .where(f"key_value IS NOT NULL AND estimated_rows >= {threshold} * month_rows")
+        .select(*MONTH, "dimension", "key_value", "estimated_rows", "month_rows")
     )

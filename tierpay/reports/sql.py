@@ -101,7 +101,8 @@ SELECT region, employee_id, product_group, attainment, {figure("tier")} AS next_
     {figure("tier * target - qty")} AS missing_qty,
     {figure("(tier_rate - rate)::DECIMAL(5,4) * greatest(amount, 0)")} AS extra_commission
 FROM group_commission
-JOIN (VALUES (0.8, 0.0015), (0.9, 0.0035), (1.0, 0.0060)) tiers(tier, tier_rate) ON tier > attainment
+JOIN (VALUES (0.8, 0.0015), (0.9, 0.0035), (1.0, 0.0060)) tiers(tier, tier_rate)
+    ON tier > attainment
 WHERE employee_id IS NOT NULL AND target > 0
 QUALIFY row_number() OVER (PARTITION BY region, employee_id, product_group ORDER BY tier) = 1
 """
@@ -116,8 +117,10 @@ uncounted AS (
         WHERE s.region = p.region AND s.employee_id = p.employee_id AND s.amount >= 500000
             AND s.aam_id IS NOT DISTINCT FROM p.aam_id AND s.customer_code = p.customer_code))
 SELECT *, (row_number() OVER (
-    PARTITION BY region, employee_id, aam_id ORDER BY past_amount DESC, customer_code))::INT AS priority
-FROM (SELECT region, employee_id, aam_id, customer_code, {total("net_amount")} AS past_amount, shortfall
+    PARTITION BY region, employee_id, aam_id
+    ORDER BY past_amount DESC, customer_code))::INT AS priority
+FROM (SELECT region, employee_id, aam_id, customer_code,
+          {total("net_amount")} AS past_amount, shortfall
       FROM uncounted JOIN monthly_sales USING (customer_key)
       WHERE {VALID_MONTH} AND (year, month) < (2025, 6) GROUP BY ALL)
 WHERE past_amount > 0 QUALIFY priority <= shortfall
@@ -134,7 +137,8 @@ queue AS (
     SELECT region, employee_id, row_number() OVER largest AS priority, customer_code, invoice_no,
         open_amount, {figure("sum(open_amount) OVER largest")} AS running_amount,
         {figure("tier")} AS next_tier, needed
-    FROM (SELECT region, employee_id, customer_code, invoice_no, {total("due - paid")} AS open_amount
+    FROM (SELECT region, employee_id, customer_code, invoice_no,
+              {total("due - paid")} AS open_amount
           FROM invoices GROUP BY ALL)
     JOIN behind USING (region, employee_id) WHERE open_amount > 0
     WINDOW largest AS (

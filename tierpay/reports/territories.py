@@ -23,14 +23,16 @@ def customer_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{VALID_MONTH} AND customer_key IS NOT NULL"
     )
     calendar = F.lit([100 * year + month for year, month in months_in(history)]).cast("array<int>")
-    state = ["entity", "customer_key", "region", "area", "branch", "depot"]
+    territory = ["region", "area", "branch", "depot"]
+    state = ["customer_key", "entity", *territory]
     # Along an unbroken run of snapshots, a row's place in the calendar and its number rise in step.
     period = F.col("place") - F.row_number().over(Window.partitionBy(state).orderBy("place"))
     return (
-        history.select(*state, F.array_position(calendar, F.expr("100 * year + month")).alias("place"))
+        history.withColumn("place", F.array_position(calendar, F.expr("100 * year + month")))
+        .select(*state, "place")
         .distinct()
         .withColumn("period", period)
-        .groupBy(*state, "period")
+        .groupBy("entity", "customer_key", *territory, "period")
         .agg(
             F.element_at(calendar, F.min("place").cast("int")).alias("valid_from"),
             F.try_element_at(calendar, (F.max("place") + 1).cast("int")).alias("valid_to"),
@@ -43,10 +45,10 @@ def customer_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_handovers(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
-    """The areas that passed from one rep to another, with their customers and that month's sales."""
+    """The areas that passed between reps, with their customers and that month's sales."""
     calculation = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme)
     handover = [*MONTH, "region", "from_id", "to_id"]
-    in_area = Window.partitionBy("region", "area").orderBy(*MONTH)
+    in_area = Window.partitionBy("area", "region").orderBy(*MONTH)
     follows_on = F.lag(month_number()).over(in_area) == month_number() - 1
     handed = materialize(
         calculation.hierarchy.where("area IS NOT NULL")
@@ -57,7 +59,7 @@ def territory_handovers(
     )
     sold = calculation.sales.groupBy(CUSTOMER).agg(F.sum("net_amount").alias("amount"))
     moved = (
-        handed.join(calculation.customers, ["region", "area"])
+        handed.join(calculation.customers, ["area", "region"])
         .select(*handover, "customer_key")
         .distinct()
         .join(sold, CUSTOMER, "left")

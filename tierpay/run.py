@@ -48,7 +48,7 @@ class Run:
     year: int
     month: int
     role: str = REP
-    regions: tuple[int, ...] | None = None
+    regions: str | Iterable[int] | None = None
     position: int = CURRENT
     entity: str = MAIN
     user: str = "payroll"
@@ -91,3 +91,4 @@ class Scope:
 
 # The run that the ready-made queries describe unless they are given another.
 DEFAULT_RUN = Run(2025, 6, created_at=datetime(2025, 9, 1, 8))
+NEXT_MONTH = DEFAULT_RUN.period.plus(1)

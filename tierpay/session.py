@@ -13,8 +13,11 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A pay run compiles more classes than the default cache holds.
+    # Wide decimals cost much work per shuffled byte, so small partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The same steps recur within and between plans. Let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

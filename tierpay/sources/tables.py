@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.sources.files import Folder
@@ -55,8 +55,8 @@ class Table:
         )
         if rebalance:
             rows = rows.hint("rebalance", *self.partitions)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partitions).save(self.path)
+        writer = rows.write.options(**self.write_options, partitionOverwriteMode="dynamic")
+        writer.partitionBy(*self.partitions).save(self.path, self.file_format, mode="overwrite")
 
     def replace(self, where: str, rows: DataFrame, rebalance: bool = True) -> None:
         """Make the partitions that meet a SQL condition hold ``rows`` and nothing else.
@@ -65,27 +65,39 @@ class Table:
         """
         before = self._one_file_per_partition(where)
         self.overwrite_partitions(rows, rebalance)
-        inside = {name: kind for name, kind in self.columns.items() if name not in self.partitions}
-        for partition, old_file in before:
-            if Folder(self.spark, partition).holds(old_file):
-                self._writer(self._no_rows(inside)).save(partition)
+        for *partition, old_file in before:
+            folder, name = unquote(old_file).rsplit("/", 1)
+            if Folder(self.spark, folder).holds(name):
+                self._clear(partition)
+
+    def _clear(self, partition: Sequence[object]) -> None:
+        # Spark can't name the null partition of a numeric column, so all are addressed as text.
+        as_text = {**self.columns, **dict.fromkeys(self.partitions, "string")}
+        values = ", ".join(
+            f"{name} = {'NULL' if value is None else repr(str(value))}"
+            for name, value in zip(self.partitions, partition)
+        )
+        blanks = ", ".join("NULL" for name in self.columns if name not in self.partitions)
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT {blanks} WHERE false",
+            table=self._load(as_text, partitionOverwriteMode="static"),
+        )
 
     def _stored(self) -> DataFrame:
         columns = {**self.columns, **dict.fromkeys(self.derived, "int")}
-        if not self.exists():
-            return self._no_rows(columns)
-        reader = self.spark.read.format(self.file_format).options(**self.read_options)
-        return reader.schema(ddl(columns)).load(self.path)
+        return self._load(columns) if self.exists() else self._no_rows(columns)
 
-    def _one_file_per_partition(self, where: str) -> list[list[str]]:
+    def _load(self, columns: Columns, **options: str) -> DataFrame:
+        reader = self.spark.read.options(**self.read_options, **options)
+        return reader.load(self.path, self.file_format, ddl(columns))
+
+    def _one_file_per_partition(self, where: str) -> list[Row]:
         if not self.exists():
             return []
+        in_partition = "".join(f"/{name}=[^/]*" for name in self.partitions) + "/[^/]*$"
         files = self._stored().where(where).select(*self.partitions, "_metadata.file_path")
-        chosen = files.distinct().groupBy(*self.partitions).agg(F.min("file_path").alias("path"))
-        return [unquote(row.path).rsplit("/", 1) for row in chosen.collect()]
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**self.write_options).mode("overwrite")
+        own_files = files.distinct().where(F.col("file_path").rlike(in_partition))
+        return own_files.groupBy(*self.partitions).agg(F.min("file_path")).collect()
 
     def _no_rows(self, columns: Columns) -> DataFrame:
         return self.spark.range(0).selectExpr(

@@ -46,5 +46,6 @@ class CollectionStatus(MonthlyStream):
 
     def refresh(self, journal: DataFrame, months: Sequence[Month]) -> None:
         newest = receivables.receivables_at_cutoff(journal).where("role IS NOT NULL")
-        status = receivables.collection_multiplier(receivables.collection_ratio(newest), self.scheme)
+        ratios = receivables.collection_ratio(newest)
+        status = receivables.collection_multiplier(ratios, self.scheme)
         self.result.replace(in_months(months), status)
