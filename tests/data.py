@@ -100,12 +100,12 @@ class Example:
             balance(1, "INV-2025-00001-B", 4_000_000, 0, date(2025, 6, 15)),
         ]
 
-    def repeat_in(self, month: int) -> None:
-        """Let June's business happen in another month of 2025 as well."""
+    def repeat_in(self, month: int, year: int = 2025) -> None:
+        """Let June's business happen in another month as well."""
         for table in (self.assignments, self.monthly_sales, self.targets):
-            table += [row | {"month": month} for row in table if row["month"] == 6]
+            table += [row | {"year": year, "month": month} for row in table if row["month"] == 6]
         self.receivables += [
-            row | {"cutoff_date": date(2025, month, 28)} for row in self.receivables[:2]
+            row | {"cutoff_date": date(year, month, 28)} for row in self.receivables[:2]
         ]
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import bag, keyed
 from tests.data import balance, customer, depot, post, product, sale, target
-from tierpay import Calculation, Inputs, Run, Scheme
+from tierpay import Calculation, Inputs, Month, Run, Scheme
 from tierpay.operators.payout import GROSS
 from tierpay.run import DEFAULT_RUN, HISTORY, ROLES
 from tierpay.sources.schemas import DETAIL, RECAP
@@ -222,6 +222,14 @@ def test_a_territory_that_closes_before_the_last_cutoff_is_paid_nothing(calculat
     assert (paid.gross, paid.multiplier, paid.payout) == (1_196_000, 0, 0)
 
 
+def test_months_at_both_ends_of_the_calendar_are_worked_out_independently(calculate, example):
+    example.repeat_in(1, year=1)
+    example.repeat_in(12, year=9999)
+    payouts = calculate(months=[Month(1, 1), Month(2025, 6), Month(9999, 12)]).payouts
+    by_year = dict(payouts.where("employee_id = 'E1'").select("year", "payout").collect())
+    assert by_year == {1: 941_400, 2025: 1_076_400, 9999: 941_400}
+
+
 def test_another_scheme_changes_only_the_terms_it_names(calculate):
     scheme = Scheme.from_json(
         """{"group_rates": {"AE": {"0.5": 0.01}}, "active_outlets": {"gate": 200},

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.functions.months import VALID_MONTH
+from tierpay.functions.months import VALID_MONTH, dated_within
 from tierpay.operators.clusters import clusters
 from tierpay.operators.joins import join_summary
 from tierpay.run import DEFAULT_RUN, Run
@@ -24,10 +24,9 @@ def doubtful_new_outlets(inputs: Inputs, run: Run) -> DataFrame:
     ``signs`` counts how many of the three lie before the month.
     """
     of_entity = F.col("entity") == run.entity
-    month = run.period
     claims = (
         inputs["customers"]
-        .where(of_entity & F.col("first_txn_date").between(month.first_day, month.last_day))
+        .where(of_entity & F.expr(dated_within("first_txn_date", [run.period])))
         .groupBy("customer_key")
         .agg(F.min("first_txn_date").alias("claimed_date"))
     )
@@ -43,8 +42,8 @@ def doubtful_new_outlets(inputs: Inputs, run: Run) -> DataFrame:
     for name, rows in records.items():
         earliest = rows.groupBy("customer_key").agg(F.min("seen").alias(name))
         claims = claims.join(earliest, "customer_key", "left")
-    signs = sum(F.when(F.col(name) < month.first_day, 1).otherwise(0) for name in records)
-    return claims.withColumn("signs", signs).where("signs > 0")
+    signs = " + ".join(f"if({name} < DATE '{run.period.first_day}', 1, 0)" for name in records)
+    return claims.withColumn("signs", F.expr(signs)).where("signs > 0")
 
 
 def duplicate_outlet_clusters(

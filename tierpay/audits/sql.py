@@ -227,8 +227,8 @@ WITH d AS (
 r AS (
     SELECT struct_pack(year, month, role_code, letter_no, region, employee_id) AS who,
         true AS found,
-        max(value_1) FILTER (incentive_code = 90999 + 1000 * role_code) AS due,
-        max(value_2) FILTER (incentive_code = 90999 + 1000 * role_code) AS paid
+        max(value_1) FILTER (incentive_code = 90999 + 1000::BIGINT * role_code) AS due,
+        max(value_2) FILTER (incentive_code = 90999 + 1000::BIGINT * role_code) AS paid
     FROM stored_recap WHERE employee_id IS NOT NULL GROUP BY ALL)
 SELECT unnest(coalesce(d.who, r.who)),
     {figure("coalesce(d.due, 0)")} AS detail_due, {figure("coalesce(d.paid, 0)")} AS detail_paid,

@@ -12,6 +12,9 @@ FIGURE = "decimal(25,6)"
 # Rates and multipliers are narrow, so that Spark keeps every digit of their product with a figure.
 FACTOR = "decimal(9,6)"
 
+# Quantities in packs keep as many decimals as there is room for until they have been summed.
+PACKS = "decimal(38,19)"
+
 
 def figure(expression: str) -> Column:
     """A SQL expression as a figure."""
@@ -48,8 +51,8 @@ def ratio(achieved: Column, asked: Column) -> Column:
 
 
 def packs() -> Column:
-    """``net_qty`` in packs at nineteen decimals, null where ``pack_factor`` is null or 0."""
-    return F.expr("try_divide(CAST(net_qty AS decimal(38,19)), pack_factor)")
+    """``net_qty`` in packs, null where ``pack_factor`` is null or 0."""
+    return F.expr(f"try_divide(CAST(net_qty AS {PACKS}), pack_factor)")
 
 
 def total_packs(fractions: str = "packs") -> str:

@@ -86,6 +86,13 @@ def up_to(last: Month) -> str:
     return f"{VALID_MONTH} AND ({earlier})"
 
 
+def dated_within(day: str, months: Collection[Month]) -> str:
+    """A SQL condition for dates from the first of the months to the last, which prunes files."""
+    if not months:
+        return "false"
+    return f"{day} BETWEEN DATE '{min(months).first_day}' AND DATE '{max(months).last_day}'"
+
+
 def months_in(rows: DataFrame) -> list[Month]:
     """The valid months that occur in ``rows``, oldest first. The calendar bounds their number."""
     found = rows.where(VALID_MONTH).select("year", "month").distinct().collect()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import ratio, totals
-from tierpay.functions.months import Month, in_months, month_of_date
+from tierpay.functions.months import Month, dated_within, in_months, month_of_date
 from tierpay.functions.tiers import tier_value
 from tierpay.operators.keys import CUSTOMER, EMPLOYEE, MONTH
 from tierpay.operators.territories import credit
@@ -20,11 +20,8 @@ def invoice_number(scheme: Scheme) -> Column:
 
 def receivables_in_months(receivables: DataFrame, months: Collection[Month]) -> DataFrame:
     """The rows of every cutoff in the given months, with that ``year`` and ``month``."""
-    if months:
-        # The scan can skip files on a date range, but not on the year and month of a date.
-        span = F.col("cutoff_date").between(min(months).first_day, max(months).last_day)
-        receivables = receivables.where(span)
-    return receivables.withColumns(month_of_date("cutoff_date")).where(in_months(months))
+    spanned = receivables.where(dated_within("cutoff_date", months))
+    return spanned.withColumns(month_of_date("cutoff_date")).where(in_months(months))
 
 
 def last_cutoffs(receivables: DataFrame) -> DataFrame:

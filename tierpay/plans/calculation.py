@@ -139,10 +139,13 @@ class Calculation:
     def sales(self) -> DataFrame:
         return self.inputs["monthly_sales"].where(in_months(self.scope.months))
 
+    @cached_property
+    def sales_by_pack(self) -> DataFrame:
+        return sales.sales_by_pack(self.sales, self.masters.products)
+
     @cached_property
     def credited_sales(self) -> DataFrame:
-        by_pack = sales.sales_by_pack(self.sales, self.masters.products)
-        return sales.credited_sales(by_pack, self.portfolio)
+        return sales.credited_sales(self.sales_by_pack, self.portfolio)
 
     @cached_property
     def customer_sales(self) -> DataFrame:

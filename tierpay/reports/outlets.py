@@ -7,6 +7,7 @@ from tierpay.functions.decimals import or_zero, totals
 from tierpay.functions.months import (
     VALID_MONTH,
     Month,
+    dated_within,
     in_months,
     month_number,
     month_of_date,
@@ -86,7 +87,7 @@ def new_outlet_retention(
         .groupBy("customer_key")
         .agg(F.min(F.struct("first_txn_date", "region")).alias("start"))
         .select("customer_key", "start.*")
-        .where(F.col("first_txn_date").between(observed[0].first_day, month.last_day))
+        .where(dated_within("first_txn_date", observed))
         .withColumns(month_of_date("first_txn_date"))
         .select("customer_key", "region", month_number().alias("cohort"))
     )

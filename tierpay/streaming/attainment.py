@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import FIGURE, figure, total_packs, totals
+from tierpay.functions.decimals import FIGURE, PACKS, figure, total_packs, totals
 from tierpay.functions.months import Month
 from tierpay.operators.commissions import group_commission, with_attainment
 from tierpay.operators.keys import EMPLOYEE, MONTH, RUN
@@ -27,7 +26,8 @@ _RESULT = _LINE | dict.fromkeys(["qty", "amount", "target", "attainment", "rate"
 class GroupAttainment(MonthlyStream):
     """Follows a stream of ``monthly_sales``. Packs are rounded once, on the month's running sum."""
 
-    journal_columns = _LINE | {"role": "string", "packs": "decimal(38,19)", "amount": FIGURE}
+    keys = _LINE | {"role": "string"}
+    measures = {"packs": PACKS, "amount": FIGURE}
 
     @cached_property
     def result(self) -> Table:
@@ -38,14 +38,13 @@ class GroupAttainment(MonthlyStream):
         return (
             self.calculation(months, monthly_sales=batch)
             .credited_sales.where("employee_id IS NOT NULL AND product_group IS NOT NULL")
-            .groupBy(*EMPLOYEE, "product_group")
-            .agg(F.sum("packs").alias("packs"), *totals(amount="net_amount"))
+            .withColumnRenamed("net_amount", "amount")
         )
 
-    def refresh(self, journal: DataFrame, months: Sequence[Month]) -> None:
+    def refresh(self, so_far: DataFrame, months: Sequence[Month]) -> None:
         targets = group_targets(self.calculation(months).targets)
         lines = (
-            journal.groupBy(*EMPLOYEE, "product_group")
+            so_far.groupBy(*EMPLOYEE, "product_group")
             .agg(figure(total_packs()).alias("qty"), *totals("amount"))
             .join(targets, [*RUN, "product_group"], "left")
         )

@@ -8,26 +8,26 @@ from pyspark.sql import DataFrame
 from tierpay.functions.decimals import FIGURE
 from tierpay.functions.months import Month, in_months, month_of_date
 from tierpay.operators import receivables
+from tierpay.operators.joins import stacked
 from tierpay.operators.keys import MONTH
 from tierpay.sources.tables import Table
 from tierpay.streaming.monthly import MonthlyStream
 
-_BALANCE = {
+_CUTOFF = {
     "year": "int",
     "month": "int",
     "region": "int",
     "employee_id": "string",
     "cutoff_date": "date",
-    "due": FIGURE,
-    "paid": FIGURE,
 }
-_RESULT = _BALANCE | {"collection_ratio": FIGURE, "multiplier": FIGURE}
+_RESULT = _CUTOFF | dict.fromkeys(["due", "paid", "collection_ratio", "multiplier"], FIGURE)
 
 
 class CollectionStatus(MonthlyStream):
     """Follows a stream of ``receivables``. Only the greatest cutoff seen in a month counts."""
 
-    journal_columns = _BALANCE | {"role": "string"}
+    keys = _CUTOFF | {"role": "string"}
+    measures = {"due": FIGURE, "paid": FIGURE}
 
     @cached_property
     def result(self) -> Table:
@@ -40,12 +40,12 @@ class CollectionStatus(MonthlyStream):
     def summarise(self, batch: DataFrame, months: Sequence[Month]) -> DataFrame:
         balances = self.calculation(months, receivables=batch).collections
         # A cutoff supersedes the earlier ones even if none of its rows is credited to anybody, so
-        # each is also journalled by itself, without a role.
+        # each is also recorded by itself, without a role.
         cutoffs = receivables.last_cutoffs(receivables.receivables_in_months(batch, months))
-        return balances.unionByName(cutoffs, allowMissingColumns=True)
+        return stacked([balances, cutoffs])
 
-    def refresh(self, journal: DataFrame, months: Sequence[Month]) -> None:
-        newest = receivables.receivables_at_cutoff(journal).where("role IS NOT NULL")
+    def refresh(self, so_far: DataFrame, months: Sequence[Month]) -> None:
+        newest = receivables.receivables_at_cutoff(so_far).where("role IS NOT NULL")
         ratios = receivables.collection_ratio(newest)
         status = receivables.collection_multiplier(ratios, self.scheme)
         self.result.replace(in_months(months), status)
