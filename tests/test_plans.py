@@ -74,14 +74,16 @@ def test_top_lists_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of,
     assert re.search("WindowGroupLimit .*Partial", plan_of(query(spark, sample_dir)))
 
 
-def test_repeated_sales_and_assignments_are_counted_and_not_multiplied_out(large, stored, example):
+def test_repeats_on_every_side_are_counted_and_not_multiplied_out(large, stored, example):
     inputs = Inputs(large, stored(**vars(example)))
 
     def repeated(name, where):
-        return inputs[name].where(where).withColumn("copy", F.expr("explode(sequence(1, 100000))"))
+        return inputs[name].where(where).withColumn("copy", F.expr("explode(sequence(1, 1000))"))
 
     inputs = inputs.replacing(
         monthly_sales=repeated("monthly_sales", "customer_key = 2"),
+        customers=repeated("customers", "customer_key = 2"),
+        products=repeated("products", "product_key = 1"),
         assignments=repeated("assignments", "employee_id = 'E1'"),
     )
-    assert keyed(Calculation(inputs, DEFAULT_RUN).payouts, "employee_id")["E1"].qty == 10**11
+    assert keyed(Calculation(inputs, DEFAULT_RUN).payouts, "employee_id")["E1"].qty == 10**13

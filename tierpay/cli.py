@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 from pathlib import Path
 
@@ -24,7 +25,7 @@ from tierpay.sources.ledgers import Ledgers
 from tierpay.streaming.attainment import GroupAttainment
 from tierpay.streaming.collection_status import CollectionStatus
 from tierpay.streaming.customers import CustomerUpsert
-from tierpay.streaming.feeds import read_feed
+from tierpay.streaming.feeds import await_all, read_feed
 from tierpay.streaming.landing import SalesLanding
 from tierpay.streaming.monthly import MonthlyStream
 from tierpay.streaming.running_pay import OutletGate, RecapRefresh
@@ -62,7 +63,9 @@ _OPTIONS = {
     "into": {"required": True, "help": "folder to write to"},
     "save": {"help": "new folder for the result as Parquet (default: print its first rows)"},
 }
-_RUN = ("year", "month", "role", "regions", "position", "entity", "user", "run-time", "scheme")
+_MONTH = ("year", "month")
+_TERMS = ("regions", "position", "entity", "scheme")
+_STAMP = ("user", "run-time")
 _STREAM = ("feed", "into", "every")
 
 
@@ -107,7 +110,10 @@ def load_sales(spark: SparkSession, args: Namespace) -> None:
 
 def export_payroll(spark: SparkSession, args: Namespace) -> None:
     """Write the recap ledger as CSV pay lines."""
-    export_pay_lines(Ledgers(spark, args.ledgers).recap.read(), args.into)
+    recap = Ledgers(spark, args.ledgers).recap
+    if not recap.exists():
+        raise FileNotFoundError(f"there is no ledger at {recap.path}")
+    export_pay_lines(recap.read(), args.into)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -126,8 +132,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def stream_sales(spark: SparkSession, args: Namespace) -> None:
     """Land arriving sales in a table kept by month."""
     feed = read_feed(spark, args.feed, "monthly_sales")
-    for started in SalesLanding(spark, args.into).start(feed, args.every):
-        started.awaitTermination()
+    await_all(SalesLanding(spark, args.into).start(feed, args.every))
 
 
 def stream_customers(spark: SparkSession, args: Namespace) -> None:
@@ -161,21 +166,21 @@ def stream_recap(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
-    run: ("data", "ledgers", *_RUN, "force"),
-    close: ("data", "ledgers", *_RUN, "force"),
-    backfill: ("data", "ledgers", "progress", *_RUN),
-    query: ("data", *_RUN, "proposal", "save"),
+    run: ("data", "ledgers", *_MONTH, "role", *_TERMS, *_STAMP, "force"),
+    close: ("data", "ledgers", *_MONTH, *_TERMS, *_STAMP, "force"),
+    backfill: ("data", "ledgers", "progress", *_MONTH, "role", *_TERMS, *_STAMP),
+    query: ("data", *_MONTH, "role", *_TERMS, *_STAMP, "proposal", "save"),
     adopt_ledgers: ("data", "ledgers"),
     adopt_history: ("data", "history"),
-    snapshot: ("data", "history", "year", "month"),
+    snapshot: ("data", "history", *_MONTH),
     load_sales: ("extract", "name", "into"),
     export_payroll: ("ledgers", "into"),
     stream_sales: _STREAM,
     stream_customers: _STREAM,
-    stream_attainment: ("data", *_STREAM, *_RUN),
-    stream_gate: ("data", *_STREAM, *_RUN),
-    stream_collections: ("data", *_STREAM, *_RUN),
-    stream_recap: ("data", "ledgers", *_STREAM, *_RUN),
+    stream_attainment: ("data", *_STREAM, "role", *_TERMS),
+    stream_gate: ("data", *_STREAM, *_MONTH, "role", *_TERMS),
+    stream_collections: ("data", *_STREAM, "role", *_TERMS),
+    stream_recap: ("data", "ledgers", *_STREAM, "role", *_TERMS, *_STAMP),
 }
 
 
@@ -183,7 +188,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status. Parameters are checked before Spark starts."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "role" in args:
+    if "regions" in args:
         try:
             args.run = _run_of(args)
         except ValueError as error:
@@ -209,16 +214,10 @@ def _parser() -> ArgumentParser:
 
 
 def _run_of(args: Namespace) -> Run:
-    return Run(
-        args.year,
-        args.month,
-        role=args.role,
-        regions=args.regions,
-        position=args.position,
-        entity=args.entity,
-        user=args.user,
-        created_at=args.run_time or datetime.now(),
-    )
+    # Streams that follow every month take no month of their own.
+    started = getattr(args, "run_time", None) or datetime.now()
+    given = {field.name: getattr(args, field.name) for field in fields(Run) if field.name in args}
+    return Run(**{"year": started.year, "month": started.month, "created_at": started} | given)
 
 
 def _publish(spark: SparkSession, args: Namespace, roles: Sequence[str]) -> int:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import total
 from tierpay.functions.months import Month, months_in
-from tierpay.jobs.publish import PUBLISHED, REFUSED, blocking_products, logged, publish_run
+from tierpay.jobs.logbook import logged
+from tierpay.jobs.publish import PUBLISHED, REFUSED, blocking_products, publish_run
 from tierpay.operators.joins import stacked
 from tierpay.operators.keys import MONTH
 from tierpay.operators.ledgers import NET_CODES, incentive_code

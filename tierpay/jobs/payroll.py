@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import FIGURE, figure, or_zero
-from tierpay.jobs.publish import logged
+from tierpay.jobs.logbook import logged
 from tierpay.operators.keys import MONTH, STORED_EMPLOYEE
 from tierpay.operators.ledgers import NET_CODES, SCORE_CODE, recap_value
 from tierpay.operators.payout import NET

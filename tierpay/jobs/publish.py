@@ -1,13 +1,12 @@
 """The pay run: work out a month's incentives and publish them to both ledgers."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tierpay.functions.months import Month
+from tierpay.jobs.logbook import logged
 from tierpay.operators.keys import RUN
 from tierpay.plans.calculation import Calculation
 from tierpay.run import ROLES, Run
@@ -20,6 +19,7 @@ from tierpay.sources.scratch import shared_folder
 log = logging.getLogger(__name__)
 
 PUBLISHED, REFUSED = "published", "refused"
+_DIVISION_BY_ZERO = "22012"
 
 
 def run_incentives(
@@ -42,13 +42,16 @@ def close_month(
     force: bool = False,
 ) -> dict[str, str]:
     """``run_incentives`` for several roles on one reading of the facts. Returns their statuses."""
-    with logged(f"pay run {run.period} for {', '.join(roles)}"):
+    with logged(f"pay run {run.period} for {', '.join(roles)}") as outcome:
         calculation = Calculation(inputs, run, scheme, roles=roles)
         calculation.check_inputs()
         blocked = set() if force else {role for _, role in blocking_products(calculation)}
         payable = [role for role in roles if role not in blocked]
         if payable:
             publish_run(Calculation(inputs, run, scheme, roles=payable), ledgers)
+        if blocked:
+            outcome.result = "partly refused" if payable else REFUSED
+            outcome.code = _DIVISION_BY_ZERO
         statuses = {role: REFUSED if role in blocked else PUBLISHED for role in roles}
         for role, status in statuses.items():
             log.info("%s %s: %s", run.period, role, status)
@@ -60,7 +63,9 @@ def publish_run(calculation: Calculation, ledgers: Ledgers) -> None:
     spark = calculation.inputs.spark
     scratch = OwnFolder(spark, shared_folder(spark))
     try:
-        kept = calculation.keep("spine", "customer_sales", under=scratch.path)
+        # Both ledgers are drawn from the same kept rows, so each fact is credited only once.
+        kept = calculation.keep("spine", "customer_sales", "invoices", under=scratch.path)
+        kept = kept.given(balances=kept.invoices)
         ledgers.replace(run_slice(kept.scope, kept.scheme), kept.detail, kept.recap)
     finally:
         scratch.discard()
@@ -74,19 +79,3 @@ def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[
         log.warning("%s %s: no usable pack factor for products %s", Month(year, month), role, keys)
         blocked[Month(year, month), role] = keys
     return blocked
-
-
-@contextmanager
-def logged(job: str) -> Iterator[None]:
-    """Log a job's start, its outcome with an error code (the SQLSTATE, if any), and its end."""
-    log.info("%s: start", job)
-    try:
-        yield
-    except Exception as error:
-        state = error.getSqlState() if isinstance(error, PySparkException) else None
-        log.error("%s: failure, code %s", job, state or type(error).__name__)
-        raise
-    else:
-        log.info("%s: success, code 00000", job)
-    finally:
-        log.info("%s: end", job)

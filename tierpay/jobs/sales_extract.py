@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import totals
 from tierpay.functions.months import VALID_MONTH
-from tierpay.jobs.publish import logged
+from tierpay.jobs.logbook import logged
 from tierpay.operators.keys import MONTH
 from tierpay.operators.scoping import rejection_reason
 from tierpay.sources.inputs import SchemaError

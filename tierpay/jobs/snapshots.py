@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.functions.months import Month, in_months
-from tierpay.jobs.publish import logged
+from tierpay.jobs.logbook import logged
 from tierpay.operators.keys import MONTH
 from tierpay.run import HISTORY
 from tierpay.session import concurrently

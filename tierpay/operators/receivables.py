@@ -53,11 +53,7 @@ def invoice_receivables(receivables: DataFrame, portfolio: DataFrame, scheme: Sc
         .groupBy(*CUSTOMER, *invoice)
         .agg(*totals(*measures))
     )
-    # One customer can still have very many invoices, so their repeats in the master are folded too.
-    holders = portfolio.groupBy(*EMPLOYEE, *names, "customer_key").agg(
-        F.sum("copies").alias("copies")
-    )
-    credited = credit(invoices, holders, *measures)
+    credited = credit(invoices, portfolio, *measures)
     return credited.groupBy(*EMPLOYEE, *names, *invoice).agg(*totals(*measures))
 
 

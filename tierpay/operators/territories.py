@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.operators.joins import join_summary, times_copies
+from tierpay.operators.joins import count_copies, join_summary, times_copies
 from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, master_keys
 from tierpay.operators.scoping import run_scope
 from tierpay.run import ROLES, Scope
@@ -73,7 +73,15 @@ def portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
     Nothing is deduplicated: a repeated assignment or customer, or a second depot name for the
     region, is credited again.
     """
-    return _with_customers(posts, customers).fillna({"customer_name": NO_NAME})
+    # A well-compressed master looks small enough to broadcast. That would leave the whole portfolio
+    # to the few tasks that hold the posts.
+    return _with_customers(posts, customers.hint("merge")).fillna({"customer_name": NO_NAME})
+
+
+def folded_portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``portfolio`` of posts with ``copies``, repeated customers folded into that count."""
+    listed = count_copies(customers).withColumnRenamed("copies", "listings")
+    return portfolio(posts, listed).withColumn("copies", F.expr("copies * listings"))
 
 
 def employee_spine(posts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ class Calculation:
 
     @cached_property
     def portfolio(self) -> DataFrame:
-        return territories.portfolio(self.posts, self.customers)
+        return territories.folded_portfolio(self.posts, self.customers)
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -199,18 +199,24 @@ class Calculation:
     def invoices(self) -> DataFrame:
         return receivables.invoice_receivables(self.receivables, self.portfolio, self.scheme)
 
+    @cached_property
+    def balances(self) -> DataFrame:
+        """The same dues and payments as ``invoices``, in fewer rows."""
+        return receivables.credited_balances(self.receivables, self.portfolio)
+
     @cached_property
     def collections(self) -> DataFrame:
         """The collection ratios and multipliers that decide pay."""
-        return self._collections_of(self.receivables)
+        return self._collections_of(self.balances)
 
     @cached_property
     def collection_history(self) -> DataFrame:
         """Ratios and multipliers at every cutoff; ``is_final`` marks those that decide pay."""
-        return receivables.mark_final(self._collections_of(self.all_cutoffs), self.all_cutoffs)
+        balances = receivables.credited_balances(self.all_cutoffs, self.portfolio)
+        return receivables.mark_final(self._collections_of(balances), self.all_cutoffs)
 
-    def _collections_of(self, rows: DataFrame) -> DataFrame:
-        ratios = receivables.collection_ratio(receivables.credited_balances(rows, self.portfolio))
+    def _collections_of(self, balances: DataFrame) -> DataFrame:
+        ratios = receivables.collection_ratio(balances)
         return receivables.collection_multiplier(ratios, self.scheme)
 
     # Pay
