@@ -130,33 +130,37 @@ def test_a_small_catalogue_is_suggested_as_far_as_it_goes(spark, stored):
     assert product_recommendations(spark, data_dir).drop("score").collect() == [(1, 1, 2)]
 
 
-def test_rebalancing_moves_the_area_that_evens_out_two_reps(spark, stored, example):
+def test_rebalancing_evens_out_two_reps_but_costs_nobody_the_gate(spark, stored, example):
     example.assignments += [post("A3", "AE", "E1"), post("A4", "AE", "E1"), post("A4", "AE", None)]
+    example.assignments += [post("A3", "AAM", "M1"), post("A4", "AAM", "M1")]
     for row in example.customers[45:]:
         row["area"] = "A3" if row["customer_key"] <= 97 else "A4"
-    (move,) = territory_rebalance(spark, stored(**vars(example))).collect()
-    assert move[:6] == (1, "A3", "E1", "E2", 520, 52)
+    data_dir = stored(**vars(example))
+    (move,) = territory_rebalance(spark, data_dir).collect()
+    assert (move.area, move.from_outlets_before, move.from_outlets_after) == ("A4", 101, 98)
+    (move,) = territory_rebalance(spark, data_dir, protect=False).collect()
+    assert move[:7] == (1, "A3", "E1", "E2", "M1", 520, 52)
     assert (move.from_qty_before, move.from_qty_after) == (1085, 565)
     assert (move.to_outlets_before, move.to_outlets_after) == (0, 52)
 
 
-def test_rebalancing_keeps_totals_and_narrows_the_spread(spark, dirty_dir):
-    holders = defaultdict(set)
-    for row in read_table(dirty_dir, "assignments"):
-        if (row["year"], row["month"], row["division"], row["role"]) == (2025, 6, "B2B", "AE"):
-            holders[row["region"], row["area"]] |= {row["employee_id"]} - {None}
-    reps = {}
-    for area, move in keyed(territory_rebalance(spark, dirty_dir), "region", "area").items():
-        assert holders[area] == {move.from_id} != {move.to_id}
-        for side in ("from", "to"):
-            reps[move.region, move[f"{side}_id"]] = [
-                [move[f"{side}_{measure}_{when}"] for measure in ("qty", "outlets")]
-                for when in ("before", "after")
-            ]
-    assert reps.keys() <= {(region, who) for (region, _), ids in holders.items() for who in ids}
-    before, after = np.array(list(reps.values()), dtype=float).transpose(1, 0, 2)
-    assert after.sum(0) == pytest.approx(before.sum(0))
-    assert (after.std(0) < before.std(0)).all()
+def test_applying_the_moves_narrows_the_spread_and_keeps_everyone_over_the_gate(spark, sample_dir):
+    moves = territory_rebalance(spark, sample_dir).toPandas()
+    assert not moves.duplicated(["region", "area"]).any()
+    tables = duck(sample_dir)
+    before = tables.sql(sql.REP_LOADS_SQL).df()
+    sheets = tables.sql("FROM assignments").df().merge(moves, "left", ["region", "area"])
+    is_rep = (sheets.role == "AE") & (sheets.employee_id == sheets.from_id)
+    sheets.loc[is_rep, "employee_id"] = sheets.to_id
+    sheets.loc[(sheets.role == "AAM") & sheets.to_id.notna(), "employee_id"] = sheets.to_aam_id
+    tables.from_df(sheets).create_view("assignments")
+    after = tables.sql(sql.REP_LOADS_SQL).df()
+    assert after.employee_id.equals(before.employee_id)
+    assert after.qty.sum() == pytest.approx(before.qty.sum())
+    assert after.qty.std() < before.qty.std() and after.outlets.std() < before.outlets.std()
+    assert (after.outlets[before.outlets >= 96] >= 96).all()
+    promised = moves.merge(after.rename(columns={"employee_id": "to_id"}), on=["region", "to_id"])
+    assert promised.to_qty_after.astype(float).tolist() == pytest.approx(promised.qty_y.tolist())
 
 
 def test_each_kind_of_gaming_puts_its_rep_ahead_of_the_ordinary(spark, stored, example):

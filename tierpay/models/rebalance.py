@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import total, totals
 from tierpay.operators import tallies
+from tierpay.operators.joins import join_summary, join_with_nulls
 from tierpay.operators.ordering import running_sums
 from tierpay.operators.outlets import BAND_COUNTS
 from tierpay.operators.targets import total_targets
@@ -24,7 +25,7 @@ _AREA = ["region", "area"]
 _REP = ["region", "employee_id"]
 
 # Loads are decimals, so that their sums, and with them the proposal, don't depend on row order.
-_LOAD = "decimal(18,6)"
+_LOAD = "decimal(28,10)"
 
 
 def territory_rebalance(
@@ -34,24 +35,32 @@ def territory_rebalance(
     scheme: Scheme = DEFAULT_SCHEME,
     moves_per_rep: int = 3,
     least_gain: float = 0.01,
+    protect: bool = True,
 ) -> DataFrame:
     """One row per proposed move, with both reps' packs and outlets before and after all moves.
 
     In each of ``moves_per_rep`` passes, the most loaded rep of a region is paired with the least
     loaded, the second with the second, and so on. Each pair moves the one area that helps most,
-    if it lowers the squared loads by ``least_gain``. Shared areas stay, nobody is left without an
-    area, and a moved area is taken to join its new rep's area manager for the gate.
+    if it lowers the squared loads by ``least_gain``. Shared areas stay, no area moves twice, and
+    nobody is left without one. For its outlets to count towards the gate, an area must also pass
+    to ``to_aam_id``, the manager of its new rep's best area.
+
+    With ``protect``, nobody who reaches the target or the gate is taken below it. Without, loads
+    come out more equal, but where the average lies below the gate, fewer reps pass it.
     """
     calculation = Calculation(Inputs(spark, data_dir), run, scheme)
     holdings = materialize(_holdings(calculation))
+    moved = {
+        "employee_id": F.coalesce("receiver", "employee_id"),
+        "aam_id": F.expr("if(receiver IS NULL, aam_id, new_manager)"),
+        "movable": F.expr("movable AND receiver IS NULL"),
+    }
     for _ in range(moves_per_rep):
-        holdings = materialize(
-            holdings.join(_best_moves(holdings, least_gain), _AREA, "left")
-            .withColumn("employee_id", F.coalesce("receiver", "employee_id"))
-            .drop("receiver")
-        )
+        proposed = holdings.join(_best_moves(holdings, least_gain, protect), _AREA, "left")
+        holdings = materialize(proposed.withColumns(moved).select(holdings.columns))
     moves = holdings.where("employee_id <> first_holder").selectExpr(
-        *_AREA, "first_holder AS from_id", "employee_id AS to_id", "qty", "outlets"
+        *(*_AREA, "first_holder AS from_id", "employee_id AS to_id", "aam_id AS to_aam_id"),
+        *("qty", "outlets"),
     )
     columns, standing = moves.columns, _standing(holdings)
     for side in ("from", "to"):
@@ -81,6 +90,7 @@ def _holdings(calculation: Calculation) -> DataFrame:
         held.select(*_AREA, "employee_id", F.col("employee_id").alias("first_holder"))
         .distinct()
         .join(holders, _AREA)
+        .join(calculation.hierarchy.select(*_AREA, "aam_id"), _AREA)
         .join(brought, _AREA, "left")
         .fillna({"qty": 0, "outlets": 0})
         .withColumns(
@@ -92,38 +102,49 @@ def _holdings(calculation: Calculation) -> DataFrame:
     )
 
 
-def _best_moves(holdings: DataFrame, least_gain: float) -> DataFrame:
+def _best_moves(holdings: DataFrame, least_gain: float, protect: bool) -> DataFrame:
     """The ``receiver`` of at most one area per pair of reps. No rep is in two pairs."""
     reps = holdings.groupBy(_REP).agg(
         F.expr("struct(sum(qty_load) AS qty, sum(outlet_load) AS outlets) AS carried"),
         F.expr("sum(qty_load + outlet_load) AS load"),
-        F.expr("min(nullif(qty_load + outlet_load, 0)) FILTER (WHERE movable) AS lightest"),
+        F.expr("max(struct(outlets, aam_id)).aam_id AS manager"),
     )
     regions = reps.groupBy("region").agg(F.avg("load").alias("mean"), F.min("load").alias("least"))
-    # A rep whose lightest area would overload anybody else mustn't tie up a receiver.
-    sided = (
-        reps.join(regions, "region")
-        .withColumn("gives", F.expr("load > mean"))
-        .where("NOT gives OR lightest < load - least")
+    reps = join_summary(reps, regions, ["region"]).withColumn("gives", F.expr("load > mean"))
+    spare = holdings.join(reps, _REP).where(
+        "gives AND movable AND qty_load + outlet_load BETWEEN 1e-6 AND load - least"
     )
+    if protect:
+        team = [*_REP, "aam_id"]
+        gates = holdings.groupBy(team).agg(F.sum("outlet_load").alias("under_manager"))
+        spare = (
+            join_with_nulls(spare, gates, team)
+            .where(_keeps_threshold("carried.qty", "qty_load"))
+            .where(_keeps_threshold("under_manager", "outlet_load"))
+        )
+    # A rep who has no area to spare mustn't tie up a receiver.
+    pairable = reps.where("NOT gives").unionByName(reps.join(spare.select(_REP), _REP, "left_semi"))
     order = [F.expr("abs(load - mean)").desc(), "employee_id"]
-    ranked = running_sums(sided, ["region", "gives"], order, pair=F.lit(1))
+    ranked = running_sums(pairable, ["region", "gives"], order, pair=F.lit(1))
     receivers = ranked.where("NOT gives").selectExpr(
-        "region", "pair", "employee_id AS receiver", "carried AS received"
+        "region", "pair", "employee_id AS receiver", "carried AS received", "manager AS new_manager"
     )
     gain = """2 * qty_load * (carried.qty - received.qty - qty_load)
               + 2 * outlet_load * (carried.outlets - received.outlets - outlet_load)"""
     return (
-        ranked.where("gives")
-        .join(receivers, ["region", "pair"])
-        .join(holdings.where("movable"), _REP)
+        spare.join(ranked.select(*_REP, "pair"), _REP)
+        .join(receivers, ["pair", "region"])
         .withColumn("gain", F.expr(gain))
         .where(F.col("gain") > max(least_gain, 0))
-        .groupBy("region", "receiver")
+        .groupBy("region", "receiver", "new_manager")
         .agg(F.expr("max(struct(gain, area)).area AS area"))
     )
 
 
+def _keeps_threshold(carried: str, given: str) -> str:
+    return f"round({carried}, 6) < 1 OR round({carried} - {given}, 6) >= 1"
+
+
 def _standing(holdings: DataFrame) -> DataFrame:
     """Each rep's packs and outlets with the areas they had, and with those they end up with."""
     before, after = (

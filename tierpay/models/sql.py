@@ -52,3 +52,9 @@ FROM (SELECT *, {millionths("net_qty")} * (parts_per_pack // nullif(pack_factor,
 WHERE employee_id IS NOT NULL AND product_group IS NOT NULL
 GROUP BY ALL HAVING min(sold_in) < 202507
 """
+
+REP_LOADS_SQL = f"""{calculation()}
+SELECT region, employee_id, max(qty) AS qty, coalesce(max(outlets), 0) AS outlets
+FROM total_commission LEFT JOIN outlet_tariffs USING (region, employee_id)
+WHERE employee_id IS NOT NULL GROUP BY ALL ORDER BY ALL
+"""
