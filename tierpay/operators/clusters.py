@@ -1,5 +1,7 @@
 """Clusters of things that are linked, through chains of any length, by the values they share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,27 @@ def clusters(links: DataFrame) -> DataFrame:
     return connected_components(join_summary(links, hubs, ["link"]).select("node", "other"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """``node`` and ``cluster`` for both ends of the edges between ``node`` and ``other``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each pass merges every node into a neighbour, which shrinks the graph by a
     constant factor whatever its shape, and finished clusters drop out. So the passes grow with the
-    logarithm of the longest chain, and each handles less than the one before.
+    logarithm of the longest chain, and each handles less than the one before. ``keep`` stores the
+    tables that a pass hands to the next.
     """
-    edges = materialize(_undirected(edges))
+    edges = keep(_undirected(edges))
     merges = []
     while not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_undirected(_contracted(edges, merges[-1])))
+        merges.append(keep(_merge_targets(edges, seed=len(merges))))
+        edges = keep(_undirected(_contracted(edges, merges[-1])))
     labels = merges.pop() if merges else edges.withColumnRenamed("other", "cluster")
     for depth, merge in enumerate(reversed(merges), start=1):
         labels = _followed(merge, labels)
         if depth % _JOINS_PER_PLAN == 0:
-            labels = materialize(labels)
+            labels = keep(labels)
     return labels
 
 
