@@ -38,6 +38,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _SATURATION_WORDS = 200
 # A cue must reach this G statistic, and this estimated share of toxic texts among its holders.
 _LEAST_EVIDENCE, _LEAST_PRECISION = 5.0, 0.5
+# A cue with this G statistic learns at half the pace of a certain one.
+_HALF_TRUST = 10.0
 _STEPS, _STEP_SIZE, _MOMENTUM, _SCALE_MEMORY = 300, 0.1, 0.9, 0.999
 
 
@@ -75,7 +77,7 @@ def fit_toxicity(
     max_toxic: int = 5_000,
     max_unlabelled: int = 50_000,
     max_cues: int = 20_000,
-    penalty: float = 0.03,
+    penalty: float = 0.0003,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -106,12 +108,13 @@ def fit_toxicity(
         n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
         if not (n_toxic and n_unlabelled):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(prior))
-        cues = _telling_cues(sample, n_toxic, n_unlabelled, prior, max_cues)
+        cues, trust = _telling_cues(sample, n_toxic, n_unlabelled, prior, max_cues)
         examples = _examples(sample, cues).toArrow().sort_by("id")
     columns, rows = flat(examples["columns"])
-    matrix = CueValues(rows, columns, flat(examples["values"])[0], len(examples))
+    matrix = CueValues(rows, columns, flat(examples["values"])[0] * trust[columns], len(examples))
     roles = (examples[role].to_numpy() for role in ("toxic", "unlabelled"))
-    return ToxicityModel(cues, *minimise_risk(matrix, len(cues), *roles, prior, penalty))
+    weights, bias = minimise_risk(matrix, len(cues), *roles, prior, penalty)
+    return ToxicityModel(cues, weights * trust, bias)
 
 
 def minimise_risk(
@@ -124,7 +127,8 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that Adam finds for the non-negative risk under the logistic loss.
 
-    Weights stay at or above zero, so that no word can excuse a toxic one.
+    Weights stay at or above zero, so that no word can excuse a toxic one. Only they step back from
+    a negative estimate: the bias can't memorise anything.
     """
     as_toxic = prior * toxic / toxic.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
@@ -133,12 +137,10 @@ def minimise_risk(
     for step in range(1, _STEPS + 1):
         logits = matrix.times(weights) + parameters[-1]
         scores = _sigmoid(logits)
-        if as_clean @ np.logaddexp(0, logits) >= 0:
-            slopes = as_toxic * (scores - 1) + as_clean * scores
-        else:
-            slopes = -as_clean * scores
+        descent = as_toxic * (scores - 1) + as_clean * scores
+        slopes = descent if as_clean @ np.logaddexp(0, logits) >= 0 else -as_clean * scores
         by_cue = np.bincount(matrix.columns, matrix.values * slopes[matrix.rows], n_cues)
-        gradient = np.append(by_cue + penalty * as_toxic.max() * weights, slopes.sum())
+        gradient = np.append(by_cue + penalty * as_toxic.max() * weights, descent.sum())
         drift = _MOMENTUM * drift + (1 - _MOMENTUM) * gradient
         scale = _SCALE_MEMORY * scale + (1 - _SCALE_MEMORY) * gradient**2
         spread = np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9
@@ -154,7 +156,8 @@ def _draw(rows: DataFrame, id_column: str, most: int) -> DataFrame:
 
 def _telling_cues(
     sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, most: int
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that mark toxic examples, in order, and how far the evidence for each is trusted."""
     toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
     expected = (toxic + unlabelled) * (n_toxic / (n_toxic + n_unlabelled))
     evidence = 2 * (toxic * F.log(toxic / expected) - toxic + expected)
@@ -166,8 +169,11 @@ def _telling_cues(
         .where(precise & (toxic > expected) & (evidence >= _LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
         .limit(most)
+        .select("cue", (evidence / (evidence + _HALF_TRUST)).alias("trust"))
+        .toArrow()
+        .sort_by("cue")
     )
-    return np.sort(best.toArrow()["cue"].to_numpy())
+    return best["cue"].to_numpy(), best["trust"].to_numpy()
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
