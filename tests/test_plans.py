@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import keyed
+from tests.data import customer
 from tierpay import Calculation, Inputs
 from tierpay.audits.ledgers import ledger_audit_sample
 from tierpay.operators.joins import broadcast_if_small, join_summary
+from tierpay.plans.steps import employee_spine, portfolio
 from tierpay.reports.coaching import outlet_gate_prospects
 from tierpay.run import DEFAULT_RUN, ROLES
+from tierpay.sources.inputs import table_paths
 
 
 @pytest.fixture
@@ -31,13 +34,42 @@ def large(spark):
     return session
 
 
+@pytest.fixture
+def skewed(large):
+    """Such a session that also takes a few kilobytes under one key for a hot key."""
+    large.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    large.conf.set("spark.sql.shuffle.partitions", "64")
+    return large
+
+
 def test_a_payout_scans_the_sales_once_and_stays_in_the_jvm(large, sample_dir, plan_of):
     plan = plan_of(Calculation(Inputs(large, sample_dir), DEFAULT_RUN, roles=ROLES).payouts)
     (scan,) = re.findall(r"FileScan parquet \[[^]]*net_qty.*", plan)
     assert "EqualTo(year,2025), EqualTo(month,6)" in scan and "loaded_at" not in scan
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition|Window", plan)
-    broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", plan)
-    assert sorted(broadcast_keys) == ["cutoff_date", "product_key"]
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(?:key_hash\S+ )?(\w+)", plan)
+    assert set(broadcast_keys) == {"cutoff_date", "product_key", "region", "year"}
+
+
+@pytest.mark.parametrize("step", ["payouts", "group_commission", "total_commission"])
+def test_no_join_shuffles_on_the_few_values_of_a_run_or_region(large, sample_dir, plan_of, step):
+    plan = plan_of(getattr(Calculation(Inputs(large, sample_dir), DEFAULT_RUN), step))
+    shuffled_on = re.findall(r"SortMergeJoin \[([^]]*)", plan)
+    assert all(re.search("employee_id|area|customer_key|item_code", keys) for keys in shuffled_on)
+
+
+@pytest.mark.parametrize("query", [portfolio, employee_spine])
+def test_a_crowded_area_is_split_and_an_empty_one_stays(skewed, stored, example, plan_of, query):
+    example.customers = [customer(n, area=f"B{n}" if n % 3 else "A1") for n in range(15_000)]
+    paths = table_paths(stored(**vars(example)))
+    in_parts = f"{paths['customers']}-in-parts"
+    skewed.read.parquet(paths["customers"]).repartition(8).write.parquet(in_parts)
+    result = query(skewed, paths | {"customers": in_parts})
+    rows_of_e1 = 5000 if query is portfolio else 1
+    assert Counter(row.employee_id for row in result.collect()) == {"E1": rows_of_e1, "E2": 1}
+    assert re.search(r"Join\(skew=true\) \[area", plan_of(result))
 
 
 def test_a_run_opens_only_its_own_partitions(spark, stored, example, tmp_path, plan_of):
@@ -56,12 +88,8 @@ def test_a_lookup_is_broadcast_only_up_to_its_bound(large, plan_of):
     assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(lookup, max_rows=9), "id"))
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_own_summary(large, plan_of):
-    large.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    large.conf.set("spark.sql.shuffle.partitions", "64")
-    rows = large.range(0, 30_000, numPartitions=8).selectExpr(
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(skewed, plan_of):
+    rows = skewed.range(0, 30_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS payload"
     )
     joined = join_summary(rows, rows.groupBy("key").count(), ["key"])

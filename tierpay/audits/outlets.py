@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.months import VALID_MONTH, dated_within
 from tierpay.operators.clusters import clusters
-from tierpay.operators.joins import join_summary
+from tierpay.operators.joins import broadcast_if_small, join_summary
+from tierpay.operators.scoping import listed_regions
 from tierpay.run import DEFAULT_RUN, Run
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import materialize
@@ -25,7 +26,7 @@ def doubtful_new_outlets(inputs: Inputs, run: Run) -> DataFrame:
     """
     of_entity = F.col("entity") == run.entity
     claims = (
-        inputs["customers"]
+        listed_regions(inputs["customers"], run.regions)
         .where(of_entity & F.expr(dated_within("first_txn_date", [run.period])))
         .groupBy("customer_key")
         .agg(F.min("first_txn_date").alias("claimed_date"))
@@ -39,8 +40,10 @@ def doubtful_new_outlets(inputs: Inputs, run: Run) -> DataFrame:
         .where(of_entity)
         .withColumnRenamed("first_txn_date", "seen"),
     }
+    claimants = broadcast_if_small(claims.select("customer_key"))
     for name, rows in records.items():
-        earliest = rows.groupBy("customer_key").agg(F.min("seen").alias(name))
+        own = rows.join(claimants, "customer_key", "left_semi")
+        earliest = own.groupBy("customer_key").agg(F.min("seen").alias(name))
         claims = claims.join(earliest, "customer_key", "left")
     signs = " + ".join(f"if({name} < DATE '{run.period.first_day}', 1, 0)" for name in records)
     return claims.withColumn("signs", F.expr(signs)).where("signs > 0")
@@ -54,7 +57,7 @@ def duplicate_outlet_clusters(
     Keys are linked by the same code, or by the same name in the same area. A cluster's first date
     shows when the outlet really began to trade.
     """
-    customers = Inputs(spark, data_dir)["customers"].where(
+    customers = listed_regions(Inputs(spark, data_dir)["customers"], run.regions).where(
         (F.col("entity") == run.entity) & F.isnotnull("customer_key")
     )
     by_code = customers.where("customer_code <> ''").selectExpr(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import or_zero, ratio, scaled, totals
 from tierpay.functions.tiers import role_rate
+from tierpay.operators.joins import broadcast_if_small
 from tierpay.operators.keys import EMPLOYEE, RUN
 from tierpay.operators.targets import group_targets, total_targets
 from tierpay.scheme import Scheme
@@ -34,7 +35,7 @@ def group_attainment(
         spine.withColumn("product_group", catalogue)
         .withColumn("product_group", F.explode("product_group"))
         .join(sold, [*EMPLOYEE, "product_group"], "left")
-        .join(group_targets(targets), [*RUN, "product_group"], "left")
+        .join(broadcast_if_small(group_targets(targets)), [*RUN, "product_group"], "left")
     )
     return with_attainment(lines)
 
@@ -42,7 +43,8 @@ def group_attainment(
 def total_attainment(spine: DataFrame, customer_sales: DataFrame, targets: DataFrame) -> DataFrame:
     """All of an employee's sales, ungrouped products included, against each total target."""
     sold = customer_sales.groupBy(EMPLOYEE).agg(*totals("qty", "amount"))
-    return with_attainment(spine.join(sold, EMPLOYEE, "left").join(total_targets(targets), RUN))
+    asked = broadcast_if_small(total_targets(targets))
+    return with_attainment(spine.join(sold, EMPLOYEE, "left").join(asked, RUN))
 
 
 def with_attainment(lines: DataFrame) -> DataFrame:

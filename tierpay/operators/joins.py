@@ -12,13 +12,17 @@ from tierpay.functions.decimals import FIGURE
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, max_rows: int = BROADCAST_ROWS, entries: str = "1"
+) -> DataFrame:
     """Mark a narrow lookup for broadcast if a count shows it to be small.
 
     Spark overestimates the size of joined tables and would shuffle the facts to find out. A larger
-    lookup is returned as it is and goes through a shuffle join.
+    lookup is returned as it is and goes through a shuffle join. Rows that hold lists count as
+    often as the SQL expression ``entries`` says.
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    size = lookup.selectExpr(f"coalesce(sum({entries}), 0)").collect()[0][0]
+    return F.broadcast(lookup) if size <= max_rows else lookup
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

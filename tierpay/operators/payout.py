@@ -13,7 +13,7 @@ from tierpay.functions.decimals import FIGURE, figure, ratio, scaled, totals
 from tierpay.functions.tiers import role_rate
 from tierpay.operators import outlets, tallies
 from tierpay.operators.commissions import group_pay, total_pay
-from tierpay.operators.joins import join_summary, stacked
+from tierpay.operators.joins import broadcast_if_small, join_summary, stacked
 from tierpay.operators.keys import EMPLOYEE
 from tierpay.scheme import Scheme
 
@@ -79,6 +79,7 @@ def component_totals(scorecards: DataFrame, sheets: DataFrame, scheme: Scheme) -
         lambda line: total_pay(line["amount"], role_rate(scheme.total_rates, line["attainment"])),
     )
     keys = [name for name in EMPLOYEE if name in sheets.columns]
+    sheets = broadcast_if_small(sheets, entries="1 + size(group_targets) + size(total_targets)")
     return (
         join_summary(scorecards, sheets, keys, "left")
         .withColumns({"group_gross": group_gross, "total_gross": total_gross})

@@ -21,6 +21,11 @@ def region_scope(rows: DataFrame, regions: Collection[int] | None) -> DataFrame:
     return rows.where(in_regions(regions))
 
 
+def listed_regions(rows: DataFrame, regions: Collection[int] | None) -> DataFrame:
+    """The rows of the listed regions. Without a list, even those that have no region stay."""
+    return rows if regions is None else region_scope(rows, regions)
+
+
 def run_scope(rows: DataFrame, scope: Scope) -> DataFrame:
     """The rows of the selected months and regions."""
     return rows.where(f"{in_months(scope.months)} AND {in_regions(scope.regions)}")

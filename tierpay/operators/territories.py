@@ -5,7 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.operators.joins import count_copies, join_summary, times_copies
+from tierpay.operators.joins import (
+    broadcast_if_small,
+    count_copies,
+    join_summary,
+    stacked,
+    times_copies,
+)
 from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, master_keys
 from tierpay.operators.scoping import run_scope
 from tierpay.run import ROLES, Scope
@@ -60,9 +66,10 @@ def posts(assignments: DataFrame, hierarchy: DataFrame, region_names: DataFrame)
     """
     managers = hierarchy.select(*AREA, "aam_id", "aam_name")
     keys = master_keys(region_names, "region")
+    names = region_names.selectExpr(*keys, "region_name AS depot_region_name")
     return (
         join_summary(canonical_names(assignments), managers, AREA, "left")
-        .join(region_names.selectExpr(*keys, "region_name AS depot_region_name"), keys, "left")
+        .join(broadcast_if_small(names), keys, "left")
         .fillna({"aam_name": NO_NAME})
     )
 
@@ -73,9 +80,13 @@ def portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
     Nothing is deduplicated: a repeated assignment or customer, or a second depot name for the
     region, is credited again.
     """
+    area = master_keys(customers, "area", "region")
     # A well-compressed master looks small enough to broadcast. That would leave the whole portfolio
     # to the few tasks that hold the posts.
-    return _with_customers(posts, customers.hint("merge")).fillna({"customer_name": NO_NAME})
+    served = posts.join(customers.hint("merge"), area)
+    # Spark can split a crowded area in an inner join, but not on the right side of a left join.
+    empty = posts.join(customers.select(area).distinct(), area, "left_anti")
+    return _with_region_name(stacked([served, empty])).fillna({"customer_name": NO_NAME})
 
 
 def folded_portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -86,8 +97,9 @@ def folded_portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def employee_spine(posts: DataFrame, customers: DataFrame) -> DataFrame:
     """Everyone a run reports on, once for each region name that their portfolio shows."""
-    names = customers.select(master_keys(customers, "area", "region", "region_name")).distinct()
-    return _with_customers(posts, names).select(SPINE).distinct()
+    area = master_keys(customers, "area", "region")
+    names = customers.select(*area, "region_name").distinct()
+    return _with_region_name(posts.join(names, area, "left")).select(SPINE).distinct()
 
 
 def customer_holders(portfolio: DataFrame) -> DataFrame:
@@ -107,6 +119,5 @@ def credit(facts: DataFrame, portfolio: DataFrame, *measures: str) -> DataFrame:
     )
 
 
-def _with_customers(posts: DataFrame, customers: DataFrame) -> DataFrame:
-    joined = posts.join(customers, master_keys(customers, "area", "region"), "left")
-    return joined.withColumn("region_name", F.coalesce("region_name", "depot_region_name"))
+def _with_region_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("region_name", F.coalesce("region_name", "depot_region_name"))

@@ -17,6 +17,7 @@ from tierpay.functions.tiers import band
 from tierpay.operators.joins import times_copies
 from tierpay.operators.keys import CUSTOMER, MONTH
 from tierpay.operators.sales import monthly_buyers, with_products
+from tierpay.operators.scoping import in_regions
 from tierpay.plans.masters import masters_at
 from tierpay.run import CURRENT, DEFAULT_RUN, NEXT_MONTH, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
@@ -75,7 +76,7 @@ def new_outlet_retention(
 ) -> DataFrame:
     """For each region's monthly cohort of new outlets, how many still buy ``age`` months later.
 
-    It observes ``month`` and the ``history`` months before it, for the run's entity.
+    It observes ``month`` and the ``history`` months before it, for the run's entity and regions.
     """
     observed = month.back(history)
     inputs = Inputs(spark, data_dir)
@@ -88,6 +89,7 @@ def new_outlet_retention(
         .agg(F.min(F.struct("first_txn_date", "region")).alias("start"))
         .select("customer_key", "start.*")
         .where(dated_within("first_txn_date", observed))
+        .where(in_regions(run.regions))
         .withColumns(month_of_date("first_txn_date"))
         .select("customer_key", "region", month_number().alias("cohort"))
     )

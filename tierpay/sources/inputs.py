@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierpay.session import concurrently
+from tierpay.sources.files import Folder
 from tierpay.sources.schemas import TABLES, ddl
 
 
@@ -14,20 +16,28 @@ class SchemaError(ValueError):
     """An input table lacks a declared column, or holds it with another type."""
 
 
+def table_paths(folder: str) -> dict[str, str]:
+    """Where each input table lies in a folder that holds them all."""
+    return {name: f"{folder}/{name}.parquet" for name in TABLES}
+
+
 class Inputs:
     """Input tables by name, read from ``<folder>/<name>.parquet`` with their declared schemas.
 
     Each may be one file or a folder of files. Keep the sales fact partitioned by ``year`` and
     ``month`` and the receivables by ``cutoff_date``, and a run opens only its own month.
-    A table that lives elsewhere, such as in a catalog, is passed as a keyword argument.
+    Tables in separate places are named by a mapping of their paths instead of the folder, and one
+    that isn't in Parquet files, such as a catalog's, is passed as a keyword argument.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
-        unknown = given.keys() - TABLES.keys()
+    def __init__(
+        self, spark: SparkSession, folder: str | Mapping[str, str] | None = None, **given: DataFrame
+    ):
+        self._paths = table_paths(folder) if isinstance(folder, str) else dict(folder or {})
+        unknown = (given.keys() | self._paths.keys()) - TABLES.keys()
         if unknown:
             raise ValueError(f"unknown input tables: {sorted(unknown)}")
         self.spark = spark
-        self._folder = folder
         self._given = given
         self._opened: dict[str, DataFrame] = {}
 
@@ -35,12 +45,13 @@ class Inputs:
         if name in self._given:
             return self._given[name].select(*TABLES[name])
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+            stored = self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+            self._opened[name] = stored.selectExpr(*TABLES[name])
         return self._opened[name]
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """These inputs with some tables swapped for others."""
-        return Inputs(self.spark, self._folder, **(self._given | tables))
+        return Inputs(self.spark, self._paths, **(self._given | tables))
 
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` unless the named tables are stored as declared.
@@ -52,6 +63,10 @@ class Inputs:
         if faults:
             raise SchemaError("; ".join(faults))
 
+    def check_present(self) -> None:
+        """``check`` every table that is there."""
+        self.check(*(name for name, at in self._paths.items() if Folder(self.spark, at).exists()))
+
     def _faults(self, name: str) -> list[str]:
         if name in self._given:
             stored = dict(self._given[name].dtypes)
@@ -64,6 +79,6 @@ class Inputs:
         ]
 
     def _path(self, name: str) -> str:
-        if self._folder is None:
+        if name not in self._paths:
             raise ValueError(f"input table {name} wasn't given, and there is no folder to read")
-        return f"{self._folder}/{name}.parquet"
+        return self._paths[name]
