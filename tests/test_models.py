@@ -9,12 +9,13 @@ import pytest
 
 from tests.compare import assert_matches_sql, bag, duck, keyed
 from tests.data import balance, customer, post, product, read_table, sale, write_tables
+from tierpay import Inputs
 from tierpay.audits.gaming import incentive_gaming_scores
 from tierpay.models import sql
 from tierpay.models.forecast import quantity_forecast
 from tierpay.models.rebalance import territory_rebalance
 from tierpay.models.recommendations import product_recommendations
-from tierpay.models.risk import late_payment_risk, outlet_lapse_risk
+from tierpay.models.risk import buying_habits, late_payment_risk, outlet_lapse_risk
 from tierpay.models.segments import outlet_segments
 from tierpay.sources.schemas import TABLES
 
@@ -78,6 +79,19 @@ def test_the_forecast_beats_repeating_last_month_without_hindsight(spark, dirty_
     assert bag(blind.drop("actual_qty")) == bag(result.drop("actual_qty"))
 
 
+def test_a_sale_two_years_old_shapes_the_forecast_and_the_lapse_features(spark, stored, example):
+    example.repeat_in(7)
+    recent = stored(**vars(example))
+    example.monthly_sales.append(sale(1, 2, qty=10**9, year=2023))
+    longer = stored(**vars(example))
+    forecasts = [keyed(quantity_forecast(spark, at), "product_group") for at in (recent, longer)]
+    assert forecasts[1]["G2"].forecast_qty > forecasts[0]["G2"].forecast_qty + 1
+    habits = buying_habits(Inputs(spark, longer)["monthly_sales"])
+    in_june = keyed(habits.where("year = 2025 AND month = 6"), "customer_key")
+    assert (in_june[1].months_bought, in_june[1].months_known, in_june[1].pause) == (2, 25, 23)
+    assert (in_june[2].months_bought, in_june[2].months_known, in_june[2].pause) == (1, 1, 0)
+
+
 def test_segments_are_tight_and_outlets_lie_nearest_their_own(spark, dirty_dir):
     result = outlet_segments(spark, dirty_dir)
     assert_matches_sql(result.drop("segment"), sql.OUTLET_MEASURES_SQL, dirty_dir)
@@ -144,6 +158,23 @@ def test_rebalancing_evens_out_two_reps_but_costs_nobody_the_gate(spark, stored,
     assert (move.to_outlets_before, move.to_outlets_after) == (0, 52)
 
 
+def test_rebalancing_takes_as_many_passes_as_lift_reps_over_the_gate(spark, stored, example):
+    # One rep has 96 outlets and five small areas beyond them, and gives away one in each pass.
+    spare = {f"SPARE{size}": ("RICH", size) for size in (2, 4, 6, 8, 10)}
+    short = {f"HOME{lack}": (f"SHORT{lack}", 96 - lack) for lack in (1, 4, 5, 8, 9)}
+    areas = {"HOME": ("RICH", 96), **spare, **short}
+    example.assignments = [post(area, "AE", rep) for area, (rep, _) in areas.items()]
+    outlets = [area for area, (_, size) in areas.items() for _ in range(size)]
+    example.customers = [customer(key, area=area) for key, area in enumerate(outlets)]
+    example.monthly_sales = [sale(key) for key in range(len(outlets))]
+    example.targets = []
+    moves = territory_rebalance(spark, stored(**vars(example)))
+    assert bag(moves.select("area", "to_id", "to_outlets_after", "from_outlets_after")) == bag(
+        (f"SPARE{size}", f"SHORT{lack}", 96 - lack + size, 96)
+        for size, lack in ((2, 1), (4, 4), (6, 5), (8, 8), (10, 9))
+    )
+
+
 def test_applying_the_moves_narrows_the_spread_and_keeps_everyone_over_the_gate(spark, sample_dir):
     moves = territory_rebalance(spark, sample_dir).toPandas()
     assert not moves.duplicated(["region", "area"]).any()

@@ -1,11 +1,12 @@
 """Next month's packs per rep and product group, as a basis for setting targets."""
 
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import or_zero, packs, total_packs
+from tierpay.functions.decimals import or_zero, packs, total_packs, totals
 from tierpay.functions.months import Month, month_number, up_to
 from tierpay.operators.keys import MONTH
 from tierpay.operators.sales import sales_by_pack
@@ -16,8 +17,15 @@ from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import materialize
 
 _SERIES = ["region", "employee_id", "product_group"]
-_MEMORY = 6
-_ESTIMATES = ("last_month", "quarter_mean", "long_mean", "long_median")
+
+# Means over all past months: how much of its weight a month keeps as it ages by one, and the power
+# at which quantities are averaged. A mean of square roots is hardly moved by one large order.
+_ESTIMATES = {
+    "last_month": (0.0, 1.0),
+    "recent_mean": (0.6, 1.0),
+    "long_mean": (0.9, 1.0),
+    "long_typical": (0.9, 0.5),
+}
 
 # The blends tried: weights in fifths, with the noisy last month never in the majority.
 _BLENDS = [
@@ -35,14 +43,16 @@ def quantity_forecast(
     """Forecast the month after the run's, beside the run's quantity and what was then sold.
 
     Past sales are credited to whoever holds the customer in the forecast month, so a handover
-    doesn't break a series. The forecast blends each series' last month with its recent mean and
-    median. The blend is the one that would have had the least absolute error on the run's month.
+    doesn't break a series. The forecast blends each series' last month with means over all its
+    months, in which older ones count less. The blend is the one that would have had the least
+    absolute error on the run's month.
     """
     month = run.period.plus(1)
     calculation = Calculation(Inputs(spark, data_dir), run, scheme, months=[month])
     series = materialize(_series(calculation, month))
+    active = dict(series.where("age > 0").groupBy("age").count().collect())
     errors = (
-        _with_estimates(series, newest=2)
+        _estimates(series, active, newest=2)
         .withColumn("weights", F.explode(F.lit(_BLENDS)))
         .groupBy("weights")
         .agg(F.expr(f"sum(CAST(abs({_BLENDED} - qty_1) AS decimal(25,3))) AS error"))
@@ -50,7 +60,7 @@ def quantity_forecast(
     )
     _, best = min(((row.error, row.weights) for row in errors), default=(0, _BLENDS[0]))
     return (
-        _with_estimates(series, newest=1)
+        _estimates(series, active, newest=1)
         .withColumn("weights", F.lit(best))
         .selectExpr(
             *_SERIES,
@@ -62,13 +72,9 @@ def quantity_forecast(
 
 
 def _series(calculation: Calculation, month: Month) -> DataFrame:
-    """For each series that began before ``month``, ``qty_<n>``: its packs n months before."""
+    """The ``qty`` of each series in each month with sales, by its ``age`` before ``month``."""
     sales = calculation.inputs["monthly_sales"].where(up_to(month))
     holders = calculation.portfolio.where("employee_id IS NOT NULL").drop(*MONTH)
-    quantities = [
-        or_zero(total_packs(f"if(age = {age}, packs, NULL)")).alias(f"qty_{age}")
-        for age in range(_MEMORY + 2)
-    ]
     return (
         sales_by_pack(sales, calculation.masters.products)
         .where("product_group IS NOT NULL")
@@ -76,20 +82,26 @@ def _series(calculation: Calculation, month: Month) -> DataFrame:
         .groupBy(*_SERIES, (month.number - month_number()).alias("age"), "pack_factor")
         .agg(F.expr("sum(net_qty * copies) AS net_qty"))
         .withColumn("packs", packs())
-        .groupBy(_SERIES)
-        .agg(F.max("age").alias("oldest"), *quantities)
-        .where("oldest > 0")
+        .groupBy(*_SERIES, "age")
+        .agg(or_zero(total_packs()).alias("qty"))
     )
 
 
-def _with_estimates(series: DataFrame, newest: int) -> DataFrame:
-    """Add the simple estimates that can be made from ``qty_<newest>`` and the months before it."""
-    known = [f"double(qty_{age})" for age in range(newest, newest + _MEMORY)]
-    ranked = f"sort_array(array({', '.join(known)}))"
-    estimates = (
-        known[0],
-        f"({' + '.join(known[:3])}) / 3",
-        f"({' + '.join(known)}) / {_MEMORY}",
-        f"({ranked}[{(_MEMORY - 1) // 2}] + {ranked}[{_MEMORY // 2}]) / 2",
-    )
-    return series.withColumns({name: F.expr(value) for name, value in zip(_ESTIMATES, estimates)})
+def _estimates(series: DataFrame, active: Mapping[int, int], newest: int) -> DataFrame:
+    """Each series' last two quantities, and the estimates from all months of age ``newest`` on.
+
+    A month without sales counts as zero to the extent that other series were ``active`` in it. So
+    stray corrections from before the records begin don't add months of zeros to every mean.
+    """
+    busiest = max(active.values(), default=1)
+    ages, estimates = sorted(age for age in active if age >= newest), []
+    for name, (decay, power) in _ESTIMATES.items():
+        known = sum(decay ** (age - newest) * active[age] for age in ages)
+        term = f"pow({decay}, age - {newest}) * pow(greatest(qty, 0), {power})"
+        # A sum of decimals doesn't depend on the order of its rows.
+        weighted = f"sum(CAST(if(age >= {newest}, {term}, 0) AS decimal(38,12)))"
+        mean = f"pow(double({weighted}) * {busiest / (known or 1)}, {1 / power})"
+        estimates.append(F.expr(mean).alias(name))
+    quantities = totals(qty_0="if(age = 0, qty, 0)", qty_1="if(age = 1, qty, 0)")
+    summed = series.groupBy(_SERIES).agg(F.max("age").alias("oldest"), *quantities, *estimates)
+    return summed.where("oldest > 0")

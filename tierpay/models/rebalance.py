@@ -2,16 +2,22 @@
 
 All reps face the same target and the same outlet gate, so what they can earn depends on the areas
 they hold. A rep's *load* has two parts: their packs as a share of the target, and their active
-outlets as a share of the gate. Moving an area leaves a region's total load as it is, so making the
-sum of squared loads smaller makes the loads more equal.
+outlets as a share of the gate. Pay rises in steps, so the moves that count most take an area from a
+rep who is over a threshold without it to one whom it lifts over. After those, moves even out the
+loads: a region's total stays as it is, so a smaller sum of squared loads means more equal ones.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from decimal import Decimal
+from functools import partial
+from itertools import cycle
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import total, totals
 from tierpay.operators import tallies
-from tierpay.operators.joins import join_summary, join_with_nulls
+from tierpay.operators.joins import broadcast_if_small, join_summary, join_with_nulls, stacked
 from tierpay.operators.ordering import running_sums
 from tierpay.operators.outlets import BAND_COUNTS
 from tierpay.operators.targets import total_targets
@@ -33,31 +39,42 @@ def territory_rebalance(
     data_dir: str,
     run: Run = DEFAULT_RUN,
     scheme: Scheme = DEFAULT_SCHEME,
-    moves_per_rep: int = 3,
     least_gain: float = 0.01,
     protect: bool = True,
 ) -> DataFrame:
     """One row per proposed move, with both reps' packs and outlets before and after all moves.
 
-    In each of ``moves_per_rep`` passes, the most loaded rep of a region is paired with the least
-    loaded, the second with the second, and so on. Each pair moves the one area that helps most,
-    if it lowers the squared loads by ``least_gain``. Shared areas stay, no area moves twice, and
-    nobody is left without one. For its outlets to count towards the gate, an area must also pass
-    to ``to_aam_id``, the manager of its new rep's best area.
+    Three kinds of move take turns until none is left. The first lifts a rep over the outlet gate,
+    and the second to the lowest tier of the total target. The third pairs the most loaded rep of a
+    region with the least loaded, the second with the second, and so on, and moves the one area that
+    lowers their squared loads most, if by ``least_gain``.
+
+    Shared areas stay, no area moves twice, and nobody is left without one. For its outlets to count
+    towards the gate, an area must also pass to ``to_aam_id``, under whom its new rep has the most.
 
-    With ``protect``, nobody who reaches the target or the gate is taken below it. Without, loads
-    come out more equal, but where the average lies below the gate, fewer reps pass it.
+    With ``protect``, nobody who reaches the gate, the lowest tier or the target is taken below it.
+    Without, loads come out more equal, but where the average lies below the gate, fewer pass it.
     """
-    calculation = Calculation(Inputs(spark, data_dir), run, scheme)
-    holdings = materialize(_holdings(calculation))
+    holdings = materialize(_holdings(Calculation(Inputs(spark, data_dir), run, scheme)))
+    lowest_tier = scheme.total_rates[run.role][0].start
+    kinds = [
+        partial(_lifting_moves, load="outlet_load", counted="team_load", threshold=1),
+        partial(_lifting_moves, load="qty_load", counted="carried.qty", threshold=lowest_tier),
+        partial(_evening_moves, least_gain=least_gain),
+    ]
+    assess = partial(_assessed, protected_tiers=(lowest_tier, 1) if protect else None)
     moved = {
         "employee_id": F.coalesce("receiver", "employee_id"),
         "aam_id": F.expr("if(receiver IS NULL, aam_id, new_manager)"),
         "movable": F.expr("movable AND receiver IS NULL"),
     }
-    for _ in range(moves_per_rep):
-        proposed = holdings.join(_best_moves(holdings, least_gain, protect), _AREA, "left")
-        holdings = materialize(proposed.withColumns(moved).select(holdings.columns))
+    columns, holdings, exhausted = holdings.columns, materialize(assess(holdings)), 0
+    for propose in cycle(kinds):
+        while not (moves := materialize(propose(holdings))).isEmpty():
+            changed = holdings.join(moves, _AREA, "left").withColumns(moved).select(columns)
+            holdings, exhausted = materialize(assess(changed)), 0
+        if (exhausted := exhausted + 1) == len(kinds):
+            break
     moves = holdings.where("employee_id <> first_holder").selectExpr(
         *(*_AREA, "first_holder AS from_id", "employee_id AS to_id", "aam_id AS to_aam_id"),
         *("qty", "outlets"),
@@ -102,26 +119,66 @@ def _holdings(calculation: Calculation) -> DataFrame:
     )
 
 
-def _best_moves(holdings: DataFrame, least_gain: float, protect: bool) -> DataFrame:
-    """The ``receiver`` of at most one area per pair of reps. No rep is in two pairs."""
-    reps = holdings.groupBy(_REP).agg(
-        F.expr("struct(sum(qty_load) AS qty, sum(outlet_load) AS outlets) AS carried"),
-        F.expr("sum(qty_load + outlet_load) AS load"),
-        F.expr("max(struct(outlets, aam_id)).aam_id AS manager"),
+def _assessed(holdings: DataFrame, protected_tiers: Sequence[Decimal] | None) -> DataFrame:
+    """Add to each area what its rep has ``carried`` in all, and whether they can ``spare`` it.
+
+    ``team_load`` is their outlet load under the area's manager, and ``best`` the greatest of those.
+    """
+    team = [*_REP, "aam_id"]
+    teams = holdings.groupBy(team).agg(
+        F.sum("outlet_load").alias("team_load"), F.sum("qty_load").alias("team_qty")
+    )
+    reps = teams.groupBy(_REP).agg(
+        F.expr("struct(sum(team_qty) AS qty, sum(team_load) AS outlets) AS carried"),
+        F.expr("max(struct(team_load, aam_id)) AS best"),
+    )
+    conditions = ["movable", "qty_load + outlet_load > 0"]
+    if protected_tiers is not None:
+        conditions.append(_keeps("team_load", "outlet_load", 1))
+        conditions += [_keeps("carried.qty", "qty_load", tier) for tier in protected_tiers]
+    return (
+        join_with_nulls(holdings, join_summary(teams, reps, _REP), team)
+        .withColumn("load", F.expr("carried.qty + carried.outlets"))
+        .withColumn("spare", F.expr(" AND ".join(conditions)))
+    )
+
+
+def _lifting_moves(areas: DataFrame, load: str, counted: str, threshold: Decimal) -> DataFrame:
+    """Match reps who fall short of a threshold with areas that others have beyond it.
+
+    Shortfalls and offers are lined up by size and paired like brackets, each offer with the nearest
+    open shortfall before it. That lifts as many reps as one area from each giver can.
+    """
+    offers = (
+        areas.where(f"spare AND {load} > 0 AND round({counted} - {load}, 6) >= {threshold}")
+        .groupBy(_REP)
+        .agg(F.expr(f"max(struct(round({load}, 6) AS size, area)) AS offer"))
+        .selectExpr(*_REP, "offer.*", "-1 AS opens")
+    )
+    shortfalls = (
+        areas.groupBy(*_REP, "best")
+        .agg(F.expr(f"round({threshold} - max({counted}), 6) AS size"), F.lit(1).alias("opens"))
+        .where("size > 0")
+    )
+    order = ["size", F.desc("opens"), "employee_id"]
+    lined_up = running_sums(stacked([offers, shortfalls]), ["region"], order, depth="opens")
+    same_depth = Window.partitionBy("region", F.expr("depth - least(opens, 0)")).orderBy(*order)
+    return (
+        lined_up.withColumn("taker", F.lag(F.struct("employee_id", "best")).over(same_depth))
+        .where("opens < 0 AND taker IS NOT NULL")
+        .selectExpr(*_AREA, "taker.employee_id AS receiver", "taker.best.aam_id AS new_manager")
     )
+
+
+def _evening_moves(areas: DataFrame, least_gain: float) -> DataFrame:
+    """The ``receiver`` of at most one area per pair of reps. No rep is in two pairs."""
+    reps = areas.selectExpr(*_REP, "carried", "load", "best.aam_id AS manager").distinct()
     regions = reps.groupBy("region").agg(F.avg("load").alias("mean"), F.min("load").alias("least"))
-    reps = join_summary(reps, regions, ["region"]).withColumn("gives", F.expr("load > mean"))
-    spare = holdings.join(reps, _REP).where(
-        "gives AND movable AND qty_load + outlet_load BETWEEN 1e-6 AND load - least"
+    regions = broadcast_if_small(regions)
+    reps = reps.join(regions, "region").withColumn("gives", F.expr("load > mean"))
+    spare = areas.join(regions, "region").where(
+        "spare AND load > mean AND qty_load + outlet_load <= load - least"
     )
-    if protect:
-        team = [*_REP, "aam_id"]
-        gates = holdings.groupBy(team).agg(F.sum("outlet_load").alias("under_manager"))
-        spare = (
-            join_with_nulls(spare, gates, team)
-            .where(_keeps_threshold("carried.qty", "qty_load"))
-            .where(_keeps_threshold("under_manager", "outlet_load"))
-        )
     # A rep who has no area to spare mustn't tie up a receiver.
     pairable = reps.where("NOT gives").unionByName(reps.join(spare.select(_REP), _REP, "left_semi"))
     order = [F.expr("abs(load - mean)").desc(), "employee_id"]
@@ -141,8 +198,8 @@ def _best_moves(holdings: DataFrame, least_gain: float, protect: bool) -> DataFr
     )
 
 
-def _keeps_threshold(carried: str, given: str) -> str:
-    return f"round({carried}, 6) < 1 OR round({carried} - {given}, 6) >= 1"
+def _keeps(carried: str, given: str, threshold: Decimal) -> str:
+    return f"(round({carried}, 6) < {threshold} OR round({carried} - {given}, 6) >= {threshold})"
 
 
 def _standing(holdings: DataFrame) -> DataFrame:

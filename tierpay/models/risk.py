@@ -34,7 +34,8 @@ _LAPSE_FEATURES = {
     "sales this month": "log1p(sales_rows)",
     "usual amount": "log1p(usual_amount)",
     "months with purchases": "months_bought",
-    "months without": "months_known - months_bought",
+    "months without": "log1p(months_known - months_bought)",
+    "pause before this month": "log1p(pause)",
     "regularity": "(months_bought + 1) / (months_known + 2)",
     "first month": "int(months_known = 1)",
 }
@@ -75,36 +76,34 @@ def outlet_lapse_risk(
     data_dir: str,
     month: Month = DEFAULT_RUN.period,
     history: int = 3,
-    memory: int = 6,
 ) -> DataFrame:
     """For each outlet that buys in the month, the chance that it buys nothing in the next.
 
-    The model learns from the buyers of the ``history`` months before, each described by its last
-    ``memory`` months. ``lapsed`` is what then happened; no later sale influences ``risk``.
+    The model learns from the buyers of the ``history`` months before, each described by all its
+    purchases until then. ``lapsed`` is what then happened; no later sale influences ``risk``.
     """
-    months = month.plus(1).back(history + memory)
-    buyers = monthly_buyers(Inputs(spark, data_dir)["monthly_sales"].where(in_months(months)))
-    in_order = Window.partitionBy("customer_key").orderBy("month_no")
-    remembered = in_order.rangeBetween(1 - memory, 0)
+    habits = buying_habits(Inputs(spark, data_dir)["monthly_sales"].where(up_to(month.plus(1))))
     number = F.col("month_no")
-    examples = materialize(
-        buyers.withColumn("month_no", month_number())
-        .withColumns(
-            {
-                "lapsed": ~F.lead(number).over(in_order).eqNullSafe(number + 1),
-                "months_bought": F.count("*").over(remembered),
-                "months_known": number - F.min(number).over(remembered) + 1,
-                "usual_amount": F.avg(F.expr("double(amount)")).over(remembered),
-            }
-        )
-        .where(number.between(month.number - history, month.number))
-    )
+    examples = materialize(habits.where(number.between(month.number - history, month.number)))
     risk = _learn(examples.where(number < month.number), _LAPSE_FEATURES, "lapsed")
     return examples.where(number == month.number).select(
         "customer_key", F.col("amount").alias(f"{month.name}_amount"), "lapsed", risk
     )
 
 
+def buying_habits(sales: DataFrame) -> DataFrame:
+    """For each month in which an outlet bought, its record so far and if it then ``lapsed``."""
+    so_far, number = Window.partitionBy("customer_key").orderBy("month_no"), F.col("month_no")
+    record = {
+        "lapsed": ~F.lead(number).over(so_far).eqNullSafe(number + 1),
+        "pause": F.coalesce(number - F.lag(number).over(so_far) - 1, F.lit(0)),
+        "months_bought": F.count("*").over(so_far),
+        "months_known": number - F.min(number).over(so_far) + 1,
+        "usual_amount": F.avg(F.expr("double(amount)")).over(so_far),
+    }
+    return monthly_buyers(sales).withColumn("month_no", month_number()).withColumns(record)
+
+
 def _invoices_at_first_cutoff(receivables: DataFrame, scheme: Scheme) -> DataFrame:
     """Each invoice at a month's first cutoff, and whether it ended that month unpaid."""
     known = receivables.dropna(subset=["customer_key", "invoice_no"])
