@@ -1,6 +1,8 @@
 """Recompute and republish every month, resuming where an earlier start left off."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -8,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import total
 from tierpay.functions.months import Month, months_in
-from tierpay.jobs.logbook import logged
-from tierpay.jobs.publish import PUBLISHED, REFUSED, blocking_products, publish_run
+from tierpay.jobs.publish import PUBLISHED, publish_run
 from tierpay.operators.joins import stacked
 from tierpay.operators.keys import MONTH
 from tierpay.operators.ledgers import NET_CODES, incentive_code
@@ -26,6 +27,12 @@ _PROGRESS = {
     "month": "int",
     "status": "string",
     "blocking_products": "array<bigint>",
+    "role": "string",
+    "regions": "array<int>",
+    "position": "int",
+    "entity": "string",
+    "letter_no": "string",
+    "terms": "string",
 }
 
 
@@ -35,6 +42,7 @@ class Backfill:
     Each month's outcome is recorded in the table at ``progress_dir`` once its ledgers are complete.
     Start again with the same folder to resume: published months are skipped, and refused ones are
     tried again in case their products have been mended. Use a new folder to redo everything.
+    A folder that records another role, region list, master or scheme is a ``ValueError``.
     """
 
     def __init__(
@@ -53,20 +61,24 @@ class Backfill:
 
     def pending(self) -> list[Month]:
         """The months that are still to be published, oldest first."""
+        parameters = self._parameters()
+        for recorded in self.progress.read().select(*parameters).distinct().collect():
+            if other := [name for name, value in parameters.items() if recorded[name] != value]:
+                raise ValueError(f"{self.progress.path} is of a backfill with other {other}")
         published = months_in(self.progress.read(f"status = '{PUBLISHED}'"))
         return sorted(set(months_in(self._inputs["assignments"])).difference(published))
 
-    def run(self, months_per_step: int = 6, through: Month | None = None) -> None:
-        """Work through the pending months, stopping after the month ``through`` if one is given.
+    def run(self, months_per_step: int = 6, through: Month | None = None) -> dict[Month, str]:
+        """Work through the pending months, up to ``through`` if given, and return their statuses.
 
-        The months of a step share one plan and are published together, so larger steps are faster
-        and smaller ones lose less work to a failure.
+        The months of a step share one plan, and are published and then recorded all together. So
+        larger steps are faster, and smaller ones lose less work to a failure.
         """
-        self._calculation(()).check_inputs()
         due = [month for month in self.pending() if through is None or month <= through]
+        statuses = {}
         for months in batched(due, months_per_step):
-            with logged(f"backfill {months[0]} to {months[-1]} for {self._run.role}"):
-                self._step(months)
+            statuses |= self._step(months)
+        return statuses
 
     def summary(self) -> DataFrame:
         """Each recorded month's status, and the size and net pay of its slice as it stands."""
@@ -88,19 +100,28 @@ class Backfill:
         )
         return recorded.select(*MONTH, "status").join(stored, MONTH)
 
-    def _step(self, months: Sequence[Month]) -> None:
-        found = blocking_products(self._calculation(months))
-        blocked = {month: products for (month, _), products in found.items()}
-        payable = [month for month in months if month not in blocked]
-        if payable:
-            publish_run(self._calculation(payable), self._ledgers)
+    def _step(self, months: Sequence[Month]) -> dict[Month, str]:
+        results = publish_run(self._calculation(months), self._ledgers)
         outcomes = [
-            (*month, REFUSED if month in blocked else PUBLISHED, blocked.get(month, []))
-            for month in months
+            (*month, result.status, list(result.blocking_products), *self._parameters().values())
+            for (month, _), result in results.items()
         ]
         self.progress.overwrite_partitions(
             self._inputs.spark.createDataFrame(outcomes, ddl(_PROGRESS))
         )
+        return {month: result.status for (month, _), result in results.items()}
+
+    def _parameters(self) -> dict[str, object]:
+        """All that decides which rows a month's run replaces, and with what."""
+        run = self._run
+        return {
+            "role": run.role,
+            "regions": None if run.regions is None else list(run.regions),
+            "position": run.position,
+            "entity": run.entity,
+            "letter_no": self._scheme.letter_no,
+            "terms": json.dumps(asdict(self._scheme), default=str, sort_keys=True),
+        }
 
     def _calculation(self, months: Sequence[Month]) -> Calculation:
         return Calculation(self._inputs, self._run, self._scheme, months=months)

@@ -9,13 +9,21 @@ from pyspark.errors import PySparkException
 
 log = logging.getLogger(__name__)
 
+NO_ERROR = "00000"
+
+
+def error_code(error: BaseException) -> str:
+    """An error's SQLSTATE where it has one, or else its type."""
+    state = error.getSqlState() if isinstance(error, PySparkException) else None
+    return state or type(error).__name__
+
 
 @dataclass
 class Outcome:
-    """How a job ended. The code is a SQLSTATE where there is one, or else the error's type."""
+    """How a job ended."""
 
     result: str = "success"
-    code: str = "00000"
+    code: str = NO_ERROR
 
 
 @contextmanager
@@ -26,8 +34,7 @@ def logged(job: str) -> Iterator[Outcome]:
     try:
         yield outcome
     except BaseException as error:
-        state = error.getSqlState() if isinstance(error, PySparkException) else None
-        outcome = Outcome("failure", state or type(error).__name__)
+        outcome = Outcome("failure", error_code(error))
         raise
     finally:
         level = logging.INFO if outcome == Outcome() else logging.ERROR

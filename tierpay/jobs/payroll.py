@@ -11,6 +11,7 @@ from tierpay.operators.keys import MONTH, STORED_EMPLOYEE
 from tierpay.operators.ledgers import NET_CODES, SCORE_CODE, recap_value
 from tierpay.operators.payout import NET
 from tierpay.sources.inputs import Inputs
+from tierpay.sources.ledgers import Ledgers
 from tierpay.sources.scratch import new_folder
 from tierpay.sources.tables import Table
 
@@ -80,6 +81,12 @@ def export_pay_lines(recap: DataFrame, folder: str) -> Table:
     return files
 
 
+def export_payroll(ledgers: Ledgers, folder: str) -> Table:
+    """``export_pay_lines`` of the whole recap, while no publication is under way or cut off."""
+    with ledgers.exclusive():
+        return export_pay_lines(ledgers.recap.read(), folder)
+
+
 def payroll_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pay lines of the stored recap, as read back from an export to scratch space."""
     inputs = Inputs(spark, data_dir)

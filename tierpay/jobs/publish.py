@@ -1,12 +1,15 @@
 """The pay run: work out a month's incentives and publish them to both ledgers."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from tierpay.functions.months import Month
-from tierpay.jobs.logbook import logged
+from tierpay.jobs.logbook import NO_ERROR, error_code, logged
 from tierpay.operators.keys import RUN
 from tierpay.plans.calculation import Calculation
 from tierpay.run import ROLES, Run
@@ -14,20 +17,35 @@ from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.files import OwnFolder
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.ledgers import Ledgers, run_slice
+from tierpay.sources.run_log import END, OUTCOME, START, RunLog
 from tierpay.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-PUBLISHED, REFUSED = "published", "refused"
+PUBLISHED, REFUSED, FAILED = "published", "refused", "failed"
 _DIVISION_BY_ZERO = "22012"
 
 
+@dataclass(frozen=True)
+class Result:
+    """How the run of one month and role ended, and how many rows it published."""
+
+    status: str
+    error_code: str = NO_ERROR
+    blocking_products: Sequence[int] = ()
+    detail_rows: int = 0
+    recap_rows: int = 0
+
+
+Results = dict[tuple[Month, str], Result]
+
+
 def run_incentives(
     inputs: Inputs, ledgers: Ledgers, run: Run, scheme: Scheme = DEFAULT_SCHEME, force: bool = False
 ) -> str:
     """Replace the run's slice of both ledgers, or of neither, and return the run's status.
 
-    The run is refused, and nothing is written, if a credited sale can't be converted to packs:
+    The run is refused, and no ledger is written, if a credited sale can't be converted to packs:
     attainment would be understated. ``force`` publishes regardless. Errors reach the caller.
     """
     return close_month(inputs, ledgers, run, scheme, [run.role], force)[run.role]
@@ -42,33 +60,31 @@ def close_month(
     force: bool = False,
 ) -> dict[str, str]:
     """``run_incentives`` for several roles on one reading of the facts. Returns their statuses."""
-    with logged(f"pay run {run.period} for {', '.join(roles)}") as outcome:
-        calculation = Calculation(inputs, run, scheme, roles=roles)
-        calculation.check_inputs()
-        blocked = set() if force else {role for _, role in blocking_products(calculation)}
-        payable = [role for role in roles if role not in blocked]
-        if payable:
-            publish_run(Calculation(inputs, run, scheme, roles=payable), ledgers)
-        if blocked:
-            outcome.result = "partly refused" if payable else REFUSED
-            outcome.code = _DIVISION_BY_ZERO
-        statuses = {role: REFUSED if role in blocked else PUBLISHED for role in roles}
-        for role, status in statuses.items():
-            log.info("%s %s: %s", run.period, role, status)
-        return statuses
+    results = publish_run(Calculation(inputs, run, scheme, roles=roles), ledgers, force)
+    return {role: result.status for (_, role), result in results.items()}
 
 
-def publish_run(calculation: Calculation, ledgers: Ledgers) -> None:
-    """Replace the slices of all of a calculation's runs in both ledgers, or in neither."""
-    spark = calculation.inputs.spark
-    scratch = OwnFolder(spark, shared_folder(spark))
-    try:
-        # Both ledgers are drawn from the same kept rows, so each fact is credited only once.
-        kept = calculation.keep("spine", "customer_sales", "invoices", under=scratch.path)
-        kept = kept.given(balances=kept.invoices)
-        ledgers.replace(run_slice(kept.scope, kept.scheme), kept.detail, kept.recap)
-    finally:
-        scratch.discard()
+def publish_run(calculation: Calculation, ledgers: Ledgers, force: bool = False) -> Results:
+    """Publish together those of a calculation's runs that aren't refused, and log them all.
+
+    The calculation may span several months or several roles, but not both.
+    """
+    scope, spark = calculation.scope, calculation.inputs.spark
+    if len(scope.months) > 1 and len(scope.roles) > 1:
+        raise ValueError("publish several months or several roles at a time, not both")
+    job = f"pay run {', '.join(map(str, scope.months))} for {', '.join(scope.roles)}"
+    with logged(job) as outcome, _recorded(calculation, ledgers.run_log, force) as results:
+        calculation.check_inputs()
+        scratch = OwnFolder(spark, shared_folder(spark))
+        try:
+            results |= _publish(calculation.for_ledgers(scratch.path), ledgers, force)
+        finally:
+            scratch.discard()
+        statuses = {result.status for result in results.values()}
+        if REFUSED in statuses:
+            outcome.result = "partly refused" if PUBLISHED in statuses else REFUSED
+            outcome.code = _DIVISION_BY_ZERO
+    return results
 
 
 def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[int]]:
@@ -79,3 +95,51 @@ def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[
         log.warning("%s %s: no usable pack factor for products %s", Month(year, month), role, keys)
         blocked[Month(year, month), role] = keys
     return blocked
+
+
+def _publish(kept: Calculation, ledgers: Ledgers, force: bool) -> Results:
+    # The sales are read a second time only if there are products to name.
+    blocked = {} if kept.customer_sales.where("unconverted").isEmpty() else blocking_products(kept)
+    results = {run: Result(REFUSED, _DIVISION_BY_ZERO, keys) for run, keys in blocked.items()}
+    payable = [run for run in _runs(kept) if force or run not in blocked]
+    if payable:
+        paid = kept.narrowed(*zip(*payable))
+        where = run_slice(paid.scope, paid.scheme)
+        sizes = ledgers.replace(where, paid.detail, paid.recap, paid.scope.months)
+        for run in payable:
+            rows = sizes["detail"][run], sizes["recap"][run]
+            results[run] = Result(PUBLISHED, NO_ERROR, blocked.get(run, ()), *rows)
+    return results
+
+
+@contextmanager
+def _recorded(calculation: Calculation, run_log: RunLog, force: bool) -> Iterator[Results]:
+    """Enter a run's start in the log, and then the results that it fills in, or its failure."""
+    run, run_id, results = calculation.run, RunLog.new_run_id(), {}
+    parameters = {
+        **{name: getattr(run, name) for name in ("regions", "position", "entity")},
+        "letter_no": calculation.scheme.letter_no,
+        "run_user": run.user,
+        "created_at": run.created_at.replace(tzinfo=None),
+        "forced": force,
+        "error_code": NO_ERROR,
+    }
+    entries = {
+        (month, role): {**month._asdict(), "role": role, **parameters}
+        for month, role in _runs(calculation)
+    }
+    run_log.add(run_id, START, entries.values())
+    try:
+        yield results
+    except BaseException as error:
+        results = results or dict.fromkeys(entries, Result(FAILED, error_code(error)))
+        raise
+    finally:
+        for (month, role), result in results.items():
+            log.info("%s %s: %s", month, role, result.status)
+        run_log.add(run_id, OUTCOME, (entries[key] | asdict(results[key]) for key in results))
+        run_log.add(run_id, END, entries.values())
+
+
+def _runs(calculation: Calculation) -> Iterable[tuple[Month, str]]:
+    return product(calculation.scope.months, calculation.scope.roles)

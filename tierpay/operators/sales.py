@@ -55,7 +55,8 @@ def customer_sales(credited: DataFrame) -> DataFrame:
     """Packs and money per employee, outlet and product group.
 
     ``is_new`` marks outlets whose first transaction falls in the month. A product without a usable
-    pack factor adds its amount but no quantity, and a sum of nothing but nulls stays null.
+    pack factor adds its amount but no quantity and marks the row as ``unconverted``. A sum of
+    nothing but nulls stays null.
     """
     first = {"first_year": F.year("first_txn_date"), "first_month": F.month("first_txn_date")}
     return (
@@ -65,6 +66,7 @@ def customer_sales(credited: DataFrame) -> DataFrame:
             F.expr("first_year = year AND first_month = month AS is_new"),
             figure(total_packs()).alias("qty"),
             figure("sum(net_amount)").alias("amount"),
+            F.expr("bool_or(pack_factor = 0) AS unconverted"),
         )
     )
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierpay.functions.months import Month, in_months, months_in
 from tierpay.operators import (
@@ -19,6 +20,7 @@ from tierpay.operators import (
     territories,
 )
 from tierpay.operators.joins import count_copies
+from tierpay.operators.keys import RUN
 from tierpay.operators.masters import customer_master, region_names
 from tierpay.plans.masters import Masters, masters_at
 from tierpay.run import CURRENT, Run, Scope
@@ -77,13 +79,31 @@ class Calculation:
         kept = concurrently(self.inputs.spark, *actions)
         return self.given(masters=self.masters, **dict(zip(steps, kept)))
 
-    def check_inputs(self) -> None:
+    def for_ledgers(self, under: str | None = None) -> Calculation:
+        """This calculation with the portfolio built once and each fact credited once."""
+        kept = self.keep("portfolio", under=under)
+        kept = kept.keep("spine", "customer_sales", "invoices", under=under)
+        return kept.given(balances=kept.invoices)
+
+    def narrowed(self, months: Iterable[Month], roles: Iterable[str]) -> Calculation:
+        """Some of this calculation's runs, on the steps that it has kept."""
+        months, roles = sorted(set(months)), sorted(set(roles))
+        chosen = F.expr(in_months(months)) & F.col("role").isin(roles)
+        steps = {
+            name: step.where(chosen) if {*RUN} <= {*getattr(step, "columns", ())} else step
+            for name, step in self._given.items()
+        }
+        fewer = Calculation(self.inputs, self.run, self.scheme, months=months, roles=roles)
+        return fewer.given(**steps)
+
+    def check_inputs(self, unread: Collection[str] = ()) -> None:
         """Raise ``SchemaError`` if a table that the run reads isn't stored as declared."""
         current = self.run.position == CURRENT
-        self.inputs.check(
+        tables = (
             *(("customers", "products") if current else ("customer_history", "product_history")),
             *("monthly_sales", "receivables", "assignments", "targets", "depots", "item_groups"),
         )
+        self.inputs.check(*(name for name in tables if name not in unread))
 
     # Who is credited with what
 
@@ -127,6 +147,8 @@ class Calculation:
 
     @cached_property
     def spine(self) -> DataFrame:
+        if "portfolio" in self._given:
+            return self.portfolio.select(territories.SPINE).distinct()
         return territories.employee_spine(self.posts, self.customers)
 
     # Sales against targets
@@ -234,7 +256,7 @@ class Calculation:
 
     @cached_property
     def detail(self) -> DataFrame:
-        """The detail ledger. It uses ``customer_sales`` and ``spine`` repeatedly: ``keep`` them."""
+        """The detail ledger. It uses several steps repeatedly, so draw it from ``for_ledgers``."""
         parts = [
             ledgers.detail_sales(sales.outlet_sales(self.customer_sales)),
             ledgers.detail_commissions(self.group_commission, self.total_commission, self.spine),

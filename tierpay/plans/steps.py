@@ -179,7 +179,7 @@ def detail_ledger(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """The sales, commission and invoice rows that the run would publish to the detail ledger."""
-    return Calculation(Inputs(spark, data_dir), run, scheme).keep("spine", "customer_sales").detail
+    return Calculation(Inputs(spark, data_dir), run, scheme).for_ledgers().detail
 
 
 def recap_ledger(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +17,10 @@ class Folder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -23,12 +28,12 @@ class Folder:
         return self._file_system.exists(self._entry(name))
 
     def subfolders(self) -> list[Folder]:
-        entries = self._file_system.listStatus(self._location) if self.exists() else []
-        return [
-            Folder(self._spark, entry.getPath().toString())
-            for entry in entries
-            if entry.isDirectory()
-        ]
+        paths = [entry.getPath() for entry in self._listing() if entry.isDirectory()]
+        return [Folder(self._spark, path.toString()) for path in paths]
+
+    def notes(self) -> list[str]:
+        """The names of the files directly in the folder."""
+        return [entry.getPath().getName() for entry in self._listing() if entry.isFile()]
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file. It is an error if the name is taken."""
@@ -45,6 +50,15 @@ class Folder:
         finally:
             stream.close()
 
+    def _listing(self) -> list:
+        try:
+            return list(self._file_system.listStatus(self._location))
+        except Py4JJavaError:
+            # Asking first wouldn't do, as the folder's owner may remove it at any moment.
+            if self.exists():
+                raise
+            return []
+
     def _entry(self, name: str):
         return self._location.suffix(f"/{name}")
 

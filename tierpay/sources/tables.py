@@ -1,12 +1,15 @@
 """Partitioned tables of plain files, which any engine can read."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tierpay.functions.months import Month
 from tierpay.sources.files import Folder
 from tierpay.sources.schemas import Columns, ddl
 
@@ -18,6 +21,7 @@ class Table:
     Attributes:
         derived: SQL expressions for integer partition columns that aren't among ``columns``. They
             are filled in on writing and can be used in conditions, but aren't returned.
+        subfolders: the only ones that are listed and read, if not ``None``.
     """
 
     spark: SparkSession
@@ -28,6 +32,13 @@ class Table:
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    subfolders: Sequence[str] | None = None
+
+    def within(self, months: Collection[Month] | None) -> Table:
+        """Some months of a table that is partitioned by month first, without listing the others."""
+        if months is None:
+            return self
+        return replace(self, subfolders=[f"year={year}/month={month}" for year, month in months])
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
@@ -68,31 +79,33 @@ class Table:
         for *partition, old_file in before:
             folder, name = unquote(old_file).rsplit("/", 1)
             if Folder(self.spark, folder).holds(name):
-                self._clear(partition)
-
-    def _clear(self, partition: Sequence[object]) -> None:
-        # Spark can't name the null partition of a numeric column, so all are addressed as text.
-        as_text = {**self.columns, **dict.fromkeys(self.partitions, "string")}
-        values = ", ".join(
-            f"{name} = {'NULL' if value is None else repr(str(value))}"
-            for name, value in zip(self.partitions, partition)
-        )
-        blanks = ", ".join("NULL" for name in self.columns if name not in self.partitions)
+                self._clear(folder, partition[-1])
+
+    def _clear(self, folder: str, last_value: object) -> None:
+        """Empty a partition, addressed within its parent folder so that no other is listed."""
+        stored = {name: kind for name, kind in self.columns.items() if name not in self.partitions}
+        # Spark can't name the null partition of a numeric column, so it is addressed as text.
+        last, value = self.partitions[-1], "NULL" if last_value is None else repr(str(last_value))
+        parent, blanks = folder.rpartition("/")[0], ", ".join(["NULL"] * len(stored))
         self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT {blanks} WHERE false",
-            table=self._load(as_text, partitionOverwriteMode="static"),
+            f"INSERT OVERWRITE {{table}} PARTITION ({last} = {value}) SELECT {blanks} WHERE false",
+            table=self._load(parent, stored | {last: "string"}, partitionOverwriteMode="static"),
         )
 
+    def _roots(self) -> list[str]:
+        below = [""] if self.subfolders is None else [f"/{name}" for name in self.subfolders]
+        return [self.path + name for name in below if Folder(self.spark, self.path + name).exists()]
+
     def _stored(self) -> DataFrame:
-        columns = {**self.columns, **dict.fromkeys(self.derived, "int")}
-        return self._load(columns) if self.exists() else self._no_rows(columns)
+        columns, roots = {**self.columns, **dict.fromkeys(self.derived, "int")}, self._roots()
+        return self._load(roots, columns, basePath=self.path) if roots else self._no_rows(columns)
 
-    def _load(self, columns: Columns, **options: str) -> DataFrame:
+    def _load(self, paths: str | list[str], columns: Columns, **options: str) -> DataFrame:
         reader = self.spark.read.options(**self.read_options, **options)
-        return reader.load(self.path, self.file_format, ddl(columns))
+        return reader.load(paths, self.file_format, ddl(columns))
 
     def _one_file_per_partition(self, where: str) -> list[Row]:
-        if not self.exists():
+        if not self._roots():
             return []
         in_partition = "".join(f"/{name}=[^/]*" for name in self.partitions) + "/[^/]*$"
         files = self._stored().where(where).select(*self.partitions, "_metadata.file_path")

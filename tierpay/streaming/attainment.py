@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tierpay.functions.decimals import FIGURE, PACKS, figure, total_packs, totals
 from tierpay.functions.months import Month
 from tierpay.operators.commissions import group_commission, with_attainment
+from tierpay.operators.joins import broadcast_if_small
 from tierpay.operators.keys import EMPLOYEE, MONTH, RUN
 from tierpay.operators.targets import group_targets
 from tierpay.sources.tables import Table
@@ -28,6 +29,7 @@ class GroupAttainment(MonthlyStream):
 
     keys = _LINE | {"role": "string"}
     measures = {"packs": PACKS, "amount": FIGURE}
+    unread = ("monthly_sales", "receivables")
 
     @cached_property
     def result(self) -> Table:
@@ -37,14 +39,16 @@ class GroupAttainment(MonthlyStream):
     def summarise(self, batch: DataFrame, months: Sequence[Month]) -> DataFrame:
         return (
             self.calculation(months, monthly_sales=batch)
+            .given(portfolio=self.portfolio(months))
             .credited_sales.where("employee_id IS NOT NULL AND product_group IS NOT NULL")
             .withColumnRenamed("net_amount", "amount")
         )
 
-    def refresh(self, so_far: DataFrame, months: Sequence[Month]) -> None:
-        targets = group_targets(self.calculation(months).targets)
+    def refresh(self, batch: DataFrame, batch_id: int, months: Sequence[Month]) -> None:
+        targets = broadcast_if_small(group_targets(self.calculation(months).targets))
         lines = (
-            so_far.groupBy(*EMPLOYEE, "product_group")
+            self.totals.read(months)
+            .groupBy(*EMPLOYEE, "product_group")
             .agg(figure(total_packs()).alias("qty"), *totals("amount"))
             .join(targets, [*RUN, "product_group"], "left")
         )

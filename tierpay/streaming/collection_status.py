@@ -28,6 +28,10 @@ class CollectionStatus(MonthlyStream):
 
     keys = _CUTOFF | {"role": "string"}
     measures = {"due": FIGURE, "paid": FIGURE}
+    unread = (
+        *("monthly_sales", "receivables", "targets"),
+        *("products", "product_history", "item_groups"),
+    )
 
     @cached_property
     def result(self) -> Table:
@@ -38,14 +42,15 @@ class CollectionStatus(MonthlyStream):
         return stream.withColumns(month_of_date("cutoff_date"))
 
     def summarise(self, batch: DataFrame, months: Sequence[Month]) -> DataFrame:
-        balances = self.calculation(months, receivables=batch).collections
+        calculation = self.calculation(months, receivables=batch)
+        balances = calculation.given(portfolio=self.portfolio(months)).collections
         # A cutoff supersedes the earlier ones even if none of its rows is credited to anybody, so
         # each is also recorded by itself, without a role.
         cutoffs = receivables.last_cutoffs(receivables.receivables_in_months(batch, months))
         return stacked([balances, cutoffs])
 
-    def refresh(self, so_far: DataFrame, months: Sequence[Month]) -> None:
-        newest = receivables.receivables_at_cutoff(so_far).where("role IS NOT NULL")
-        ratios = receivables.collection_ratio(newest)
+    def refresh(self, batch: DataFrame, batch_id: int, months: Sequence[Month]) -> None:
+        newest = receivables.receivables_at_cutoff(self.totals.read(months))
+        ratios = receivables.collection_ratio(newest.where("role IS NOT NULL"))
         status = receivables.collection_multiplier(ratios, self.scheme)
         self.result.replace(in_months(months), status)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tierpay.operators.keys import MONTH
 from tierpay.operators.scoping import rejection_reason
 from tierpay.session import concurrently
-from tierpay.sources.files import Folder, OwnFolder
-from tierpay.sources.schemas import CUSTOMER_HISTORY, CUSTOMERS, ddl
+from tierpay.sources.schemas import CUSTOMER_HISTORY, CUSTOMERS
 from tierpay.sources.tables import Table
+from tierpay.streaming.batches import BatchTable
 from tierpay.streaming.feeds import start_writer
 
 _KEY = ["entity", "customer_key"]
@@ -25,20 +25,16 @@ def latest_records(history: DataFrame) -> DataFrame:
 
 
 class CustomerUpsert:
-    """Follows a stream of ``customer_history`` and merges it into the table ``result``.
+    """Follows a stream of ``customer_history``. ``result.read()`` has one row per customer.
 
-    The table is split into ``buckets`` by key, and a batch rewrites only those that it touches.
-    Choose their number for the size of the master, and keep it for the life of the table. The
-    merge takes a maximum, so replays and arrival order can't change its outcome.
+    A batch stores only its own newest rows, and the master is resolved on reading. That takes a
+    maximum, so replays and arrival order can't change its outcome.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._bucket = f"pmod(xxhash64({', '.join(_KEY)}), {buckets:d})"
-        self.result = Table(
-            spark, f"{folder}/result", CUSTOMER_HISTORY, ["bucket"], {"bucket": self._bucket}
-        )
+        self.result = BatchTable(spark, f"{folder}/result", CUSTOMER_HISTORY, latest_records)
         self.set_aside = Table(
             spark,
             f"{folder}/set_aside",
@@ -54,29 +50,8 @@ class CustomerUpsert:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
         judged = batch.withColumns({"reason": rejection_reason(), "batch_id": F.lit(batch_id)})
-        usable = judged.where("reason IS NULL").select(*CUSTOMER_HISTORY)
         concurrently(
             self._spark,
             partial(self.set_aside.overwrite_partitions, judged.where("reason IS NOT NULL")),
-            partial(self._merge, usable, batch_id),
+            partial(self.result.add, judged.where("reason IS NULL"), batch_id),
         )
-
-    def _merge(self, arrived: DataFrame, batch_id: int) -> None:
-        touched = [str(row[0]) for row in arrived.selectExpr(self._bucket).distinct().collect()]
-        if not touched:
-            return
-        # The table is its own input, and a crash while buckets are being swapped could lose one.
-        # So the merged rows are staged first, and a replay also takes in what was staged before.
-        staging, complete = f"{self._folder}/staging", f"batch-{batch_id}"
-        known = arrived.unionByName(self.result.read(f"bucket IN ({', '.join(touched)})"))
-        for earlier in Folder(self._spark, staging).subfolders():
-            if earlier.holds(complete):
-                known = known.unionByName(self._staged_rows(earlier))
-        stage = OwnFolder(self._spark, staging)
-        latest_records(known).write.parquet(f"{stage.path}/rows")
-        stage.write_note(complete, "")
-        self.result.overwrite_partitions(self._staged_rows(stage))
-        stage.discard()
-
-    def _staged_rows(self, stage: Folder) -> DataFrame:
-        return self._spark.read.schema(ddl(CUSTOMER_HISTORY)).parquet(f"{stage.path}/rows")
