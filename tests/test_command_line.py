@@ -3,9 +3,11 @@
 import pytest
 
 from tests.compare import bag, keyed
-from tests.data import JUNE, write_table
+from tests.data import JUNE, product, sale, write_table
 from tierpay.cli import EXIT_REFUSED, main
 from tierpay.jobs.sales_extract import HEADER
+from tierpay.sources.inputs import SchemaError
+from tierpay.sources.schemas import MONTHLY_SALES
 
 IN_JUNE = "--year 2025 --month 6"
 
@@ -26,15 +28,21 @@ def test_a_blocked_run_is_refused_unless_forced(spark, tierpay, example, tmp_pat
     command = f"run --data DATA --ledgers OUT {IN_JUNE} --role 3 --regions 01"
     assert tierpay(command) == EXIT_REFUSED
     assert "pay run 2025-06 for AAM: refused, code 22012" in caplog.messages
-    assert not any(tmp_path.iterdir())
+    assert list(tmp_path.iterdir()) == [tmp_path / "run_log"]
     assert tierpay(f"{command} --force --user clerk --run-time 2025-07-03") == 0
     recap = spark.read.parquet(f"{tmp_path}/recap")
     assert bag(recap.selectExpr("role_code", "created_by", "string(created_at)")) == {
         (3, "clerk", "2025-07-03 00:00:00"): 10
     }
+    assert tierpay("run-log --ledgers OUT --save OUT/entries") == 0
+    outcomes = spark.read.parquet(f"{tmp_path}/entries").where("step = 2").sort("attempt")
+    assert outcomes.select("regions", "forced", "status", "error_code").collect() == [
+        ([1], False, "refused", "22012"),
+        ([1], True, "published", "00000"),
+    ]
 
 
-@pytest.mark.parametrize("wrong", ["--entity 7", "--regions 1,2", "--scheme OUT/missing.json"])
+@pytest.mark.parametrize("wrong", ["--entity 7", "--regions 1,2", "--scheme OUT/a", "--table a=b"])
 def test_bad_parameters_end_the_command_before_it_writes(tierpay, tmp_path, wrong):
     with pytest.raises(SystemExit, match="2"):
         tierpay(f"run --data DATA --ledgers OUT {IN_JUNE} {wrong}")
@@ -63,10 +71,47 @@ def test_a_query_takes_its_run_and_terms_from_the_command_line(spark, tierpay, t
     assert keyed(spark.read.parquet(f"{tmp_path}/result"), "employee_id")["R1"].change == 90_000
 
 
-def test_a_backfill_stops_at_the_given_month(spark, tierpay, example, tmp_path):
+def test_a_query_rejects_a_broken_table_and_regions_that_it_cannot_apply(tierpay):
+    with pytest.raises(SchemaError, match="receivables.paid"):
+        tierpay(f"query final_payout --data DATA --table receivables=DATA/depots.parquet {IN_JUNE}")
+    with pytest.raises(SystemExit, match="2"):
+        tierpay(f"query invoice_settlement --data DATA {IN_JUNE} --regions 01")
+
+
+def test_a_backfill_stops_at_the_given_month_and_reports_a_refusal(
+    spark, tierpay, example, tmp_path, caplog, capsys
+):
     example.repeat_in(7)
-    assert tierpay(f"backfill --data DATA --ledgers OUT --progress OUT/progress {IN_JUNE}") == 0
+    example.repeat_in(5)
+    example.products.append(product(3, 0))
+    example.monthly_sales.append(sale(1, 3, month=5))
+    command = f"backfill --data DATA --ledgers OUT --progress OUT/progress {IN_JUNE}"
+    assert tierpay(command) == EXIT_REFUSED
     assert bag(spark.read.parquet(f"{tmp_path}/recap").select("month")) == {(6,): 20}
+    assert "pay run 2025-05, 2025-06 for AE: partly refused, code 22012" in caplog.messages
+    assert capsys.readouterr().out.count("|2025|") == 2
+
+
+def test_from_loaded_deliveries_to_the_payroll_files(spark, tierpay, example, tmp_path):
+    deliveries = {"first": example.monthly_sales[:-1], "late": example.monthly_sales[-1:]}
+    for name, rows in deliveries.items():
+        lines = [",".join(str(row[column]) for column in MONTHLY_SALES) for row in rows]
+        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *lines]))
+    example.monthly_sales = []
+
+    def paid():
+        return keyed(spark.read.csv(f"{tmp_path}/payroll", header=True), "employee_id")["E1"].payout
+
+    places = f"--data DATA --ledgers OUT/ledgers {IN_JUNE}"
+    assert tierpay("load-sales --extract OUT/first.csv --name first --into OUT/sales") == 0
+    assert tierpay(f"run {places} --table monthly_sales=OUT/sales/outcome=loaded") == 0
+    assert tierpay("export-payroll --ledgers OUT/ledgers --into OUT/payroll") == 0
+    assert paid() == "918000.000000"
+    delivery = "--extract OUT/late.csv --name late --sales OUT/sales"
+    assert tierpay(f"cycle {places} {delivery} --into OUT/payroll") == 0
+    assert paid() == "1076400.000000"
+    assert tierpay("export-statements --ledgers OUT/ledgers --into OUT/statements") == 0
+    assert len(keyed(spark.read.json(f"{tmp_path}/statements"), "employee_id")["E1"].sales) == 101
 
 
 def test_snapshots_and_extracts_are_stored(spark, tierpay, tmp_path):

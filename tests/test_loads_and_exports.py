@@ -1,6 +1,7 @@
 """The jobs that move data in and out: sales extracts, master snapshots and payroll files."""
 
 import csv
+import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from tierpay import Calculation, Inputs, Month, Run
 from tierpay.jobs.payroll import export_pay_lines, pay_lines
 from tierpay.jobs.sales_extract import HEADER, SalesExtracts
 from tierpay.jobs.snapshots import MasterHistory
+from tierpay.jobs.statements import deliver_statements
 from tierpay.run import HISTORY
 from tierpay.sources.inputs import SchemaError
 from tierpay.sources.tables import Table
@@ -22,6 +24,13 @@ GOOD_LINE = "2025,6,7,,-0.000001,1234567890123456789.123456,2025-06-02 02:19:43.
 BAD_LINES = {
     "2025,6,7,1,1,#ERR,2025-06-02 00:00:00": "unreadable",
     "2025,6,7,1,1,1,yesterday": "unreadable",
+    '2025,6,7,1,1,"1,5",2025-06-02 00:00:00': "unreadable",
+    '2025,6,7,1,1,"1.500,25",2025-06-02 00:00:00': "unreadable",
+    "2025,6,7,1,1,0.1234567,2025-06-02 00:00:00": "unreadable",
+    "2025,6,7,1,1,1,2025": "unreadable",
+    "2025,6,7,1,1,1,2025-02-30 00:00:00": "unreadable",
+    f"2025,6,7,1,1,{10**19},2025-06-02 00:00:00": "unreadable",
+    "2025,6.5,7,1,1,1,2025-06-02 00:00:00": "unreadable",
     "2025,6,7": "unreadable",
     f"{GOOD_LINE},extra": "unreadable",
     "2025,13,,1,1,1,2025-06-02 00:00:00": "bad_month",
@@ -154,3 +163,25 @@ def test_payroll_files_keep_awkward_values_and_replace_earlier_files(spark, stor
     fewer = recap.where("region = 9")
     assert bag(export_pay_lines(fewer, str(tmp_path)).read()) == bag(pay_lines(fewer))
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_statement_names_its_values_and_replaces_the_earlier_one(spark, stored, tmp_path):
+    # An awkward name, made up for the test.
+    name, amount = ' "店"\t🙂\n', Decimal("1234567890123456789.000001")
+    sold = ledger_row(kind=0, customer_name=name, value_1=None, value_2=amount)
+    detail = [sold, sold, ledger_row(kind=2, invoice_no="A", value_3=5), ledger_row(kind=7)]
+    recap = [ledger_row(incentive_code=2600), ledger_row(incentive_code=2999, value_2=2)]
+    inputs = Inputs(spark, stored(stored_detail=detail, stored_recap=[*recap, ledger_row(month=5)]))
+    for chosen in ("true", "month = 6"):
+        ledgers = inputs["stored_detail"], inputs["stored_recap"].where(chosen)
+        deliver_statements(*ledgers, str(tmp_path))
+    (path,) = tmp_path.glob("year=2025/month=*/*.json")
+    statement = json.loads(path.read_text(encoding="utf-8"), parse_float=Decimal)
+    lines = [(line["customer_name"], line["qty"], line["amount"]) for line in statement["sales"]]
+    assert lines == [(name, None, amount)] * 2
+    assert [(line["invoice_no"], line["due"]) for line in statement["invoices"]] == [("A", 5)]
+    assert {line["incentive_code"]: line["values"] for line in statement["recap"]} == {
+        2600: {"group_net": 1},
+        2999: {"collection_ratio": 1, "multiplier": 2},
+    }
+    assert (statement["commissions"], statement["payout"]) == ([], 1)

@@ -45,6 +45,8 @@ STATED = {
     "payroll_export": jobs.PAYROLL_EXPORT_SQL,
     "incentive_run": jobs.INCENTIVE_RUN_SQL,
     "month_close_all_roles": jobs.MONTH_CLOSE_ALL_ROLES_SQL,
+    "new_scheme_run": jobs.NEW_SCHEME_RUN_SQL,
+    "pay_statements": jobs.PAY_STATEMENTS_SQL,
     "publish_detail": jobs.PUBLISH_DETAIL_SQL,
     "publish_recap": jobs.PUBLISH_RECAP_SQL,
     "rerun_regions": jobs.RERUN_REGIONS_SQL,

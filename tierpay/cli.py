@@ -3,25 +3,28 @@
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierpay.catalog import ready_made_queries
 from tierpay.functions.months import Month
+from tierpay.jobs import payroll
 from tierpay.jobs.backfill import Backfill
-from tierpay.jobs.payroll import export_pay_lines
+from tierpay.jobs.cycle import PayCycle
 from tierpay.jobs.publish import REFUSED, close_month
 from tierpay.jobs.sales_extract import SalesExtracts
 from tierpay.jobs.snapshots import MasterHistory
+from tierpay.jobs.statements import deliver_statements
 from tierpay.run import CURRENT, MAIN, REP, ROLES, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.session import start_session
-from tierpay.sources.inputs import Inputs
+from tierpay.sources.inputs import Inputs, table_paths
 from tierpay.sources.ledgers import Ledgers
+from tierpay.sources.schemas import TABLES
 from tierpay.streaming.attainment import GroupAttainment
 from tierpay.streaming.collection_status import CollectionStatus
 from tierpay.streaming.customers import CustomerUpsert
@@ -40,8 +43,16 @@ def _scheme(path: str) -> Scheme:
         raise ArgumentTypeError(str(error)) from error
 
 
+def _table(option: str) -> tuple[str, str]:
+    name, _, path = option.partition("=")
+    if name not in TABLES or not path:
+        raise ArgumentTypeError(f"expected NAME=PATH with one of the names {', '.join(TABLES)}")
+    return name, path
+
+
 _OPTIONS = {
-    "data": {"required": True, "help": "folder of the input tables"},
+    "data": {"help": "folder of the input tables"},
+    "table": {"type": _table, "action": "append", "help": "NAME=PATH of a table kept elsewhere"},
     "ledgers": {"required": True, "help": "folder of the two ledgers"},
     "year": {"required": True, "type": int},
     "month": {"required": True, "type": int},
@@ -58,14 +69,17 @@ _OPTIONS = {
     "history": {"required": True, "help": "folder of the master history tables"},
     "extract": {"required": True, "help": "folder of the extract's text files"},
     "name": {"required": True, "help": "the extract's name; loading it again replaces it"},
+    "sales": {"required": True, "help": "folder of the loaded extracts"},
     "feed": {"required": True, "help": "folder in which Parquet files arrive"},
     "every": {"help": "keep running at an interval such as '10 minutes' (default: catch up, end)"},
     "into": {"required": True, "help": "folder to write to"},
     "save": {"help": "new folder for the result as Parquet (default: print its first rows)"},
 }
+_DATA = ("data", "table")
 _MONTH = ("year", "month")
 _TERMS = ("regions", "position", "entity", "scheme")
 _STAMP = ("user", "run-time")
+_DELIVERY = ("extract", "name", "sales")
 _STREAM = ("feed", "into", "every")
 
 
@@ -79,12 +93,26 @@ def close(spark: SparkSession, args: Namespace) -> int:
     return _publish(spark, args, ROLES)
 
 
-def backfill(spark: SparkSession, args: Namespace) -> None:
+def cycle(spark: SparkSession, args: Namespace) -> int:
+    """Load a delivery of sales, pay on all loaded so far, and write the payroll files."""
+    stores = SalesExtracts(spark, args.sales), Ledgers(spark, args.ledgers)
+    job = PayCycle(Inputs(spark, args.data), *stores, args.run, args.scheme, args.force)
+    return _exit_status([job.deliver(args.extract, args.name, args.into)])
+
+
+def backfill(spark: SparkSession, args: Namespace) -> int:
     """Republish every month up to the one given, resuming an earlier start."""
     ledgers = Ledgers(spark, args.ledgers)
     job = Backfill(Inputs(spark, args.data), ledgers, args.progress, args.run, args.scheme)
-    job.run(through=args.run.period)
-    job.summary().orderBy("year", "month").show(truncate=False)
+    statuses = job.run(through=args.run.period)
+    job.summary().orderBy("year", "month").show(job.progress.read().count(), truncate=False)
+    return _exit_status(statuses.values())
+
+
+def run_log(spark: SparkSession, args: Namespace) -> None:
+    """List the starts, outcomes and ends of pay runs, the latest first."""
+    entries = Ledgers(spark, args.ledgers).run_log.read()
+    _hand_over(entries.sort("attempt", "step", ascending=False), args)
 
 
 def adopt_ledgers(spark: SparkSession, args: Namespace) -> None:
@@ -110,10 +138,14 @@ def load_sales(spark: SparkSession, args: Namespace) -> None:
 
 def export_payroll(spark: SparkSession, args: Namespace) -> None:
     """Write the recap ledger as CSV pay lines."""
-    recap = Ledgers(spark, args.ledgers).recap
-    if not recap.exists():
-        raise FileNotFoundError(f"there is no ledger at {recap.path}")
-    export_pay_lines(recap.read(), args.into)
+    payroll.export_payroll(_existing_ledgers(spark, args), args.into)
+
+
+def export_statements(spark: SparkSession, args: Namespace) -> None:
+    """Write each employee's pay and the lines behind it as JSON."""
+    ledgers = _existing_ledgers(spark, args)
+    with ledgers.exclusive():
+        deliver_statements(ledgers.detail.read(), ledgers.recap.read(), args.into)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -122,11 +154,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
     known = {name: getattr(args, name) for name in ("run", "scheme", "proposal")}
     known["month"] = args.run.period
     taken = inspect.signature(function).parameters
-    result = function(spark, args.data, **{name: known[name] for name in known if name in taken})
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    given = {name: value for name, value in known.items() if name in taken and value}
+    Inputs(spark, args.data).check_present()
+    _hand_over(function(spark, args.data, **given), args)
 
 
 def stream_sales(spark: SparkSession, args: Namespace) -> None:
@@ -166,21 +196,24 @@ def stream_recap(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
-    run: ("data", "ledgers", *_MONTH, "role", *_TERMS, *_STAMP, "force"),
-    close: ("data", "ledgers", *_MONTH, *_TERMS, *_STAMP, "force"),
-    backfill: ("data", "ledgers", "progress", *_MONTH, "role", *_TERMS, *_STAMP),
-    query: ("data", *_MONTH, "role", *_TERMS, *_STAMP, "proposal", "save"),
-    adopt_ledgers: ("data", "ledgers"),
-    adopt_history: ("data", "history"),
-    snapshot: ("data", "history", *_MONTH),
+    run: (*_DATA, "ledgers", *_MONTH, "role", *_TERMS, *_STAMP, "force"),
+    close: (*_DATA, "ledgers", *_MONTH, *_TERMS, *_STAMP, "force"),
+    cycle: (*_DATA, *_DELIVERY, "ledgers", "into", *_MONTH, "role", *_TERMS, *_STAMP, "force"),
+    backfill: (*_DATA, "ledgers", "progress", *_MONTH, "role", *_TERMS, *_STAMP),
+    query: (*_DATA, *_MONTH, "role", *_TERMS, *_STAMP, "proposal", "save"),
+    run_log: ("ledgers", "save"),
+    adopt_ledgers: (*_DATA, "ledgers"),
+    adopt_history: (*_DATA, "history"),
+    snapshot: (*_DATA, "history", *_MONTH),
     load_sales: ("extract", "name", "into"),
     export_payroll: ("ledgers", "into"),
+    export_statements: ("ledgers", "into"),
     stream_sales: _STREAM,
     stream_customers: _STREAM,
-    stream_attainment: ("data", *_STREAM, "role", *_TERMS),
-    stream_gate: ("data", *_STREAM, *_MONTH, "role", *_TERMS),
-    stream_collections: ("data", *_STREAM, "role", *_TERMS),
-    stream_recap: ("data", "ledgers", *_STREAM, "role", *_TERMS, *_STAMP),
+    stream_attainment: (*_DATA, *_STREAM, "role", *_TERMS),
+    stream_gate: (*_DATA, *_STREAM, *_MONTH, "role", *_TERMS),
+    stream_collections: (*_DATA, *_STREAM, "role", *_TERMS),
+    stream_recap: (*_DATA, "ledgers", *_STREAM, "role", *_TERMS, *_STAMP),
 }
 
 
@@ -188,11 +221,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status. Parameters are checked before Spark starts."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "regions" in args:
-        try:
-            args.run = _run_of(args)
-        except ValueError as error:
-            parser.error(str(error))
+    try:
+        _complete(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierpay").setLevel(logging.INFO)
     return args.command(SparkSession.getActiveSession() or start_session(), args) or 0
@@ -213,6 +245,19 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _complete(args: Namespace) -> None:
+    """Work out the ``run`` and the path of each table in ``data``, and reject what can't apply."""
+    if "regions" in args:
+        args.run = _run_of(args)
+    if "data" in args:
+        if not (args.data or args.table):
+            raise ValueError("name the input tables with --data, --table or both")
+        args.data = (table_paths(args.data) if args.data else {}) | dict(args.table or [])
+    if "query" in args and args.regions:
+        if "run" not in inspect.signature(ready_made_queries()[args.query]).parameters:
+            raise ValueError(f"{args.query} covers all regions and takes no --regions")
+
+
 def _run_of(args: Namespace) -> Run:
     # Streams that follow every month take no month of their own.
     started = getattr(args, "run_time", None) or datetime.now()
@@ -223,7 +268,25 @@ def _run_of(args: Namespace) -> Run:
 def _publish(spark: SparkSession, args: Namespace, roles: Sequence[str]) -> int:
     inputs, ledgers = Inputs(spark, args.data), Ledgers(spark, args.ledgers)
     statuses = close_month(inputs, ledgers, args.run, args.scheme, roles, args.force)
-    return EXIT_REFUSED if REFUSED in statuses.values() else 0
+    return _exit_status(statuses.values())
+
+
+def _exit_status(statuses: Collection[str]) -> int:
+    return EXIT_REFUSED if REFUSED in statuses else 0
+
+
+def _existing_ledgers(spark: SparkSession, args: Namespace) -> Ledgers:
+    ledgers = Ledgers(spark, args.ledgers)
+    if not ledgers.recap.exists():
+        raise FileNotFoundError(f"there is no ledger at {ledgers.recap.path}")
+    return ledgers
+
+
+def _hand_over(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
 
 
 def _follow(

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierpay.functions.decimals import totals
+from tierpay.functions.decimals import FIGURE, totals
 from tierpay.functions.months import VALID_MONTH
 from tierpay.jobs.logbook import logged
 from tierpay.operators.keys import MONTH
@@ -19,6 +19,16 @@ LOADED, UNREADABLE = "loaded", "unreadable"
 
 _STORED = {**MONTHLY_SALES, "line": "string", "outcome": "string", "extract_name": "string"}
 
+# How a field of each type must be written. Spark's own parsers would drop the comma of "1,5",
+# round a seventh decimal away and take "2025" for a time.
+_WHOLE, _FRACTION = "[+-]?[0-9]+", "([.][0-9]{1,6}0*)?"
+_NOTATIONS = {
+    "int": _WHOLE,
+    "bigint": _WHOLE,
+    FIGURE: _WHOLE + _FRACTION,
+    "timestamp_ntz": "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}" + _FRACTION,
+}
+
 
 class SalesExtracts:
     """Every line of every extract loaded, filed by outcome, month and extract.
@@ -33,7 +43,9 @@ class SalesExtracts:
     def load(self, extract_dir: str, name: str) -> None:
         """Load the comma-separated files of an extract, each of which starts with ``HEADER``.
 
-        Empty fields are nulls. Loading under the same ``name`` again replaces the earlier load.
+        Empty fields are nulls. Numbers are plain digits with a point before any decimals, and times
+        are like ``2025-06-02 08:30:00``. A line with a field that can't be held exactly as written
+        is unreadable. Loading under the same ``name`` again replaces the earlier load.
         """
         if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
             raise ValueError(f"extract name {name!r} may hold only letters, digits and _ . -")
@@ -67,20 +79,24 @@ class SalesExtracts:
 
 def classify(text: DataFrame) -> DataFrame:
     """Parse the lines in ``value`` and give each its outcome. Rejected ones keep their ``line``."""
-    fields = F.from_csv(
-        "value", f"{ddl(MONTHLY_SALES)}, damaged string", {"columnNameOfCorruptRecord": "damaged"}
-    )
-    outcome = F.coalesce(
-        F.when(F.isnotnull("damaged"), UNREADABLE), rejection_reason(), F.lit(LOADED)
-    )
+    as_text = ddl(dict.fromkeys([*MONTHLY_SALES, "damaged"], "string"))
+    fields = F.from_csv("value", as_text, {"columnNameOfCorruptRecord": "damaged"})
+    written = {name: F.col("fields")[name] for name in MONTHLY_SALES}
+    values = {
+        name: F.when(written[name].rlike(rf"^{_NOTATIONS[kind]}\z"), written[name].try_cast(kind))
+        for name, kind in MONTHLY_SALES.items()
+    }
+    misread = [f"fields.{name} IS NOT NULL AND {name} IS NULL" for name in MONTHLY_SALES]
+    unreadable = F.expr(" OR ".join(["fields.damaged IS NOT NULL", *misread]))
+    outcome = F.coalesce(F.when(unreadable, UNREADABLE), rejection_reason(), F.lit(LOADED))
     return (
         text.select("value", fields.alias("fields"))
-        .select("value", "fields.*")
+        .withColumns(values)
         .withColumn("outcome", outcome)
         .selectExpr(
             "outcome",
             f"if(outcome = '{LOADED}', NULL, value) AS line",
-            *(f"if(damaged IS NULL, {name}, NULL) AS {name}" for name in MONTHLY_SALES),
+            *(f"if(outcome = '{UNREADABLE}', NULL, {name}) AS {name}" for name in MONTHLY_SALES),
         )
         .withColumns({name: F.expr(f"if({VALID_MONTH}, {name}, NULL)") for name in MONTH})
     )

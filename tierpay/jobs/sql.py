@@ -1,13 +1,13 @@
 """What the jobs leave behind, restated as DuckDB SQL for the tests."""
 
-from tierpay.plans.sql import ALL_ROLES, JUNE, calculation, figure, total
+from tierpay.plans.sql import ALL_ROLES, JUNE, PROPOSED_TERMS, calculation, figure, total
 
 RECAP_BRIEF = """year, month, role_code, letter_no, region, region_name, employee_id, employee_name,
     incentive_code, value_1, value_2, created_at"""
 TWO_SUMS = f"count(*) AS row_count, {total('value_1')} AS sum_1, {total('value_2')} AS sum_2"
 
-BLOCKED_MONTHS = """
-    SELECT DISTINCT year, month FROM credited
+BLOCKED_RUNS = """
+    SELECT DISTINCT year, month, role FROM credited
     WHERE product_key IN (SELECT product_key FROM products WHERE coalesce(pack_factor, 0) = 0)"""
 
 
@@ -29,7 +29,7 @@ def both_ledgers(where: str) -> str:
 
 
 INCENTIVE_RUN_SQL = f"""{calculation()},
-outcome AS (SELECT if(count(*) > 0, 'refused', 'published') AS status FROM ({BLOCKED_MONTHS}))
+outcome AS (SELECT if(count(*) > 0, 'refused', 'published') AS status FROM ({BLOCKED_RUNS}))
 SELECT ledger, year, month, role_code, letter_no, region, line, status, {TWO_SUMS},
     {total("value_3")} AS sum_3, {total("value_4")} AS sum_4
 FROM {both_ledgers(f"{ledger_slice()} AND (SELECT status FROM outcome) = 'published'")}, outcome
@@ -44,7 +44,9 @@ SELECT {RECAP_BRIEF} FROM {republished("recap", ledger_slice(regions="IN (1, 3,
 """
 
 MONTH_CLOSE_ALL_ROLES_SQL = f"""{calculation(roles=ALL_ROLES)}
-SELECT role_code, region, employee_id, incentive_code, {TWO_SUMS} FROM recap GROUP BY ALL
+SELECT role_code, region, employee_id, incentive_code, {TWO_SUMS},
+    role_code IN (SELECT role_code FROM ({BLOCKED_RUNS}) JOIN stamp USING (role)) AS blocked
+FROM recap GROUP BY role_code, region, employee_id, incentive_code
 """
 
 SNAPSHOT_MASTERS_SQL = """
@@ -52,14 +54,16 @@ SELECT * FROM customer_history WHERE (year = 2025 AND month = 7) IS NOT TRUE
 UNION ALL SELECT *, 2025, 7 FROM customers
 """
 
-PAYROLL_EXPORT_SQL = f"""
+
+def pay_lines(recap: str) -> str:
+    return f"""
 WITH found AS (
     SELECT year, month, role_code, letter_no, region, employee_id,
         min(employee_name) AS employee_name,
         [max(value_1) FILTER (line = 600), max(value_1) FILTER (line = 601),
          max(value_1) FILTER (line = 602), max(value_1) FILTER (line = 603),
          max(value_2) FILTER (line = 999)] AS figures
-    FROM (SELECT *, incentive_code - 1000::BIGINT * role_code AS line FROM stored_recap)
+    FROM (SELECT *, incentive_code - 1000::BIGINT * role_code AS line FROM {recap})
     WHERE employee_id IS NOT NULL GROUP BY ALL)
 SELECT * EXCLUDE (figures),
     coalesce(figures[1], 0) AS group_net, coalesce(figures[2], 0) AS total_net,
@@ -69,3 +73,30 @@ SELECT * EXCLUDE (figures),
     list_count(figures) = 5 AS complete
 FROM found
 """
+
+
+PAYROLL_EXPORT_SQL = pay_lines("stored_recap")
+
+NEW_SCHEME_RUN_SQL = f"""
+SELECT role_code, region, employee_id, group_net, total_net, outlet_net, new_outlet_net, multiplier,
+    payout, current_payout, {figure("payout - current_payout")} AS change
+FROM ({pay_lines(f"({calculation(roles=ALL_ROLES, terms=PROPOSED_TERMS)} FROM recap)")})
+JOIN (SELECT role_code, region, employee_id, payout AS current_payout
+      FROM ({pay_lines(f"({calculation(roles=ALL_ROLES)} FROM recap)")}))
+    USING (role_code, region, employee_id)
+"""
+
+PAY_STATEMENTS_SQL = f"""
+SELECT year, month, role_code, letter_no, region, employee_id,
+    count(*) FILTER (kind = 0) AS sales_lines, count(*) FILTER (kind = 1) AS commission_lines,
+    count(*) FILTER (kind = 2) AS invoice_lines, count(in_recap) AS recap_lines,
+    count(DISTINCT customer_name) FILTER (kind IN (0, 2)) AS customers,
+    {total("if(kind = 0, value_2, 0)")} AS sales_amount,
+    {total("if(kind = 1, value_3, 0)")} AS commission_base,
+    {total("if(kind = 2, value_3, 0)")} AS due, {total("if(kind = 2, value_4, 0)")} AS paid,
+    {total("payout")} AS payout
+FROM (FROM stored_detail
+      UNION ALL BY NAME SELECT *, true AS in_recap FROM stored_recap
+      UNION ALL BY NAME FROM ({PAYROLL_EXPORT_SQL}))
+WHERE employee_id IS NOT NULL GROUP BY ALL
+"""

@@ -44,6 +44,12 @@ AMOUNTS_CODE = 90999
 _WHO = [*EMPLOYEE, "employee_name"]
 
 
+def role_code() -> Column:
+    """The code under which the ledgers hold each row's ``role``."""
+    codes = " ".join(f"WHEN '{role}' THEN {code}" for role, code in ROLE_CODES.items())
+    return F.expr(f"CASE role {codes} END")
+
+
 def incentive_code(line_code: int) -> str:
     """The SQL expression for a recap line's code in the role of the row at hand."""
     return f"(role_code * 1000L + {line_code})"
@@ -139,7 +145,6 @@ def _recap_line(code: int, first: str, second: str = "NULL") -> Column:
 
 
 def _stamped(rows: DataFrame, run: Run, scheme: Scheme) -> DataFrame:
-    role_codes = " ".join(f"WHEN '{role}' THEN {code}" for role, code in ROLE_CODES.items())
     stamp = {
         "letter_no": scheme.letter_no,
         "period_type": MONTHLY,
@@ -152,8 +157,7 @@ def _stamped(rows: DataFrame, run: Run, scheme: Scheme) -> DataFrame:
         "created_at": run.created_at.replace(tzinfo=None).isoformat(),
     }
     return rows.withColumns(
-        {"role_code": F.expr(f"CASE role {role_codes} END")}
-        | {name: F.lit(value) for name, value in stamp.items()}
+        {"role_code": role_code()} | {name: F.lit(value) for name, value in stamp.items()}
     )
 
 

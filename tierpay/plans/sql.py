@@ -4,6 +4,9 @@ It follows the rules in the plainest way: every repeat is a row, every commissio
 and division is done on whole numbers. The scheme's terms are written out again on purpose.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 VALID_MONTH = "coalesce(year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12, false)"
 JUNE = "year = 2025 AND month = 6"
 ALL_ROLES = "'AE', 'AAM', 'RBM'"
@@ -33,20 +36,47 @@ def ratio(achieved: str, asked: str) -> str:
     return figure(f"CASE WHEN {achieved} > 0 AND {asked} > 0 THEN {exact} ELSE 0 END")
 
 
-def _rate(rates: str) -> str:
-    tier = "1 + (attainment >= 0.8)::INT + (attainment >= 0.9)::INT + (attainment >= 1)::INT"
-    return figure(f"(MAP {{{rates}}})[role][{tier}]")
-
-
-GROUP_RATE = _rate(
-    """'AE': [0, 0.0015, 0.0035, 0.0060],
-       'AAM': [0, 0.0010, 0.0020, 0.0030],
-       'RBM': [0, 0.0004, 0.0008, 0.0012]"""
-)
-TOTAL_RATE = _rate(
-    """'AE': [0, 0.0007, 0.0015, 0.0030],
-       'AAM': [0, 0.0005, 0.0010, 0.0015],
-       'RBM': [0, 0.0002, 0.0004, 0.0006]"""
+def _rate(rates: str, tiers: Sequence[float] = (0.8, 0.9, 1), factor: float = 1) -> str:
+    tier = " + ".join(["1", *(f"(attainment >= {start})::INT" for start in tiers)])
+    return figure(f"(MAP {{{rates}}})[role][{tier}] * {factor}")
+
+
+_GROUP_RATES = """'AE': [0, 0.0015, 0.0035, 0.0060],
+    'AAM': [0, 0.0010, 0.0020, 0.0030],
+    'RBM': [0, 0.0004, 0.0008, 0.0012]"""
+_TOTAL_RATES = """'AE': [0, 0.0007, 0.0015, 0.0030],
+    'AAM': [0, 0.0005, 0.0010, 0.0015],
+    'RBM': [0, 0.0002, 0.0004, 0.0006]"""
+GROUP_RATE, TOTAL_RATE = _rate(_GROUP_RATES), _rate(_TOTAL_RATES)
+
+
+class Terms(NamedTuple):
+    letter: str = "001-DEMO"
+    group_rate: str = GROUP_RATE
+    total_rate: str = TOTAL_RATE
+    active_edges: Sequence[int] = (500000, 10000000, 50000000)
+    active_tariffs: Sequence[int] = (2500, 10000, 20000)
+    gate: int = 96
+    per_manager: int = 250000
+    new_edges: Sequence[int] = (1000000, 6000000, 10000000)
+    new_tariffs: Sequence[int] = (10000, 20000, 50000)
+    new_gate: int = 10
+    multipliers: Sequence[tuple[float, float]] = ((0.95, 1), (0.9, 0.9), (0.8, 0.8))
+
+
+TERMS_IN_FORCE = Terms()
+PROPOSED_TERMS = Terms(
+    letter="002-PROPOSED",
+    group_rate=_rate(_GROUP_RATES, (0.7, 0.85, 1.05), 1.2),
+    total_rate=_rate(_TOTAL_RATES, (0.7, 0.85, 1.05), 0.8),
+    active_edges=(400000, 6000000, 40000000),
+    active_tariffs=(3000, 9000, 25000),
+    gate=80,
+    per_manager=300000,
+    new_edges=(500000, 5000000, 12000000),
+    new_tariffs=(12000, 25000, 40000),
+    new_gate=6,
+    multipliers=((0.97, 1.1), (0.88, 0.85), (0.7, 0.5)),
 )
 
 # Packs over the least common multiple of all pack factors, which makes their sum exact.
@@ -130,9 +160,12 @@ def calculation(
     sales: str = "true",
     pooled: bool = True,
     percents: str = "[100]",
-    gate: int = 96,
+    terms: Terms = TERMS_IN_FORCE,
 ) -> str:
     """A ``WITH`` clause that names every step of the runs described by the arguments."""
+    tiers = " ".join(f"WHEN collection_ratio >= {at} THEN {pay}" for at, pay in terms.multipliers)
+    managed = f"if(role = 'RBM', {terms.per_manager} * qualifying_aams, bonus)"
+    enough_new = f"outlets >= {terms.new_gate} AND role <> 'RBM'"
     return f"""
 WITH sheet AS (
     SELECT * FROM assignments WHERE {months} AND region {regions} AND division = 'B2B'),
@@ -208,7 +241,7 @@ group_lines AS (
         USING (year, month, role, region, target_percent, product_group)
     WHERE product_group IS NOT NULL),
 group_commission AS (
-    SELECT *, {GROUP_RATE} AS rate,
+    SELECT *, {terms.group_rate} AS rate,
         {figure("greatest(amount, 0) * rate::DECIMAL(7,6)")} AS commission
     FROM group_lines),
 total_lines AS (
@@ -221,21 +254,21 @@ total_lines AS (
         FROM customer_sales GROUP BY ALL) s USING ({EMPLOYEE})
     WHERE kind = 'T'),
 total_commission AS (
-    SELECT *, {TOTAL_RATE} AS rate, {figure("amount * rate::DECIMAL(7,6)")} AS commission
+    SELECT *, {terms.total_rate} AS rate, {figure("amount * rate::DECIMAL(7,6)")} AS commission
     FROM total_lines),
 outlet_tariffs AS (
-    SELECT *, {_outlet_pay(f"outlets >= {gate}", 2500, 10000, 20000)} AS tariff_total
-    FROM (SELECT {EMPLOYEE}, aam_id, {_outlet_counts(500000, 10000000, 50000000)}
+    SELECT *, {_outlet_pay(f"outlets >= {terms.gate}", *terms.active_tariffs)} AS tariff_total
+    FROM (SELECT {EMPLOYEE}, aam_id, {_outlet_counts(*terms.active_edges)}
           FROM customer_sales GROUP BY ALL)),
 outlet_bonus AS (
-    SELECT * REPLACE ({figure("if(role = 'RBM', 250000 * qualifying_aams, bonus)")} AS bonus)
+    SELECT * REPLACE ({figure(managed)} AS bonus)
     FROM (SELECT {EMPLOYEE}, count(DISTINCT aam_id) FILTER (tariff_total > 0) AS qualifying_aams,
               {total("low_pay")} AS low_pay, {total("middle_pay")} AS middle_pay,
               {total("high_pay")} AS high_pay, {total("tariff_total")} AS bonus
           FROM outlet_tariffs GROUP BY ALL)),
 new_outlet_bonus AS (
-    SELECT *, {_outlet_pay("outlets >= 10 AND role <> 'RBM'", 10000, 20000, 50000)} AS bonus
-    FROM (SELECT {EMPLOYEE}, {_outlet_counts(1000000, 6000000, 10000000)}
+    SELECT *, {_outlet_pay(enough_new, *terms.new_tariffs)} AS bonus
+    FROM (SELECT {EMPLOYEE}, {_outlet_counts(*terms.new_edges)}
           FROM customer_sales WHERE is_new GROUP BY ALL)),
 dated AS (
     SELECT *, year(cutoff_date)::INT AS year, month(cutoff_date)::INT AS month,
@@ -248,8 +281,7 @@ all_invoices AS (
     FROM dated JOIN portfolio USING (year, month, customer_key) GROUP BY ALL),
 all_collections AS (
     SELECT *, {ratio("paid", "due")} AS collection_ratio,
-        {figure('''CASE WHEN collection_ratio >= 0.95 THEN 1 WHEN collection_ratio >= 0.9 THEN 0.9
-                        WHEN collection_ratio >= 0.8 THEN 0.8 ELSE 0 END''')} AS multiplier
+        {figure(f"CASE {tiers} ELSE 0 END")} AS multiplier
     FROM (SELECT {EMPLOYEE}, cutoff_date, is_final, {total("due")} AS due, {total("paid")} AS paid
           FROM all_invoices GROUP BY ALL)),
 invoices AS (SELECT * EXCLUDE (is_final) FROM all_invoices WHERE is_final),
@@ -281,7 +313,7 @@ payouts AS (
         {figure("gross * multiplier::DECIMAL(3,2)")} AS payout
     FROM components),
 stamp AS (
-    SELECT *, '001-DEMO' AS letter_no, 3 AS period_type, 0 AS week,
+    SELECT *, '{terms.letter}' AS letter_no, 3 AS period_type, 0 AS week,
         TIMESTAMP '2025-09-01 08:00:00' AS created_at
     FROM (VALUES ('AE', 2), ('AAM', 3), ('RBM', 4)) codes(role, role_code)),
 detail_rows AS (

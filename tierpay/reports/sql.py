@@ -4,6 +4,7 @@ from tierpay.plans.sql import (
     ALL_ROLES,
     PRODUCT_DIM_CURRENT_SQL,
     VALID_MONTH,
+    Terms,
     calculation,
     figure,
     pay_slips,
@@ -41,7 +42,7 @@ FROM payouts n JOIN payouts b USING (region, employee_id) WHERE n.month = 6 AND
 SCHEME_COMPARISON_SQL = f"""
 SELECT region, employee_id, n.payout, p.payout AS proposed_payout,
     {figure("p.payout - n.payout")} AS change
-FROM ({pay_slips()}) n JOIN ({pay_slips(gate=0)}) p USING (region, employee_id)
+FROM ({pay_slips()}) n JOIN ({pay_slips(terms=Terms(gate=0))}) p USING (region, employee_id)
 """
 
 INCENTIVE_COST_ROLLUP_SQL = f"""{calculation(roles=ALL_ROLES)}

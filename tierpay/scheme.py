@@ -128,3 +128,20 @@ def _amended[Terms: (Scheme, OutletBonus)](terms: Terms, changes: Mapping[str, o
 
 
 DEFAULT_SCHEME = Scheme()
+
+
+def _retiered(rates: Mapping[str, Ladder], factor: str) -> dict[str, Ladder]:
+    values = {role: [tier.value * Decimal(factor) for tier in rates[role]] for role in rates}
+    return {role: ladder(dict(zip(("0.70", "0.85", "1.05"), values[role]))) for role in rates}
+
+
+# A letter under discussion, which pays from lower attainment and rewards early collection more.
+PROPOSED_SCHEME = Scheme(
+    letter_no="002-PROPOSED",
+    group_rates=_retiered(GROUP_RATES, "1.2"),
+    total_rates=_retiered(TOTAL_RATES, "0.8"),
+    multipliers=ladder({"0.70": "0.50", "0.88": "0.85", "0.97": "1.10"}),
+    active_outlets=OutletBonus(400_000, 6_000_000, 40_000_000, (3_000, 9_000, 25_000), gate=80),
+    new_outlets=OutletBonus(500_000, 5_000_000, 12_000_000, (12_000, 25_000, 40_000), gate=6),
+    pay_per_qualifying_manager=300_000,
+)
