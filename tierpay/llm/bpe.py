@@ -30,8 +30,10 @@ from tierpay.llm.frames import spare_name
 from tierpay.llm.text import clean_text, lists, slices, split_words
 
 _WORD_ENDS_HERE = None
-# These bound a task's memory: the text whose words are encoded together, and one trie's words.
-_BYTES_AT_ONCE, _WORDS_PER_TRIE = 32 << 20, 10_000
+_UNUSUAL_SPACE = re.compile(r"[^\S ]")
+# These bound a task's memory: the text whose distinct words are encoded together, the words that
+# are split or held in a trie at a time, and the answers that a walk remembers.
+_BYTES_AT_ONCE, _WORDS_AT_ONCE, _REMEMBERED = 48 << 20, 256, 1 << 17
 
 
 class Merges:
@@ -56,43 +58,52 @@ class Merges:
                 self._usable[left + right] = vocabulary[left + right], length
             self._ranks[pair] = rank
             self._origins[vocabulary[left + right]] = rank, *pair
-        self._longest = max(length for _, length in self._usable.values())
+        self._beginnings = {
+            spelled[:end] for spelled, (_, length) in self._usable.items() for end in range(length)
+        }
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each word with its tokens. The trie is built and walked a range of words at a time."""
-        stay_apart = lru_cache(1 << 17)(self._stay_apart)
-        for neighbours in batched(sorted(words), _WORDS_PER_TRIE):
+        extend, stay_apart = map(lru_cache(_REMEMBERED), (self._extend, self._stay_apart))
+        for neighbours in batched(sorted(words), _WORDS_AT_ONCE):
             root: dict = {}
             for word in neighbours:
                 node = root
                 for symbol in word[:-1]:
                     node = node.get(symbol) or node.setdefault(symbol, {})
                 node.setdefault(word[-1] + self._word_end, {})[_WORD_ENDS_HERE] = word
-            yield from self._walk(root, stay_apart)
+            yield from self._walk(root, extend, stay_apart)
 
-    def _walk(
-        self, root: dict, stay_apart: Callable[[int, int], bool]
-    ) -> Iterator[tuple[str, list[int]]]:
+    @staticmethod
+    def _walk(root: dict, extend: Callable, stay_apart: Callable) -> Iterator[tuple[str, list]]:
         """Go depth first, keeping in ``path`` the last token and its length for every prefix."""
         path: list[tuple[int, int]] = []
-        pending, usable = [(0, "", symbol, node) for symbol, node in root.items()], self._usable
+        pending = [(0, "", symbol, node) for symbol, node in root.items()]
         while pending:
-            depth, before, symbol, node = pending.pop()
+            depth, ending, symbol, node = pending.pop()
             del path[depth:]
-            spelling, symbols = before + symbol, len(before) + 1
-            for length in range(symbols, 0, -1):
-                last = usable.get(spelling[symbols - length :])
-                if last and last[1] == length:
-                    if length > depth or stay_apart(path[-length][0], last[0]):
-                        break
-            else:
-                raise ValueError(f"the vocabulary lacks the symbol {symbol!r}")
-            path.append(last)
+            ending, candidates = extend(ending, symbol)
+            for token, length in candidates:
+                if length == 1 or length > depth or stay_apart(path[-length][0], token):
+                    break
+            path.append((token, length))
             for symbol, child in node.items():
                 if symbol is _WORD_ENDS_HERE:
                     yield child, _tokens_along(path)
                 else:
-                    pending.append((depth + 1, spelling[-self._longest :], symbol, child))
+                    pending.append((depth + 1, ending, symbol, child))
+
+    def _extend(self, ending: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """A prefix's longest ending that could begin a token, after adding ``symbol`` to it.
+
+        With it come the tokens that end there, longest first.
+        """
+        if symbol not in self._usable:
+            raise ValueError(f"the vocabulary lacks the symbol {symbol!r}")
+        endings = [ending[start:] + symbol for start in range(len(ending) + 1)]
+        spelled = zip(map(self._usable.get, endings), range(len(endings), 0, -1))
+        tokens = tuple(token for token, length in spelled if token and token[1] == length)
+        return next((own for own in endings if own in self._beginnings), ""), tokens
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the two tokens' text, encoded together, gives these two tokens.
@@ -170,10 +181,10 @@ class Codec:
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         places: dict[str | int, int] = {}
         uses, counts = array("q"), array("q")
-        for chunk in chunks:
-            words = self._words(chunk.as_py())
+        for start in range(0, len(chunks), _WORDS_AT_ONCE):
+            words, sizes = self._words_of_all(chunks[start : start + _WORDS_AT_ONCE].to_pylist())
             uses.extend([places.setdefault(word, len(places)) for word in words])
-            counts.append(len(words))
+            counts.extend(sizes)
         specials = [(token, [token]) for token in self._specials.values() if token in places]
         ordinary = self._merges.encode(word for word in places if isinstance(word, str))
         packed = [b""] * len(places)
@@ -182,6 +193,20 @@ class Codec:
         pieces = pa.array(packed, pa.binary()).take(np.array(uses))
         return pc.binary_join(lists(pieces, counts), b"")
 
+    def _words_of_all(self, chunks: list[str]) -> tuple[Iterable[str | int], Iterable[int]]:
+        """The ``_words`` of several chunks and their numbers, if possible from one library call."""
+        joined = " ".join(chunks)
+        plain = not (self._special_pattern.search(joined) or _UNUSUAL_SPACE.search(joined))
+        if self._ignores_spacing and plain:
+            normal = self._normalised(joined)
+            ends = np.cumsum([len(chunk) + 1 for chunk in normal.split(" ")])
+            if len(ends) == len(chunks):
+                found = self._splitter.pre_tokenize_str(normal)
+                words_before = np.searchsorted([span[0] for _, span in found], ends)
+                return [word for word, _ in found], np.diff(words_before, prepend=0).tolist()
+        each = [self._words(chunk) for chunk in chunks]
+        return chain.from_iterable(each), map(len, each)
+
     def _words(self, chunk: str) -> list[str | int]:
         """The words that merges apply to, with the ids of special tokens between them."""
         words: list[str | int] = []
@@ -189,10 +214,12 @@ class Codec:
             if part in self._specials:
                 words.append(self._specials[part])
             else:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+                words += [own for own, _ in self._splitter.pre_tokenize_str(self._normalised(part))]
         return words
 
+    def _normalised(self, text: str) -> str:
+        return self._normalizer.normalize_str(text) if self._normalizer else text
+
 
 def encode_documents(
     docs: DataFrame,
