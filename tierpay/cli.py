@@ -189,7 +189,7 @@ def stream_collections(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_recap(spark: SparkSession, args: Namespace) -> None:
-    """Republish the recap of each month for which sales arrive."""
+    """Republish the recap of the employees whose customers have new sales."""
     ledgers = Ledgers(spark, args.ledgers)
     job = RecapRefresh(Inputs(spark, args.data), args.into, ledgers, args.run, args.scheme)
     _follow(spark, args, job, "monthly_sales")
