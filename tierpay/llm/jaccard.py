@@ -36,7 +36,7 @@ from tierpay.llm.frames import (
     workspace,
 )
 from tierpay.llm.shingles import private_shingles, shingle_hashes, shingle_summary
-from tierpay.llm.text import changes, flat
+from tierpay.llm.text import changes, clean_text, flat
 from tierpay.operators.clusters import connected_components
 from tierpay.operators.joins import broadcast_if_small, join_summary
 
@@ -76,15 +76,11 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the least id, and every row without words."""
-        key, wordless = spare_name("key"), spare_name("wordless")
-        grouped = self._grouped(docs)
-        by_id = F.struct(F.isnull("key.id"), "key")
-        firsts = grouped.where("size > 0").groupBy("cluster").agg(F.min(by_id).key.alias(key))
-        blanks = grouped.where("size = 0").select("key", F.lit(True)).distinct()
-        keepers = settle(firsts.select(key, F.lit(False).alias(wordless)).union(blanks))
-        kept = docs.withColumn(key, row_key(self.id_column, self.text_column)).join(keepers, key)
-        stays = F.col(wordless) | (F.row_number().over(Window.partitionBy(key).orderBy(key)) == 1)
-        return kept.withColumn(wordless, stays).where(F.col(wordless)).drop(key, wordless)
+        key, least = spare_name("key"), F.min(F.struct(F.isnull("key.id"), "key")).key
+        firsts = self._grouped(docs).where("size > 0").groupBy("cluster").agg(least.alias(key))
+        keyed = docs.withColumn(key, row_key(self.id_column, self.text_column))
+        kept = keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+        return kept.union(docs.where(~clean_text(self.text_column).rlike(r"\S")))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the documents that have each set.
@@ -111,15 +107,14 @@ class JaccardJoin:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         with workspace(docs.sparkSession) as keep:
             rows, nodes, index = self._prepare(docs, keep)
-            links = index.links(index.visits_to_first_blocks(), spanning=True)
-            clusters = keep(connected_components(links, keep))
-            further = keep(index.links(index.visits_across(clusters), spanning=True, within=False))
-            if not further.isEmpty():
-                links = further.select("node", "other").union(clusters.select("node", "cluster"))
-                clusters = keep(connected_components(links, keep))
-            groups = keep(name_components(nodes.drop("key", "size"), clusters))
+            first = keep(index.links(index.visits_to_first_blocks(), spanning=True))
+            # Sets that one block tied to the same member are connected, and need not meet.
+            tied = first.groupBy("node").agg(F.min_by("other", "block").alias("cluster"))
+            further = index.links(index.visits_across(tied), spanning=True, within=False)
+            clusters = keep(connected_components(first.union(further), keep))
+            groups = name_components(nodes.drop("key", "size"), clusters)
             return settle(
-                rows.join(groups, "fingerprint", "left").selectExpr(
+                join_summary(rows, groups, ["fingerprint"], "left").selectExpr(
                     "key", "size", "cluster", "coalesce(component_id, key.id) AS component_id"
                 )
             )
@@ -178,11 +173,8 @@ class _Index:
         prefixes = keep(self._prefixes())
         if boundary is None:
             boundary = cheapest_boundary(prefixes, max(1, room / _ROOM_PER_SET))
-        signatures = self._signatures(prefixes, boundary)
-        lengths = keep(signatures.groupBy("signature").count().where("count > 1"))
-        shared = keep(signatures.join(lengths, "signature"))
-        self._members = keep(self._blocks(shared))
-        self._entries = keep(shared.drop("count").join(self._members.drop("size"), "node"))
+        self._members = keep(self._in_blocks(prefixes))
+        self._entries = self._list_entries(boundary)
 
     def visits_to_first_blocks(self) -> DataFrame:
         hosts = self._entries.groupBy("signature").agg(F.min("block").alias("host"))
@@ -196,9 +188,7 @@ class _Index:
         """Of two sets in different clusters, the one in the smaller cluster visits the other."""
         sized = join_summary(clusters, clusters.groupBy("cluster").count(), ["cluster"])
         rank = "struct(coalesce(count, 1) AS members, coalesce(cluster, node) AS cluster)"
-        ranked = self._entries.join(self._keep(sized), "node", "left").withColumn(
-            "rank", F.expr(rank)
-        )
+        ranked = self._entries.join(sized, "node", "left").withColumn("rank", F.expr(rank))
         mixed = ranked.groupBy("signature").agg(
             F.min("rank").alias("least"), F.max("rank").alias("top")
         )
@@ -212,7 +202,7 @@ class _Index:
     def links(self, visits: DataFrame, spanning: bool, within: bool = True) -> DataFrame:
         """Links from ``node`` to ``other`` between visitors and hosts, and ``within`` blocks.
 
-        With ``spanning``, just enough of them are returned to connect the same sets.
+        With ``spanning``, each set is instead linked to the first host that it is connected with.
         """
         visits, threshold = self._keep(visits), self._threshold
         sittings = visits.groupBy("block").agg(self._blocks_for_all().alias("sittings"))
@@ -230,45 +220,47 @@ class _Index:
         def compare(tile: pa.Table) -> pa.Table:
             return _links_in_tile(tile, threshold, spanning)
 
-        seats = broadcast_if_small(self._keep(guests.union(hosts)))
-        tiles = self._sets.join(seats, "node").groupBy("block", "sitting")
-        return tiles.applyInArrow(compare, "node long, other long, jaccard double")
+        tiles = self._sets.join(guests.union(hosts), "node").groupBy("block", "sitting")
+        return tiles.applyInArrow(compare, "node long, other long, block long, jaccard double")
 
     def _prefixes(self) -> DataFrame:
-        """Each set's ``prefix`` less its private shingles, and the sets ``listed`` under them."""
+        """Each set's ``prefix`` less its private shingles, and the sets ``listed`` under them.
+
+        The ``anchor`` is the least hash of its shared shingles, which similar sets mostly agree on.
+        """
         postings = self._sets.select("node", "size", F.explode("shingles").alias("shingle"))
         shared = self._keep(postings.groupBy("shingle").count().where("count > 1"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        entire = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         prefix = F.sort_array(F.collect_list("shingle"))
         return (
             postings.join(shared, "shingle")
             .withColumn("place", F.row_number().over(commonest_first))
+            .withColumn("anchor", F.min("shingle").over(entire))
             .where(F.col("place") > _least_overlap(self._threshold) - _SHARED)
-            .groupBy("node", "size")
+            .groupBy("node", "size", "anchor")
             .agg(prefix.alias("prefix"), F.sum("count").alias("listed"))
             .where(F.size("prefix") >= _SHARED)
         )
 
-    def _signatures(self, prefixes: DataFrame, boundary: int) -> DataFrame:
-        """The lists that each set is in, and the ``hits`` that a match there is worth."""
+    def _list_entries(self, boundary: int) -> DataFrame:
+        """The ``signature`` of each list that a set is in, and the ``hits`` a match is worth."""
+        who = ["node", "size", "block"]
         subsets = (
-            prefixes.where(F.col("size") <= boundary)
+            self._members.where(F.col("size") <= boundary)
             .select("*", F.posexplode("prefix").alias("place", "one"))
             .withColumn("two", F.expr("explode(slice(prefix, 1, place))"))
-            .selectExpr("node", "size", "xxhash64(one, two) AS signature", f"{_SHARED} AS hits")
+            .selectExpr(*who, "xxhash64(one, two) AS signature", f"{_SHARED} AS hits")
         )
         # Small sets that are big enough to match a large one have to be in the inverted lists too.
-        listed = prefixes.where(F.col("size") >= math.ceil(self._threshold * (boundary + 1)))
-        return subsets.union(listed.select("node", "size", F.explode("prefix"), F.lit(1)))
-
-    def _blocks(self, shared: DataFrame) -> DataFrame:
-        """Put sets with the same longest list together, in as many blocks as they need."""
-        longest = F.max(F.struct("count", "signature")).signature.alias("anchor")
-        anchored = shared.groupBy("node", "size").agg(longest)
-        needs = anchored.groupBy("anchor").agg(self._blocks_for_all().alias("blocks"))
-        return join_summary(anchored, needs, ["anchor"]).selectExpr(
-            "node", "size", "xxhash64(anchor, pmod(xxhash64(node), blocks)) AS block"
-        )
+        listed = self._members.where(F.col("size") >= math.ceil(self._threshold * (boundary + 1)))
+        return subsets.union(listed.select(*who, F.explode("prefix"), F.lit(1)))
+
+    def _in_blocks(self, prefixes: DataFrame) -> DataFrame:
+        """Put sets with the same anchor together, in as many blocks as they need."""
+        needs = prefixes.groupBy("anchor").agg(self._blocks_for_all().alias("blocks"))
+        block = F.expr("xxhash64(anchor, pmod(xxhash64(node), blocks))")
+        return join_summary(prefixes, needs, ["anchor"]).withColumn("block", block)
 
     def _blocks_for_all(self) -> Column:
         taken = F.least(F.col("size") + _ROOM_PER_SET, F.lit(self._room))
@@ -287,6 +279,7 @@ def _enough_hits(hits: DataFrame) -> DataFrame:
 
 
 def _links_in_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
+    tile = tile.sort_by([("hosts", "descending"), ("node", "ascending")])
     nodes, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
     askers, hosts = (np.flatnonzero(tile[role].to_numpy()) for role in ("asks", "hosts"))
     common = _overlaps(*flat(tile["shingles"]), askers, hosts)
@@ -297,10 +290,10 @@ def _links_in_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Ta
     left, right = (side[at] for side, at in zip((askers, hosts), similar.nonzero()))
     jaccard = common[similar] / union[similar]
     if spanning:
-        roots = local_roots(len(tile), left, right)
-        left = np.flatnonzero(roots != np.arange(len(tile)))
+        roots, left = local_roots(len(tile), left, right), np.union1d(left, right)
         right, jaccard = roots[left], pa.nulls(len(left), pa.float64())
-    return pa.table({"node": nodes[left], "other": nodes[right], "jaccard": jaccard})
+    ends = {"node": nodes[left], "other": nodes[right]}
+    return pa.table({**ends, "block": tile["block"].take(left), "jaccard": jaccard})
 
 
 def _overlaps(
