@@ -15,12 +15,14 @@ BROADCAST_ROWS = 500_000
 def broadcast_if_small(
     lookup: DataFrame, max_rows: int = BROADCAST_ROWS, entries: str = "1"
 ) -> DataFrame:
-    """Mark a narrow lookup for broadcast if a count shows it to be small.
+    """Mark a narrow lookup for broadcast if Spark's own estimate, or else a count, shows it small.
 
     Spark overestimates the size of joined tables and would shuffle the facts to find out. A larger
     lookup is returned as it is and goes through a shuffle join. Rows that hold lists count as
     often as the SQL expression ``entries`` says.
     """
+    if _is_estimated_small(lookup):
+        return F.broadcast(lookup)
     size = lookup.selectExpr(f"coalesce(sum({entries}), 0)").collect()[0][0]
     return F.broadcast(lookup) if size <= max_rows else lookup
 
@@ -60,3 +62,9 @@ def join_with_nulls(
 def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name, with null where a part lacks a column."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _is_estimated_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows by itself. Asking runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

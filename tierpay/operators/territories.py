@@ -74,25 +74,33 @@ def posts(assignments: DataFrame, hierarchy: DataFrame, region_names: DataFrame)
     )
 
 
-def portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each post with every customer of its area; an empty area keeps one row.
+def accounts(posts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each post with every customer of its area.
 
     Nothing is deduplicated: a repeated assignment or customer, or a second depot name for the
     region, is credited again.
     """
-    area = master_keys(customers, "area", "region")
-    # A well-compressed master looks small enough to broadcast. That would leave the whole portfolio
-    # to the few tasks that hold the posts.
-    served = posts.join(customers.hint("merge"), area)
-    # Spark can split a crowded area in an inner join, but not on the right side of a left join.
-    empty = posts.join(customers.select(area).distinct(), area, "left_anti")
-    return _with_region_name(stacked([served, empty])).fillna({"customer_name": NO_NAME})
+    # A well-compressed master looks small enough to broadcast. That would leave all accounts to the
+    # few tasks that hold the posts.
+    served = posts.join(customers.hint("merge"), master_keys(customers, "area", "region"))
+    return _with_region_name(served).fillna({"customer_name": NO_NAME})
 
 
-def folded_portfolio(posts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``portfolio`` of posts with ``copies``, repeated customers folded into that count."""
+def folded_accounts(posts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``accounts`` of posts with ``copies``, repeated customers folded into that count."""
     listed = count_copies(customers).withColumnRenamed("copies", "listings")
-    return portfolio(posts, listed).withColumn("copies", F.expr("copies * listings"))
+    return accounts(posts, listed).withColumn("copies", F.expr("copies * listings"))
+
+
+def portfolio(accounts: DataFrame, posts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The accounts, and one row without a customer for each post whose area is empty.
+
+    A left join would give the same, but Spark can't split a crowded area on its right side.
+    """
+    area = master_keys(customers, "area", "region")
+    empty = posts.join(customers.select(area).distinct(), area, "left_anti")
+    names = {"region_name": F.col("depot_region_name"), "customer_name": F.lit(NO_NAME)}
+    return stacked([accounts, empty.withColumns(names)])
 
 
 def employee_spine(posts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -141,9 +141,16 @@ class Calculation:
     def posts_of(self, assignments: DataFrame) -> DataFrame:
         return territories.posts(assignments, self.hierarchy, self.region_names)
 
+    @cached_property
+    def accounts(self) -> DataFrame:
+        """What facts are credited to: the portfolio, but without working out its empty areas."""
+        if "portfolio" in self._given:
+            return self.portfolio
+        return territories.folded_accounts(self.posts, self.customers)
+
     @cached_property
     def portfolio(self) -> DataFrame:
-        return territories.folded_portfolio(self.posts, self.customers)
+        return territories.portfolio(self.accounts, self.posts, self.customers)
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -167,7 +174,7 @@ class Calculation:
 
     @cached_property
     def credited_sales(self) -> DataFrame:
-        return sales.credited_sales(self.sales_by_pack, self.portfolio)
+        return sales.credited_sales(self.sales_by_pack, self.accounts)
 
     @cached_property
     def customer_sales(self) -> DataFrame:
@@ -219,12 +226,12 @@ class Calculation:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return receivables.invoice_receivables(self.receivables, self.portfolio, self.scheme)
+        return receivables.invoice_receivables(self.receivables, self.accounts, self.scheme)
 
     @cached_property
     def balances(self) -> DataFrame:
         """The same dues and payments as ``invoices``, in fewer rows."""
-        return receivables.credited_balances(self.receivables, self.portfolio)
+        return receivables.credited_balances(self.receivables, self.accounts)
 
     @cached_property
     def collections(self) -> DataFrame:
@@ -234,7 +241,7 @@ class Calculation:
     @cached_property
     def collection_history(self) -> DataFrame:
         """Ratios and multipliers at every cutoff; ``is_final`` marks those that decide pay."""
-        balances = receivables.credited_balances(self.all_cutoffs, self.portfolio)
+        balances = receivables.credited_balances(self.all_cutoffs, self.accounts)
         return receivables.mark_final(self._collections_of(balances), self.all_cutoffs)
 
     def _collections_of(self, balances: DataFrame) -> DataFrame:

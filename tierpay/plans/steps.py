@@ -74,7 +74,8 @@ def portfolio(
     """A row for each time that an employee is credited with a customer."""
     calculation = Calculation(Inputs(spark, data_dir), run, scheme)
     every_post = calculation.posts_of(calculation.role_assignments)
-    return territories.portfolio(every_post, calculation.customers).select(
+    accounts = territories.accounts(every_post, calculation.customers)
+    return territories.portfolio(accounts, every_post, calculation.customers).select(
         *("region", "region_name", "area", "employee_id", "employee_name", "aam_id", "aam_name"),
         *("customer_key", "customer_code", "customer_name", "branch", "depot", "first_txn_date"),
     )
