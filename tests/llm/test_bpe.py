@@ -58,7 +58,7 @@ def test_any_merge_rules_give_the_textbook_encoding_of_every_short_word(seed):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
 def test_any_texts_encode_and_decode_as_in_the_library(name, texts):
     codec, library = both(name)
-    ids = unpack(pa.concat_arrays(list(codec.encode(pa.array(texts)))))
+    ids = unpack(pa.concat_arrays(list(codec.encode([pa.array(texts)]))))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ids.to_pylist() == expected
     decoded = [library.decode(own, skip_special_tokens=False) for own in expected]

@@ -13,7 +13,6 @@ import json
 import math
 import os
 import re
-import struct
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -27,13 +26,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierpay.llm.frames import spare_name
-from tierpay.llm.text import clean_text, lists, slices, split_words
+from tierpay.llm.text import clean_text, limit_batches, lists, slices, split_words
 
 _WORD_ENDS_HERE = None
+# A mark that no byte-level word has, and that sorts before them all.
+_SPECIAL = " "
 _UNUSUAL_SPACE = re.compile(r"[^\S ]")
 # These bound a task's memory: the text whose distinct words are encoded together, the words that
 # are split or held in a trie at a time, and the answers that a walk remembers.
-_BYTES_AT_ONCE, _WORDS_AT_ONCE, _REMEMBERED = 48 << 20, 256, 1 << 17
+_BYTES_AT_ONCE, _WORDS_AT_ONCE, _REMEMBERED = 32 << 20, 256, 1 << 16
 
 
 class Merges:
@@ -63,16 +64,17 @@ class Merges:
         }
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each word with its tokens. The trie is built and walked a range of words at a time."""
+        """Each word with its tokens. Sort them: the trie is built and walked a range at a time."""
         extend, stay_apart = map(lru_cache(_REMEMBERED), (self._extend, self._stay_apart))
-        for neighbours in batched(sorted(words), _WORDS_AT_ONCE):
+        for neighbours in batched(words, _WORDS_AT_ONCE):
             root: dict = {}
             for word in neighbours:
                 node = root
                 for symbol in word[:-1]:
                     node = node.get(symbol) or node.setdefault(symbol, {})
                 node.setdefault(word[-1] + self._word_end, {})[_WORD_ENDS_HERE] = word
-            yield from self._walk(root, extend, stay_apart)
+            found = dict(self._walk(root, extend, stay_apart))
+            yield from ((word, found[word]) for word in neighbours)
 
     @staticmethod
     def _walk(root: dict, extend: Callable, stay_apart: Callable) -> Iterator[tuple[str, list]]:
@@ -148,15 +150,16 @@ class Codec:
         self._spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
         self._ignores_spacing = self._words(" a \t\n\v\f\r b ") == ["a", "b"]
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """Slice by slice, each text's token ids as little-endian unsigned 32-bit integers."""
-        for some in (texts[part] for part in slices(texts, _BYTES_AT_ONCE)):
-            parts = [self._chunks(some[part]) for part in slices(some)]
-            chunks = pa.chunked_array([part.values for part in parts]).unify_dictionaries()
-            packed = self._encode_chunks(chunks.chunk(0).dictionary)
-            for part, unified in zip(parts, chunks.chunks):
-                pieces = pa.ListArray.from_arrays(part.offsets, packed.take(unified.indices))
-                yield pc.binary_join(pieces, b"")
+        parts, size = [], 0
+        for texts in (batch[part] for batch in batches for part in slices(batch)):
+            parts.append(self._chunks(texts))
+            if (size := size + texts.nbytes) >= _BYTES_AT_ONCE:
+                yield from self._encode_together(parts)
+                parts, size = [], 0
+        if parts:
+            yield from self._encode_together(parts)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids, packed or not. Null and unknown ids are left out."""
@@ -171,6 +174,14 @@ class Codec:
             texts = pa.array(map(self._decoder.decode, spelled.to_pylist()), pa.string())
         return pc.if_else(ids.is_valid(), texts, None)
 
+    def _encode_together(self, parts: list[pa.ListArray]) -> Iterator[pa.Array]:
+        parts[:] = pa.chunked_array(parts).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        packed = self._encode_chunks(parts[0].values.dictionary)
+        for part in parts:
+            pieces = pa.ListArray.from_arrays(part.offsets, packed.take(part.values.indices))
+            yield pc.binary_join(pieces, b"")
+
     def _chunks(self, texts: pa.Array) -> pa.ListArray:
         """Each text as dictionary-encoded parts that can be encoded on their own."""
         if not self._ignores_spacing:
@@ -179,21 +190,27 @@ class Codec:
         return lists(pa.DictionaryArray.from_arrays(split.codes, split.vocabulary), split.counts)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        places: dict[str | int, int] = {}
-        uses, counts = array("q"), array("q")
+        split, counts = [pa.array([], pa.string())], array("q")
         for start in range(0, len(chunks), _WORDS_AT_ONCE):
             words, sizes = self._words_of_all(chunks[start : start + _WORDS_AT_ONCE].to_pylist())
-            uses.extend([places.setdefault(word, len(places)) for word in words])
+            split.append(pa.array(words, pa.string()))
             counts.extend(sizes)
-        specials = [(token, [token]) for token in self._specials.values() if token in places]
-        ordinary = self._merges.encode(word for word in places if isinstance(word, str))
-        packed = [b""] * len(places)
-        for word, tokens in chain(specials, ordinary):
-            packed[places[word]] = struct.pack(f"<{len(tokens)}I", *tokens)
-        pieces = pa.array(packed, pa.binary()).take(np.array(uses))
+        words = pa.concat_arrays(split)
+        distinct = words.unique().sort()
+        pieces = self._encode_sorted(distinct).take(pc.index_in(words, distinct))
         return pc.binary_join(lists(pieces, counts), b"")
 
-    def _words_of_all(self, chunks: list[str]) -> tuple[Iterable[str | int], Iterable[int]]:
+    def _encode_sorted(self, words: pa.Array) -> pa.Array:
+        marked = words.filter(pc.starts_with(words, _SPECIAL)).to_pylist()
+        ids = array("I", [self._specials[word.removeprefix(_SPECIAL)] for word in marked])
+        counts = array("q", [1] * len(marked))
+        for _, tokens in self._merges.encode(word.as_py() for word in words[len(marked) :]):
+            ids.extend(tokens)
+            counts.append(len(tokens))
+        packed = pa.array(np.array(ids, "<u4")).view(pa.binary(4)).cast(pa.binary())
+        return pc.binary_join(lists(packed, counts), b"")
+
+    def _words_of_all(self, chunks: list[str]) -> tuple[Iterable[str], Iterable[int]]:
         """The ``_words`` of several chunks and their numbers, if possible from one library call."""
         joined = " ".join(chunks)
         plain = not (self._special_pattern.search(joined) or _UNUSUAL_SPACE.search(joined))
@@ -207,12 +224,12 @@ class Codec:
         each = [self._words(chunk) for chunk in chunks]
         return chain.from_iterable(each), map(len, each)
 
-    def _words(self, chunk: str) -> list[str | int]:
-        """The words that merges apply to, with the ids of special tokens between them."""
-        words: list[str | int] = []
+    def _words(self, chunk: str) -> list[str]:
+        """The words that merges apply to, and marked as such, the special tokens between them."""
+        words: list[str] = []
         for part in self._special_pattern.split(chunk):
             if part in self._specials:
-                words.append(self._specials[part])
+                words.append(_SPECIAL + part)
             else:
                 words += [own for own, _ in self._splitter.pre_tokenize_str(self._normalised(part))]
         return words
@@ -239,12 +256,13 @@ def encode_documents(
     fields |= {"decoded": "string"} if round_trip else {}
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for encoded in chain.from_iterable(map(codec.encode, batches)):
+        for encoded in codec.encode(batches):
             ids = unpack(encoded)
             columns = [pc.list_value_length(ids).cast(pa.int64()), encoded if packed else ids]
             columns += [codec.decode(ids)] if round_trip else []
             yield pa.StructArray.from_arrays(columns, list(fields))
 
+    limit_batches(docs.sparkSession)
     result, layout = spare_name("tokens"), ", ".join(map(" ".join, fields.items()))
     tokenised = docs.withColumn(result, F.arrow_udf(encode, layout)(clean_text(text_column)))
     return tokenised.withColumns({name: F.col(result)[name] for name in fields}).drop(result)

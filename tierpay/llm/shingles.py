@@ -16,6 +16,7 @@ from tierpay.llm.text import (
     changes,
     clean_text,
     items_left,
+    limit_batches,
     lists,
     map_texts,
     run_hashes,
@@ -23,8 +24,8 @@ from tierpay.llm.text import (
     split_words,
 )
 
-_SHINGLES_PER_SHARD = 2_000_000
-_PARCEL_TEXT_BYTES = 8 << 20
+_SHINGLES_PER_SHARD = 1_000_000
+_PARCEL_TEXT_BYTES = 5 << 20
 # Keys have this many more bits than it takes to number all shingles, so one in 64 collides at most.
 _SPARE_KEY_BITS = 6
 
@@ -74,6 +75,7 @@ def private_shingles(docs: DataFrame, width: int, all_shingles: int) -> DataFram
     at about four bytes. Keys that collide only make a private shingle look shared. One that recurs
     within a parcel is sent once, marked as shared, so that no shingle can crowd its shard.
     """
+    limit_batches(docs.sparkSession)
     shards = max(1, math.ceil(all_shingles / _SHINGLES_PER_SHARD))
     key_bits = all_shingles.bit_length() + _SPARE_KEY_BITS
     texts = docs.dropna(subset="id").select("id", clean_text("text").alias("text"))

@@ -8,21 +8,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES, _SLICE_BYTES = 4 << 20, 1 << 20
 _BYTES_PER_ROW = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _BLANK_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch of its default size is held three times over, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of about ``max_bytes`` plus its longest text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW)
     starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep what the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def clean_text(text: Column | str) -> Column:
@@ -34,6 +46,7 @@ def map_texts(
     function: Callable[..., pa.Array], result: str, text: Column | str, *others: Column
 ) -> Column:
     """The column of type ``result`` that ``function`` makes of slices of the given columns."""
+    limit_batches(SparkSession.active())
     alone = not others
 
     def mapped(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

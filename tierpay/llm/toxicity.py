@@ -26,6 +26,7 @@ from tierpay.llm.text import (
     changes,
     clean_text,
     flat,
+    limit_batches,
     lists,
     map_texts,
     plain_words,
@@ -93,6 +94,7 @@ def fit_toxicity(
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
+    limit_batches(docs.sparkSession)
     drawn = (
         _draw(confirmed, id_column, max_toxic)
         .selectExpr("id", "true AS toxic", "false AS unlabelled")
