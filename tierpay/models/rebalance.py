@@ -49,8 +49,9 @@ def territory_rebalance(
     region with the least loaded, the second with the second, and so on, and moves the one area that
     lowers their squared loads most, if by ``least_gain``.
 
-    Shared areas stay, no area moves twice, and nobody is left without one. For its outlets to count
-    towards the gate, an area must also pass to ``to_aam_id``, under whom its new rep has the most.
+    Areas that are shared or entered twice stay, no area moves twice, and nobody is left without
+    one. For its outlets to count towards the gate, an area must also pass to ``to_aam_id``, under
+    whom its new rep has the most.
 
     With ``protect``, nobody who reaches the gate, the lowest tier or the target is taken below it.
     Without, loads come out more equal, but where the average lies below the gate, fewer pass it.
@@ -89,7 +90,12 @@ def territory_rebalance(
 
 
 def _holdings(calculation: Calculation) -> DataFrame:
-    """Each rep's areas, with the packs and outlets that the area brings to whoever holds it."""
+    """Each rep's areas, with the packs and outlets that the area brings to whoever holds it.
+
+    A rep's outlets need not be the sum of their areas': one may lie in two, or an area be entered
+    twice. A row without an area makes up the difference.
+    """
+    calculation = calculation.keep("sales_by_pack")
     held = calculation.role_assignments.dropna(subset=["area", "employee_id"])
     # Crediting each area as if it were an employee measures it by the rules of the scheme itself.
     as_employee = dict.fromkeys(["employee_id", "employee_name"], F.col("area"))
@@ -100,18 +106,29 @@ def _holdings(calculation: Calculation) -> DataFrame:
         .groupBy("region", F.col("employee_id").alias("area"))
         .agg(*totals("qty"), F.expr(f"sum({' + '.join(BAND_COUNTS)}) AS outlets"))
     )
-    holders = held.groupBy(_AREA).agg((F.count_distinct("employee_id") == 1).alias("movable"))
+    holders = held.groupBy(_AREA).agg((F.count("*") == 1).alias("movable"))
     gate = calculation.scheme.active_outlets.gate
     target = total_targets(calculation.targets).where("target > 0").agg(F.min("target")).scalar()
-    return (
-        held.select(*_AREA, "employee_id", F.col("employee_id").alias("first_holder"))
+    areas = (
+        held.select(*_AREA, "employee_id")
         .distinct()
         .join(holders, _AREA)
         .join(calculation.hierarchy.select(*_AREA, "aam_id"), _AREA)
         .join(brought, _AREA, "left")
-        .fillna({"qty": 0, "outlets": 0})
+        .transform(materialize)
+    )
+    differences = (
+        stacked([calculation.outlet_tariffs, areas.withColumn("outlets", -F.col("outlets"))])
+        .groupBy(*_REP, "aam_id")
+        .agg(F.sum("outlets").alias("outlets"))
+        .where("employee_id IS NOT NULL AND outlets <> 0")
+    )
+    return (
+        stacked([areas, differences])
+        .fillna({"qty": 0, "outlets": 0, "movable": False})
         .withColumns(
             {
+                "first_holder": F.col("employee_id"),
                 "qty_load": F.greatest(F.col("qty") / target, F.lit(0)).cast(_LOAD),
                 "outlet_load": (F.col("outlets") / max(gate, 1)).cast(_LOAD),
             }
