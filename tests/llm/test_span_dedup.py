@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.compare import bag, keyed
 from tests.llm.corpus import BLANK_TEXTS, documents, keeps_columns, prose, sentences
 from tierpay.llm.span_dedup import remove_repeated_spans
@@ -50,12 +52,13 @@ def test_long_repeats_are_cut_out_exactly_and_short_ones_stay(spark):
     assert keeps_columns(result, docs)
 
 
-def test_odd_rows_have_their_stated_results(spark):
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_odd_rows_have_their_stated_results(spark, tasks):
     only_null_ids = prose(5, 1)
     unchanged = [(1, PASSAGE), (1, PASSAGE), (1, f"{PASSAGE} More."), (2, prose(9, 2))]
     unchanged += [(None, only_null_ids)] * 2 + [(3, text) for text in BLANK_TEXTS]
     emptied = [(None, PASSAGE), (2, PASSAGE), (2, PASSAGE)]
-    found = remove_repeated_spans(documents(spark, unchanged + emptied))
+    found = remove_repeated_spans(documents(spark, emptied + unchanged).coalesce(tasks))
     assert bag(found.select("doc_id", "text")) == bag(unchanged + [(n, "") for n, _ in emptied])
 
 

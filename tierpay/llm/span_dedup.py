@@ -1,8 +1,9 @@
 """Removing passages that a corpus repeats, by sliding spans of sentences.
 
-Every run of several sentences is hashed. Only those hashes are shuffled, to find the first
-document of each; a passage in millions of documents is reduced to one row per task on the way.
-The later occurrences then travel back to their texts, which drop the sentences that they cover.
+Every run of several sentences is hashed. Repeats among the texts that a task holds together are
+marked on the spot, so a passage in millions of documents is no hot key. The other hashes are joined
+across the corpus to find the first document of each. The later occurrences then travel back to
+their texts, which drop the sentences that they cover.
 """
 
 from functools import partial
@@ -66,15 +67,19 @@ def remove_repeated_spans(
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     find = partial(_spans, width=span_sentences, long_words=long_span_words)
     with workspace(docs.sparkSession) as keep:
-        spans = keep(keyed.select(f"{key}.*", F.inline(map_texts(find, _SPANS, text_column))))
+        found = map_texts(find, _SPANS, text_column, F.col(id_column))
+        spans = keep(keyed.select(f"{key}.*", F.inline(found)))
+        leading = spans.where("NOT again")
         repeated = keep(
-            spans.groupBy("hash", "words")
+            leading.groupBy("hash", "words")
             .agg(F.min("id").alias("first_id"), F.count("*").alias("uses"))
             .where("uses > 1")
         )
         later = settle(
-            spans.join(repeated, ["hash", "words"])
-            .where("again OR id IS DISTINCT FROM first_id")
+            leading.join(repeated, ["hash", "words"])
+            .where("id IS DISTINCT FROM first_id")
+            .drop("first_id", "uses")
+            .unionByName(spans.where("again"))
             .groupBy(F.struct("id", "text_hash").alias(key))
             .agg(F.collect_set(F.struct("start", "length")).alias(cuts))
         )
@@ -104,8 +109,8 @@ def _split(texts: pa.Array) -> _Sentences:
     return _Sentences(pieces, words, owners, np.bincount(owners, minlength=len(texts)))
 
 
-def _spans(texts: pa.Array, width: int, long_words: int) -> pa.Array:
-    """Each text's spans. One is there ``again`` if the same text has it further up."""
+def _spans(texts: pa.Array, ids: pa.Array, width: int, long_words: int) -> pa.Array:
+    """Each text's spans. One is there ``again`` if it is further up, or under a smaller id."""
     sentences = _split(texts)
     hashes = string_hashes(pc.ascii_trim_whitespace(sentences.pieces))
     left, words_before = items_left(sentences.counts), np.append(0, np.cumsum(sentences.words))
@@ -116,19 +121,29 @@ def _spans(texts: pa.Array, width: int, long_words: int) -> pa.Array:
         runs = run_hashes(hashes, left, length)[starts].view(np.int64)
         spans = np.array([runs, words, starts, np.full(len(starts), length)])
         found.append(spans if length == width else spans[:, words >= long_words])
-    runs, words, starts, lengths = spans = np.hstack(found)
-    runs, words, starts, lengths = spans[:, np.lexsort((starts, runs, sentences.owners[starts]))]
+    spans = np.hstack(found)
+    runs, words, starts, lengths = spans[:, np.argsort(spans[2])]
     owners = sentences.owners[starts]
     fields = {
         "hash": runs,
         "words": words.astype(np.int32),
         "start": (starts - sentences.firsts()[owners]).astype(np.int32),
         "length": lengths.astype(np.int32),
-        "again": ~changes(owners, runs),
+        "again": _came_before(runs, owners, pc.rank(ids, tiebreaker="dense").to_numpy()[owners]),
     }
     return lists(pa.record_batch(fields).to_struct_array(), np.bincount(owners, None, len(texts)))
 
 
+def _came_before(runs: np.ndarray, owners: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For spans in reading order, whether their own text or one of a lower rank had them first."""
+    order = np.lexsort((ranks, runs))
+    runs, owners, ranks = runs[order], owners[order], ranks[order]
+    first = changes(runs)
+    later = np.empty(len(order), bool)
+    later[order] = ~changes(runs, owners) | (ranks > ranks[first][np.cumsum(first) - 1])
+    return later
+
+
 def _without(texts: pa.Array, cuts: pa.Array, min_words: int) -> pa.Array:
     sentences = _split(texts)
     owners, spans = sentences.owners, cuts.flatten()
