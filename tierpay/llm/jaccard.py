@@ -78,7 +78,9 @@ class JaccardJoin:
         """One row of each group, that with the least id, and every row without words."""
         key, least = spare_name("key"), F.min(F.struct(F.isnull("key.id"), "key")).key
         firsts = self._grouped(docs).where("size > 0").groupBy("cluster").agg(least.alias(key))
-        keyed = docs.withColumn(key, row_key(self.id_column, self.text_column))
+        # With exactly the stored type of key, one shuffle of the texts serves both steps.
+        own_key = row_key(self.id_column, self.text_column).cast(firsts.schema[key].dataType)
+        keyed = docs.withColumn(key, own_key)
         kept = keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
         return kept.union(docs.where(~clean_text(self.text_column).rlike(r"\S")))
 
