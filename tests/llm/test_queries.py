@@ -122,7 +122,7 @@ def test_later_copies_of_a_long_text_lose_all_of_it(spark, sample_dir, texts):
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
-    sources = ["B", "a", "src10", "src2", "￿", "😀", None]
+    sources = ["B", "a", "src10", "src2", chr(0xFFFF), "😀", None]
     docs = spark.createDataFrame([(source,) for source in sources[::-1] * 2], "source string")
     assert dict(queries.source_weights(docs).collect()) == dict(zip(sources, [5, 2, 1] * 3))
 
