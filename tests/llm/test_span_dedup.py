@@ -27,11 +27,11 @@ def test_removals_equal_reading_the_corpus_in_order(spark):
     draw, stock = random.Random(2), [f"{sentence} " for sentence in sentences(9, seed=1, length=3)]
     texts = [draw.choices(stock, k=draw.randrange(15)) for _ in range(150)]
     rows = draw.sample(list(enumerate(map("".join, texts))), len(texts))
-    found = remove_repeated_spans(documents(spark, rows), min_words=0)
+    found = remove_repeated_spans(documents(spark, rows))
     assert bag(found.select("doc_id", "text", "removed_sentences")) == bag(by_brute_force(texts))
 
 
-def test_long_repeats_are_cut_out_exactly_and_short_ones_stay(spark):
+def test_long_and_short_repeats_are_cut_out_exactly(spark):
     (run_on,), wide = sentences(1, seed=5, length=55), prose(3, 9).replace(". ", "。")
     before, after, courtesy = f"Été 🙂. {prose(2, 3)}\n\n", prose(2, 4), "Yes. No. Thank you."
     texts = {
@@ -46,12 +46,22 @@ def test_long_repeats_are_cut_out_exactly_and_short_ones_stay(spark):
     result = remove_repeated_spans(docs)
     found = keyed(result, "doc_id")
     left = {2: before + after, 3: prose(1, 6), 5: f"{prose(30_000, 8)} ", 6: f"{wide}\n一。"}
+    left[4] = f"{prose(4, 7)} "
     assert {doc_id: row.text for doc_id, row in found.items()} == texts | left
     assert found[2][-3:] == (7, 56, [(len(before), len(before) + len(PASSAGE) + 1)])
     assert found[1][-3:] == (0, 0, [])
     assert keeps_columns(result, docs)
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences_loses_the_whole_ones(spark):
+    opening, closing = sentences(2, seed=1, length=25)
+    middle = " ".join(sentences(3, seed=2, length=2))
+    first, second = (f"{word} {opening} {middle} {closing[:-1]} {word}." for word in ("A", "B"))
+    found = keyed(remove_repeated_spans(documents(spark, [(1, first), (2, second)])), "doc_id")
+    assert (found[1].text, found[2].text) == (first, second.replace(f"{middle} ", ""))
+    assert (found[2].removed_sentences, found[2].removed_words) == (3, 6)
+
+
 @pytest.mark.parametrize("tasks", [1, 3])
 def test_odd_rows_have_their_stated_results(spark, tasks):
     only_null_ids = prose(5, 1)

@@ -45,7 +45,6 @@ def remove_repeated_spans(
     *,
     span_sentences: int = 3,
     long_span_words: int = 40,
-    min_words: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -53,8 +52,8 @@ def remove_repeated_spans(
 
     A sentence ends at a line break or at ``.``, ``!`` or ``?`` before white space, and it goes
     together with that white space. A span is ``span_sentences`` sentences in a row, or fewer if
-    they have ``long_span_words`` words. Short sentences recur by chance, so a covered stretch of
-    under ``min_words`` words stays.
+    they have ``long_span_words`` words. Covered sentences go however few words they have, since
+    they may be the only whole ones of a long passage that begins and ends inside a sentence.
 
     All rows and columns are returned, with the text shortened, and with ``removed_sentences``,
     ``removed_words`` and ``removed_spans`` (character ranges of the original text, end excluded),
@@ -84,7 +83,7 @@ def remove_repeated_spans(
             .agg(F.collect_set(F.struct("start", "length")).alias(cuts))
         )
     affected_text = F.when(F.col(cuts).isNotNull(), F.col(text_column))
-    cut = map_texts(partial(_without, min_words=min_words), _OUTCOME, affected_text, F.col(cuts))
+    cut = map_texts(_without, _OUTCOME, affected_text, F.col(cuts))
     result = F.col(outcome)
     shortened = F.when(result.removed_sentences > 0, result.text).otherwise(F.col(text_column))
     removed = [f"removed_{what}" for what in ("sentences", "words", "spans")]
@@ -144,18 +143,17 @@ def _came_before(runs: np.ndarray, owners: np.ndarray, ranks: np.ndarray) -> np.
     return later
 
 
-def _without(texts: pa.Array, cuts: pa.Array, min_words: int) -> pa.Array:
+def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     sentences = _split(texts)
     owners, spans = sentences.owners, cuts.flatten()
     starts = sentences.firsts()[pc.list_parent_indices(cuts)] + spans.field("start").to_numpy()
     depth = np.zeros(len(owners) + 1, np.int64)
     np.add.at(depth, starts, 1)
     np.add.at(depth, starts + spans.field("length").to_numpy(), -1)
-    covered = np.cumsum(depth[:-1]) > 0
+    gone = np.cumsum(depth[:-1]) > 0
 
-    opens = changes(owners, covered)
+    opens = changes(owners, gone)
     stretches = np.cumsum(opens) - 1
-    gone = covered & (np.bincount(stretches, sentences.words)[stretches] >= min_words)
     lengths = pc.utf8_length(sentences.pieces).to_numpy()
     offsets = np.cumsum(lengths) - lengths
     begins = (offsets - offsets[sentences.firsts()[owners]])[opens & gone]
