@@ -83,6 +83,21 @@ def test_odd_rows_have_their_stated_results(spark):
     assert bag(found) == bag(components_by_brute_force(rows, join))
 
 
+def test_a_document_links_with_its_only_near_copy_under_a_null_id(spark):
+    text, unlike = " ".join(words(60, 1)), " ".join(words(60, 2))
+    docs = documents(spark, [(0, text), (None, f"{text} more"), (None, unlike)])
+    join = JaccardJoin(0.9, 3)
+    assert bag(join.components(docs)) == bag([(0, 58, 0), (None, 59, 0), (None, 58, None)])
+    assert bag(join.deduplicate(docs).select("doc_id", "text")) == bag([(0, text), (None, unlike)])
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_shingles_under_a_null_id_are_private_to_nobody(spark, tasks):
+    rows = [(0, "a b c"), (None, "a b d"), (None, "e f")]
+    docs = spark.createDataFrame(rows, "id long, text string").coalesce(tasks)
+    assert dict(shingles.private_shingles(docs, 1, 1000).collect()) == {0: 1}
+
+
 def test_one_row_of_each_group_stays_and_all_rows_without_words(spark):
     text, nameless = " ".join(words(60, 1)), " ".join(words(60, 2))
     staying = [(1, text), (4, None), (4, None), (5, ""), (None, nameless), (2, "unlike the rest")]

@@ -74,11 +74,12 @@ def private_shingles(docs: DataFrame, width: int, all_shingles: int) -> DataFram
     Every shingle of the corpus is shuffled, so it travels as a shortened key in compressed parcels,
     at about four bytes. Keys that collide only make a private shingle look shared. One that recurs
     within a parcel is sent once, marked as shared, so that no shingle can crowd its shard.
+    Those of a row with a null id are always marked so: they count against others, and for nobody.
     """
     limit_batches(docs.sparkSession)
     shards = max(1, math.ceil(all_shingles / _SHINGLES_PER_SHARD))
     key_bits = all_shingles.bit_length() + _SPARE_KEY_BITS
-    texts = docs.dropna(subset="id").select("id", clean_text("text").alias("text"))
+    texts = docs.select("id", clean_text("text").alias("text"))
     parcels = texts.mapInArrow(
         partial(_parcels, width=width, shards=shards, key_bits=key_bits),
         "shard long, key_steps binary, holders binary",
@@ -97,8 +98,10 @@ def _parcels(
             keys = (hashes >> np.uint64(64 - key_bits)).view(np.int64)
             order = np.argsort(keys)
             firsts = np.flatnonzero(changes(keys[order]))
-            keys, holders = keys[order[firsts]], np.repeat(rows["id"], sizes)[order[firsts]]
-            marked = keys << 1 | (np.diff(firsts, append=len(order)) > 1)
+            keys, owners = keys[order[firsts]], np.arange(len(rows)).repeat(sizes)[order[firsts]]
+            holders = rows["id"].fill_null(0).to_numpy()[owners]
+            nameless = rows["id"].is_null().to_numpy(zero_copy_only=False)[owners]
+            marked = keys << 1 | (np.diff(firsts, append=len(order)) > 1) | nameless
             shard = keys // math.ceil(2**key_bits / shards)
             starts = np.flatnonzero(changes(shard))
             steps = [np.diff(own, prepend=0) for own in np.split(marked, starts)[1:]]
