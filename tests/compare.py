@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tierpay.sources.schemas import TABLES
@@ -23,6 +24,15 @@ def keyed(rows: DataFrame, *keys: str) -> dict:
     return result
 
 
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` of each selected test of the requesting module that uses the fixture."""
+    return [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     connection = duckdb.connect()

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, duck
+from tests.compare import assert_matches_sql, duck, selected_names
 from tierpay.audits import sql as audits
 from tierpay.catalog import ready_made_queries
 from tierpay.jobs import sql as jobs
@@ -91,11 +91,7 @@ STATED = {
 def comparisons(request, spark, dirty_dir):
     """The selected comparisons, run side by side in one session, where they must not interfere."""
     queries = ready_made_queries()
-    selected = [
-        test.callspec.params["name"]
-        for test in request.session.items
-        if test.originalname == "test_query_equals_its_sql"
-    ]
+    selected = selected_names(request)
 
     def compare(name):
         assert_matches_sql(queries[name](spark, dirty_dir), STATED[name], dirty_dir)
