@@ -41,8 +41,10 @@ def folder_with(folder, tables):
         (queries.nearest_vectors, sql.NEAREST_VECTORS_SQL),
         (queries.embedding_duplicates, sql.EMBEDDING_DUPLICATES_SQL),
         (queries.jaccard_components, sql.JACCARD_COMPONENTS_SQL),
+        (queries.exact_duplicates, sql.EXACT_DUPLICATES_SQL),
+        (queries.embedding_clusters, sql.EMBEDDING_CLUSTERS_SQL),
     ],
-    ids=["nearest_vectors", "embedding_duplicates", "jaccard_components"],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_equals_its_sql(spark, tables, tmp_path, query, stated):
     draw, vectors = np.random.default_rng(0), tables["embeddings"]
@@ -139,7 +141,7 @@ def test_the_mix_is_as_large_as_the_corpus(spark, sample_dir):
     [
         *("nearest_vectors", "embedding_duplicates", "toxicity_scores", "document_shards"),
         *("texts_without_repeats", "jaccard_components", "document_licenses", "token_digests"),
-        *("source_mix", "quality_scores"),
+        *("source_mix", "quality_scores", "exact_duplicates", "embedding_clusters"),
     ],
 )
 def test_empty_tables_give_no_rows(spark, tables, tmp_path, name):

@@ -4,14 +4,21 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierpay.operators.joins import broadcast_if_small
 from tierpay.sources.files import OwnFolder
 from tierpay.sources.scratch import materialize, shared_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# For each session, what the setting was before each of the writes that are under way.
+_settings_to_restore: dict[SparkSession, list[str]] = {}
+_settings_lock = Lock()
+
+_MOST_HOT_KEYS, _LEAST_HOT_ROWS = 100_000, 100
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -21,13 +28,8 @@ def settle(rows: DataFrame, under: str | None = None) -> DataFrame:
 
     Nothing needs those files again, but Spark would keep them until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, under)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 @contextmanager
@@ -58,3 +60,30 @@ def blocks_needed(load: Column, capacity: int) -> Column:
 def each_block(blocks: Column | int) -> Column:
     """One row for each of the numbers from 0 up to ``blocks``."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks) - 1))
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, members: str, all_rows: int
+) -> DataFrame:
+    """Inner-join rows to narrow ``groups``, one per ``key``, that know their number of ``members``.
+
+    Groups that hold more than a fixed share of ``all_rows`` are necessarily few, so they are
+    broadcast. No key of the others can crowd a task.
+    """
+    is_hot = F.col(members) > max(_LEAST_HOT_ROWS, all_rows // _MOST_HOT_KEYS)
+    hot, others = F.broadcast(groups.where(is_hot)), broadcast_if_small(groups.where(~is_hot))
+    return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(others, key))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _settings_lock:
+        _settings_to_restore.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES, _settings_to_restore[spark].pop())
+            if not _settings_to_restore[spark]:
+                del _settings_to_restore[spark]

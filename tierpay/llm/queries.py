@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.llm.bpe import Codec, encode_documents
+from tierpay.llm.clustering import cluster_vectors
 from tierpay.llm.embedding_dedup import near_duplicate_vectors
+from tierpay.llm.exact_dedup import ExactDedup
 from tierpay.llm.jaccard import JaccardJoin
 from tierpay.llm.licenses import scan_licenses
 from tierpay.llm.mixing import mix_sources
@@ -136,6 +138,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(docs, quality_model(docs, data_dir).score("text"), QUALITY_CUTOFF)
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one that stays."""
+    return ExactDedup().groups(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors of 64 finite components, in 64ths, after three rounds around 16 centroids."""
+    embedding = F.col("embedding").cast("array<double>")
+    vectors = (
+        read_table(spark, data_dir, "embeddings")
+        .where((F.size(embedding) == 64) & F.forall(embedding, lambda x: F.abs(x) < math.inf))
+        .select("vec_id", F.transform(embedding, lambda x: F.floor(64 * x)).alias("vector"))
+    )
+    assignments, centroids, inertia = cluster_vectors(vectors, dimensions=64, clusters=16, rounds=3)
+    summary = centroids.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.lit(inertia).try_cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return assignments.join(F.broadcast(summary), "cluster", "left").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def _judged(docs: DataFrame, score: Column, cutoff: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))

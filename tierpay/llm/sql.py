@@ -57,3 +57,49 @@ links AS (
 SELECT id AS doc_id, (SELECT count(*) FROM shingles s WHERE s.id = c.id) AS n_shingles, component_id
 FROM components c
 """
+
+EXACT_DUPLICATES_SQL = r"""
+WITH spaced AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+    FROM documents)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = keep_id AS kept, sha256(text) AS text_sha256
+FROM spaced WINDOW equal AS (PARTITION BY text)
+"""
+
+
+def _assignment(step: int) -> str:
+    """A table of each vector's nearest centroid among those after ``step`` rounds."""
+    return f"""
+assigned_{step} AS (
+    SELECT vec_id, cluster, sum((v.x - c.x) * (v.x - c.x))::BIGINT AS distance
+    FROM components v JOIN centroids_{step} c USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _round(step: int) -> str:
+    """The ``_assignment`` of a step, and a table of the centroids that follow from it."""
+    return f"""{_assignment(step)},
+centroids_{step + 1} AS (
+    SELECT cluster, axis, coalesce(mean, x) AS x FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM assigned_{step} JOIN components USING (vec_id) GROUP BY cluster, axis
+    ) USING (cluster, axis))"""
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH components AS (
+    SELECT vec_id, unnest(range(64)) AS axis, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings WHERE len(embedding) = 64 AND {_FINITE}),
+centroids_0 AS (
+    SELECT dense_rank() OVER (ORDER BY sha256('1:' || vec_id))::INT - 1 AS cluster, axis, x
+    FROM components QUALIFY cluster < 16),
+{",".join(map(_round, range(3)))},{_assignment(3)},
+digests AS (
+    SELECT cluster, sha256(string_agg(x, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_3 GROUP BY cluster)
+SELECT vec_id, cluster, distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN digests USING (cluster)
+"""

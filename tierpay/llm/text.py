@@ -1,4 +1,7 @@
-"""Splitting and hashing whole batches of texts inside a task, with bounded memory."""
+"""Splitting and hashing whole batches of texts inside a task.
+
+Memory is bounded by the batch and by the longest text, which is never cut: it must fit in a task.
+"""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -28,11 +31,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def portions(weights: np.ndarray, capacity: int) -> list[slice]:
+    """Cut items into runs, each of which weighs about ``capacity`` plus its heaviest item."""
+    starts = np.flatnonzero(np.diff(np.cumsum(weights) // capacity, prepend=-1))
+    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(weights)])]
+
+
 def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, each of about ``max_bytes`` plus its longest text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW)
-    starts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1))
-    yield from (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)]))
+    yield from portions(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, max_bytes)
     # Workers outlive their tasks, and Arrow would keep what the slices needed.
     pa.default_memory_pool().release_unused()
 
@@ -102,6 +109,11 @@ def items_left(counts: np.ndarray) -> np.ndarray:
     return np.repeat(np.cumsum(counts), counts) - np.arange(counts.sum())
 
 
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """The ``counts`` consecutive integers from each of the ``starts``, end to end."""
+    return np.repeat(starts + counts - np.cumsum(counts), counts) + np.arange(counts.sum())
+
+
 def run_hashes(hashes: np.ndarray, left: np.ndarray, width: int) -> np.ndarray:
     """Hash the ``width`` items from each position on, or as many as are ``left`` there."""
     padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
@@ -128,3 +140,13 @@ def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists, and the row that each comes from."""
     return pc.list_flatten(column).to_numpy(), pc.list_parent_indices(column).to_numpy()
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists, of which there is at least one."""
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+
+
+def row_lists(rows: np.ndarray) -> pa.Array:
+    """The inverse of ``matrix``."""
+    return lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
