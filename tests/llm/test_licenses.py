@@ -12,6 +12,60 @@ from tierpay.llm.license_templates import TEMPLATES
 from tierpay.llm.licenses import Scanner, bands_needed, scan_licenses
 
 
+def gnu_header(title, version):
+    return f"""/* Frobnicator, a program made up for the test.
+     * This library is free software; you can redistribute it and/or
+     * modify it under the terms of the GNU {title}
+     * License as published by the Free Software Foundation; either version
+     * {version} of the License, or (at your option) any later version.
+     *
+     * This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.
+     * See the GNU {title} License for more details. */"""
+
+
+# Notices as people write them, and the licenses that they grant. Unknown ones grant none.
+NOTICES = {
+    gnu_header("Affero General Public", 3): "AGPL-3.0",
+    gnu_header("Lesser General Public", 2.1): "LGPL-2.1",
+    gnu_header("Lesser General Public", 3): "LGPL-3.0",
+    gnu_header("Library General Public", 2): "LGPL-2.0",
+    gnu_header("General Public", 2): "GPL-2.0",
+    gnu_header("General Public", 3): "GPL-3.0",
+    gnu_header("General Public", 4): "",
+    gnu_header("General Public", 2.5): "",
+    gnu_header("Stricter General Public", 3): "",
+    "It is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+    "It is licensed under the GNU General Public License, version 9.": "",
+    "Modify it under the terms of the GNU General Public License version 2 as published": "GPL-2.0",
+    "Released under the AGPLv3, and the manual under GFDL v1.3.": "AGPL-3.0 GFDL-1.3",
+    "Distributed under the GNU Lesser General Public Licence v2.1 or later": "LGPL-2.1",
+    "A talk on whether the GNU General Public License, Version 2.0, is too long.": "",
+    "Photo: CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    "Text is available under cc-by-sa-3.0; more terms may apply.": "CC-BY-SA-3.0",
+    """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0
+    International License.""": "CC-BY-NC-SA-4.0",
+    "Creative Commons Attribution – Non-Commercial – No Derivatives 3.0": "CC-BY-NC-ND-3.0",
+    "<a href='https://creativecommons.org/licenses/by-nd/2.5/'>terms</a>": "CC-BY-ND-2.5",
+    "Licensed under CC BY-NC 7.0, or CC BY-XY 4.0": "",
+    "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "# SPDX-License-Identifier: AGPL-3.0-only\nimport os": "AGPL-3.0",
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT */": "GPL-2.0 MIT",
+    "SPDX-License-Identifier: MIT-0": "MIT-0",
+    "SPDX-License-Identifier: MIT-CMU": "",
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": "",
+    "Licensed under the Apache License, Version 3.0": "",
+    "This file is subject to the Mozilla Public License Version 1.1 (the 'License')": "MPL-1.1",
+    """Copyright (c) Example Ltd. All rights reserved. Redistribution and use in source and binary
+    forms, with or without modification, are permitted provided that the following conditions are
+    met: * Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. * Redistributions in binary form must reproduce the
+    above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution. * Neither the name of
+    Example Ltd nor the names of its contributors may be used to endorse or promote products derived
+    from this software without prior written permission.""": "All-Rights-Reserved BSD-3-Clause",
+}
+
+
 def containment_by_brute_force(text, template):
     own, wanted = (list(zip(parts, parts[1:], parts[2:])) for parts in (text, template))
     reach = math.ceil(1.25 * len(wanted))
@@ -43,9 +97,15 @@ def test_there_are_just_enough_bands_for_the_accepted_risk(similarity):
     assert (1 - similarity**2) ** bands <= 1e-6 < (1 - similarity**2) ** (bands - 1)
 
 
+def test_a_notice_gets_its_own_license_and_never_that_of_a_relative(spark):
+    scanned = scan_licenses(documents(spark, enumerate(NOTICES)))
+    assert {row.text: " ".join(row.licenses) for row in scanned.collect()} == NOTICES
+
+
 def test_every_template_is_told_from_its_close_relatives(spark):
+    restyled = str.maketrans(" ", "\xa0", "[]")
     rows = [
-        (at, f"{prose(at, at)}\n# {wording.upper().replace(' ', '\xa0')}\n{prose(3, 0)}")
+        (at, f"{prose(at, at)}\n# {wording.upper().translate(restyled)}\n{prose(3, 0)}")
         for at, (_, wording) in enumerate(TEMPLATES)
     ]
     found = dict(scan_licenses(documents(spark, rows)).select("doc_id", "licenses").collect())

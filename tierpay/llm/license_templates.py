@@ -1,85 +1,133 @@
-"""The wordings that a license scan looks for unless it is given others."""
+"""The wordings that a license scan looks for unless it is given others.
 
-# Pairs of a license, by its SPDX identifier where it has one, and a customary notice or the
-# operative passage of its public text.
-TEMPLATES = (
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+Each is a pair of a license, by its SPDX identifier where it has one, and a customary notice or the
+operative passage of its public text. Square brackets hold the words that a match can't do without.
+A name doesn't say whether later versions are allowed.
+"""
+
+from collections.abc import Iterator
+from itertools import product
+
+# The GNU licenses: their titles and versions.
+_GNU_LICENSES = (
+    ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+    ("LGPL", "Library General Public License", ("2.0",)),
+    ("LGPL", "Lesser General Public License", ("2.0", "2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+    ("GFDL", "Free Documentation License", ("1.1", "1.2", "1.3")),
+)
+_GNU_NOTICES = (
+    "[under the GNU {title}, version {version}]",
+    "[terms of the GNU {title}, version {version}]",
+    "[GNU {title}] as published by the Free [Software Foundation, version {version}]",
+    "[GNU {title}] as published by the Free Software [Foundation, either version {version}]",
+    """is free software: you can redistribute it and/or modify it under the terms of the
+    [GNU {title}] as published by the Free Software Foundation, [either version {version} of] the
+    License, or (at your option) any later version.""",
+    "[under the GNU {short} v{version}]",
+    "[under the {short} v{version}]",
+    "[under {short} v{version}]",
+)
+
+# The Creative Commons licenses: their conditions, how those are written out, and the versions.
+_CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_CONDITIONS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# Other licenses that a notice may simply name.
+_TITLES = (
+    ("Apache-1.1", "Apache Software License, Version 1.1"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "2-Clause BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "3-Clause BSD License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("BUSL-1.1", "Business Source License 1.1"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EUPL-1.2", "EUPL, Version 1.2"),
+    ("ISC", "ISC License"),
+    ("MIT", "MIT License"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("ODbL-1.0", "Open Database License v1.0"),
+    ("OFL-1.1", "SIL Open Font License, Version 1.1"),
+    ("SSPL-1.0", "Server Side Public License, version 1"),
+    ("Zlib", "zlib License"),
+)
+_LEAD_INS = ("under", "under the", "terms of the", "subject to the")
+
+# The clauses of the BSD licenses.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions [in binary form must reproduce] the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_ADVERTISING = """[All advertising materials] mentioning features or use of this software must
+    display the following acknowledgement: This product includes software developed by the
+    copyright holder."""
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+    be used to [endorse or promote products] derived from this software without specific prior
+    written permission."""
+
+# The grants that the ISC and the MIT licenses share with their forms that need no attribution.
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+    with or without fee is"""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to"""
+
+_PASSAGES = (
+    ("0BSD", f'{_ISC_GRANT} [hereby granted. THE SOFTWARE] IS PROVIDED "AS IS"'),
     ("All-Rights-Reserved", "All rights reserved"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     (
         "Apache-2.0",
         """you may not use this file except in compliance with the License. You may obtain a copy
-        of the License at http://www.apache.org/licenses/LICENSE-2.0""",
-    ),
-    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
-    (
-        "BSD-2-Clause",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: 1. Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following
-        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
-        this list of conditions and the following disclaimer in the documentation and/or other
-        materials provided with the distribution.""",
-    ),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    (
-        "BSD-3-Clause",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: 1. Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following
-        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
-        this list of conditions and the following disclaimer in the documentation and/or other
-        materials provided with the distribution. 3. Neither the name of the copyright holder nor
-        the names of its contributors may be used to endorse or promote products derived from this
-        software without specific prior written permission.""",
+        of the License at http://www.[apache.org/licenses/LICENSE-2.0]""",
     ),
-    ("CC-BY-4.0", "under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    ("CC-BY-NC-4.0", "under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    ("CC-BY-ND-4.0", "under CC BY-ND 4.0"),
-    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    ("CC-BY-SA-4.0", "under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} 3. {_NO_ENDORSEMENT}"),
+    ("BSD-4-Clause", f"{_BSD} 3. {_ADVERTISING} 4. {_NO_ENDORSEMENT}"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        """is free software; you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation; either version 2 of
-        the License, or (at your option) any later version.""",
-    ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        """is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of
-        the License, or (at your option) any later version.""",
-    ),
+    ("CC0-1.0", "[creativecommons.org/publicdomain/zero/1.0]"),
     (
         "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        f"""{_ISC_GRANT} [hereby granted, provided that] the above copyright notice and this
+        permission notice appear in all copies.""",
     ),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    (
-        "LGPL-3.0",
-        """is free software: you can redistribute it and/or modify it under the terms of the GNU
-        Lesser General Public License as published by the Free Software Foundation, either version
-        3 of the License, or (at your option) any later version.""",
-    ),
-    ("MIT", "under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge,
-        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions""",
-    ),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("MIT", f"{_MIT_GRANT} [do so, subject to] the following conditions"),
+    ("MIT-0", f'{_MIT_GRANT} [do so. THE SOFTWARE] IS PROVIDED "AS IS"'),
+    ("Unlicense", "This is free and unencumbered software released [into the public domain]"),
 )
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    yield from _PASSAGES
+    for (name, title), lead_in in product(_TITLES, _LEAD_INS):
+        yield name, f"[{lead_in} {title}]"
+    for short, title, versions in _GNU_LICENSES:
+        for version, notice in product(versions, _GNU_NOTICES):
+            yield f"{short}-{version}", notice.format(short=short, title=title, version=version)
+    for short, version in product(_CC_LICENSES, _CC_VERSIONS):
+        name = f"CC-{short}-{version}"
+        yield name, f"[CC {short} {version}]"
+        yield name, f"[creativecommons.org/licenses/{short}/{version}]"
+        for conditions in product(*map(_CC_CONDITIONS.get, short.split("-"))):
+            yield name, f"[Creative Commons {'-'.join(conditions)} {version}]"
+
+
+_NOTICES = tuple(dict.fromkeys(_notices()))
+_IDENTIFIERS = sorted({name for name, _ in _NOTICES} - {"All-Rights-Reserved"})
+
+TEMPLATES = (*_NOTICES, *((name, f"[SPDX-License-Identifier: {name}]") for name in _IDENTIFIERS))

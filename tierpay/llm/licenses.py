@@ -11,6 +11,7 @@ holds, so a scan shuffles nothing.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -29,6 +30,17 @@ _ROWS_PER_BAND = 2
 _STRETCH = 1.25
 _MATCHES = "array<struct<license: string, containment: double, start_word: long, end_word: long>>"
 
+# Spellings that are made one: "licence", and "v3", "v. 3.0" or "Version 3". A number like 2.1
+# becomes a single word, so that it can't pass for 2.
+_RESPELLINGS = (
+    ("licence", "license"),
+    (r"(gpl|\b)v(?:er|ersion)?\.?[\s\pZ#*/;%-]*(\d)", r"\1 \2"),
+    (r"(\d)\.0\b", r"\1"),
+    (r"(\d)\.(\d)", r"\1p\2"),
+)
+_TAG = "spdx-license-identifier:"
+_TAGGED = re.compile(rf"{_TAG}([\s(]*[\w.+-]+(?:[ )]+(?:or|and|with)[ (]+[\w.+-]+)*)")
+
 
 class Match(NamedTuple):
     license: str
@@ -50,6 +62,7 @@ class Match(NamedTuple):
 class _Template(NamedTuple):
     license: str
     shingles: np.ndarray
+    required: frozenset[int]
     needed: int
     reach: int
 
@@ -67,12 +80,15 @@ def scan_licenses(
 
     ``templates`` are pairs of a license and a wording of at least ``width`` words. One matches
     where a stretch of text holds the share ``containment`` of its shingles, whatever the case and
-    punctuation. Such a stretch is missed with at most ``miss_probability``. A template reports its
-    best stretch, the first of equals, unless that lies mostly within a better match.
-
-    A match has a ``license``, its ``containment``, a ``start_word`` and an excluded ``end_word``.
-    Null and empty texts have none. Rows are independent of each other, and columns named like the
-    added ones are replaced.
+    punctuation, and all those of its parts in square brackets. These carry name and version, so a
+    relative of a known license is never taken for it. Such a stretch is missed with at most
+    ``miss_probability``. A template reports its best stretch, the first of equals, unless that lies
+    mostly within a better match.
+
+    A match has a ``license``, its ``containment``, a ``start_word`` and an excluded ``end_word``,
+    with a version or a tagged identifier counted as one word. Null and empty texts have none, and a
+    text must fit in a task. Rows are independent of each other, an empty table stays empty, and
+    columns named like the added ones are replaced.
     """
     scanner = Scanner(templates, containment, width, miss_probability)
     scanned = docs.withColumn("license_matches", map_texts(scanner.scan, _MATCHES, text_column))
@@ -102,7 +118,8 @@ class Scanner:
             distinct, reach = np.unique(shingles), math.ceil(_STRETCH * len(shingles))
             needed = math.ceil(round(containment * len(distinct), 9))
             stride = 1 << (reach - 1).bit_length()
-            by_stride[stride].append(_Template(name, distinct, needed, reach))
+            required = frozenset(shingles[_in_brackets(wording, width)].tolist())
+            by_stride[stride].append(_Template(name, distinct, required, needed, reach))
         self._indexes = [_BandIndex(group, stride, risk) for stride, group in by_stride.items()]
         self._known = np.concatenate([index.known for index in self._indexes])
 
@@ -123,11 +140,12 @@ class Scanner:
     def _verify(
         self, template: _Template, shingles: np.ndarray, places: np.ndarray
     ) -> Match | None:
-        """The stretch of a window that holds most of the template's shingles, if that is enough."""
+        """The stretch of a window with the required shingles and most others, if that is enough."""
         wanted = np.isin(shingles, template.shingles)
         shingles, places = shingles[wanted].tolist(), places[wanted] & 0xFFFFFFFF
         ends = np.searchsorted(places, places + template.reach)
-        held = [len(set(shingles[start:end])) for start, end in enumerate(ends)]
+        stretches = (set(shingles[start:end]) for start, end in enumerate(ends))
+        held = [len(own) if own >= template.required else 0 for own in stretches]
         if (most := max(held, default=0)) < template.needed:
             return None
         start = held.index(most)
@@ -173,12 +191,37 @@ class _BandIndex:
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """All shingles, and their places: the text in the high 32 bits and the word in the low ones."""
-    words = plain_words(texts)
+    words = plain_words(_respelt(texts))
     left = items_left(words.counts)
     places = words.owners << 32 | words.counts[words.owners] - left
     return run_hashes(words.hashes(), left, width)[left >= width], places[left >= width]
 
 
+def _respelt(texts: pa.Array) -> pa.Array:
+    texts = pc.utf8_lower(texts)
+    tagged = pc.match_substring_regex(texts, _TAG)
+    expanded = [_TAGGED.sub(_one_tag_each, text) for text in texts.filter(tagged).to_pylist()]
+    texts = pc.replace_with_mask(texts, tagged, pa.array(expanded, texts.type))
+    for pattern, spelling in _RESPELLINGS:
+        texts = pc.replace_substring_regex(texts, pattern, spelling)
+    return texts
+
+
+def _one_tag_each(tag: re.Match) -> str:
+    """A tag for each license of an expression such as ``MIT OR GPL-2.0+``, with it as one word."""
+    identifiers = re.findall(r"[^\s()]+", tag[1])[::2]
+    return " ".join(_TAG + re.sub(r"-only|-or-later|\W", "", name) for name in identifiers)
+
+
+def _in_brackets(wording: str, width: int) -> np.ndarray:
+    """Which shingles lie within a bracketed part, or hold the whole of a part that is shorter."""
+    bounds = np.cumsum(plain_words(_respelt(pa.array(re.split(r"[\[\]]", wording)))).counts)
+    starts, ends = bounds[:-1:2, None], bounds[1::2, None]
+    places = np.arange(bounds[-1] - width + 1)
+    overlaps = np.minimum(places + width, ends) - np.maximum(places, starts)
+    return (overlaps >= np.minimum(width, ends - starts)).any(axis=0)
+
+
 def _unshadowed(matches: Iterable[Match]) -> list[Match]:
     kept: list[Match] = []
     for match in sorted(matches, key=Match.precedence):
