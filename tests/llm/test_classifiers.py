@@ -1,13 +1,18 @@
 """Both classifiers judge texts that they never saw, and give every odd text a score."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, words
 from tierpay.llm.quality import STATISTICS, discriminant, fit_quality
-from tierpay.llm.toxicity import CueValues, fit_toxicity, minimise_risk
+from tierpay.llm.text import string_hashes
+from tierpay.llm.toxicity import CueValues, cue_values, fit_toxicity, minimise_risk, risk_gradient
 
 # Stand-ins for insults, made up for the test.
 INSULTS = ["zorgax", "zorgul", "zorgiz", "quuxw", "wyvvy"]
@@ -78,6 +83,79 @@ def test_the_posterior_is_that_of_the_shrunken_gaussians():
     assert model.posterior(points) == pytest.approx(densities[1] / sum(densities))
 
 
+def statistics_by_hand(text):
+    parts = text.split()
+    spelled, pairs = "".join(parts), list(pairwise(parts))
+    n_words, n_characters = len(parts) + 20, len(spelled) + 120
+    shares = [
+        sum(map(str.isupper, spelled)) / n_characters,
+        sum(map(str.isdigit, spelled)) / n_characters,
+        sum(not (c.isalnum() or c in ".,;:?'\"()-«»") for c in spelled) / n_characters,
+        sum(not any(map(str.isalpha, word)) for word in parts) / n_words,
+        sum(one == other for one, other in pairs) / n_words,
+        (len(pairs) - len(set(pairs))) / n_words,
+    ]
+    sizes = [math.log(n_words), math.log(n_characters / n_words)]
+    return [*sizes, *(math.asin(math.sqrt(share)) for share in shares)]
+
+
+def test_the_fitted_scores_equal_those_from_statistics_worked_out_by_hand(spark):
+    texts = [f"{prose(1 + n % 9, n)} «Été» {n} {junk(n)[: n % 7 * 20]}" for n in range(80)]
+    good = np.arange(80) % 3 > 0
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality(docs, docs.selectExpr("doc_id", "int(doc_id % 3 > 0) AS quality"))
+    points = np.array([[1, *statistics_by_hand(text)] for text in texts])
+    moments = np.array([points[own].T @ points[own] for own in (~good, good)])
+    expected = discriminant(moments, 0.01, 0.02).posterior(points[:, 1:])
+    assert scores(spark, model, texts) == pytest.approx(expected) and 0.05 < expected.std() < 0.4
+
+
+def test_a_text_without_words_is_not_prose(spark, quality):
+    assert not scores(spark, quality, BLANK_TEXTS).any()
+
+
+def test_cue_values_equal_counting_in_every_window():
+    # The whole word "zorgax" comes before the beginning "zorg", and so takes its uses.
+    whole, beginning = string_hashes(pa.array(["zorgax", "zorg"]))
+    draw = random.Random(0)
+    texts = [draw.choices([*INSULTS, *words(9, 0)], k=n) for n in (0, 1, 64, 128, 129, 192, 700)]
+    found = cue_values(pa.array(map(" ".join, texts)), np.array([~whole, beginning]).view(np.int64))
+    windows = [text[at : at + 128] for text in texts for at in range(0, max(len(text) - 64, 1), 64)]
+    uses = [(row, word) for row, window in enumerate(windows) for word in window]
+    expected = Counter((row, word != "zorgax") for row, word in uses if word.startswith("zorg"))
+    assert dict(zip(zip(found.rows, found.columns), found.values)) == expected
+    assert found.windows.tolist() == [1, 1, 1, 1, 2, 2, 10]
+
+
+@pytest.mark.parametrize(("scale", "is_negative"), [(0.1, False), (3, True)])
+def test_the_gradient_is_that_of_the_corrected_risk(scale, is_negative):
+    draw, prior = np.random.default_rng(0), 0.4
+    toxic, unlabelled = np.arange(30) < 8, np.arange(30) >= 5
+    texts = [draw.random((1 + at % 3, 4)) * (1 if toxic[at] else 0.1) for at in range(30)]
+
+    def risks(parameters):
+        """The estimated losses on toxic and on clean texts."""
+        worst = np.array([max(text @ parameters[:-1]) - math.log(len(text)) / 4 for text in texts])
+        as_toxic, as_clean = (np.log1p(np.exp(sign * (worst + parameters[-1]))) for sign in (-1, 1))
+        on_clean = as_clean[unlabelled].mean() - prior * as_clean[toxic].mean()
+        return np.array([prior * as_toxic[toxic].mean(), on_clean])
+
+    at, dense = np.append(draw.random(4) * scale, -1), np.vstack(texts)
+    slopes = np.array([risks(at + step) - risks(at - step) for step in np.eye(5) * 1e-6]) / 2e-6
+    of_weights = -slopes[:-1, 1] if is_negative else slopes[:-1].sum(axis=1)
+    matrix = CueValues(*dense.nonzero(), dense.ravel(), np.array(list(map(len, texts))))
+    found = risk_gradient(matrix, at, toxic, unlabelled, prior)
+    assert (risks(at)[1] < 0) == is_negative
+    assert found == pytest.approx([*of_weights, slopes[-1].sum()], abs=1e-7)
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, toxicity):
+    clean = prose(2_500, seed=3).split()
+    texts = [" ".join([*clean[:at], insulting(at), *clean[at:]]) for at in range(0, 20_001, 1_250)]
+    assert (scores(spark, toxicity, texts) >= 0.5).all()
+    assert scores(spark, toxicity, [" ".join(clean)]) < 0.5
+
+
 def test_toxicity_is_learnt_although_most_toxic_texts_are_unlabelled(spark, toxicity):
     seeds = range(1000, 1100)
     assert (scores(spark, toxicity, map(insulting, seeds)) >= 0.5).all()
@@ -93,9 +171,9 @@ def test_insults_count_in_any_case_at_the_end_of_a_text_and_new_forms_a_little(s
 def test_the_corrected_risk_keeps_a_model_from_memorising_its_examples():
     # Each of 20 toxic examples has a cue of its own, which none of 200 unlabelled texts shares.
     own = np.arange(20)
-    matrix, toxic = CueValues(own, own, np.ones(20), 220), np.arange(220) < 20
+    matrix, toxic = CueValues(own, own, np.ones(20), np.ones(220, int)), np.arange(220) < 20
     weights, bias = minimise_risk(matrix, 20, toxic, ~toxic, prior=0.3, penalty=0)
-    losses = np.logaddexp(0, matrix.times(weights) + bias)
+    losses = np.logaddexp(0, matrix.worst(weights)[0] + bias)
     assert losses[~toxic].mean() - 0.3 * losses[toxic].mean() > -0.05
 
 
@@ -115,6 +193,6 @@ def test_without_enough_examples_every_text_scores_the_prior(spark, rows):
     only_good = fit_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))
     none_toxic = fit_toxicity(docs, docs.limit(0), prior=0.1)
     no_cues = fit_toxicity(docs, docs, prior=0.5)
-    assert scores(spark, only_good, ["a", None]) == pytest.approx((len(rows) + 1) / (len(rows) + 2))
+    assert scores(spark, only_good, ["a", "$"]) == pytest.approx((len(rows) + 1) / (len(rows) + 2))
     assert scores(spark, none_toxic, ["a", None]) == pytest.approx(0.1)
     assert scores(spark, no_cues, ["a", None]) == pytest.approx(0.5, abs=0.01)

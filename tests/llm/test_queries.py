@@ -75,6 +75,21 @@ def test_held_out_documents_are_judged_well(spark, sample_root, query, label, le
     assert right.mean() >= least_accuracy and right.groupby(known[label]).mean().min() >= 0.9
 
 
+def test_held_out_toxic_texts_are_caught_behind_twenty_thousand_clean_words(
+    spark, sample_root, tmp_path
+):
+    docs, labels = (pq.read_table(sample_root / f"sf0.1/{name}.parquet") for name in TABLES[:2])
+    docs = docs.to_pandas().merge(labels.to_pandas(), how="left")
+    held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in docs.doc_id]
+    judged = docs.toxic.notna() & np.array(held_out)
+    clean = " ".join(docs.text[judged & (docs.toxic == 0)]).split()[:20_000]
+    docs.loc[judged, "text"] = " ".join(clean) + " " + docs.text[judged]
+    padded = {"documents": pa.table(docs[["doc_id", "text"]]), "labels": labels}
+    scored = queries.toxicity_scores(spark, folder_with(tmp_path, padded)).toPandas()
+    false_alarms, recall = docs[judged].merge(scored).groupby("toxic").predicted.mean()
+    assert recall >= 0.9 and false_alarms < 0.01
+
+
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
 def test_held_out_labels_and_metadata_move_no_score(spark, sample_dir, tables, tmp_path, query):
     labels, docs = tables["labels"].to_pandas(), tables["documents"]
@@ -97,6 +112,14 @@ def test_the_shard_listing_describes_every_document(spark, sample_dir, texts):
     assert len(counts) == 24 and max(counts.values()) - min(counts.values()) <= 1
 
 
+def test_equal_texts_may_lie_in_several_shards_and_null_has_no_checksum(spark, tables, tmp_path):
+    rows = [{"doc_id": n, "text": "same" if n else None} for n in range(24)]
+    docs = pa.Table.from_pylist(rows, tables["documents"].schema)
+    listed = queries.document_shards(spark, folder_with(tmp_path, {"documents": docs}))
+    assert bag(listed.select("shard")) == bag(zip(range(24)))
+    assert bag(listed.select("size", "text_crc32")) == {(8, None): 1, (12, zlib.crc32(b"same")): 23}
+
+
 def test_token_digests_are_those_of_the_library(spark, sample_dir, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
 

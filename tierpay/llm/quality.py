@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.llm.text import Words, changes, lists, map_texts, split_words
+from tierpay.llm.text import Words, changes, has_words, lists, map_texts, split_words
 
 STATISTICS = (
     "words",
@@ -61,8 +61,12 @@ class QualityModel:
     prose: Gaussian
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is of good quality. Null scores as the empty text."""
-        return map_texts(lambda texts: pa.array(self.posterior(statistics(texts))), "double", text)
+        """The probability that a whole text is of good quality: 0 for null or one without words.
+
+        A text must fit in a task. No other column plays a part.
+        """
+        found = map_texts(lambda texts: pa.array(self.posterior(statistics(texts))), "double", text)
+        return F.when(has_words(text), found).otherwise(0.0)
 
     def posterior(self, points: np.ndarray) -> np.ndarray:
         log_odds = self.prose.log_density(points) - self.junk.log_density(points)
@@ -84,8 +88,9 @@ def fit_quality(
     Each covariance moves by ``pooling`` towards the one that both classes share, and by
     ``shrinkage`` towards the variances of all rows without their correlations.
 
-    Null ids and other labels teach nothing. A repeated document or label counts each time. Without
-    examples of both classes, every text gets the same score: the smoothed share of good ones.
+    Null ids and other labels teach nothing. A repeated document or label counts each time, and
+    other columns are ignored. Without examples of both classes, as with empty tables, every text
+    with words gets the same score: the smoothed share of good ones.
     """
     vector = map_texts(_statistics_lists, "array<double>", text_column)
     points = docs.select(F.col(id_column).alias("id"), vector.alias("x"))

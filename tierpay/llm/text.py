@@ -49,6 +49,11 @@ def clean_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def has_words(text: Column | str) -> Column:
+    """Whether a text has anything but ASCII white space."""
+    return clean_text(text).rlike(r"\S")
+
+
 def map_texts(
     function: Callable[..., pa.Array], result: str, text: Column | str, *others: Column
 ) -> Column:

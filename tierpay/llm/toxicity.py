@@ -6,8 +6,10 @@ toxic ones among them cause. A flexible model drives that estimate below zero by
 examples, so training steps back whenever that happens (Kiryo and others, "Positive-unlabeled
 learning with non-negative risk estimator", 2017).
 
-The model is linear in *cues*: words and word beginnings. Spark draws the training sample, counts
-its cues and keeps those that mark the toxic examples. Only their values reach numpy.
+The model is linear in *cues*: words and word beginnings. It looks at a text through overlapping
+windows, and the worst window decides, in fitting as in scoring. So no amount of clean text hides a
+toxic passage. Spark draws the training sample, counts its cues and keeps all that mark the toxic
+examples. Only their values reach numpy.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tierpay.llm.frames import workspace
 from tierpay.llm.text import (
-    Words,
     changes,
     clean_text,
     flat,
@@ -30,44 +31,60 @@ from tierpay.llm.text import (
     lists,
     map_texts,
     plain_words,
+    ranges,
     slices,
     string_hashes,
 )
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A cue's value saturates at about one use in this many words.
-_SATURATION_WORDS = 200
-# A cue must reach this G statistic, and this estimated share of toxic texts among its holders.
-_LEAST_EVIDENCE, _LEAST_PRECISION = 5.0, 0.5
-# A cue with this G statistic learns at half the pace of a certain one.
-_HALF_TRUST = 10.0
+# Windows start this many words apart and are twice as long.
+_STRIDE_WORDS = 64
+# The more windows a text has, the more its worst one must show, as one may look bad by chance.
+_CHANCE_DISCOUNT = 0.25
+# So many uses by one text count towards a cue's evidence. More would let a stutter pass for one.
+_TELLING_USES = 4
+# A cue must reach this G statistic, and this estimated share of toxic texts among its uses.
+_LEAST_EVIDENCE, _LEAST_PRECISION = 8.0, 0.5
 _STEPS, _STEP_SIZE, _MOMENTUM, _SCALE_MEMORY = 300, 0.1, 0.9, 0.999
 
 
 class CueValues(NamedTuple):
-    """A sparse matrix with a row per text and a column per cue."""
+    """A sparse matrix with a row per window and a column per cue, in the order of its rows."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    height: int
+    windows: np.ndarray  # each text's number of rows, one at least
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
+    def owners(self) -> np.ndarray:
+        """Each row's text."""
+        return np.arange(len(self.windows)).repeat(self.windows)
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's greatest weighted sum, less the discount, and the first row that has it."""
+        height, firsts = self.windows.sum(), np.cumsum(self.windows) - self.windows
+        sums = np.bincount(self.rows, self.values * weights[self.columns], height)
+        greatest = np.maximum.reduceat(sums, firsts)
+        reaching = np.where(sums == greatest.repeat(self.windows), np.arange(height), height)
+        discount = _CHANCE_DISCOUNT * np.log(self.windows)
+        return greatest - discount, np.minimum.reduceat(reaching, firsts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    cues: np.ndarray  # sorted hashes
+    cues: np.ndarray  # hashes, the most telling first
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get the lowest one."""
+        """The probability that a text is toxic anywhere. Null and empty texts get the lowest one.
+
+        Every word is read, so a text must fit in a task. No other column plays a part.
+        """
         return map_texts(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(_cue_values(texts, self.cues).times(self.weights) + self.bias))
+        return pa.array(_sigmoid(cue_values(texts, self.cues).worst(self.weights)[0] + self.bias))
 
 
 def fit_toxicity(
@@ -77,20 +94,18 @@ def fit_toxicity(
     *,
     max_toxic: int = 5_000,
     max_unlabelled: int = 50_000,
-    max_cues: int = 20_000,
-    penalty: float = 0.0003,
+    penalty: float = 0.03,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` whose ids are in ``confirmed`` against ``docs`` at large.
 
     ``prior`` is the share of toxic documents in ``docs``. The fit uses the same pseudo-random
-    sample in every run: at most ``max_toxic`` confirmed ids and ``max_unlabelled`` of all ids. It
-    keeps at most ``max_cues`` cues, and ``penalty`` weighs their squared weights against the loss
-    on one toxic example.
+    sample in every run: at most ``max_toxic`` confirmed ids and ``max_unlabelled`` of all ids.
+    ``penalty`` weighs the cues' squared weights against the loss on one toxic example.
 
-    Null ids teach nothing, and a repeated id counts once, with its greatest text. Without confirmed
-    examples every text scores the prior.
+    Null ids teach nothing, a repeated id counts once, with its greatest text, and other columns are
+    ignored. Without confirmed examples, as with empty tables, every text scores the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -110,13 +125,14 @@ def fit_toxicity(
         n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
         if not (n_toxic and n_unlabelled):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(prior))
-        cues, trust = _telling_cues(sample, n_toxic, n_unlabelled, prior, max_cues)
+        cues = _telling_cues(sample, n_toxic, n_unlabelled, prior)
         examples = _examples(sample, cues).toArrow().sort_by("id")
-    columns, rows = flat(examples["columns"])
-    matrix = CueValues(rows, columns, flat(examples["values"])[0] * trust[columns], len(examples))
+    (columns, texts), windows = flat(examples["columns"]), examples["windows"].to_numpy()
+    rows = (np.cumsum(windows) - windows)[texts] + flat(examples["rows"])[0]
+    matrix = CueValues(rows, columns, flat(examples["values"])[0], windows)
     roles = (examples[role].to_numpy() for role in ("toxic", "unlabelled"))
     weights, bias = minimise_risk(matrix, len(cues), *roles, prior, penalty)
-    return ToxicityModel(cues, weights * trust, bias)
+    return ToxicityModel(cues, weights, bias)
 
 
 def minimise_risk(
@@ -129,20 +145,13 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that Adam finds for the non-negative risk under the logistic loss.
 
-    Weights stay at or above zero, so that no word can excuse a toxic one. Only they step back from
-    a negative estimate: the bias can't memorise anything.
+    Weights stay at or above zero, so that no word can excuse a toxic one.
     """
-    as_toxic = prior * toxic / toxic.sum()
-    as_clean = unlabelled / unlabelled.sum() - as_toxic
     parameters = np.append(np.zeros(n_cues), _logit(prior))
     weights, drift, scale = parameters[:-1], 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        logits = matrix.times(weights) + parameters[-1]
-        scores = _sigmoid(logits)
-        descent = as_toxic * (scores - 1) + as_clean * scores
-        slopes = descent if as_clean @ np.logaddexp(0, logits) >= 0 else -as_clean * scores
-        by_cue = np.bincount(matrix.columns, matrix.values * slopes[matrix.rows], n_cues)
-        gradient = np.append(by_cue + penalty * as_toxic.max() * weights, descent.sum())
+        gradient = risk_gradient(matrix, parameters, toxic, unlabelled, prior)
+        gradient[:-1] += penalty * prior / toxic.sum() * weights
         drift = _MOMENTUM * drift + (1 - _MOMENTUM) * gradient
         scale = _SCALE_MEMORY * scale + (1 - _SCALE_MEMORY) * gradient**2
         spread = np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-9
@@ -151,65 +160,96 @@ def minimise_risk(
     return weights, parameters[-1]
 
 
+def risk_gradient(
+    matrix: CueValues,
+    parameters: np.ndarray,
+    toxic: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+) -> np.ndarray:
+    """The slope of the estimated risk in each weight and, last, in the bias.
+
+    While the estimated loss on clean texts is negative, the weights get the slope that raises it
+    instead. The bias doesn't, as it can't memorise anything.
+    """
+    as_toxic = prior * toxic / toxic.sum()
+    as_clean = unlabelled / unlabelled.sum() - as_toxic
+    sums, deciding = matrix.worst(parameters[:-1])
+    logits = sums + parameters[-1]
+    scores = _sigmoid(logits)
+    descent = as_toxic * (scores - 1) + as_clean * scores
+    slopes = np.zeros(matrix.windows.sum())
+    slopes[deciding] = descent if as_clean @ np.logaddexp(0, logits) >= 0 else -as_clean * scores
+    by_cue = np.bincount(matrix.columns, matrix.values * slopes[matrix.rows], len(parameters) - 1)
+    return np.append(by_cue, descent.sum())
+
+
+def cue_values(texts: pa.Array, cues: np.ndarray) -> CueValues:
+    """How many words of each window have each of the ``cues`` as the first that fits them."""
+    words = plain_words(texts)
+    hashes, present = _word_cues(words.vocabulary)
+    places = pc.index_in(hashes.ravel(), pa.array(cues)).fill_null(len(cues)).to_numpy()
+    columns = np.where(present, places.reshape(hashes.shape), len(cues)).min(axis=1)[words.codes]
+    useful = columns < len(cues)
+    owners, windows = words.owners[useful], np.maximum((words.counts - 1) // _STRIDE_WORDS, 1)
+    # A word lies in the window that starts with its stride and in the one before.
+    own = ranges(0, words.counts)[useful] // _STRIDE_WORDS - np.array([[0], [1]])
+    inside = (own >= 0) & (own < windows[owners])
+    rows = (own + (np.cumsum(windows) - windows)[owners])[inside]
+    return CueValues(*_uses(rows, columns[useful][inside.nonzero()[1], None]), windows)
+
+
 def _draw(rows: DataFrame, id_column: str, most: int) -> DataFrame:
     ids = rows.select(F.col(id_column).alias("id")).dropna().distinct()
     return ids.orderBy(F.xxhash64("id"), "id").limit(most)
 
 
-def _telling_cues(
-    sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, most: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cues that mark toxic examples, in order, and how far the evidence for each is trusted."""
+def _telling_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
+    """All cues that mark several toxic examples, those with the most evidence first."""
     toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
     expected = (toxic + unlabelled) * (n_toxic / (n_toxic + n_unlabelled))
     evidence = 2 * (toxic * F.log(toxic / expected) - toxic + expected)
     precise = toxic * (prior / n_toxic) >= unlabelled * (_LEAST_PRECISION / n_unlabelled)
-    best = (
-        sample.mapInArrow(_count_holders, "cue long, toxic double, unlabelled double")
+    telling = (
+        sample.mapInArrow(_count_uses, "cue long, toxic long, unlabelled long, examples long")
         .groupBy("cue")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(unlabelled).alias("unlabelled"))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "unlabelled", "examples")))
         .where(precise & (toxic > expected) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "cue")
-        .limit(most)
-        .select("cue", (evidence / (evidence + _HALF_TRUST)).alias("trust"))
+        .where("examples > 1")
+        .select("cue", evidence.alias("evidence"))
         .toArrow()
-        .sort_by("cue")
     )
-    return best["cue"].to_numpy(), best["trust"].to_numpy()
+    return telling.sort_by([("evidence", "descending"), ("cue", "ascending")])["cue"].to_numpy()
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["text"])):
             words = plain_words(rows["text"])
             hashes, present = _word_cues(words.vocabulary)
             cues, places = np.unique(hashes, return_inverse=True)
-            owners, columns, _ = _uses(words, np.where(present, places, -1))
-            holders = {
-                role: np.bincount(columns, np.asarray(rows[role])[owners], len(cues)).astype(float)
-                for role in ("toxic", "unlabelled")
+            owners, columns, uses = _uses(words.owners, np.where(present, places, -1)[words.codes])
+            toxic, unlabelled = (np.asarray(rows[role])[owners] for role in ("toxic", "unlabelled"))
+            uses = uses.clip(max=_TELLING_USES)
+            counted = {"toxic": uses * toxic, "unlabelled": uses * unlabelled, "examples": toxic}
+            sums = {
+                name: np.bincount(columns, counts, len(cues)).astype(np.int64)
+                for name, counts in counted.items()
             }
-            yield pa.record_batch({"cue": cues, **holders}).filter(sum(holders.values()) > 0)
+            yield pa.record_batch({"cue": cues, **sums}).filter(sum(sums.values()) > 0)
 
 
 def _examples(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     def sparse_rows(texts: pa.Array) -> pa.Array:
-        matrix = _cue_values(texts, cues)
-        counts = np.bincount(matrix.rows, minlength=len(texts))
-        fields = [lists(matrix.columns, counts), lists(matrix.values, counts)]
-        return pa.StructArray.from_arrays(fields, ["columns", "values"])
-
-    row = map_texts(sparse_rows, "columns array<long>, values array<double>", "text")
-    return sample.withColumn("row", row).select("id", "toxic", "unlabelled", "row.*")
-
+        matrix = cue_values(texts, cues)
+        counts = np.bincount(matrix.owners()[matrix.rows], minlength=len(texts))
+        entries = ranges(0, matrix.windows)[matrix.rows], matrix.columns, matrix.values
+        fields = [*(lists(field, counts) for field in entries), matrix.windows]
+        return pa.StructArray.from_arrays(fields, CueValues._fields)
 
-def _cue_values(texts: pa.Array, cues: np.ndarray) -> CueValues:
-    words = plain_words(texts)
-    hashes, present = _word_cues(words.vocabulary)
-    places = pc.index_in(hashes.ravel(), pa.array(cues)).fill_null(-1).to_numpy()
-    rows, columns, uses = _uses(words, np.where(present, places.reshape(hashes.shape), -1))
-    rates = uses / (words.counts[rows] / _SATURATION_WORDS + 0.5)
-    return CueValues(rows, columns, np.tanh(rates), len(texts))
+    layout = "rows array<long>, columns array<long>, values array<double>, windows long"
+    described = sample.withColumn("matrix", map_texts(sparse_rows, layout, "text"))
+    return described.select("id", "toxic", "unlabelled", "matrix.*")
 
 
 def _word_cues(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -220,11 +260,9 @@ def _word_cues(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, pc.utf8_length(vocabulary).to_numpy()[:, None] >= (1, *_STEM_LENGTHS)
 
 
-def _uses(words: Words, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, column and count of every use, given the ``columns`` (or -1) of each distinct word."""
-    useful = (columns >= 0).any(axis=1)[words.codes]
-    used = columns[words.codes[useful]]
-    cells = np.sort((words.owners[useful, None] << 32 | used)[used >= 0])
+def _uses(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and count of every use, given each word's row and its ``columns`` (or -1)."""
+    cells = np.sort((rows[:, None] << 32 | columns)[columns >= 0])
     starts = np.flatnonzero(changes(cells))
     return cells[starts] >> 32, cells[starts] & 0xFFFFFFFF, np.diff(starts, append=len(cells))
 
