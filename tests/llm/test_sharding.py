@@ -47,6 +47,30 @@ def test_files_follow_the_curve_and_a_filter_on_either_skewed_dimension_skips_mo
         write_shards(sharded, str(tmp_path / "shards"))
 
 
+def test_places_equal_quantising_sorting_and_cutting_by_hand(spark):
+    draw = random.Random(1)
+    rows = [
+        (n, draw.choice([None, 0, 0, draw.randrange(99)]), draw.choice([None, *"aaaabcdefgh"]))
+        for n in range(500)
+    ]
+
+    def cells(values):
+        known = sorted(value for value in values if value is not None)
+        cuts = [known[math.ceil(eighth * len(known) / 8) - 1] for eighth in range(1, 8)]
+        return [0 if value is None else sum(cut < value for cut in cuts) for value in values]
+
+    ids, *dimensions = zip(*rows)
+    in_order = sorted(zip(hilbert_index(np.array(list(map(cells, dimensions))), 3), ids))
+    filled, expected = Counter(), []
+    for rank, (index, doc_id) in enumerate(in_order):
+        shard = rank * 7 // len(rows)
+        expected.append((doc_id, index, shard, filled[shard]))
+        filled[shard] += 1
+    table = spark.createDataFrame(rows, "doc_id long, size int, host string")
+    sharded = hilbert_shards(table, ["size", "host"], 7, bits=3)
+    assert bag(sharded.drop("size", "host")) == bag(expected)
+
+
 def test_nulls_ties_and_repeated_rows_each_get_a_slot_over_many_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -5,8 +5,8 @@ described by its last token: the one token that ends there and that no merge wou
 token before it. A depth-first walk of the trie finds that token once per node, however many words
 share the prefix, and reads each word's encoding off the path.
 
-Each task encodes its own texts, so nothing is shuffled. The ``tokenizers`` library only normalises
-and splits text, as the vocabulary file prescribes; its encoder is not used.
+Each task encodes its own texts, so nothing is shuffled. The ``tokenizers`` library normalises and
+splits text and decodes ids, as the vocabulary file prescribes; its encoder is not used.
 """
 
 import json
@@ -249,8 +249,9 @@ def encode_documents(
     """Add each whole text's ``n_tokens`` and ``token_ids``, and on request their ``decoded`` text.
 
     The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers. A
-    null text is encoded as the empty one, to no tokens. Rows are independent of each other, and
-    columns named like the added ones are replaced.
+    null text is encoded as the empty one, to no tokens. A text must fit in a task. Rows are
+    independent of each other, an empty table stays empty, and columns named like the added ones are
+    replaced.
     """
     fields = {"n_tokens": "long", "token_ids": "binary" if packed else "array<int>"}
     fields |= {"decoded": "string"} if round_trip else {}

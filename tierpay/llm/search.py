@@ -38,7 +38,7 @@ def top_k(
 
     Rows with a null id, a null vector, or a null or non-finite weight take no part. A repeated
     candidate takes a rank each time. A repeated query is answered once, and different queries under
-    one id are each answered. Other columns are ignored.
+    one id are each answered. Other columns are ignored. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

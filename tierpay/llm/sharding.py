@@ -33,6 +33,7 @@ def hilbert_shards(
     cut into ``2 ** bits`` ranks, with null in the lowest. The rows are shuffled once. Those of one
     cell are ordered by ``tie_breakers``, which also spreads a crowded cell over many tasks.
 
+    Only the dimensions and tie breakers place a row, so equal texts may lie in different shards.
     Repeated rows each get a slot, an empty table stays empty, and columns named like the three
     added ones are replaced.
     """

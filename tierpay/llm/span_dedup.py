@@ -58,7 +58,8 @@ def remove_repeated_spans(
     All rows and columns are returned, with the text shortened, and with ``removed_sentences``,
     ``removed_words`` and ``removed_spans`` (character ranges of the original text, end excluded),
     which replace columns of those names. Null and empty texts stay as they are. Null ids come last.
-    Rows with equal ids tie, so none of them takes anything from another.
+    Rows with equal ids tie, so none of them takes anything from another. A text is read whole, so
+    it must fit in a task, and an empty table stays empty.
     """
     if span_sentences < 1:
         raise ValueError("a span needs at least one sentence")
