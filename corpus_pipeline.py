@@ -2,45 +2,59 @@
 
 Every stage takes the documents that the one before it kept. All but the last return the columns
 that they were given. ``sf_dir`` is the folder with ``documents.parquet`` and ``labels.parquet``.
-An empty table stays empty through all stages.
+The documents need ``doc_id``, ``text`` and ``source``. An empty table stays empty through all
+stages, and a text of any length is processed whole, so it must fit in a task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierpay.llm.bpe import Codec, encode_documents
-from tierpay.llm.frames import settle
+from tierpay.llm.frames import settle, spare_name
 from tierpay.llm.jaccard import JaccardJoin
 from tierpay.llm.mixing import mix_sources, repeat_copies
 from tierpay.llm.queries import QUALITY_CUTOFF, TOKENIZER, quality_model, read_table, source_weights
 from tierpay.llm.span_dedup import remove_repeated_spans
+from tierpay.llm.text import has_words
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the quality classifier accepts. Null is judged as the empty text."""
+    """Keep the rows that the quality classifier accepts. Those without words go.
+
+    Each row is judged by itself, so repeated rows stay or go together.
+    """
     return docs.where(quality_model(docs, sf_dir).score("text") >= QUALITY_CUTOFF)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per group at 80% similarity of five-word shingles, and rows without words."""
+    """Keep one row per group at 80% similarity of five-word shingles, and rows without words.
+
+    The least id stays, and a null one comes last. Of repeated rows with words, one stays; different
+    texts under one id are told apart by their hash.
+    """
     return JaccardJoin(threshold=0.8, width=5).deduplicate(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that came before and update ``n_chars``. A row that loses every word goes.
 
-    Other rows, those with a null or empty text included, stay as they are.
+    Other rows, those with a null or empty text included, stay as they are. Rows with equal ids tie,
+    so repeated rows take nothing from each other.
     """
     cut = remove_repeated_spans(_wrapped(docs, "doc_id", "text"))
     shortened = F.col("removed_words") > 0
-    n_chars = F.when(shortened, F.length("text")).otherwise(F.col("others.n_chars"))
-    left = cut.where(~shortened | F.col("text").rlike(r"\S"))
-    counted = left.withColumn("others", F.col("others").withField("n_chars", n_chars))
-    return _unwrapped(counted, docs)
+    left = cut.where(~shortened | has_words("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(shortened, F.length("text")).otherwise(F.col("others.n_chars"))
+        left = left.withColumn("others", F.col("others").withField("n_chars", n_chars))
+    return _unwrapped(left, docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows until each source has its weight. Rows without words go."""
+    """Leave out or repeat rows until each source has its weight. Rows without words go.
+
+    Repeated rows draw one lot, so each of them is taken equally often.
+    """
     mixed = mix_sources(_wrapped(docs, "doc_id", "text", "source"), source_weights(docs))
     return _unwrapped(repeat_copies(mixed), docs)
 
@@ -71,7 +85,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The needed columns, with the ``others`` in a struct where no operator can replace them."""
-    return docs.select(*needed, F.struct("*").dropFields(*needed).alias("others"))
+    # A struct can't be empty, so it has a field to spare.
+    others = F.struct("*", F.lit(0).alias(spare_name("filler"))).dropFields(*needed)
+    return docs.select(*needed, others.alias("others"))
 
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:

@@ -51,10 +51,19 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     docs = documents(spark, [*blank, *worded, (502, PASSAGE, None)])
     ids = {name: bag(stage(spark, docs, folder).select("doc_id")) for name, stage in STAGES.items()}
     everything = {(500,): 3, (None,): 1, (501,): 2, (502,): 1}
-    assert ids["quality"] == ids["tokens"] == everything
+    assert ids["tokens"] == everything
     assert ids["near_duplicates"] == {(500,): 3, (None,): 1, (501,): 1}
     assert ids["repeated_passages"] == {(500,): 3, (None,): 1, (501,): 2}
-    assert ids["mixing"] == {(None,): 1, (501,): 2, (502,): 1}
+    assert ids["quality"] == ids["mixing"] == {(None,): 1, (501,): 2, (502,): 1}
+
+
+def test_the_three_needed_columns_are_enough(spark, tmp_path):
+    folder = stored(spark, tmp_path, [])
+    docs = documents(spark, QUOTING).select("doc_id", "text", "source")
+    for stage in STAGES.values():
+        assert docs.columns == ["doc_id", "text", "source"]
+        docs = settle(stage(spark, docs, folder))
+    assert bag(docs.select("doc_id")) == bag([(400,), (401,)])
 
 
 def test_the_whole_run_on_an_empty_table_gives_no_rows(spark, tmp_path):
