@@ -8,12 +8,13 @@ import pytest
 
 from tests.compare import bag
 from tests.llm.corpus import groups_of, with_clashing
+from tierpay.llm import embedding_dedup
 from tierpay.llm.embedding_dedup import (
     error_bounds,
     estimate_cosines,
     near_duplicate_vectors,
     quantise,
-    rotate,
+    random_rotation,
 )
 
 
@@ -36,7 +37,7 @@ def test_estimates_are_unbiased_and_fall_short_no_more_often_than_the_bound_says
     pair[0, 0], pair[1, :2] = 1, (0.6, 0.8)
     estimates, short = [], 0
     for seed in range(600):
-        rotated = rotate(pair, seed)
+        rotated = pair @ random_rotation(64, seed)
         codes, factors = quantise(rotated[:1])
         estimates.append(estimate_cosines(codes, factors, rotated[1:]).item())
         short += estimates[-1] < 0.6 - error_bounds(factors, 64, 0.6, 0.05).item()
@@ -45,8 +46,12 @@ def test_estimates_are_unbiased_and_fall_short_no_more_often_than_the_bound_says
     assert 0 < short <= 0.05 * 600
 
 
-@pytest.mark.parametrize("block_rows", [100, 10], ids=["tiles", "cells, then tiles"])
-def test_links_equal_brute_force_around_the_threshold_and_in_a_hot_group(spark, block_rows):
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"block_rows": 100}, {"block_rows": 10, "planes": 6}],
+    ids=["one tile", "tiles", "cells, then tiles"],
+)
+def test_links_equal_brute_force_around_the_threshold_and_in_a_hot_group(spark, options):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(200, 32))[[*range(200), *range(200), *[0] * 30]]
     turns = np.linspace(0, 3, 20)[:, None]
@@ -54,12 +59,32 @@ def test_links_equal_brute_force_around_the_threshold_and_in_a_hot_group(spark,
     points = np.vstack([centres + draw.normal(size=centres.shape) * 0.14, chain, chain[[3] * 50]])
     labels = (np.arange(len(points)) % 200 > 180).astype(int)
     table = embeddings(spark, list(zip(range(len(points)), points.tolist(), labels.tolist())))
-    found = near_duplicate_vectors(table, label_column="label", block_rows=block_rows)
+    found = near_duplicate_vectors(table, label_column="label", **options)
     expected = by_brute_force(points, labels)
     assert bag(found) == bag(expected)
     assert 100 < sum(row[1] > 0 for row in expected) < 400
 
 
+def test_only_doubtful_vectors_are_fetched_and_near_copies_yield_no_pairs(spark, monkeypatch):
+    draw, fetch, seen = np.random.default_rng(4), embedding_dedup._whole_vectors, []
+    near_copies = draw.normal(size=64) + draw.normal(size=(3_000, 64)) * 0.02
+    points = np.vstack([near_copies, draw.normal(size=(6_000, 64))])
+
+    def watched(rows, nodes, seats, keep):
+        seen.extend([seats.count(), fetch(rows, nodes, seats, keep).count()])
+        return fetch(rows, nodes, seats, keep)
+
+    monkeypatch.setattr(embedding_dedup, "_whole_vectors", watched)
+    table = embeddings(spark, [(at, point, 1) for at, point in enumerate(points.tolist())])
+    found = near_duplicate_vectors(table, block_rows=5_000)
+    assert seen == [2 * 3_000, 3_000]
+    assert bag(found.select("n_links", "kept")) == {
+        (2_999, True): 1,
+        (2_999, False): 2_999,
+        (0, True): 6_000,
+    }
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(10 + at, vector, 1) for at, vector in enumerate(unusable * 2)]

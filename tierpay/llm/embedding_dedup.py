@@ -6,15 +6,15 @@ the code, divided by that factor, estimates their cosine without bias and with a
 and Long, "RaBitQ", 2024). Only a pair whose confidence bound reaches the threshold is recomputed
 in double precision, and only the recomputed cosine makes a link.
 
-Equal vectors are folded into one first. The others are compared in tiles of bounded size, which
-return link counts and a spanning forest instead of pairs. A label so large that its tiles would
-cost more is first cut into cells by random hyperplanes, several times over, which takes the work
-from quadratic to nearly linear.
+Equal vectors are folded into one first. The others meet in *tiles* of bounded size, twice. The
+first pass sees only codes and one byte per component, and names the vectors that have a doubtful
+partner. The second fetches those alone, and returns link counts and a spanning forest. Neither
+pass emits pairs.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.llm.components import local_roots, name_components
-from tierpay.llm.frames import Keep, blocks_needed, each_block, settle, workspace
-from tierpay.llm.text import lists
+from tierpay.llm.frames import Keep, blocks_needed, each_block, join_groups, settle, workspace
+from tierpay.llm.text import matrix, row_lists
 from tierpay.operators.clusters import connected_components
-from tierpay.operators.joins import broadcast_if_small
+from tierpay.operators.joins import broadcast_if_small, join_with_nulls
 
-_CODES = (
-    "node long, copies long, label long, vector array<double>,"
-    " code array<tinyint>, factor double, cells array<long>"
-)
-_NUMBERS_AT_ONCE = 1 << 20
+_CODED = "code array<tinyint>, factor float, levels array<tinyint>, step float, cells array<int>"
+_TILE = ["cut", "cell", "low", "high"]
+_SEAT = "cut int, cell long, low int, high int, block int, node long"
+_LEVELS = 126
+_PAIRS_AT_ONCE = 1 << 22
 
 
 def near_duplicate_vectors(
@@ -40,7 +40,8 @@ def near_duplicate_vectors(
     threshold: float = 0.98,
     *,
     miss_probability: float = 1e-9,
-    block_rows: int = 4096,
+    block_rows: int = 32_768,
+    planes: int = 0,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -49,55 +50,55 @@ def near_duplicate_vectors(
     """Link vectors whose cosine is at least ``threshold``, and group what the links connect.
 
     Each input row yields its id, ``n_links`` (rows linked with it directly), ``component_id`` (the
-    least id of its group) and ``kept`` (its id is that one). No link is false. A true one is missed
-    with at most ``miss_probability`` by the codes, and as much again by the cells.
+    least id of its group) and ``kept`` (its id is that one). No link is false, and a true one is
+    missed with at most ``miss_probability``. A task holds up to twice ``block_rows`` vectors.
+
+    Every pair of a label reaches the codes, at any size, unless ``planes`` is given. A label is
+    then cut into cells by that many random hyperplanes, several times over, and only vectors that
+    share a cell meet. That saves much work on millions of vectors, and doubles the risk of a miss.
 
     Only vectors of equal length and, given a ``label_column``, of equal label are compared. A row
     links with nothing if its label is null, or if its vector is null, empty, zero or has a null or
     non-finite component. Repeated rows link with each other. A row with a null id links like any
-    other, but never names a group and is not kept. Other columns are ignored.
+    other, but never names a group and is not kept. Other columns are ignored, and an empty table
+    gives no rows.
     """
-    if not (0 < threshold < 1 and 0 < miss_probability < 1):
-        raise ValueError("threshold and miss_probability must lie between 0 and 1")
+    if not (0 < threshold < 1 and 0 < miss_probability < 1 and 0 <= planes < 32):
+        raise ValueError("threshold and miss_probability must be in (0, 1), and planes in [0, 32)")
     label = F.col(label_column) if label_column else F.lit(0)
-    rows = _keyed(vectors, F.col(id_column), F.col(vector_column).cast("array<double>"), label)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold, miss_probability, seed)
-
+    rows = _keyed(vectors, F.col(id_column), F.col(vector_column), label)
+    usable, matcher = rows.dropna(subset="key"), _Matcher(threshold, miss_probability, planes, seed)
     with workspace(vectors.sparkSession) as keep:
-        nodes = keep(
-            rows.dropna(subset="key")
-            .groupBy("key", "label", "vector")
-            .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-            .withColumn("node", F.monotonically_increasing_id())
+        nodes = keep(_distinct_codes(usable, matcher))
+        tiles = _tiles(nodes.select("node", "label", "coded.*"), block_rows, keep)
+        seats = keep(tiles.groupBy(_TILE).applyInArrow(lambda tile: matcher.doubtful(tile), _SEAT))
+        tiles = _whole_vectors(usable, nodes, seats, keep).join(broadcast_if_small(seats), "node")
+        found = keep(
+            tiles.groupBy(_TILE).applyInArrow(
+                lambda tile: matcher.links(tile), "node long, linked long, other long"
+            )
         )
-        cuts = broadcast_if_small(keep(_cuts(nodes, threshold, miss_probability, block_rows)))
-        codes = keep(nodes.join(cuts, "label").mapInArrow(partial(_encode, seed=seed), _CODES))
-        tiles = _tiles(codes, block_rows, keep).groupBy("cut", "cell", "low", "high")
-        found = keep(tiles.applyInArrow(compare, "node long, linked long, other long"))
         clusters = connected_components(found.select("node", "other"), keep)
         linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
         groups = settle(
             name_components(nodes, keep(clusters))
             .join(linked, "node", "left")
-            .selectExpr("key", "copies - 1 + coalesce(linked, 0) AS n_links", "component_id")
+            .withColumn("n_links", F.expr("copies - 1 + coalesce(linked, 0)"))
+            .select("key", "copies", "n_links", "component_id")
         )
-    component = F.coalesce("component_id", "id")
-    return rows.join(groups, "key", "left").select(
-        F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
+    grouped = join_groups(usable.select("id", "key"), groups, "key", "copies", vectors.count())
+    alone = rows.where("key IS NULL").selectExpr("id", "0L AS n_links", "id AS component_id")
+    return (
+        alone.union(grouped.select(alone.columns))
+        .withColumn("kept", F.expr("coalesce(id = component_id, false)"))
+        .withColumnRenamed("id", id_column)
     )
 
 
-def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
-    """The vectors at unit length, turned by the uniformly random rotation that ``seed`` picks."""
-    dimensions = vectors.shape[1]
+def random_rotation(dimensions: int, seed: int) -> np.ndarray:
+    """The uniformly random rotation that ``seed`` picks."""
     basis, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=[dimensions] * 2))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return units @ (basis * np.sign(triangle.diagonal()))
+    return basis * np.sign(triangle.diagonal())
 
 
 def quantise(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +119,101 @@ def error_bounds(factors: np.ndarray, dimensions: int, cosine: float, risk: floa
     return spread * math.sqrt(-2 * math.log(risk)) + dimensions * np.finfo(np.float32).eps
 
 
+@dataclass(frozen=True)
+class _Matcher:
+    """What the tasks do. Each draws the same rotation, once for each length of vector."""
+
+    threshold: float
+    risk: float
+    planes: int
+    seed: int
+    _draws: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict)
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each ``vector`` by its ``coded`` form."""
+        for batch in batches:
+            lengths = pc.list_value_length(batch["vector"]).to_numpy()
+            for rows in (batch.filter(lengths == length) for length in np.unique(lengths)):
+                coded = self._coded(_rescaled(rows["vector"])).to_struct_array()
+                yield rows.drop_columns(["vector"]).append_column("coded", coded)
+
+    def doubtful(self, tile: pa.Table) -> pa.Table:
+        """The seats of the nodes with a partner in the tile that the codes can't rule out."""
+        in_doubt = np.zeros(len(tile), bool)
+        for left, right, _ in self._doubtful_pairs(tile, tile):
+            in_doubt[left] = in_doubt[right] = True
+        return tile.select([*_TILE, "block", "node"]).filter(in_doubt)
+
+    def links(self, tile: pa.Table) -> pa.Table:
+        """For each linked node, the rows that it links with here, and one node of their group."""
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        vectors = _rescaled(tile["vector"])
+        norms = np.linalg.norm(vectors, axis=1)
+        linked, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right, doubtful in self._doubtful_pairs(tile, self._coded(vectors)):
+            cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+            close = doubtful & (cosines >= self.threshold)
+            linked[left] += np.einsum("ij,j->i", close, copies[right])
+            linked[right] += np.einsum("ij,i->j", close, copies[left])
+            one, other = (close & (roots[left, None] != roots[right])).nonzero()
+            roots = local_roots(len(tile), roots[left[one]], roots[right[other]])[roots]
+        return pa.table({"node": nodes, "linked": linked, "other": nodes[roots]}).filter(linked > 0)
+
+    def _coded(self, vectors: np.ndarray) -> pa.RecordBatch:
+        rotation, dither, normals = self._drawn(vectors.shape[1])
+        rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation
+        codes, factors = quantise(rotated)
+        # Rounding at random keeps the estimates unbiased.
+        steps = (np.abs(rotated).max(axis=1) / _LEVELS).astype(np.float32)
+        cells = (np.tensordot(rotated, normals, 1) > 0) @ (1 << np.arange(self.planes))
+        return pa.record_batch(
+            {
+                "code": row_lists(codes.view(np.int8)),
+                "factor": factors.astype(np.float32),
+                "levels": row_lists(np.floor(rotated / steps[:, None] + dither).astype(np.int8)),
+                "step": steps,
+                "cells": row_lists(cells.astype(np.int32)),
+            }
+        )
+
+    def _drawn(self, dimensions: int) -> tuple[np.ndarray, ...]:
+        """The rotation, the offsets for rounding, and the hyperplanes of each cut."""
+        if dimensions not in self._draws:
+            apart = 1 - (1 - math.acos(self.threshold) / math.pi) ** self.planes
+            cuts = math.ceil(math.log(self.risk, apart)) if self.planes else 1
+            draw = np.random.default_rng([self.seed, 1])
+            self._draws[dimensions] = (
+                random_rotation(dimensions, self.seed),
+                draw.random(dimensions),
+                draw.normal(size=(dimensions, cuts, self.planes)),
+            )
+        return self._draws[dimensions]
+
+    def _doubtful_pairs(
+        self, tile: pa.Table, coded: pa.Table | pa.RecordBatch
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, columns and a mask of the pairs that aren't ruled out and met in no earlier cut."""
+        cut, low, high = (tile[name][0].as_py() for name in ("cut", "low", "high"))
+        lefts, rights = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+        codes, levels = matrix(coded["code"]).view(np.uint8), matrix(coded["levels"])
+        factors, steps = coded["factor"].to_numpy(), coded["step"].to_numpy()
+        dimensions = levels.shape[1]
+        bounds = error_bounds(factors, dimensions, self.threshold, self.risk)
+        cutoffs = self.threshold - bounds - steps.max() * dimensions**0.5 / factors
+        targets, earlier_cells = levels[rights] * steps[rights, None], matrix(tile["cells"]).T[:cut]
+        stride = max(1, _PAIRS_AT_ONCE // max(1, len(rights)))
+        for start in range(0, len(lefts), stride):
+            left, skipped = lefts[start : start + stride], start if low == high else 0
+            estimates = estimate_cosines(codes[left], factors[left], targets[skipped:])
+            near, right = estimates >= cutoffs[left, None], rights[skipped:]
+            if low == high:
+                near[:, : len(left)] &= left[:, None] < left
+            left, right, near = _trimmed(left, right, near)
+            for cells in earlier_cells:
+                near &= cells[left, None] != cells[right]
+            yield _trimmed(left, right, near)
+
+
 def _keyed(vectors: DataFrame, row_id: Column, vector: Column, label: Column) -> DataFrame:
     """Rows with a 128-bit ``key`` that equal vectors of a label share. Unusable ones have none."""
     rows = vectors.select(row_id.alias("id"), vector.alias("vector"), label.alias("label"))
@@ -131,44 +227,21 @@ def _keyed(vectors: DataFrame, row_id: Column, vector: Column, label: Column) ->
     )
 
 
-def _cuts(nodes: DataFrame, threshold: float, risk: float, block_rows: int) -> DataFrame:
-    """How often to cut each label, and with how many hyperplanes at a time.
-
-    Tiles copy a vector once per block of its label and cuts once per cut, so the lesser is taken.
-    """
-    blocks = blocks_needed(F.count("*"), block_rows)
-    planes = F.ceil(F.log2(blocks))
-    together = F.pow(F.lit(1 - math.acos(threshold) / math.pi), planes)
-    cuts = F.ceil(math.log(risk) / F.log1p(-together))
-    return nodes.groupBy("label").agg(
-        F.when(cuts < blocks, cuts).otherwise(1).alias("cuts"),
-        F.when(cuts < blocks, planes).otherwise(0).alias("planes"),
+def _distinct_codes(rows: DataFrame, matcher: _Matcher) -> DataFrame:
+    """A ``node`` for each distinct vector of a label, ``coded``, with its number of ``copies``."""
+    layout = f"{rows.drop('vector').schema.toDDL()}, coded struct<{_CODED}>"
+    return (
+        rows.mapInArrow(matcher.encode, layout)
+        .groupBy("key", "label")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("id").alias("first_id"),
+            F.first("coded").alias("coded"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _encode(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        shapes = np.array([pc.list_value_length(batch["vector"]), batch["cuts"], batch["planes"]]).T
-        for shape in np.unique(shapes, axis=0):
-            rows = batch.filter((shapes == shape).all(axis=1))
-            vectors = _matrix(rows["vector"])
-            # Scaling by a power of two is exact, and keeps the squares finite and above zero.
-            vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-            rotated = rotate(vectors, seed)
-            codes, factors = quantise(rotated)
-            normals = np.random.default_rng([seed, 1]).normal(size=shape)
-            cells = (np.tensordot(rotated, normals, 1) > 0) @ (1 << np.arange(shape[2]))
-            yield pa.record_batch(
-                {
-                    **{name: rows[name] for name in ("node", "copies", "label")},
-                    "vector": _row_lists(vectors),
-                    "code": _row_lists(codes.view(np.int8)),
-                    "factor": factors,
-                    "cells": _row_lists(cells),
-                }
-            )
-
-
 def _tiles(codes: DataFrame, block_rows: int, keep: Keep) -> DataFrame:
     """Hash each cell into blocks, and copy a vector to every pair of blocks that has its own."""
     placed = codes.select("*", F.posexplode("cells").alias("cut", "cell"))
@@ -180,53 +253,26 @@ def _tiles(codes: DataFrame, block_rows: int, keep: Keep) -> DataFrame:
         .withColumn("block", F.pmod(F.hash("node"), "blocks"))
         .withColumn("partner", each_block(F.col("blocks")))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("label", "blocks", "partner")
     )
 
 
-def _links_in_tile(tile: pa.Table, threshold: float, risk: float, seed: int) -> pa.Table:
-    """For each linked node, the rows that it links with here and one node that stands for them."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors = _matrix(tile["vector"])
-    norms = np.linalg.norm(vectors, axis=1)
-    linked, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for left, right in _doubtful_pairs(tile, rotate(vectors, seed), threshold, risk):
-        products = np.einsum("ij,ij->i", vectors[left], vectors[right])
-        close = products / (norms[left] * norms[right]) >= threshold
-        left, right = left[close], right[close]
-        np.add.at(linked, left, copies[right])
-        np.add.at(linked, right, copies[left])
-        roots = local_roots(len(tile), roots[left], roots[right])[roots]
-    return pa.table({"node": nodes, "linked": linked, "other": nodes[roots]}).filter(linked > 0)
-
-
-def _doubtful_pairs(
-    tile: pa.Table, rotated: np.ndarray, threshold: float, risk: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs that the codes can't rule out and that no earlier cut had together."""
-    cut, low, high = (tile[name][0].as_py() for name in ("cut", "low", "high"))
-    lefts, rights = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    codes, factors = _matrix(tile["code"]).view(np.uint8), tile["factor"].to_numpy()
-    earlier_cells = _matrix(tile["cells"]).T[:cut]
-    dimensions, targets = rotated.shape[1], rotated[rights].astype(np.float32)
-    cutoffs = (threshold - error_bounds(factors, dimensions, threshold, risk)).astype(np.float32)
-    for rows in _batches(lefts, len(rights)):
-        near = estimate_cosines(codes[rows], factors[rows], targets) >= cutoffs[rows, None]
-        pairs = np.column_stack([side[at] for side, at in zip((rows, rights), near.nonzero())])
-        if low == high:
-            pairs = pairs[pairs[:, 0] < pairs[:, 1]]
-        for cells in earlier_cells:
-            pairs = pairs[cells[pairs[:, 0]] != cells[pairs[:, 1]]]
-        yield from (tuple(batch.T) for batch in _batches(pairs, dimensions))
-
-
-def _batches(rows: np.ndarray, numbers_per_row: int) -> Iterator[np.ndarray]:
-    step = max(1, _NUMBERS_AT_ONCE // max(1, numbers_per_row))
-    return (rows[start : start + step] for start in range(0, len(rows), step))
-
-
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
-
-
-def _row_lists(matrix: np.ndarray) -> pa.Array:
-    return lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+def _whole_vectors(rows: DataFrame, nodes: DataFrame, seats: DataFrame, keep: Keep) -> DataFrame:
+    """The ``vector`` of each node that has a seat, taken from its row with the least id."""
+    seated = nodes.join(broadcast_if_small(seats.select("node")), "node", "left_semi")
+    wanted = keep(seated.selectExpr("key", "first_id AS id", "node", "copies", "coded.cells"))
+    fetched = join_with_nulls(rows, broadcast_if_small(wanted), ["key", "id"])
+    return fetched.select("node", "copies", "cells", "vector").dropDuplicates(["node"])
+
+
+def _rescaled(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors as doubles, each scaled exactly so that its squares are finite and not all zero."""
+    vectors = matrix(column).astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _trimmed(
+    left: np.ndarray, right: np.ndarray, mask: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows, columns = mask.any(axis=1), mask.any(axis=0)
+    return left[rows], right[columns], mask[rows].compress(columns, axis=1)
