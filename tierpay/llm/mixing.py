@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierpay.llm.frames import Keep, settle, spare_name, workspace
+from tierpay.llm.text import has_words
 from tierpay.operators.joins import broadcast_if_small, stacked
 
 _LOT_BITS, _BUCKET_BITS = 60, 12
@@ -28,6 +29,7 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     size: Column | None = None,
+    ids_only: bool = False,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -40,19 +42,25 @@ def mix_sources(
     gives is within half a document of its target. ``size`` defaults to the number of words.
 
     All rows and columns are returned, with ``size``, ``source_size``, ``target`` and ``copies``,
-    which replace columns of those names. Null is a source like any other. Repeated weights add up.
-    A source without a positive weight and a document without a positive size are not taken. Rows
-    with equal id and text draw one lot and count as one document. Reruns agree.
+    which replace columns of those names. With ``ids_only``, just the id and the source come with
+    these, and the texts are read once instead of twice.
+
+    Null is a source like any other. Repeated weights add up. A source without a positive weight and
+    a document without a positive size are not taken. Rows with equal id and text draw one lot and
+    count as one document. A text must fit in a task, an empty table stays empty, and reruns agree.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share can't be negative, and max_epochs must be at least 1")
+    # Asked in this way, the second reading counts no words unless the caller selects the sizes.
+    has_size = has_words(text_column) if size is None else F.col("size") > 0
     size = F.greatest(word_count(text_column) if size is None else size, F.lit(0)).cast("long")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 64 - _LOT_BITS)
     # Within a struct, a null source equals itself.
     source = F.struct(F.col(source_column).alias("name"))
     key, terms = spare_name("source"), spare_name("terms")
+    drawn = {"id": F.col(id_column), "source": source, "lot": lot, "size": size}
+    lots = settle(docs.select([column.alias(name) for name, column in drawn.items()]))
     with workspace(docs.sparkSession) as keep:
-        lots = keep(docs.select(source.alias("source"), lot.alias("lot"), size.alias("size")))
         weight = F.sum(F.greatest(F.col("weight").cast("double"), F.lit(0.0))).alias("weight")
         sources = keep(
             lots.groupBy("source")
@@ -63,15 +71,22 @@ def mix_sources(
         targets = _targets(sources, budget_share, max_epochs)
         plan = targets.join(_thresholds(lots, targets, keep), "source", "left")
         plan = settle(plan.select(F.col("source").alias(key), F.struct("*").alias(terms)))
+    if ids_only:
+        rows, lot, has_size = lots.withColumnRenamed("source", key), F.col("lot"), F.col("size") > 0
+    else:
+        rows = docs.withColumns({key: source, "size": size})
     own = F.col(terms)
     copies = own.epochs + F.when(lot < own.threshold, 1).otherwise(0)
     decisions = {
         "source_size": own.source_size,
         "target": own.target,
-        "copies": F.when(F.col("size") > 0, copies).otherwise(0),
+        "copies": F.when(has_size, copies).otherwise(0),
     }
-    planned = docs.withColumns({key: source, "size": size}).join(broadcast_if_small(plan), key)
-    return planned.withColumns(decisions).drop(key, terms)
+    decided = rows.join(broadcast_if_small(plan), key).withColumns(decisions)
+    if ids_only:
+        names = F.col("id").alias(id_column), F.col(key)["name"].alias(source_column)
+        return decided.select(*names, "size", *decisions)
+    return decided.drop(key, terms)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -82,7 +82,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write 24 shards of equal row counts, clustered by source, language and length; list them."""
+    """Write 24 shards of equal row counts, clustered by source, language and length; list them.
+
+    A null text has the size of an empty one, and no checksum.
+    """
     docs = read_table(spark, data_dir, "documents")
     sharded = hilbert_shards(docs, ["source", "lang", "n_chars"], 24)
     return write_shards(sharded, new_folder(spark, "shards")).selectExpr(
@@ -127,7 +130,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, thrice at most."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, source_weights(docs), budget_share=1.0, max_epochs=3).selectExpr(
+    mixed = mix_sources(docs, source_weights(docs), budget_share=1.0, max_epochs=3, ids_only=True)
+    return mixed.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
