@@ -4,11 +4,13 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import bag
 from tests.llm.corpus import BLANK_TEXTS, documents, groups_of, keeps_columns, least_id, words
-from tierpay.llm import shingles
+from tierpay.llm import relay, shingles
 from tierpay.llm.jaccard import JaccardJoin, cheapest_boundary
 
 
@@ -108,7 +110,11 @@ def test_one_row_of_each_group_stays_and_all_rows_without_words(spark):
     assert kept.columns == docs.columns and keeps_columns(kept, docs)
 
 
-def test_private_shingles_are_never_overcounted_over_many_shards(spark, families, monkeypatch):
+@pytest.mark.parametrize("fan_out", [1024, 3], ids=["one hop", "several hops"])
+def test_private_shingles_are_never_overcounted_over_many_shards(
+    spark, families, monkeypatch, fan_out
+):
+    monkeypatch.setattr(relay, "FAN_OUT", fan_out)
     monkeypatch.setattr(shingles, "_SHINGLES_PER_SHARD", 500)
     rows = families + [(1000 + seed, " ".join(words(300, 50 + seed))) for seed in range(10)]
     sets = {doc_id: shingle_set(text, 3) for doc_id, text in rows}
@@ -122,13 +128,23 @@ def test_private_shingles_are_never_overcounted_over_many_shards(spark, families
     assert sum(found.values()) > 0.97 * sum(exact.values())
 
 
-def test_the_boundary_rises_as_the_inverted_lists_grow(spark):
-    def boundary(list_length):
-        rows = [(10 * n, list(range(n)), n * list_length) for n in (2, 5, 20, 400)]
-        prefixes = spark.createDataFrame(rows, "size long, prefix array<long>, listed long")
-        return cheapest_boundary(prefixes, sets_per_block=100)
+@pytest.mark.parametrize("all_shingles", [10**8, 10**9, 10**11, 2 * 10**13])
+def test_a_parcel_is_cut_into_few_pieces_however_large_the_corpus(all_shingles):
+    texts = [" ".join(words(500, seed)) for seed in range(200)]
+    census = shingles.Census(3, all_shingles)
+    pieces = census.parcel(pa.record_batch({"id": range(200), "text": texts}), sender=7)
+    counts = census.sole_holders(relay.unpacked(pieces), shard=7)
+    assert max(len(pieces), len(counts)) <= relay.FAN_OUT and len(census.by_shingle.spans) <= 3
+    assert np.all(relay.unpacked(counts).values > 490)
 
-    assert [boundary(length) for length in (2, 300, 3000)] == [20, 50, 200]
+
+def test_the_boundary_rises_with_the_blocks_in_a_list_and_not_with_its_sets(spark):
+    def boundary(blocks):
+        rows = [(10 * n, list(range(n)), at % blocks) for n in (4, 10, 40, 400) for at in range(60)]
+        members = spark.createDataFrame(rows, "size long, prefix array<long>, block long")
+        return cheapest_boundary(members)
+
+    assert [boundary(blocks) for blocks in (1, 6, 60)] == [40, 100, 400]
 
 
 def test_a_threshold_that_two_shared_shingles_cannot_vouch_for_is_rejected():

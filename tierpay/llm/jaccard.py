@@ -36,7 +36,7 @@ from tierpay.llm.frames import (
     workspace,
 )
 from tierpay.llm.shingles import private_shingles, shingle_hashes, shingle_summary
-from tierpay.llm.text import changes, clean_text, flat
+from tierpay.llm.text import changes, flat, has_words
 from tierpay.operators.clusters import connected_components
 from tierpay.operators.joins import broadcast_if_small, join_summary
 
@@ -52,7 +52,8 @@ class JaccardJoin:
 
     Ids are integers, and shingles are compared by 64-bit hashes. A null text or one without words
     has the empty set and links with nothing. Repeated rows are copies of each other. A row with a
-    null id links like any other, but never names a group. Other columns play no part.
+    null id links like any other, but never names a group. Other columns play no part. A text is
+    read whole, so it must fit in a task, and an empty table gives no rows.
 
     ``block_room`` (in shingles) bounds a task's memory, and ``boundary`` fixes the greatest size of
     a small set instead of choosing it by cost. Neither changes the result.
@@ -82,7 +83,7 @@ class JaccardJoin:
         own_key = row_key(self.id_column, self.text_column).cast(firsts.schema[key].dataType)
         keyed = docs.withColumn(key, own_key)
         kept = keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
-        return kept.union(docs.where(~clean_text(self.text_column).rlike(r"\S")))
+        return kept.union(docs.where(~has_words(self.text_column)))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the documents that have each set.
@@ -153,16 +154,21 @@ class JaccardJoin:
         return rows, nodes, _Index(sets, threshold, self.block_room, self.boundary, keep)
 
 
-def cheapest_boundary(prefixes: DataFrame, sets_per_block: float) -> int:
+def cheapest_boundary(members: DataFrame) -> int:
     """The size up to which sets should enumerate subsets, for the fewest list entries in all.
 
-    A small set makes one per subset. A large one reads one per block in the lists that it scans.
+    A small set makes one per subset of its ``prefix``. A large one makes one per shingle there, and
+    reads one for each ``block`` in that shingle's list.
     """
-    length = F.size("prefix").cast("double")
-    saving = length + F.col("listed") / sets_per_block - length * (length - 1) / 2
-    size_classes = prefixes.groupBy(F.ceil(4 * F.log2("size"))).agg(F.max("size"), F.sum(saving))
-    _, sizes, savings = zip((0, 0, 0.0), *sorted(size_classes.collect()))
-    return sizes[np.cumsum(savings).argmax()]
+    sets = members.withColumn("size_class", F.ceil(4 * F.log2("size")))
+    entries = sets.select("size_class", "block", F.explode("prefix").alias("shingle"))
+    lists = entries.groupBy("shingle").agg(F.count_distinct("block").alias("blocks"))
+    readers = entries.groupBy("shingle", "size_class").count().join(lists, "shingle")
+    as_large = readers.selectExpr("size_class", "0L AS size", "count * (1D + blocks) AS gain")
+    as_small = sets.selectExpr("size_class", "size", "-0.5D * size(prefix) * (size(prefix) - 1)")
+    size_classes = as_large.union(as_small).groupBy("size_class").agg(F.max("size"), F.sum("gain"))
+    _, sizes, gains = zip((0, 0, 0.0), *sorted(size_classes.collect()))
+    return sizes[np.cumsum(gains).argmax()]
 
 
 class _Index:
@@ -172,10 +178,9 @@ class _Index:
         self, sets: DataFrame, threshold: Fraction, room: int, boundary: int | None, keep: Keep
     ):
         self._sets, self._threshold, self._room, self._keep = sets, threshold, room, keep
-        prefixes = keep(self._prefixes())
+        self._members = keep(self._in_blocks(keep(self._prefixes())))
         if boundary is None:
-            boundary = cheapest_boundary(prefixes, max(1, room / _ROOM_PER_SET))
-        self._members = keep(self._in_blocks(prefixes))
+            boundary = cheapest_boundary(self._members)
         self._entries = self._list_entries(boundary)
 
     def visits_to_first_blocks(self) -> DataFrame:
@@ -227,7 +232,7 @@ class _Index:
         return tiles.applyInArrow(compare, "node long, other long, block long, jaccard double")
 
     def _prefixes(self) -> DataFrame:
-        """Each set's ``prefix`` less its private shingles, and the sets ``listed`` under them.
+        """Each set's ``prefix`` less its private shingles.
 
         The ``anchor`` is the least hash of its shared shingles, which similar sets mostly agree on.
         """
@@ -242,7 +247,7 @@ class _Index:
             .withColumn("anchor", F.min("shingle").over(entire))
             .where(F.col("place") > _least_overlap(self._threshold) - _SHARED)
             .groupBy("node", "size", "anchor")
-            .agg(prefix.alias("prefix"), F.sum("count").alias("listed"))
+            .agg(prefix.alias("prefix"))
             .where(F.size("prefix") >= _SHARED)
         )
 

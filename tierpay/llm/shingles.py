@@ -2,16 +2,15 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from tierpay.llm.relay import PIECES, Pairs, Relay
 from tierpay.llm.text import (
     changes,
     clean_text,
@@ -28,6 +27,7 @@ _SHINGLES_PER_SHARD = 1_000_000
 _PARCEL_TEXT_BYTES = 5 << 20
 # Keys have this many more bits than it takes to number all shingles, so one in 64 collides at most.
 _SPARE_KEY_BITS = 6
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,64 +71,64 @@ def shingle_summary(text: Column | str, width: int) -> Column:
 def private_shingles(docs: DataFrame, width: int, all_shingles: int) -> DataFrame:
     """Per ``id``, a lower bound on how many shingles of its ``text`` no other row has: ``private``.
 
-    Every shingle of the corpus is shuffled, so it travels as a shortened key in compressed parcels,
-    at about four bytes. Keys that collide only make a private shingle look shared. One that recurs
-    within a parcel is sent once, marked as shared, so that no shingle can crowd its shard.
-    Those of a row with a null id are always marked so: they count against others, and for nobody.
+    Every shingle of the corpus is shuffled, so it travels as a shortened key through a ``Relay``,
+    at about four bytes. Keys that collide only make a private shingle look shared. Wherever a key
+    recurs it goes on once, marked as shared, so that no shingle can crowd a task. Those of a row
+    with a null id are always marked so: they count against others, and for nobody. A second relay
+    brings the counts of each id together.
     """
     limit_batches(docs.sparkSession)
-    shards = max(1, math.ceil(all_shingles / _SHINGLES_PER_SHARD))
-    key_bits = all_shingles.bit_length() + _SPARE_KEY_BITS
-    texts = docs.select("id", clean_text("text").alias("text"))
-    parcels = texts.mapInArrow(
-        partial(_parcels, width=width, shards=shards, key_bits=key_bits),
-        "shard long, key_steps binary, holders binary",
+    census = Census(width, all_shingles)
+
+    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _PARCEL_TEXT_BYTES):
+                yield from census.parcel(batch[part], TaskContext.get().partitionId()).to_batches()
+
+    keys = docs.select("id", clean_text("text").alias("text")).mapInArrow(parcels, PIECES)
+    counts = census.by_shingle.deliver(keys, census.sole_holders, PIECES)
+    return census.by_holder.deliver(
+        counts, lambda own, _: pa.table(list(own), ["id", "private"]), "id long, private long"
     )
-    sole_holders = parcels.groupBy("shard").applyInArrow(_sole_holders, "id long")
-    return sole_holders.groupBy("id").agg(F.count("*").alias("private"))
-
-
-def _parcels(
-    batches: Iterator[pa.RecordBatch], width: int, shards: int, key_bits: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in (batch[part] for part in slices(batch["text"], _PARCEL_TEXT_BYTES)):
-            sets = [shingle_sets(rows["text"][part], width) for part in slices(rows["text"])]
-            hashes, sizes = map(np.concatenate, zip(*sets))
-            keys = (hashes >> np.uint64(64 - key_bits)).view(np.int64)
-            order = np.argsort(keys)
-            firsts = np.flatnonzero(changes(keys[order]))
-            keys, owners = keys[order[firsts]], np.arange(len(rows)).repeat(sizes)[order[firsts]]
-            holders = rows["id"].fill_null(0).to_numpy()[owners]
-            nameless = rows["id"].is_null().to_numpy(zero_copy_only=False)[owners]
-            marked = keys << 1 | (np.diff(firsts, append=len(order)) > 1) | nameless
-            shard = keys // math.ceil(2**key_bits / shards)
-            starts = np.flatnonzero(changes(shard))
-            steps = [np.diff(own, prepend=0) for own in np.split(marked, starts)[1:]]
-            yield pa.record_batch(
-                {
-                    "shard": shard[starts],
-                    "key_steps": pa.array(map(_pack, steps), pa.binary()),
-                    "holders": pa.array(map(_pack, np.split(holders, starts)[1:]), pa.binary()),
-                }
-            )
-
-
-def _sole_holders(parcels: pa.Table) -> pa.Table:
-    """One row for each key of a shard that a single document holds."""
-    marked = np.concatenate([_unpack(steps).cumsum() for steps in parcels["key_steps"].to_pylist()])
-    holders = np.concatenate([_unpack(ids) for ids in parcels["holders"].to_pylist()])
-    order = np.argsort(marked)
-    marked = marked[order]
-    first = changes(marked >> 1)
-    return pa.table({"id": np.sort(holders[order[first & np.roll(first, -1) & (marked & 1 == 0)]])})
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit integers, with their bytes grouped by significance: the high ones repeat."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view(np.int64).ravel()
+
+
+class Census:
+    """The steps of ``private_shingles``, set up for a corpus of some size."""
+
+    def __init__(self, width: int, all_shingles: int):
+        self._width, self._key_bits = width, all_shingles.bit_length() + _SPARE_KEY_BITS
+        shards = max(1, math.ceil(all_shingles / _SHINGLES_PER_SHARD))
+        keys_per_shard = -(-(1 << self._key_bits) // shards)
+        self.by_shingle = Relay(shards, lambda marked: (marked >> 1) // keys_per_shard, _once_each)
+        self.by_holder = Relay(shards, lambda ids: _scattered(ids) % shards, _added_up)
+
+    def parcel(self, rows: pa.RecordBatch, sender: int) -> pa.Table:
+        """Send off the shingles of some rows. The lowest bit of a key marks it as shared."""
+        sets = [shingle_sets(rows["text"][part], self._width) for part in slices(rows["text"])]
+        hashes, sizes = map(np.concatenate, zip(*sets))
+        keys = (hashes >> np.uint64(64 - self._key_bits)).view(np.int64)
+        nameless = rows["id"].is_null().to_numpy(zero_copy_only=False).repeat(sizes)
+        holders = rows["id"].fill_null(0).to_numpy().repeat(sizes)
+        return self.by_shingle.send(Pairs(keys << 1 | nameless, holders), sender)
+
+    def sole_holders(self, shingles: Pairs, shard: int) -> pa.Table:
+        """Send off, for each holder, how many of a shard's shingles it has alone."""
+        holders = shingles.values[shingles.keys & 1 == 0]
+        return self.by_holder.send(Pairs(holders, np.ones_like(holders)), shard)
+
+
+def _once_each(shingles: Pairs) -> Pairs:
+    firsts = np.flatnonzero(changes(shingles.keys >> 1))
+    recurs = np.diff(firsts, append=len(shingles.keys)) > 1
+    marked = shingles.keys[firsts] | recurs
+    # A shared shingle needs no holder, and zeros compress best.
+    return Pairs(marked, np.where(marked & 1, 0, shingles.values[firsts]))
+
+
+def _added_up(counts: Pairs) -> Pairs:
+    firsts = np.flatnonzero(changes(counts.keys))
+    return Pairs(counts.keys[firsts], np.add.reduceat(counts.values, firsts))
+
+
+def _scattered(ids: np.ndarray) -> np.ndarray:
+    return (ids.view(np.uint64) * _SCATTER >> np.uint64(24)).view(np.int64)
