@@ -15,7 +15,7 @@ from tierpay.functions.months import Month
 from tierpay.jobs import payroll
 from tierpay.jobs.backfill import Backfill
 from tierpay.jobs.cycle import PayCycle
-from tierpay.jobs.publish import REFUSED, close_month
+from tierpay.jobs.publish import close_month
 from tierpay.jobs.sales_extract import SalesExtracts
 from tierpay.jobs.snapshots import MasterHistory
 from tierpay.jobs.statements import deliver_statements
@@ -24,6 +24,7 @@ from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.session import start_session
 from tierpay.sources.inputs import Inputs, table_paths
 from tierpay.sources.ledgers import Ledgers
+from tierpay.sources.run_log import REFUSED
 from tierpay.sources.schemas import TABLES
 from tierpay.streaming.attainment import GroupAttainment
 from tierpay.streaming.collection_status import CollectionStatus

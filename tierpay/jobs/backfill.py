@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import total
 from tierpay.functions.months import Month, months_in
-from tierpay.jobs.publish import PUBLISHED, publish_run
+from tierpay.jobs.publish import publish_run
 from tierpay.operators.joins import stacked
 from tierpay.operators.keys import MONTH
 from tierpay.operators.ledgers import NET_CODES, incentive_code
@@ -19,12 +19,16 @@ from tierpay.run import Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.ledgers import Ledgers, run_slice
+from tierpay.sources.run_log import PUBLISHED, Result, Results, RunLog
 from tierpay.sources.schemas import ddl
 from tierpay.sources.tables import Table
 
+STARTED = "started"
+
 _PROGRESS = {
     "year": "int",
     "month": "int",
+    "run_id": "string",
     "status": "string",
     "blocking_products": "array<bigint>",
     "role": "string",
@@ -39,8 +43,9 @@ _PROGRESS = {
 class Backfill:
     """The pay run ``run``, repeated for every month that has an assignment sheet.
 
-    Each month's outcome is recorded in the table at ``progress_dir`` once its ledgers are complete.
-    Start again with the same folder to resume: published months are skipped, and refused ones are
+    The table at ``progress_dir`` names each month's run before it starts, and then its outcome.
+    Start again with the same folder to resume. Outcomes that weren't recorded are taken from the
+    run log, so wherever the job stopped, no published month is published again. Refused months are
     tried again in case their products have been mended. Use a new folder to redo everything.
     A folder that records another role, region list, master or scheme is a ``ValueError``.
     """
@@ -61,18 +66,14 @@ class Backfill:
 
     def pending(self) -> list[Month]:
         """The months that are still to be published, oldest first."""
-        parameters = self._parameters()
-        for recorded in self.progress.read().select(*parameters).distinct().collect():
-            if other := [name for name, value in parameters.items() if recorded[name] != value]:
-                raise ValueError(f"{self.progress.path} is of a backfill with other {other}")
-        published = months_in(self.progress.read(f"status = '{PUBLISHED}'"))
+        published = [month for month, status in self._statuses().items() if status == PUBLISHED]
         return sorted(set(months_in(self._inputs["assignments"])).difference(published))
 
     def run(self, months_per_step: int = 6, through: Month | None = None) -> dict[Month, str]:
         """Work through the pending months, up to ``through`` if given, and return their statuses.
 
-        The months of a step share one plan, and are published and then recorded all together. So
-        larger steps are faster, and smaller ones lose less work to a failure.
+        The months of a step share one plan, and are published together or not at all. So larger
+        steps are faster, and smaller ones lose less work to a failure.
         """
         due = [month for month in self.pending() if through is None or month <= through]
         statuses = {}
@@ -82,8 +83,8 @@ class Backfill:
 
     def summary(self) -> DataFrame:
         """Each recorded month's status, and the size and net pay of its slice as it stands."""
+        where = run_slice(self._calculation(list(self._statuses())).scope, self._scheme)
         recorded = self.progress.read()
-        where = run_slice(self._calculation(months_in(recorded)).scope, self._scheme)
         is_net = f"incentive_code IN ({', '.join(incentive_code(code) for code in NET_CODES)})"
         detail = self._ledgers.detail.read(where).selectExpr(*MONTH, "1 AS detail_row")
         recap = self._ledgers.recap.read(where).selectExpr(
@@ -101,14 +102,33 @@ class Backfill:
         return recorded.select(*MONTH, "status").join(stored, MONTH)
 
     def _step(self, months: Sequence[Month]) -> dict[Month, str]:
-        results = publish_run(self._calculation(months), self._ledgers)
-        outcomes = [
-            (*month, result.status, list(result.blocking_products), *self._parameters().values())
+        run_id = RunLog.new_run_id()
+        self._record(run_id, {(month, self._run.role): Result(STARTED) for month in months})
+        results = publish_run(self._calculation(months), self._ledgers, run_id=run_id)
+        return self._record(run_id, results)
+
+    def _statuses(self) -> dict[Month, str]:
+        """Each recorded month's status, after completing the record from the run log."""
+        records, parameters = self.progress.read().collect(), self._parameters()
+        for recorded in records:
+            if other := [name for name, value in parameters.items() if recorded[name] != value]:
+                raise ValueError(f"{self.progress.path} is of a backfill with other {other}")
+        statuses = {Month(recorded.year, recorded.month): recorded.status for recorded in records}
+        for run_id in {recorded.run_id for recorded in records if recorded.status == STARTED}:
+            waiting = {(row.year, row.month) for row in records if row.run_id == run_id}
+            logged = self._ledgers.run_log.attempt(run_id).outcome()
+            if results := {run: result for run, result in logged.items() if run[0] in waiting}:
+                statuses |= self._record(run_id, results)
+        return statuses
+
+    def _record(self, run_id: str, results: Results) -> dict[Month, str]:
+        parameters = self._parameters().values()
+        records = [
+            (*month, run_id, result.status, list(result.blocking_products), *parameters)
             for (month, _), result in results.items()
         ]
-        self.progress.overwrite_partitions(
-            self._inputs.spark.createDataFrame(outcomes, ddl(_PROGRESS))
-        )
+        rows = self._inputs.spark.createDataFrame(records, ddl(_PROGRESS))
+        self.progress.overwrite_partitions(rows, rebalance=False)
         return {month: result.status for (month, _), result in results.items()}
 
     def _parameters(self) -> dict[str, object]:

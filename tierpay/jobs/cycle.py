@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 
 from tierpay.jobs.payroll import export_payroll
-from tierpay.jobs.publish import PUBLISHED, run_incentives
+from tierpay.jobs.publish import run_incentives
 from tierpay.jobs.sales_extract import SalesExtracts
 from tierpay.run import Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.ledgers import Ledgers
+from tierpay.sources.run_log import PUBLISHED
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
 
-log = logging.getLogger(__name__)
+from tierpay.sources.run_log import NO_ERROR
 
-NO_ERROR = "00000"
+log = logging.getLogger(__name__)
 
 
 def error_code(error: BaseException) -> str:

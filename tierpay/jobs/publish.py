@@ -1,15 +1,15 @@
 """The pay run: work out a month's incentives and publish them to both ledgers."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from itertools import product
 
 from pyspark.sql import functions as F
 
 from tierpay.functions.months import Month
-from tierpay.jobs.logbook import NO_ERROR, error_code, logged
+from tierpay.jobs.logbook import error_code, logged
 from tierpay.operators.keys import RUN
 from tierpay.plans.calculation import Calculation
 from tierpay.run import ROLES, Run
@@ -17,29 +17,14 @@ from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.sources.files import OwnFolder
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.ledgers import Ledgers, run_slice
-from tierpay.sources.run_log import END, OUTCOME, START, RunLog
+from tierpay.sources.run_log import NO_ERROR, PUBLISHED, REFUSED, Attempt, Result, Results, RunLog
 from tierpay.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-PUBLISHED, REFUSED, FAILED = "published", "refused", "failed"
 _DIVISION_BY_ZERO = "22012"
 
 
-@dataclass(frozen=True)
-class Result:
-    """How the run of one month and role ended, and how many rows it published."""
-
-    status: str
-    error_code: str = NO_ERROR
-    blocking_products: Sequence[int] = ()
-    detail_rows: int = 0
-    recap_rows: int = 0
-
-
-Results = dict[tuple[Month, str], Result]
-
-
 def run_incentives(
     inputs: Inputs, ledgers: Ledgers, run: Run, scheme: Scheme = DEFAULT_SCHEME, force: bool = False
 ) -> str:
@@ -64,22 +49,33 @@ def close_month(
     return {role: result.status for (_, role), result in results.items()}
 
 
-def publish_run(calculation: Calculation, ledgers: Ledgers, force: bool = False) -> Results:
+def publish_run(
+    calculation: Calculation, ledgers: Ledgers, force: bool = False, run_id: str | None = None
+) -> Results:
     """Publish together those of a calculation's runs that aren't refused, and log them all.
 
-    The calculation may span several months or several roles, but not both.
+    The outcome is fixed once both ledgers are written and counted. An error before that is logged
+    as a failure, undone and raised. One in the tidying up afterwards only draws a warning.
+
+    The calculation may span several months or several roles, but not both. A caller that chooses
+    and stores the ``run_id`` can look up the outcome even if it doesn't live to see this return.
     """
     scope, spark = calculation.scope, calculation.inputs.spark
     if len(scope.months) > 1 and len(scope.roles) > 1:
         raise ValueError("publish several months or several roles at a time, not both")
     job = f"pay run {', '.join(map(str, scope.months))} for {', '.join(scope.roles)}"
-    with logged(job) as outcome, _recorded(calculation, ledgers.run_log, force) as results:
-        calculation.check_inputs()
-        scratch = OwnFolder(spark, shared_folder(spark))
-        try:
-            results |= _publish(calculation.for_ledgers(scratch.path), ledgers, force)
-        finally:
-            scratch.discard()
+    attempt = ledgers.run_log.attempt(run_id or RunLog.new_run_id())
+    with logged(job) as outcome:
+        with _recorded(attempt, calculation, force):
+            calculation.check_inputs()
+            scratch = OwnFolder(spark, shared_folder(spark))
+            try:
+                _publish(calculation.for_ledgers(scratch.path), ledgers, attempt, force)
+            finally:
+                scratch.discard()
+        results = attempt.outcome()
+        for (month, role), result in results.items():
+            log.info("%s %s: %s", month, role, result.status)
         statuses = {result.status for result in results.values()}
         if REFUSED in statuses:
             outcome.result = "partly refused" if PUBLISHED in statuses else REFUSED
@@ -97,48 +93,52 @@ def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[
     return blocked
 
 
-def _publish(kept: Calculation, ledgers: Ledgers, force: bool) -> Results:
+def _publish(kept: Calculation, ledgers: Ledgers, attempt: Attempt, force: bool) -> None:
     # The sales are read a second time only if there are products to name.
     blocked = {} if kept.customer_sales.where("unconverted").isEmpty() else blocking_products(kept)
-    results = {run: Result(REFUSED, _DIVISION_BY_ZERO, keys) for run, keys in blocked.items()}
     payable = [run for run in _runs(kept) if force or run not in blocked]
+    attempt.planned = {
+        **{run: Result(REFUSED, _DIVISION_BY_ZERO, keys) for run, keys in blocked.items()},
+        **{run: Result(PUBLISHED, NO_ERROR, blocked.get(run, ())) for run in payable},
+    }
     if payable:
         paid = kept.narrowed(*zip(*payable))
         where = run_slice(paid.scope, paid.scheme)
-        sizes = ledgers.replace(where, paid.detail, paid.recap, paid.scope.months)
-        for run in payable:
-            rows = sizes["detail"][run], sizes["recap"][run]
-            results[run] = Result(PUBLISHED, NO_ERROR, blocked.get(run, ()), *rows)
-    return results
+        ledgers.replace(where, paid.detail, paid.recap, paid.scope.months, attempt)
+    else:
+        attempt.commit(Counter(), Counter())
 
 
 @contextmanager
-def _recorded(calculation: Calculation, run_log: RunLog, force: bool) -> Iterator[Results]:
-    """Enter a run's start in the log, and then the results that it fills in, or its failure."""
-    run, run_id, results = calculation.run, RunLog.new_run_id(), {}
+def _recorded(attempt: Attempt, calculation: Calculation, force: bool) -> Iterator[None]:
+    """Enter a run's start and end in the log, and its failure unless it was committed before."""
+    run = calculation.run
     parameters = {
         **{name: getattr(run, name) for name in ("regions", "position", "entity")},
         "letter_no": calculation.scheme.letter_no,
         "run_user": run.user,
         "created_at": run.created_at.replace(tzinfo=None),
         "forced": force,
-        "error_code": NO_ERROR,
-    }
-    entries = {
-        (month, role): {**month._asdict(), "role": role, **parameters}
-        for month, role in _runs(calculation)
     }
-    run_log.add(run_id, START, entries.values())
+    attempt.start(_runs(calculation), parameters)
+    with _harmless_once_committed(attempt):
+        try:
+            yield
+        except BaseException as error:
+            attempt.fail(error_code(error))
+            raise
+        finally:
+            attempt.end()
+
+
+@contextmanager
+def _harmless_once_committed(attempt: Attempt) -> Iterator[None]:
     try:
-        yield results
-    except BaseException as error:
-        results = results or dict.fromkeys(entries, Result(FAILED, error_code(error)))
-        raise
-    finally:
-        for (month, role), result in results.items():
-            log.info("%s %s: %s", month, role, result.status)
-        run_log.add(run_id, OUTCOME, (entries[key] | asdict(results[key]) for key in results))
-        run_log.add(run_id, END, entries.values())
+        yield
+    except Exception:
+        if not attempt.is_committed():
+            raise
+        log.warning("run %s stands, but wasn't tidied up", attempt.run_id, exc_info=True)
 
 
 def _runs(calculation: Calculation) -> Iterable[tuple[Month, str]]:

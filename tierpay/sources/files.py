@@ -35,13 +35,22 @@ class Folder:
         """The names of the files directly in the folder."""
         return [entry.getPath().getName() for entry in self._listing() if entry.isFile()]
 
+    def matching_folders(self, pattern: str) -> list[str]:
+        """The paths of the folders below this one that match a glob such as ``a=*/b=*``."""
+        found = self._file_system.globStatus(self._entry(pattern)) or []
+        return [entry.getPath().toString() for entry in found if entry.isDirectory()]
+
     def write_note(self, name: str, text: str) -> None:
-        """Create a small text file. It is an error if the name is taken."""
-        stream = self._file_system.create(self._entry(name), False)
+        """Create a small text file, which appears whole or not at all. A taken name is an error."""
+        draft = self._entry(f".{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.holds(name) or not self._file_system.rename(draft, self._entry(name)):
+            self._file_system.delete(draft, False)
+            raise FileExistsError(f"{self.path} already holds {name}")
 
     def read_note(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))
@@ -76,7 +85,7 @@ class OwnFolder(Folder):
         self._notes.append(name)
 
     def discard(self) -> None:
-        """Remove the folder. Its notes go first, so that none vouches for half-removed rows."""
-        for name in self._notes:
+        """Remove the folder. Its notes go first, from the latest, so that none is left untrue."""
+        for name in reversed(self._notes):
             self._file_system.delete(self._entry(name), False)
         self._file_system.delete(self._location, True)

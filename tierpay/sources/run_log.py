@@ -1,18 +1,28 @@
-"""The lasting record of pay runs."""
+"""The lasting record of pay runs.
+
+A run's outcome is written once and decides what the ledgers hold: new rows stay exactly if the log
+says that they were published.
+"""
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierpay.functions.months import Month
 from tierpay.operators.ordering import running_sums
 from tierpay.sources.files import Folder
 from tierpay.sources.tables import Table
 
 EVENTS = START, OUTCOME, END = "start", "outcome", "end"
+PUBLISHED, REFUSED, FAILED = "published", "refused", "failed"
+# The SQLSTATEs for success and for a rollback.
+NO_ERROR, CUT_OFF = "00000", "40000"
 
 _ENTRY = {
     "run_id": "string",
@@ -37,10 +47,90 @@ _ENTRY = {
 }
 
 
+@dataclass(frozen=True)
+class Result:
+    """How the run of one month and role ended, and how many rows it published."""
+
+    status: str
+    error_code: str = NO_ERROR
+    blocking_products: Sequence[int] = ()
+    detail_rows: int = 0
+    recap_rows: int = 0
+
+
+Results = dict[tuple[Month, str], Result]
+RowCounts = Counter[tuple[Month, str]]
+
+
+class Attempt:
+    """The log entries of one run. Looking at them takes no Spark job.
+
+    Attributes:
+        planned: the results that ``commit`` enters.
+    """
+
+    def __init__(self, folder: Folder, run_id: str):
+        self.run_id = run_id
+        self.planned: Results = {}
+        self._folder = folder
+
+    def start(self, runs: Iterable[tuple[Month, str]], parameters: Mapping[str, object]) -> None:
+        """Enter the start, for each month and role."""
+        shared = {**parameters, "error_code": NO_ERROR}
+        self._add(START, ({**month._asdict(), "role": role, **shared} for month, role in runs))
+
+    def commit(self, detail: RowCounts, recap: RowCounts) -> None:
+        """Make the planned results the outcome. ``FileExistsError`` if there is one already."""
+        self._settle(
+            {
+                run: replace(result, detail_rows=detail[run], recap_rows=recap[run])
+                for run, result in self.planned.items()
+            }
+        )
+
+    def fail(self, error_code: str) -> None:
+        """Enter a failure, unless the run has an outcome."""
+        if not self._folder.holds(self._file(OUTCOME)):
+            self._settle(dict.fromkeys(self._entries(START), Result(FAILED, error_code)))
+
+    def end(self) -> None:
+        self._add(END, self._entries(START).values())
+
+    def outcome(self) -> Results:
+        """The results as entered, or none while the run is undecided."""
+        return {
+            run: Result(*(entry[field.name] for field in fields(Result)))
+            for run, entry in self._entries(OUTCOME).items()
+        }
+
+    def is_committed(self) -> bool:
+        return any(result.status != FAILED for result in self.outcome().values())
+
+    def _settle(self, results: Results) -> None:
+        started = self._entries(START)
+        self._add(OUTCOME, (started[run] | asdict(result) for run, result in results.items()))
+
+    def _add(self, event: str, entries: Iterable[Mapping[str, object]]) -> None:
+        stamp = {"run_id": self.run_id, "event": event, "step": EVENTS.index(event) + 1}
+        stamp["logged_at"] = datetime.now(UTC)
+        lines = [json.dumps({**entry, **stamp}, default=datetime.isoformat) for entry in entries]
+        self._folder.write_note(self._file(event), "\n".join(lines))
+
+    def _entries(self, event: str) -> dict[tuple[Month, str], dict]:
+        if not self._folder.holds(self._file(event)):
+            return {}
+        entries = map(json.loads, self._folder.read_note(self._file(event)).splitlines())
+        return {(Month(entry["year"], entry["month"]), entry["role"]): entry for entry in entries}
+
+    def _file(self, event: str) -> str:
+        return f"{self.run_id}-{event}.json"
+
+
 class RunLog:
     """A table of JSON lines to which each event of each run adds one file. None is ever changed.
 
-    A run with a start and no end is still going, or its process died.
+    A run with a start and no end is still going, or its process died. If it died while changing the
+    ledgers, the next job that uses them enters it as failed, with the code ``CUT_OFF``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,12 +142,8 @@ class RunLog:
         """An id that sorts after those of earlier runs."""
         return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    def add(self, run_id: str, event: str, entries: Iterable[Mapping[str, object]]) -> None:
-        """Store an event, with an entry for each month and role of the run."""
-        stamp = {"run_id": run_id, "event": event, "step": EVENTS.index(event) + 1}
-        stamp["logged_at"] = datetime.now(UTC)
-        lines = [json.dumps({**stamp, **entry}, default=datetime.isoformat) for entry in entries]
-        self._folder.write_note(f"{run_id}-{event}.json", "\n".join(lines))
+    def attempt(self, run_id: str) -> Attempt:
+        return Attempt(self._folder, run_id)
 
     def read(self) -> DataFrame:
         """All entries, with the ``attempt``: their run's number in the order of starting."""
