@@ -6,13 +6,15 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tierpay.functions.months import Month
+from tierpay.sources import clustering
 from tierpay.sources.files import Folder
 from tierpay.sources.schemas import Columns, ddl
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,6 +24,8 @@ class Table:
         derived: SQL expressions for integer partition columns that aren't among ``columns``. They
             are filled in on writing and can be used in conditions, but aren't returned.
         subfolders: the only ones that are listed and read, if not ``None``.
+        clustered_by: key columns by which each partition is laid out, so that a condition made by
+            ``clustering.near`` reads little of it.
     """
 
     spark: SparkSession
@@ -33,6 +37,7 @@ class Table:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
     subfolders: Sequence[str] | None = None
+    clustered_by: Sequence[str] = ()
 
     def within(self, months: Collection[Month] | None) -> Table:
         """Some months of a table that is partitioned by month first, without listing the others."""
@@ -64,29 +69,55 @@ class Table:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()),
             *(f"int({value}) AS {name}" for name, value in self.derived.items()),
         )
-        if rebalance:
-            rows = rows.hint("rebalance", *self.partitions)
-        writer = rows.write.options(**self.write_options, partitionOverwriteMode="dynamic")
+        if self.clustered_by:
+            writer = clustering.writer(rows, self.clustered_by, self.partitions)
+        else:
+            writer = (rows.hint("rebalance", *self.partitions) if rebalance else rows).write
+        writer = writer.options(**self.write_options, partitionOverwriteMode="dynamic")
         writer.partitionBy(*self.partitions).save(self.path, self.file_format, mode="overwrite")
 
     def replace(self, where: str, rows: DataFrame, rebalance: bool = True) -> None:
         """Make the partitions that meet a SQL condition hold ``rows`` and nothing else.
 
-        Unlike ``overwrite_partitions``, this empties those of them that get no new rows.
+        Unlike ``overwrite_partitions``, this empties those of them that get no new rows. They are
+        found by listing folders, so no stored row is read and no job runs before the write.
         """
-        before = self._one_file_per_partition(where)
+        before = {folder: self._some_file(folder) for folder in self.partition_folders(where)}
         self.overwrite_partitions(rows, rebalance)
-        for *partition, old_file in before:
-            folder, name = unquote(old_file).rsplit("/", 1)
-            if Folder(self.spark, folder).holds(name):
-                self._clear(folder, partition[-1])
+        for folder, old_file in before.items():
+            if old_file and Folder(self.spark, folder).holds(old_file):
+                self._clear(folder)
+
+    def partition_folders(self, where: str = "true") -> list[str]:
+        """The folders of the partitions that meet a SQL condition on the partition columns."""
+        folders = []
+        for root in self._roots():
+            levels = self.partitions[root.removeprefix(self.path).count("/") :]
+            pattern = "/".join(f"{name}=*" for name in levels)
+            folders += Folder(self.spark, root).matching_folders(pattern) if levels else [root]
+        if not folders:
+            return []
+        # Spark filters a table of literals while it plans, without any job.
+        listing = ", ".join(
+            f"({number}, {', '.join(map(_literal, folder.split('/')[-len(self.partitions) :]))})"
+            for number, folder in enumerate(folders)
+        )
+        values = self.spark.sql(f"VALUES {listing}").toDF("folder_no", *self.partitions)
+        kinds = self._stored_columns()
+        typed = (f"try_cast({name} AS {kinds[name]}) AS {name}" for name in self.partitions)
+        chosen = values.selectExpr("folder_no", *typed).where(where).collect()
+        return [folders[row.folder_no] for row in chosen]
+
+    def _some_file(self, folder: str) -> str | None:
+        names = Folder(self.spark, folder).notes()
+        return next((name for name in names if not name.startswith(("_", "."))), None)
 
-    def _clear(self, folder: str, last_value: object) -> None:
+    def _clear(self, folder: str) -> None:
         """Empty a partition, addressed within its parent folder so that no other is listed."""
         stored = {name: kind for name, kind in self.columns.items() if name not in self.partitions}
+        (parent, name), blanks = folder.rsplit("/", 1), ", ".join(["NULL"] * len(stored))
         # Spark can't name the null partition of a numeric column, so it is addressed as text.
-        last, value = self.partitions[-1], "NULL" if last_value is None else repr(str(last_value))
-        parent, blanks = folder.rpartition("/")[0], ", ".join(["NULL"] * len(stored))
+        last, value = self.partitions[-1], _literal(name)
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({last} = {value}) SELECT {blanks} WHERE false",
             table=self._load(parent, stored | {last: "string"}, partitionOverwriteMode="static"),
@@ -97,22 +128,27 @@ class Table:
         return [self.path + name for name in below if Folder(self.spark, self.path + name).exists()]
 
     def _stored(self) -> DataFrame:
-        columns, roots = {**self.columns, **dict.fromkeys(self.derived, "int")}, self._roots()
+        columns, roots = self._stored_columns(), self._roots()
         return self._load(roots, columns, basePath=self.path) if roots else self._no_rows(columns)
 
     def _load(self, paths: str | list[str], columns: Columns, **options: str) -> DataFrame:
         reader = self.spark.read.options(**self.read_options, **options)
         return reader.load(paths, self.file_format, ddl(columns))
 
-    def _one_file_per_partition(self, where: str) -> list[Row]:
-        if not self._roots():
-            return []
-        in_partition = "".join(f"/{name}=[^/]*" for name in self.partitions) + "/[^/]*$"
-        files = self._stored().where(where).select(*self.partitions, "_metadata.file_path")
-        own_files = files.distinct().where(F.col("file_path").rlike(in_partition))
-        return own_files.groupBy(*self.partitions).agg(F.min("file_path")).collect()
+    def _stored_columns(self) -> Columns:
+        hidden = [*self.derived, clustering.BUCKET] if self.clustered_by else self.derived
+        return {**self.columns, **dict.fromkeys(hidden, "int")}
 
     def _no_rows(self, columns: Columns) -> DataFrame:
         return self.spark.range(0).selectExpr(
             *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
         )
+
+
+def _literal(folder_name: str) -> str:
+    """The value in a name like ``region=3`` as a SQL text, with all but letters escaped."""
+    value = folder_name.partition("=")[2]
+    if value == _NULL_PARTITION:
+        return "NULL"
+    escaped = (letter if letter.isalnum() else f"\\U{ord(letter):08x}" for letter in unquote(value))
+    return f"'{''.join(escaped)}'"
