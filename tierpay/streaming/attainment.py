@@ -39,7 +39,7 @@ class GroupAttainment(MonthlyStream):
     def summarise(self, batch: DataFrame, months: Sequence[Month]) -> DataFrame:
         return (
             self.calculation(months, monthly_sales=batch)
-            .given(portfolio=self.portfolio(months))
+            .given(portfolio=self.holdings().of_customers(months, batch))
             .credited_sales.where("employee_id IS NOT NULL AND product_group IS NOT NULL")
             .withColumnRenamed("net_amount", "amount")
         )

@@ -42,8 +42,8 @@ class CollectionStatus(MonthlyStream):
         return stream.withColumns(month_of_date("cutoff_date"))
 
     def summarise(self, batch: DataFrame, months: Sequence[Month]) -> DataFrame:
-        calculation = self.calculation(months, receivables=batch)
-        balances = calculation.given(portfolio=self.portfolio(months)).collections
+        held = self.holdings().of_customers(months, batch)
+        balances = self.calculation(months, receivables=batch).given(portfolio=held).collections
         # A cutoff supersedes the earlier ones even if none of its rows is credited to anybody, so
         # each is also recorded by itself, without a role.
         cutoffs = receivables.last_cutoffs(receivables.receivables_in_months(batch, months))
