@@ -1,7 +1,7 @@
 """The models beat plain baselines on a held-out month that they never see."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
@@ -12,11 +12,13 @@ from tests.data import balance, customer, post, product, read_table, sale, write
 from tierpay import Inputs
 from tierpay.audits.gaming import incentive_gaming_scores
 from tierpay.models import sql
+from tierpay.models.accrual import accrue, mid_month_accrual
 from tierpay.models.forecast import quantity_forecast
 from tierpay.models.rebalance import territory_rebalance
 from tierpay.models.recommendations import product_recommendations
 from tierpay.models.risk import buying_habits, late_payment_risk, outlet_lapse_risk
 from tierpay.models.segments import outlet_segments
+from tierpay.run import DEFAULT_RUN
 from tierpay.sources.schemas import TABLES
 
 MID_JULY = date(2025, 7, 15)
@@ -92,6 +94,45 @@ def test_a_sale_two_years_old_shapes_the_forecast_and_the_lapse_features(spark,
     assert (in_june[2].months_bought, in_june[2].months_known, in_june[2].pause) == (1, 1, 0)
 
 
+def test_accruals_beat_last_months_pay_and_add_up_to_the_cost(spark, sample_root):
+    accrued = mid_month_accrual(spark, str(sample_root / "sf0.1"))
+    error, naive, share = accrued.selectExpr(
+        "sum(abs(accrual - actual_payout))",
+        "double(sum(abs(previous_payout - actual_payout)))",
+        "sum(accrual) / sum(actual_payout)",
+    ).first()
+    assert error < 0.8 * naive and share == pytest.approx(1, abs=0.15)
+
+
+def test_accruals_use_nothing_that_was_unknown_on_their_day(spark, dirty_dir):
+    result = mid_month_accrual(spark, dirty_dir)
+    assert_matches_sql(result.drop("accrual"), sql.ACCRUAL_BASELINES_SQL, dirty_dir)
+    inputs = Inputs(spark, dirty_dir)
+    blind = inputs.replacing(
+        monthly_sales=inputs["monthly_sales"].where("loaded_at < '2025-06-16'"),
+        receivables=inputs["receivables"].where("cutoff_date < '2025-06-16'"),
+    )
+    assert bag(accrue(blind, DEFAULT_RUN, date(2025, 6, 16))) == bag(result.drop("actual_payout"))
+    assert result.where("accrual IS NULL OR isnan(accrual)").isEmpty()
+
+
+def test_a_month_that_repeats_the_earlier_ones_is_accrued_at_their_pay(spark, stored, example):
+    example.repeat_in(4)
+    example.repeat_in(5)
+    example.customers = [customer(key) for key in range(1, 101)]
+    example.monthly_sales = [
+        row
+        | {name: row[name] // 2 for name in ("net_qty", "net_amount")}
+        | {"loaded_at": datetime(2025, row["month"], day)}
+        for row in example.monthly_sales
+        for day in (10, 20)
+    ]
+    example.receivables += [balance(1, "A", 10**7, 0, date(2025, month, 15)) for month in (4, 5)]
+    accrued = keyed(mid_month_accrual(spark, stored(**vars(example))), "employee_id")
+    assert accrued["E1"][2:] == (941_400, 941_400, pytest.approx(941_400, rel=1e-5))
+    assert accrued["E2"][2:] == (0, 0, 0)
+
+
 def test_segments_are_tight_and_outlets_lie_nearest_their_own(spark, dirty_dir):
     result = outlet_segments(spark, dirty_dir)
     assert_matches_sql(result.drop("segment"), sql.OUTLET_MEASURES_SQL, dirty_dir)

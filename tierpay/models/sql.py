@@ -1,6 +1,6 @@
 """The exact parts of the models' results, restated as DuckDB SQL for the tests."""
 
-from tierpay.plans.sql import VALID_MONTH, calculation, millionths, quotient, total
+from tierpay.plans.sql import VALID_MONTH, calculation, millionths, pay_slips, quotient, total
 
 OPEN_INVOICES_SQL = f"""
 WITH july AS (
@@ -58,3 +58,11 @@ SELECT region, employee_id, max(qty) AS qty, coalesce(max(outlets), 0) AS outlet
 FROM total_commission LEFT JOIN outlet_tariffs USING (region, employee_id)
 WHERE employee_id IS NOT NULL GROUP BY ALL ORDER BY ALL
 """
+
+_KNOWN_MAY = pay_slips(months="year = 2025 AND month = 5", sales="loaded_at < DATE '2025-06-16'")
+
+ACCRUAL_BASELINES_SQL = f"""
+SELECT region, employee_id, coalesce(may.payout, 0) AS previous_payout, june.payout AS actual_payout
+FROM ({pay_slips()}) june LEFT JOIN ({_KNOWN_MAY}) may USING (region, employee_id)
+WHERE employee_id IS NOT NULL
+"""
