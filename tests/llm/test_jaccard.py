@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -138,13 +138,24 @@ def test_a_parcel_is_cut_into_few_pieces_however_large_the_corpus(all_shingles):
     assert np.all(relay.unpacked(counts).values > 490)
 
 
-def test_the_boundary_rises_with_the_blocks_in_a_list_and_not_with_its_sets(spark):
-    def boundary(blocks):
-        rows = [(10 * n, list(range(n)), at % blocks) for n in (4, 10, 40, 400) for at in range(60)]
-        members = spark.createDataFrame(rows, "size long, prefix array<long>, block long")
-        return cheapest_boundary(members)
+@pytest.mark.parametrize("extremes", [[], [-(2**63), 2**63 - 1]], ids=["narrow", "wide"])
+def test_pairs_come_out_of_their_pieces_whole_and_sorted(extremes):
+    keys = np.random.default_rng(0).permutation([*range(-500, 500), *extremes])
+    one_shard = relay.Relay(1, np.zeros_like, lambda pairs: pairs)
+    arrived = relay.unpacked(one_shard.send(relay.Pairs(keys, ~keys), sender=0))
+    assert arrived.keys.tolist() == sorted(keys) and np.array_equal(arrived.values, ~arrived.keys)
+
 
-    assert [boundary(blocks) for blocks in (1, 6, 60)] == [40, 100, 400]
+def test_the_boundary_rises_with_the_blocks_in_a_list_and_not_with_its_sets(spark):
+    def boundary(listed, own=1):
+        sizes = product((4, 10, 40, 400), range(60))
+        rows = [(10 * n, list(range(n)), at % listed, own) for n, at in sizes]
+        layout = "size long, prefix array<long>, block long, blocks int"
+        return cheapest_boundary(spark.createDataFrame(rows, layout))
+
+    assert [boundary(listed) for listed in (1, 4, 12, 60)] == [0, 40, 100, 400]
+    # Subsets can't set a group of near copies apart from each other, so they save it nothing.
+    assert boundary(60, own=60) == 0
 
 
 def test_a_threshold_that_two_shared_shingles_cannot_vouch_for_is_rejected():

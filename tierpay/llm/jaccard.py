@@ -157,15 +157,17 @@ class JaccardJoin:
 def cheapest_boundary(members: DataFrame) -> int:
     """The size up to which sets should enumerate subsets, for the fewest list entries in all.
 
-    A small set makes one per subset of its ``prefix``. A large one makes one per shingle there, and
-    reads one for each ``block`` in that shingle's list.
+    A set makes one in each of its lists, and reads one for each ``block`` there. A large set has a
+    list per shingle of its ``prefix``, whose blocks are counted. A small one has a list per subset,
+    which is taken to name the ``blocks`` of its likely partners and no others.
     """
     sets = members.withColumn("size_class", F.ceil(4 * F.log2("size")))
     entries = sets.select("size_class", "block", F.explode("prefix").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count_distinct("block").alias("blocks"))
     readers = entries.groupBy("shingle", "size_class").count().join(lists, "shingle")
     as_large = readers.selectExpr("size_class", "0L AS size", "count * (1D + blocks) AS gain")
-    as_small = sets.selectExpr("size_class", "size", "-0.5D * size(prefix) * (size(prefix) - 1)")
+    subsets = "0.5D * size(prefix) * (size(prefix) - 1)"
+    as_small = sets.selectExpr("size_class", "size", f"-{subsets} * (1 + blocks)")
     size_classes = as_large.union(as_small).groupBy("size_class").agg(F.max("size"), F.sum("gain"))
     _, sizes, gains = zip((0, 0, 0.0), *sorted(size_classes.collect()))
     return sizes[np.cumsum(gains).argmax()]
