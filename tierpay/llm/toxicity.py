@@ -7,7 +7,7 @@ examples, so training steps back whenever that happens (Kiryo and others, "Posit
 learning with non-negative risk estimator", 2017).
 
 The model is linear in *cues*: words and word beginnings. It looks at a text through overlapping
-windows, and the worst window decides, in fitting as in scoring. So no amount of clean text hides a
+windows, and the worst window decides, in fitting as in scoring. So clean text hardly dilutes a
 toxic passage. Spark draws the training sample, counts its cues and keeps all that mark the toxic
 examples. Only their values reach numpy.
 """
@@ -77,7 +77,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is toxic anywhere. Null and empty texts get the lowest one.
+        """The probability that a text is toxic anywhere. Null and empty ones score as clean.
 
         Every word is read, so a text must fit in a task. No other column plays a part.
         """
@@ -105,7 +105,7 @@ def fit_toxicity(
     ``penalty`` weighs the cues' squared weights against the loss on one toxic example.
 
     Null ids teach nothing, a repeated id counts once, with its greatest text, and other columns are
-    ignored. Without confirmed examples, as with empty tables, every text scores the prior.
+    ignored. Without confirmed examples, as with empty tables, no text scores above the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -127,8 +127,8 @@ def fit_toxicity(
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _logit(prior))
         cues = _telling_cues(sample, n_toxic, n_unlabelled, prior)
         examples = _examples(sample, cues).toArrow().sort_by("id")
-    (columns, texts), windows = flat(examples["columns"]), examples["windows"].to_numpy()
-    rows = (np.cumsum(windows) - windows)[texts] + flat(examples["rows"])[0]
+    (columns, owners), windows = flat(examples["columns"]), examples["windows"].to_numpy()
+    rows = (np.cumsum(windows) - windows)[owners] + flat(examples["rows"])[0]
     matrix = CueValues(rows, columns, flat(examples["values"])[0], windows)
     roles = (examples[role].to_numpy() for role in ("toxic", "unlabelled"))
     weights, bias = minimise_risk(matrix, len(cues), *roles, prior, penalty)
