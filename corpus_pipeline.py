@@ -16,6 +16,7 @@ from tierpay.llm.mixing import mix_sources, repeat_copies
 from tierpay.llm.queries import QUALITY_CUTOFF, TOKENIZER, quality_model, read_table, source_weights
 from tierpay.llm.span_dedup import remove_repeated_spans
 from tierpay.llm.text import has_words
+from tierpay.operators.joins import count_copies
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +61,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and a digest of the text they decode to. Null has no tokens."""
-    return encode_documents(docs, Codec(TOKENIZER), round_trip=True).selectExpr(
-        "doc_id", "source", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
+    """Each row's token ids, and a digest of the text they decode to. Null has no tokens.
+
+    Repeated rows are encoded once, and come out numbered by their ``epoch`` from 0.
+    """
+    distinct = count_copies(docs.select("doc_id", "source", "text"))
+    encoded = encode_documents(distinct, Codec(TOKENIZER), round_trip=True)
+    digested = encoded.withColumn("decoded_sha256", F.sha2("decoded", 256))
+    return repeat_copies(digested).select(
+        "doc_id", "source", "n_tokens", "token_ids", "decoded_sha256", "epoch"
     )
 
 

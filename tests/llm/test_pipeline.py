@@ -41,6 +41,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert rows("mixing").keys() < rows("repeated_passages").keys()
     assert set(rows("mixing").values()) == {1, 2, 3}
     assert bag(after["tokens"].select("doc_id")) == bag(after["mixing"].select("doc_id"))
+    assert {epoch for _, epoch in keyed(after["tokens"], "doc_id", "epoch")} == {0, 1, 2}
     assert all(len(row.token_ids) == row.n_tokens > 0 for row in after["tokens"].collect())
 
 
@@ -63,7 +64,7 @@ def test_the_three_needed_columns_are_enough(spark, tmp_path):
     for stage in STAGES.values():
         assert docs.columns == ["doc_id", "text", "source"]
         docs = settle(stage(spark, docs, folder))
-    assert bag(docs.select("doc_id")) == bag([(400,), (401,)])
+    assert bag(docs.select("doc_id", "epoch")) == bag([(400, 0), (401, 0)])
 
 
 def test_the_whole_run_on_an_empty_table_gives_no_rows(spark, tmp_path):
