@@ -54,11 +54,14 @@ def arrival(spark, stored):
     return lambda *sales: Inputs(spark, stored(monthly_sales=list(sales)))["monthly_sales"]
 
 
-@pytest.mark.parametrize(("step", "most_groups"), [(10**6, 2), (3_000, 35), (7, 200)])
-def test_a_lookup_finds_all_its_rows_in_few_row_groups(
-    spark, tmp_path, monkeypatch, step, most_groups
-):
-    monkeypatch.setattr(clustering, "ROWS_PER_GROUP", 1_000)
+# A bucket may straddle two pages, so each of a few keys costs up to 400 rows.
+@pytest.mark.parametrize(
+    ("step", "most_rows"),
+    [(10**6, 2 * 400), (3_000, 35 * 400), (250, 140_000), (7, 200_000)],
+    ids=["two keys", "by page", "by row group", "too many to list"],
+)
+def test_a_lookup_finds_all_its_rows_and_few_others(spark, tmp_path, monkeypatch, step, most_rows):
+    monkeypatch.setattr(clustering, "ROWS_PER_GROUP", 400)
     columns = {"key": "bigint", "part": "int"}
     table = Table(spark, str(tmp_path), columns, ["part"], clustered_by=["key"])
     rows = spark.range(200_000).selectExpr("nullif(id DIV 2, 0) AS key", "1 AS part")
@@ -66,7 +69,7 @@ def test_a_lookup_finds_all_its_rows_in_few_row_groups(
     keys = [None, *range(1, 100_000, step)]
     found = table.read(clustering.near(spark.createDataFrame(zip(keys), "key int"), ["key"]))
     assert bag(found.select("key")) >= bag(zip(keys * 2))
-    assert rows_scanned(found) <= 1_000 * most_groups
+    assert rows_scanned(found) <= most_rows
     assert table.read(clustering.near(rows.limit(0), ["key"])).isEmpty()
 
 

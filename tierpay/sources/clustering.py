@@ -1,19 +1,22 @@
 """A Parquet layout in which the rows of a few keys can be read without the rest.
 
-Each row is stored with a hash *bucket* of its key. A bucket's rows lie together, in small row
-groups, so a list of buckets that is pushed to the scan skips every group that holds none of them.
+Each row is stored with a hash *bucket* of its key. A bucket's rows lie together, so a list of
+buckets that is pushed to the scan skips the row groups and pages that hold none of them.
 Unlike a list of keys it has a bound, whatever their number, and it works for null keys too.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 BUCKET = "key_bucket"
 BUCKETS = 1 << 14
-ROWS_PER_GROUP = 10_000
+ROWS_PER_GROUP, ROWS_PER_PAGE = 20_000, 200
 
+# Only lists this short reach Parquet as equalities, by which it can skip pages as well as groups.
+_SHORT_LIST, _MOST_SHORT_LISTS = 10, 32
 # Beyond this many buckets, a list costs more to plan and to test than it can save.
 _MOST_LISTED = BUCKETS // 8
 
@@ -22,8 +25,11 @@ def writer(rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] = ())
     """A writer of the rows and their ``BUCKET``, clustered by ``keys`` within the partitions."""
     order = [*partitions, BUCKET]
     laid_out = rows.withColumn(BUCKET, _bucket(keys)).hint("rebalance", *order)
-    grouped = laid_out.sortWithinPartitions(order).write
-    return grouped.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+    sizes = {
+        "parquet.block.row.count.limit": ROWS_PER_GROUP,
+        "parquet.page.row.count.limit": ROWS_PER_PAGE,
+    }
+    return laid_out.sortWithinPartitions(order).write.options(**sizes)
 
 
 def near(wanted: DataFrame, keys: Sequence[str]) -> str:
@@ -31,7 +37,10 @@ def near(wanted: DataFrame, keys: Sequence[str]) -> str:
     (buckets,) = wanted.agg(F.collect_set(_bucket(keys))).first()
     if len(buckets) > _MOST_LISTED:
         return "true"
-    return f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false"
+    length = _SHORT_LIST if len(buckets) <= _SHORT_LIST * _MOST_SHORT_LISTS else len(buckets)
+    lists = (", ".join(map(str, some)) for some in batched(sorted(buckets), length))
+    condition = " OR ".join(f"{BUCKET} IN ({listed})" for listed in lists)
+    return f"({condition or 'false'})"
 
 
 def _bucket(keys: Sequence[str]) -> Column:
