@@ -5,7 +5,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +65,7 @@ _OPTIONS = {
     "run-time": {"type": datetime.fromisoformat, "help": "stamp on the rows (default: now)"},
     "scheme": {"type": _scheme, "default": DEFAULT_SCHEME, "help": "JSON file of changed terms"},
     "proposal": {"type": _scheme, "help": "JSON file of the terms to compare the scheme with"},
+    "as-of": {"type": date.fromisoformat, "help": "day of an accrual (default: the 16th)"},
     "force": {"action": "store_true", "help": "publish even if a pack factor is unusable"},
     "progress": {"required": True, "help": "folder that records finished months"},
     "history": {"required": True, "help": "folder of the master history tables"},
@@ -152,7 +153,7 @@ def export_statements(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query: a step of the calculation, an audit, a report or a model."""
     function = ready_made_queries()[args.query]
-    known = {name: getattr(args, name) for name in ("run", "scheme", "proposal")}
+    known = {name: getattr(args, name) for name in ("run", "scheme", "proposal", "as_of")}
     known["month"] = args.run.period
     taken = inspect.signature(function).parameters
     given = {name: value for name, value in known.items() if name in taken and value}
@@ -201,7 +202,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]
     close: (*_DATA, "ledgers", *_MONTH, *_TERMS, *_STAMP, "force"),
     cycle: (*_DATA, *_DELIVERY, "ledgers", "into", *_MONTH, "role", *_TERMS, *_STAMP, "force"),
     backfill: (*_DATA, "ledgers", "progress", *_MONTH, "role", *_TERMS, *_STAMP),
-    query: (*_DATA, *_MONTH, "role", *_TERMS, *_STAMP, "proposal", "save"),
+    query: (*_DATA, *_MONTH, "role", *_TERMS, *_STAMP, "proposal", "as-of", "save"),
     run_log: ("ledgers", "save"),
     adopt_ledgers: (*_DATA, "ledgers"),
     adopt_history: (*_DATA, "history"),
