@@ -4,7 +4,6 @@ from functools import partial
 
 from tests.compare import bag
 from tierpay.llm.frames import join_groups, settle
-from tierpay.operators import joins
 from tierpay.session import concurrently
 
 
@@ -15,7 +14,7 @@ def test_writes_side_by_side_restore_the_session_settings(spark):
 
 
 def test_rows_of_a_hot_group_are_joined_where_they_lie(spark, monkeypatch):
-    monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (0, "1"))
+    monkeypatch.setattr("tierpay.llm.frames.broadcast_if_small", lambda too_large: too_large)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -30,7 +30,8 @@ class GramIndex:
     """
 
     def __init__(self, words: pa.Array, cells: np.ndarray, spans: np.ndarray, list_words: int):
-        self._spans, self._sizes = spans, pc.utf8_length(words).to_numpy().astype(np.int64)
+        self._cells, self._spans = cells.view(np.uint64), spans
+        self._sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
         # Each ring is laid out twice, so that a gram is a plain slice.
         rings = "".join(f"{word}\0" * 2 for word in words.to_pylist())
         self._letters = np.frombuffer(rings.encode("utf-32-le"), np.uint32)
@@ -38,7 +39,7 @@ class GramIndex:
         # A gram starts at each position of each ring.
         self.owners = np.arange(len(words)).repeat(self._sizes + 1)
         self._starts = ranges(self._origins, self._sizes + 1)
-        self._decompose(cells.view(np.uint64), list_words)
+        self._decompose(list_words)
 
     def affected_grams(self) -> np.ndarray:
         """For each word, the most grams that one edit can destroy."""
@@ -54,9 +55,10 @@ class GramIndex:
         listed = np.add.reduceat(self.list_sizes, self._origins // 2)
         for part in portions((listed * self._sizes)[askers], _LETTERS_AT_ONCE):
             left, right, shared = self._merge_lists(askers[part])
-            yield self._verify(left[shared >= needed[left]], right[shared >= needed[left]])
+            hopeful = (shared >= needed[left]) & (self._cells[left] == self._cells[right])
+            yield self._verify(left[hopeful], right[hopeful])
 
-    def _decompose(self, cells: np.ndarray, list_words: int) -> None:
+    def _decompose(self, list_words: int) -> None:
         """Grow the dictionary level by level, and give each start its gram and that gram's list."""
         powers, inverses = (
             np.full(len(self._letters), pow(_MULTIPLIER, exponent, 1 << 64), np.uint64).cumprod()
@@ -68,8 +70,8 @@ class GramIndex:
         while len(growing):
             owners, starts = self.owners[growing], self._starts[growing]
             self.lengths[growing] = lengths = np.minimum(length, self._spans[owners])
-            hashes = (sums[starts + lengths] - sums[starts]) * inverses[starts] + cells[owners]
-            growing, grams = _grouped(growing, hashes)
+            hashes = (sums[starts + lengths] - sums[starts]) * inverses[starts]
+            growing, grams = _grouped(growing, hashes + self._cells[owners])
             owners = self.owners[growing]
             posted = changes(grams, owners)
             frequencies = np.bincount(grams[posted])
@@ -100,7 +102,7 @@ class GramIndex:
         from_start = np.where(own != self._letters[theirs], places, sizes.repeat(sizes))
         from_end = np.where(own != self._letters[theirs + extra.repeat(sizes)], places, -1)
         first, last = np.minimum.reduceat(from_start, firsts), np.maximum.reduceat(from_end, firsts)
-        near = np.where(extra == 0, last == first, (extra == 1) & (last < first))
+        near = np.where(extra == 0, last == first, last < first)
         return left[near], right[near], first[near]
 
 

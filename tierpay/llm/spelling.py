@@ -96,7 +96,7 @@ def _near_pairs(words: DataFrame, list_words: int, block_words: int, keep: Keep)
         cell, span, low, high = (block[name].to_numpy() for name in ("cell", "span", "low", "high"))
         pairs = [np.zeros((2, 0), np.int64)]
         for left, right, place in GramIndex(block["word"], cell, span, list_words).neighbours():
-            ours = (cell[left] == cell[right]) & (low[left] <= place) & (place < high[left])
+            ours = (low[left] <= place) & (place < high[left])
             pairs.append([left[ours], right[ours]])
         sides = [block[name].take(side) for side in np.hstack(pairs) for name in ("word", "n")]
         return pa.table(sides, ["one", "one_n", "two", "two_n"])
