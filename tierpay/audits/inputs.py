@@ -121,7 +121,7 @@ def target_coverage_audit(
     calculation = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme)
     group = [*MONTH, "product_group"]
     sold = (
-        with_products(calculation.sales, calculation.masters.products)
+        with_products(calculation.sales, calculation.products)
         .groupBy(group)
         .agg(*totals(amount=times_copies("net_amount")))
     )

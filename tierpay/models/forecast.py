@@ -76,7 +76,7 @@ def _series(calculation: Calculation, month: Month) -> DataFrame:
     sales = calculation.inputs["monthly_sales"].where(up_to(month))
     holders = calculation.portfolio.where("employee_id IS NOT NULL").drop(*MONTH)
     return (
-        sales_by_pack(sales, calculation.masters.products)
+        sales_by_pack(sales, calculation.products)
         .where("product_group IS NOT NULL")
         .join(holders, "customer_key")
         .groupBy(*_SERIES, (month.number - month_number()).alias("age"), "pack_factor")

@@ -79,9 +79,13 @@ class Calculation:
         kept = concurrently(self.inputs.spark, *actions)
         return self.given(masters=self.masters, **dict(zip(steps, kept)))
 
+    def for_payouts(self) -> Calculation:
+        """This calculation with its lookups built once, side by side, so their sizes are known."""
+        return self.keep("posts", "products", "targets")
+
     def for_ledgers(self, under: str | None = None) -> Calculation:
         """This calculation with the portfolio built once and each fact credited once."""
-        kept = self.keep("portfolio", under=under)
+        kept = self.keep("portfolio", "products", "targets", under=under)
         kept = kept.keep("spine", "customer_sales", "invoices", under=under)
         return kept.given(balances=kept.invoices)
 
@@ -160,6 +164,10 @@ class Calculation:
 
     # Sales against targets
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.masters.products
+
     @cached_property
     def targets(self) -> DataFrame:
         return targets.run_targets(self.inputs["targets"], self.scope, self.scheme)
@@ -170,7 +178,7 @@ class Calculation:
 
     @cached_property
     def sales_by_pack(self) -> DataFrame:
-        return sales.sales_by_pack(self.sales, self.masters.products)
+        return sales.sales_by_pack(self.sales, self.products)
 
     @cached_property
     def credited_sales(self) -> DataFrame:
@@ -183,13 +191,13 @@ class Calculation:
     @cached_property
     def blockers(self) -> DataFrame:
         return sales.pack_factor_blockers(
-            self.sales, self.masters.products, self.customers, self.role_assignments
+            self.sales, self.products, self.customers, self.role_assignments
         )
 
     @cached_property
     def group_commission(self) -> DataFrame:
         lines = commissions.group_attainment(
-            self.spine, self.masters.products, self.customer_sales, self.targets
+            self.spine, self.products, self.customer_sales, self.targets
         )
         return commissions.group_commission(lines, self.scheme)
 

@@ -32,7 +32,7 @@ def final_payout(
     """Each employee's incentive for the month, with its four components before and after the
     collection multiplier. Someone without receivables has multiplier 0 and is paid nothing.
     """
-    return Calculation(Inputs(spark, data_dir), run, scheme).payouts.select(PAY_SLIP)
+    return Calculation(Inputs(spark, data_dir), run, scheme).for_payouts().payouts.select(PAY_SLIP)
 
 
 def payout_area_managers(

@@ -187,4 +187,4 @@ def recap_ledger(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """The ten coded lines per employee that the run would publish to the HR recap."""
-    return Calculation(Inputs(spark, data_dir), run, scheme).recap
+    return Calculation(Inputs(spark, data_dir), run, scheme).for_payouts().recap
