@@ -7,7 +7,7 @@ of other senders and split again. Three hops reach a billion shards.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,13 +52,12 @@ class Relay:
         order = np.argsort(places.astype(np.uint16), kind="stable")
         starts = np.flatnonzero(changes(places[order]))
         parts = np.split(order, starts)[1:]
-        steps = (_pack(np.diff(keys[part], prepend=0)) for part in parts)
         return pa.table(
             {
                 "place": places[order[starts]],
                 "lane": np.full(len(parts), sender % span),
-                "key_steps": pa.array(steps, pa.binary()),
-                "values": pa.array((_pack(values[part]) for part in parts), pa.binary()),
+                "key_steps": _pack(np.diff(keys[part], prepend=0) for part in parts),
+                "values": _pack(values[part] for part in parts),
             }
         )
 
@@ -78,22 +77,33 @@ class Relay:
         return pieces.groupBy("place").applyInArrow(arrived, schema)
 
     def _folded(self, pairs: Pairs) -> Pairs:
-        order = np.argsort(pairs.keys)
+        order = _sorting_order(pairs.keys)
         return self.fold(Pairs(pairs.keys[order], pairs.values[order]))
 
 
 def unpacked(pieces: pa.Table) -> Pairs:
-    return Pairs(
-        np.concatenate([_unpack(steps).cumsum() for steps in pieces["key_steps"].to_pylist()]),
-        np.concatenate([_unpack(values) for values in pieces["values"].to_pylist()]),
-    )
+    keys = [steps.cumsum() for steps in _unpack(pieces["key_steps"])]
+    return Pairs(np.concatenate(keys), np.concatenate(list(_unpack(pieces["values"]))))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _sorting_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort``, but faster: sort the leading bits with the position in one word, then mend."""
+    if not len(keys):
+        return np.arange(0)
+    offsets, low_bits = (keys - keys.min()).view(np.uint64), len(keys).bit_length()
+    excess = max(0, int(offsets.max()).bit_length() + low_bits - 64)
+    words = offsets >> excess << low_bits | np.arange(len(keys), dtype=np.uint64)
+    order = (np.sort(words) & (1 << low_bits) - 1).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if excess else order
+
+
+def _pack(arrays: Iterable[np.ndarray]) -> pa.Array:
     """Compress 64-bit integers, with their bytes grouped by significance: the high ones repeat."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    planes = (numbers.view(np.uint8).reshape(-1, 8).T.copy() for numbers in arrays)
+    return pa.array(map(compress, planes), pa.binary())
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view(np.int64).ravel()
+def _unpack(packed: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    for planes in map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()):
+        yield np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), 1).view(np.int64).ravel()
