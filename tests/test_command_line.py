@@ -127,9 +127,9 @@ def test_snapshots_and_extracts_are_stored(spark, tierpay, tmp_path):
     ("command", "table", "result", "rows"),
     [
         ("stream-sales", "monthly_sales", "sales", 101),
-        ("stream-customers", "customer_history", "result", 100),
+        ("stream-customers", "customer_history", "result/rows", 100),
         ("stream-attainment --data DATA", "monthly_sales", "result", 2),
-        (f"stream-gate --data DATA {IN_JUNE}", "monthly_sales", "result", 1),
+        (f"stream-gate --data DATA {IN_JUNE}", "monthly_sales", "result/rows", 1),
         ("stream-collections --data DATA", "receivables", "result", 1),
         ("stream-recap --data DATA --ledgers OUT", "monthly_sales", "recap", 20),
     ],
