@@ -3,15 +3,20 @@
 import math
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.llm.corpus import BLANK_TEXTS, documents, keeps_columns, prose
 from tierpay.llm.sharding import hilbert_index, hilbert_shards, shard_bounds, write_shards
+from tierpay.sources.scratch import shared_folder
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 1), (2, 5), (3, 3), (5, 2)])
@@ -47,7 +52,8 @@ def test_files_follow_the_curve_and_a_filter_on_either_skewed_dimension_skips_mo
         write_shards(sharded, str(tmp_path / "shards"))
 
 
-def test_places_equal_quantising_sorting_and_cutting_by_hand(spark):
+@pytest.mark.parametrize("task_bytes", [300, 1 << 30])
+def test_places_equal_quantising_sorting_and_cutting_by_hand(spark, task_bytes):
     draw = random.Random(1)
     rows = [
         (n, draw.choice([None, 0, 0, draw.randrange(99)]), draw.choice([None, *"aaaabcdefgh"]))
@@ -67,10 +73,42 @@ def test_places_equal_quantising_sorting_and_cutting_by_hand(spark):
         expected.append((doc_id, index, shard, filled[shard]))
         filled[shard] += 1
     table = spark.createDataFrame(rows, "doc_id long, size int, host string")
-    sharded = hilbert_shards(table, ["size", "host"], 7, bits=3)
+    sharded = hilbert_shards(table, ["size", "host"], 7, bits=3, task_bytes=task_bytes)
     assert bag(sharded.drop("size", "host")) == bag(expected)
 
 
+def test_long_texts_in_one_cell_are_spread_by_bytes_and_stored_nowhere_on_the_way(spark):
+    text = "repeat('x', if(id < 200, 20000, 10)) AS text"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", text, "length(text) AS n_chars")
+    scratch = Path(shared_folder(spark))
+    earlier = set(scratch.rglob("*.parquet"))
+    sharded = hilbert_shards(docs, ["n_chars"], 4, task_bytes=200_000)
+    by_task = sharded.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+    assert max(load for _, load in by_task.collect()) <= 2 * 200_000
+    written = set(scratch.rglob("*.parquet")) - earlier
+    assert not any("text" in pq.read_schema(path).names for path in written)
+    plan = sharded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Exchange ") == 1 and "from_json" not in plan
+
+
+@pytest.mark.parametrize(
+    ("kind", "ascending"),
+    [
+        ("double", [None, -math.inf, 0.1, math.inf, math.nan]),
+        ("string", [None, "", '"quoted"', "z", "été"]),
+        ("timestamp", [None, *(datetime(2025, 6, 1, microsecond=n) for n in (1, 2, 3, 5000))]),
+    ],
+)
+def test_tie_breakers_of_any_type_order_a_crowded_cell(spark, kind, ascending):
+    rows = [(n, ascending[n // 60], -n, "hot") for n in range(300)]
+    table = spark.createDataFrame(rows, f"n int, first {kind}, second int, source string")
+    ties = ["first", -F.col("second") % 60]
+    sharded = hilbert_shards(table, ["source"], 3, tie_breakers=ties)
+    assert sorted(sharded.select("n", "shard", "slot").collect()) == [
+        (n, *divmod(n, 100)) for n in range(300)
+    ]
+
+
 def test_nulls_ties_and_repeated_rows_each_get_a_slot_over_many_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

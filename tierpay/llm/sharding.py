@@ -3,20 +3,27 @@
 Each dimension is quantised by rank, so skewed values still spread over its axis. The curve visits
 the cells of that grid in an order in which neighbours stay close. A run of it therefore covers a
 narrow range of every dimension, whereas a plain sort narrows only the first.
+
+The curve is dealt to tasks in *stretches* of about equal bytes. Where they end, and how many rows
+come before each, is worked out on the sort keys alone. So the rows themselves are shuffled once and
+stored nowhere on the way, and long texts that the curve brings together don't crowd one task.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierpay.llm.frames import settle, spare_name
 from tierpay.operators.ordering import running_sums
 
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
+# Every task holds one key per stretch. Beyond this many stretches, they grow longer instead.
+_MOST_STRETCHES = 100_000
+_SAMPLES_PER_STRETCH = 16
+_BYTES_PER_VALUE = 8
 
 
 def hilbert_shards(
@@ -26,12 +33,14 @@ def hilbert_shards(
     *,
     tie_breakers: Sequence[Column | str] = ("doc_id",),
     bits: int = 8,
+    task_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Add each row's ``curve_index``, its ``shard``, and its gapless ``slot`` there, from 0.
 
     The shards' row counts are at most one apart. Dimensions may have any ordered type, and each is
-    cut into ``2 ** bits`` ranks, with null in the lowest. The rows are shuffled once. Those of one
-    cell are ordered by ``tie_breakers``, which also spreads a crowded cell over many tasks.
+    cut into ``2 ** bits`` ranks, with null in the lowest. The rows of one cell are ordered by
+    ``tie_breakers``, which also spreads a crowded cell over many tasks. Each task sorts about
+    ``task_bytes``, which has no effect on the result. ``rows`` must be the same on every reading.
 
     Only the dimensions and tie breakers place a row, so equal texts may lie in different shards.
     Repeated rows each get a slot, an empty table stays empty, and columns named like the three
@@ -44,14 +53,25 @@ def hilbert_shards(
         return pa.array(hilbert_index(np.array(cells), bits))
 
     cells = [_rank_cell(rows, dimension, bits) for dimension in dimensions]
-    order = ["curve_index", *tie_breakers]
-    ordered = settle(
-        rows.withColumn("curve_index", F.arrow_udf(along_curve, "long")(*cells))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"shard": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
+    indexed = rows.withColumn("curve_index", F.arrow_udf(along_curve, "long")(*cells))
+    order = [F.col(by) if isinstance(by, str) else by for by in ("curve_index", *tie_breakers)]
+    key = F.struct(*(by.alias(f"by_{place}") for place, by in enumerate(order)))
+    keys = settle(indexed.select(key.alias("key"), _row_bytes(rows).alias("bytes")))
+    ends, stretches = _stretch_ends(keys, task_bytes)
+
+    stretch, offset = spare_name("stretch"), spare_name("offset")
+    counted = keys.groupBy(_rungs_below(ends, stretches, F.col("key")).alias(stretch)).count()
+    sizes = counted.toArrow().sort_by(stretch)
+    counts = sizes["count"].to_numpy()
+    offsets = pa.table({stretch: sizes[stretch], offset: np.cumsum(counts) - counts})
+    place = F.row_number().over(Window.partitionBy(stretch).orderBy(*order)) - 1
+    ranked = (
+        indexed.withColumn(stretch, _rungs_below(ends, stretches, key))
+        .repartitionById(stretches, stretch)
+        .join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), stretch)
+        .withColumn(offset, F.col(offset) + place)
     )
-    return _cut_evenly(ordered, shards)
+    return ranked.withColumns(_even_cuts(offset, int(counts.sum()), shards)).drop(stretch, offset)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -106,24 +126,52 @@ def _rank_cell(rows: DataFrame, dimension: str, bits: int) -> Column:
     in_order = sorted(quantiles.collect(), key=lambda row: row.reached)
     cuts = [row.value for row in in_order for _ in range(row.spanned)]
     ladder = F.lit(cuts).cast(f"array<{values.dtypes[0][1]}>")
+    return _rungs_below(ladder, cells, F.col(dimension))
+
+
+def _rungs_below(ladder: Column, outcomes: int, value: Column) -> Column:
+    """How many entries of a sorted array lie below ``value``, which is fewer than ``outcomes``."""
+
+    def climb(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(ladder, passed + step - 1) < value, step).otherwise(0)
 
-    def climb(cell: Column, step: Column) -> Column:
-        return cell + F.when(F.get(ladder, cell + step - 1) < F.col(dimension), step).otherwise(0)
+    steps = [1 << bit for bit in reversed(range((outcomes - 1).bit_length()))]
+    return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), climb)
 
-    return F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), climb)
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """Roughly what a row weighs: texts and bytes by their length, lists and maps by their size."""
+    weight = F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        if kind.startswith(("string", "binary")):
+            weight += F.zeroifnull(F.octet_length(column))
+        elif kind.startswith(("array", "map")):
+            weight += F.greatest(F.size(column), F.lit(0)).cast("long") * _BYTES_PER_VALUE
+    return weight
 
-def _cut_evenly(ordered: DataFrame, shards: int) -> DataFrame:
-    """Turn sort partitions and the row numbers in them into equal shards and their slots."""
-    sizes = ordered.groupBy("shard").count().toArrow().sort_by("shard")
-    counts, offset = sizes["count"].to_numpy(), spare_name("offset")
-    offsets = pa.table({"shard": sizes["shard"], offset: np.cumsum(counts) - counts})
-    total = max(int(counts.sum()), 1)
-    rank = f"({offset} + slot % {1 << _ROW_BITS})"
-    shard = f"({rank} * {shards} DIV {total})"
-    places = {
+
+def _stretch_ends(keys: DataFrame, task_bytes: int) -> tuple[Column, int]:
+    """The last key of every stretch but the final one, in order, and the number of stretches.
+
+    Keys are drawn in proportion to their rows' bytes. The draw only balances the tasks.
+    """
+    total = keys.agg(F.sum("bytes")).first()[0] or 1
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(math.ceil(total / task_bytes), cores), _MOST_STRETCHES)
+    drawn = keys.where(F.rand(0) * total < F.col("bytes") * (wanted * _SAMPLES_PER_STRETCH))
+    in_order = F.sort_array(F.collect_list("key"))
+    ends = F.filter(in_order, lambda _, place: (place + 1) % _SAMPLES_PER_STRETCH == 0)
+    # As one text, keys of any type come back to Spark in a single literal.
+    listed, count = drawn.agg(F.to_json(ends), F.size(ends)).first()
+    kind = f"array<{keys.dtypes[0][1]}>"
+    return F.sort_array(F.from_json(F.lit(listed), kind)), count + 1
+
+
+def _even_cuts(rank: str, total: int, shards: int) -> dict[str, Column]:
+    """The shard and slot of each ``rank`` from 0 up to ``total``."""
+    shard = f"({rank} * {shards} DIV {max(total, 1)})"
+    return {
         "shard": F.expr(f"int({shard})"),
         "slot": F.expr(f"{rank} - ({shard} * {total} + {shards - 1}) DIV {shards}"),
     }
-    partitions = F.broadcast(ordered.sparkSession.createDataFrame(offsets))
-    return ordered.join(partitions, "shard").withColumns(places).to(ordered.schema)
