@@ -1,5 +1,7 @@
 """A small batch reads a small part of its month, and stored lookups don't go stale."""
 
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from tests.data import balance, customer, post, sale, write_table
 from tierpay import Calculation, Inputs
 from tierpay.run import DEFAULT_RUN
 from tierpay.sources import clustering
+from tierpay.sources.files import Folder
 from tierpay.sources.ledgers import Ledgers
 from tierpay.sources.scratch import shared_folder
 from tierpay.sources.tables import Table
@@ -29,7 +32,7 @@ def rows_scanned(rows):
 def spoil_row_groups(path, is_spared):
     """Corrupt all but the bucket column of each row group that shares no bucket with a spared row.
 
-    Returns the share of the rows that can still be read.
+    The file keeps its size and time. Returns the share of the rows that can still be read.
     """
     stored, content, intact = pq.ParquetFile(path), bytearray(path.read_bytes()), 0
     spared = {row[clustering.BUCKET] for row in stored.read().to_pylist() if is_spared(row)}
@@ -43,7 +46,9 @@ def spoil_row_groups(path, is_spared):
                 start = chunk.data_page_offset
                 end = (chunk.dictionary_page_offset or start) + chunk.total_compressed_size
                 content[start:end] = bytes(end - start)
+    status = path.stat()
     path.write_bytes(content)
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
     path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
     return intact / stored.metadata.num_rows
 
@@ -73,7 +78,7 @@ def test_a_lookup_finds_all_its_rows_and_few_others(spark, tmp_path, monkeypatch
     assert table.read(clustering.near(rows.limit(0), ["key"])).isEmpty()
 
 
-def test_one_late_sale_is_paid_with_most_of_the_month_unreadable(
+def test_a_late_sale_is_paid_with_most_of_the_month_unreadable_even_after_a_restart(
     spark, stored, example, arrival, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(clustering, "ROWS_PER_GROUP", 200)
@@ -98,10 +103,63 @@ def test_one_late_sale_is_paid_with_most_of_the_month_unreadable(
     late = arrival(sale(7, qty=10_000))
     all_sales = inputs.replacing(monthly_sales=inputs["monthly_sales"].union(late))
     before, expected = bag(ledgers.recap.read()), bag(Calculation(all_sales, DEFAULT_RUN).recap)
+    twice = all_sales.replacing(monthly_sales=all_sales["monthly_sales"].union(late))
+    after_restart = bag(Calculation(twice, DEFAULT_RUN).recap)
     for name in ("assignments", "customers", "receivables"):
         spoil_row_groups(Path(folder, f"{name}.parquet"), lambda row: False)
     job.apply(late, 1)
     assert bag(ledgers.recap.read()) == expected != before
+    RecapRefresh(Inputs(spark, folder), job.folder, ledgers, DEFAULT_RUN).apply(late, 2)
+    assert bag(ledgers.recap.read()) == after_restart != expected
+
+
+@pytest.fixture
+def restart(tmp_path):
+    """Who holds which customer according to a new job in the same folder."""
+
+    def holders(inputs, run=DEFAULT_RUN):
+        held = OutletGate(inputs, str(tmp_path), run).holdings().of_customers([run.period])
+        return bag(held.select("employee_id", "customer_key"))
+
+    return holders
+
+
+def true_holders(inputs, run=DEFAULT_RUN):
+    return bag(Calculation(inputs, run).portfolio.select("employee_id", "customer_key"))
+
+
+def test_a_restart_follows_a_rewritten_master_and_other_parameters(spark, stored, example, restart):
+    folder, managers = stored(**vars(example)), replace(DEFAULT_RUN, role="AAM")
+    first = restart(Inputs(spark, folder))
+    write_table(Path(folder, "customers.parquet"), "customers", [customer(9, area="A2")])
+    inputs = Inputs(spark, folder)
+    assert restart(inputs) == true_holders(inputs) != first
+    assert restart(inputs, managers) == true_holders(inputs, managers) != true_holders(inputs)
+    assert restart(inputs) == true_holders(inputs)
+
+
+def test_a_restart_never_trusts_a_master_given_as_a_dataframe(spark, stored, example, restart):
+    inputs = Inputs(spark, stored(**vars(example)))
+    first = restart(inputs.replacing(customers=inputs["customers"]))
+    fewer = inputs.replacing(customers=inputs["customers"].where("customer_key <> 1"))
+    assert restart(fewer) == true_holders(fewer) != first
+
+
+def test_rows_that_a_stopped_job_left_unstamped_are_built_again(
+    spark, stored, example, restart, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    inputs = Inputs(spark, stored(**vars(example)))
+    first = restart(inputs)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "write_note", stop)
+        restart(inputs, replace(DEFAULT_RUN, role="AAM"))
+    job = OutletGate(inputs, str(tmp_path), DEFAULT_RUN)
+    months = [DEFAULT_RUN.period]
+    theirs = job.holdings().of_employees(months, job.holdings().of_customers(months))
+    assert bag(theirs.select("employee_id", "customer_key")) == first
 
 
 def test_a_changed_master_counts_once_the_portfolio_is_stale(

@@ -67,6 +67,19 @@ class Inputs:
         """``check`` every table that is there."""
         self.check(*(name for name, at in self._paths.items() if Folder(self.spark, at).exists()))
 
+    def fingerprint(self, *names: str) -> str | None:
+        """A text that changes when a file of the named tables is added, removed or rewritten.
+
+        It comes from their names, sizes and times, so no file is opened. There is none if one of
+        the tables was given as a DataFrame.
+        """
+        if not self._given.keys().isdisjoint(names):
+            return None
+        paths = [self._path(name) for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        return "{} files, {}".format(*summary.first())
+
     def _faults(self, name: str) -> list[str]:
         if name in self._given:
             stored = dict(self._given[name].dtypes)
