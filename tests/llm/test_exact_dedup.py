@@ -83,3 +83,24 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert ExactDedup().deduplicate(documents(spark, [])).collect() == []
+
+
+def test_filters_merged_in_levels_stay_few_and_lose_no_count(spark):
+    # A third of all rows share one fingerprint.
+    fingerprint = "if(id % 3 = 0, 77L, pmod(xxhash64(id), 1048576)) AS fingerprint"
+    rows = spark.range(0, 30_000, 1, 48).selectExpr(fingerprint)
+    filters = ExactDedup(fan_out_bits=2)._segment_filters(rows, bits=20, segment_bits=6).collect()
+    counted = Counter()
+    for segment, packed in filters:
+        low, counts = QuotientFilter.from_bytes(packed).entries()
+        counted.update(dict(zip((segment << 14 | low).tolist(), counts.tolist())))
+    assert counted == Counter(row.fingerprint for row in rows.collect())
+    assert max(Counter(segment for segment, _ in filters).values()) <= 4
+
+
+def test_groups_are_the_same_through_several_levels(spark):
+    texts = ["hot" if n % 3 == 0 else f"text {n % 170}" for n in range(240)]
+    levelled = ExactDedup(spare_bits=1, segment_rows=20, fan_out_bits=1)
+    found = levelled.groups(documents(spark, enumerate(texts)))
+    expected = [(n, texts.index(text), texts.count(text)) for n, text in enumerate(texts)]
+    assert bag(found.select("doc_id", "keep_id", "group_size")) == bag(expected)

@@ -3,14 +3,17 @@
 1. Each partition counts short fingerprints of its texts in quotient filters, one per *segment* of
    the fingerprints. They take a few bytes per distinct text, and nothing more for its copies.
 2. The filters of a segment meet in one task and are merged. A fingerprint that was counted once
-   proves its text unique.
+   proves its text unique. Many segments are reached in levels, each of which merges some filters
+   and cuts them finer, so that a filter holds many fingerprints however large the corpus is.
 3. Texts with any other fingerprint are compared byte by byte. That alone makes a group, so
    fingerprints that collide cost time and never change the result.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from tierpay.llm.text import changes, clean_text
 from tierpay.operators.joins import broadcast_if_small
 
 _DIGEST_BITS = 60
+_FILTERS = "segment long, filter binary"
 # A group's text is copied for each of its salts. This many keep any cluster busy.
 _MOST_SALTS = 1 << 16
 
@@ -50,13 +54,15 @@ class ExactDedup:
     columns play no part.
 
     One unique text in ``2 ** spare_bits`` is compared needlessly. A task counts the fingerprints of
-    about ``segment_rows`` documents at a time, and a group's texts are spread over a task for every
-    ``group_rows`` of them. None of these changes the result.
+    about ``segment_rows`` documents at a time, and hands them on in at most ``2 ** fan_out_bits``
+    filters. A group's texts are spread over a task for every ``group_rows`` of them. None of these
+    changes the result.
     """
 
     spare_bits: int = 8
     segment_rows: int = 1 << 20
     group_rows: int = 256
+    fan_out_bits: int = 6
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -109,13 +115,20 @@ class ExactDedup:
         bits = min(max(total.bit_length() + self.spare_bits, segment_bits + 2), _DIGEST_BITS)
         leading = F.conv(F.substring("text_sha256", 1, _DIGEST_BITS // 4), 16, 10).cast("long")
         rows = rows.select("key", F.shiftright(leading, _DIGEST_BITS - bits).alias("fingerprint"))
-        filters = rows.select("fingerprint").mapInArrow(
-            partial(_partition_filters, bits=bits - segment_bits, capacity=self.segment_rows),
-            "segment long, filter binary",
-        )
+        filters = self._segment_filters(rows.select("fingerprint"), bits, segment_bits)
         merged = filters.groupBy("segment").applyInArrow(_repeated, "fingerprint long, count long")
         return join_groups(rows, keep(merged), "fingerprint", "count", total).distinct()
 
+    def _segment_filters(self, fingerprints: DataFrame, bits: int, segment_bits: int) -> DataFrame:
+        """Filters that count every fingerprint once, each within one value of the leading bits."""
+        levels = max(math.ceil(segment_bits / self.fan_out_bits), 1)
+        depths = [segment_bits * (level + 1) // levels for level in range(levels)]
+        counted = partial(_partition_filters, bits=bits - depths[0], capacity=self.segment_rows)
+        filters = fingerprints.mapInArrow(counted, _FILTERS)
+        for depth, deeper in pairwise(depths):
+            filters = _cut_finer(filters, bits - deeper, lanes=1 << segment_bits - depth)
+        return filters
+
     def _verify(self, suspects: DataFrame, keep: Keep) -> DataFrame:
         """Each distinct ``key`` with the ``keep_id`` and ``group_size`` of its text."""
         texts = keep(suspects.withColumn("text", single_spaced("text")))
@@ -137,28 +150,49 @@ def _partition_filters(
     batches: Iterator[pa.RecordBatch], bits: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     """A partition's filter for each segment. They hold the low ``bits`` of the fingerprints."""
-    for fingerprints in _sorted_portions(batches, capacity):
-        starts = np.flatnonzero(changes(fingerprints >> bits))
-        own = np.split(fingerprints & (1 << bits) - 1, starts[1:])
-        filters = pa.array((QuotientFilter.of(part, bits).to_bytes() for part in own), pa.binary())
-        yield pa.record_batch({"segment": fingerprints[starts] >> bits, "filter": filters})
+    for fingerprints in _portions(batches, capacity):
+        yield _by_segment(*np.unique(fingerprints, return_counts=True), bits)
+
+
+def _cut_finer(filters: DataFrame, bits: int, lanes: int) -> DataFrame:
+    """Merge each segment's filters in that many ``lanes``, and cut them down to ``bits``."""
+
+    def recut(lane: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_by_segment(*_merged(lane), bits)])
+
+    # A filter's content picks its lane, so a task that is run again deals them as before.
+    dealt = filters.withColumn("lane", F.pmod(F.xxhash64("filter"), F.lit(lanes)))
+    return dealt.groupBy("segment", "lane").applyInArrow(recut, _FILTERS)
+
 
+def _by_segment(fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Filters of the low ``bits`` of distinct, sorted fingerprints, one per value of the others."""
+    starts = np.flatnonzero(changes(fingerprints >> bits))
+    parts = zip(np.split(fingerprints & (1 << bits) - 1, starts[1:]), np.split(counts, starts[1:]))
+    filters = [QuotientFilter.of_counts(*part, bits).to_bytes() for part in parts]
+    return pa.record_batch({"segment": fingerprints[starts] >> bits, "filter": filters})
 
-def _sorted_portions(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[np.ndarray]:
+
+def _portions(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[np.ndarray]:
     held, size = [], 0
     for batch in batches:
         held.append(batch["fingerprint"].to_numpy())
         if (size := size + len(batch)) >= capacity:
-            yield np.sort(np.concatenate(held))
+            yield np.concatenate(held)
             held, size = [], 0
     if size:
-        yield np.sort(np.concatenate(held))
+        yield np.concatenate(held)
 
 
-def _repeated(segment: pa.Table) -> pa.Table:
-    """The fingerprints that all filters of a segment together count more than once."""
+def _merged(segment: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The whole fingerprints in some filters of one segment, in order, and their counts."""
     filters = [QuotientFilter.from_bytes(packed) for packed in segment["filter"].to_pylist()]
     merged = QuotientFilter.merge(filters)
     fingerprints, counts = merged.entries()
-    whole = segment["segment"][0].as_py() << merged.bits | fingerprints
-    return pa.table({"fingerprint": whole, "count": counts}).filter(counts > 1)
+    return segment["segment"][0].as_py() << merged.bits | fingerprints, counts
+
+
+def _repeated(segment: pa.Table) -> pa.Table:
+    """The fingerprints that all filters of a segment together count more than once."""
+    fingerprints, counts = _merged(segment)
+    return pa.table({"fingerprint": fingerprints, "count": counts}).filter(counts > 1)

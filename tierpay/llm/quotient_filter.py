@@ -35,7 +35,7 @@ class QuotientFilter:
     @classmethod
     def of(cls, fingerprints: np.ndarray, bits: int) -> QuotientFilter:
         """Count fingerprints of that many ``bits``, from 2 to 62."""
-        return cls._of_sorted(*np.unique(fingerprints, return_counts=True), bits)
+        return cls.of_counts(*np.unique(fingerprints, return_counts=True), bits)
 
     @classmethod
     def merge(cls, filters: Sequence[QuotientFilter]) -> QuotientFilter:
@@ -45,7 +45,7 @@ class QuotientFilter:
         order = np.argsort(fingerprints, kind="stable")
         firsts = np.flatnonzero(changes(fingerprints[order]))
         totals = np.add.reduceat(counts[order], firsts)
-        return cls._of_sorted(fingerprints[order[firsts]], totals, filters[0].bits)
+        return cls.of_counts(fingerprints[order[firsts]], totals, filters[0].bits)
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> QuotientFilter:
@@ -80,7 +80,8 @@ class QuotientFilter:
         return high_bits | values[heads], np.add.reduceat(worth, heads)
 
     @classmethod
-    def _of_sorted(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> QuotientFilter:
+    def of_counts(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> QuotientFilter:
+        """The filter for distinct fingerprints in order, with their counts."""
         load = len(counts) + np.count_nonzero(counts > 1)
         quotient_bits = min(int(load / _GREATEST_LOAD).bit_length(), bits - 1)
         remainder_bits = bits - quotient_bits
