@@ -112,6 +112,9 @@ def test_from_loaded_deliveries_to_the_payroll_files(spark, tierpay, example, tm
     assert paid() == "1076400.000000"
     assert tierpay("export-statements --ledgers OUT/ledgers --into OUT/statements") == 0
     assert len(keyed(spark.read.json(f"{tmp_path}/statements"), "employee_id")["E1"].sales) == 101
+    assert tierpay("export-statements --ledgers OUT/ledgers --into OUT/parts --part-lines 60") == 0
+    parts = spark.read.json(f"{tmp_path}/parts").where("employee_id = 'E1'").collect()
+    assert len(parts) > 1 and sum(len(part.sales) for part in parts) == 101
 
 
 def test_snapshots_and_extracts_are_stored(spark, tierpay, tmp_path):

@@ -13,7 +13,7 @@ from tierpay import Calculation, Inputs, Month, Run
 from tierpay.jobs.payroll import export_pay_lines, pay_lines
 from tierpay.jobs.sales_extract import HEADER, SalesExtracts
 from tierpay.jobs.snapshots import MasterHistory
-from tierpay.jobs.statements import deliver_statements
+from tierpay.jobs.statements import deliver_statements, statements
 from tierpay.run import HISTORY
 from tierpay.sources.inputs import SchemaError
 from tierpay.sources.tables import Table
@@ -185,3 +185,26 @@ def test_a_statement_names_its_values_and_replaces_the_earlier_one(spark, stored
         2999: {"collection_ratio": 1, "multiplier": 2},
     }
     assert (statement["commissions"], statement["payout"]) == ([], 1)
+
+
+def test_a_long_statement_continues_in_parts_that_hold_each_line_once(spark, stored, tmp_path):
+    sold = [ledger_row(kind=0, customer_code=f"C{n % 20}", region=None) for n in range(43)]
+    detail = [*sold, ledger_row(kind=2, region=None), ledger_row(kind=1, employee_id="Other")]
+    recap = [ledger_row(incentive_code=2600, region=None)]
+    inputs = Inputs(spark, stored(stored_detail=detail, stored_recap=recap))
+    ledgers = inputs["stored_detail"], inputs["stored_recap"]
+    delivered = deliver_statements(*ledgers, str(tmp_path), part_lines=10).read().sort("part")
+    parts, lists = delivered.collect(), ("sales", "commissions", "invoices", "recap")
+    sizes = {}
+    for whole in statements(*ledgers).collect():
+        own = [part for part in parts if part[:8] == whole[:8]]
+        assert [(part.part, part.parts) for part in own] == [
+            (n + 1, len(own)) for n in range(len(own))
+        ]
+        for name in lists:
+            lines = [line for part in own for line in part[name]]
+            assert sorted(map(repr, lines)) == sorted(map(repr, whole[name]))
+        assert own[0].recap == whole.recap
+        sizes[whole.payout] = [sum(len(part[name]) for name in lists) for part in own]
+    assert sizes == {1: [10, 10, 10, 10, 5], 0: [1]}
+    assert statements(*(ledger.limit(0) for ledger in ledgers), part_lines=10).isEmpty()

@@ -75,6 +75,7 @@ _OPTIONS = {
     "feed": {"required": True, "help": "folder in which Parquet files arrive"},
     "every": {"help": "keep running at an interval such as '10 minutes' (default: catch up, end)"},
     "into": {"required": True, "help": "folder to write to"},
+    "part-lines": {"type": int, "help": "continue a statement in parts of this many lines"},
     "save": {"help": "new folder for the result as Parquet (default: print its first rows)"},
 }
 _DATA = ("data", "table")
@@ -147,7 +148,7 @@ def export_statements(spark: SparkSession, args: Namespace) -> None:
     """Write each employee's pay and the lines behind it as JSON."""
     ledgers = _existing_ledgers(spark, args)
     with ledgers.exclusive():
-        deliver_statements(ledgers.detail.read(), ledgers.recap.read(), args.into)
+        deliver_statements(ledgers.detail.read(), ledgers.recap.read(), args.into, args.part_lines)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -209,7 +210,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]
     snapshot: (*_DATA, "history", *_MONTH),
     load_sales: ("extract", "name", "into"),
     export_payroll: ("ledgers", "into"),
-    export_statements: ("ledgers", "into"),
+    export_statements: ("ledgers", "into", "part-lines"),
     stream_sales: _STREAM,
     stream_customers: _STREAM,
     stream_attainment: (*_DATA, *_STREAM, "role", *_TERMS),
@@ -255,6 +256,8 @@ def _complete(args: Namespace) -> None:
         if not (args.data or args.table):
             raise ValueError("name the input tables with --data, --table or both")
         args.data = (table_paths(args.data) if args.data else {}) | dict(args.table or [])
+    if getattr(args, "part_lines", None) is not None and args.part_lines < 1:
+        raise ValueError("--part-lines must be at least 1")
     if "query" in args and args.regions:
         if "run" not in inspect.signature(ready_made_queries()[args.query]).parameters:
             raise ValueError(f"{args.query} covers all regions and takes no --regions")

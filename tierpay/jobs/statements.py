@@ -18,6 +18,7 @@ from tierpay.operators.ledgers import (
     incentive_code,
     recap_value,
 )
+from tierpay.operators.ordering import running_sums
 from tierpay.operators.payout import GROSS, NET
 from tierpay.sources.inputs import Inputs
 from tierpay.sources.scratch import new_folder
@@ -39,35 +40,42 @@ _DETAIL_LISTS = {
     ),
     "invoices": (INVOICE, f"{_CUSTOMER}, invoice_no, due_date, value_3 AS due, value_4 AS paid"),
 }
+# Recap lines have no kind, so they come first.
+_LINE_ORDER = ("kind", "incentive_code", "customer_code", "product_group", "invoice_no")
 
 
-def statements(detail: DataFrame, recap: DataFrame) -> DataFrame:
+def statements(detail: DataFrame, recap: DataFrame, part_lines: int | None = None) -> DataFrame:
     """One row per employee, month, role and letter in either ledger, with its lines as lists.
 
     Repeated ledger rows are listed each time, but ``payout`` is what payroll is told. A statement
     is one record, so the lines of a single employee's month have to fit in a task's memory.
+
+    Where they may not, as for the manager of a large region, give ``part_lines``. A statement then
+    continues over ``parts`` records of at most that many lines, each with its ``part`` from 1 and
+    with the name and payout of the whole. No task holds all lines of an employee.
     """
+    if part_lines is not None and part_lines < 1:
+        raise ValueError("a part needs at least one line")
     lines = {
         name: F.when(F.col("kind") == kind, F.expr(f"struct({fields})"))
         for name, (kind, fields) in _DETAIL_LISTS.items()
     }
     lines["recap"] = F.when(F.col("in_recap"), F.struct("incentive_code", _named_values()))
     payout = " + ".join(f"coalesce({recap_value(code, 'value_1')}, 0)" for code in NET_CODES)
-    return (
-        stacked([detail, recap.withColumn("in_recap", F.lit(True))])
-        .where("employee_id IS NOT NULL")
-        .groupBy(STORED_EMPLOYEE)
-        .agg(
-            F.min("employee_name").alias("employee_name"),
-            figure(payout).alias("payout"),
-            *(F.collect_list(line).alias(name) for name, line in lines.items()),
-        )
-    )
+    heading = [F.min("employee_name").alias("employee_name"), figure(payout).alias("payout")]
+    lists = [F.collect_list(line).alias(name) for name, line in lines.items()]
+    rows = stacked([detail, recap.withColumn("in_recap", F.lit(True))])
+    rows = rows.where("employee_id IS NOT NULL")
+    if part_lines is None:
+        return rows.groupBy(STORED_EMPLOYEE).agg(*heading, *lists)
+    return _in_parts(rows, heading, lists, part_lines)
 
 
-def deliver_statements(detail: DataFrame, recap: DataFrame, folder: str) -> Table:
+def deliver_statements(
+    detail: DataFrame, recap: DataFrame, folder: str, part_lines: int | None = None
+) -> Table:
     """Write the statements as JSON lines, a folder per month, in place of an earlier delivery."""
-    rows = statements(detail, recap)
+    rows = statements(detail, recap, part_lines)
     as_json = {"file_format": "json", "write_options": {"ignoreNullFields": "false"}}
     files = Table(rows.sparkSession, folder, dict(rows.dtypes), MONTH, **as_json)
     with logged("pay statements"):
@@ -98,6 +106,22 @@ def pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_parts(
+    rows: DataFrame, heading: list[Column], lists: list[Column], part_lines: int
+) -> DataFrame:
+    """The ``lists`` of each part, under the ``heading`` of its whole statement."""
+    # Within a struct, null keys match each other.
+    keyed = rows.withColumn("statement", F.struct(*STORED_EMPLOYEE))
+    order = [*_LINE_ORDER, F.xxhash64(F.to_json(F.struct(*rows.columns)))]
+    numbered = running_sums(keyed, ["statement"], order, line_no=F.lit(1))
+    part = F.ceil(F.col("line_no") / part_lines).cast("int").alias("part")
+    parts = F.ceil(F.count("*") / part_lines).cast("int").alias("parts")
+    headings = keyed.groupBy("statement").agg(*heading, parts)
+    bodies = numbered.groupBy("statement", part).agg(*lists)
+    joined = headings.join(bodies.hint("merge"), "statement")
+    return joined.select("statement.*", *joined.columns[1:])
+
+
 def _named_values() -> Column:
     """A recap row's ``values`` by their meaning, or for an unknown code by their column."""
     entries = []
