@@ -47,9 +47,10 @@ def mid_month_accrual(
 ) -> DataFrame:
     """The ``accrue`` of each employee, by default on the 16th, beside their ``actual_payout``."""
     inputs = Inputs(spark, data_dir)
-    actual = Calculation(inputs, run, scheme).payouts.selectExpr(*_PAYEE, "payout AS actual_payout")
-    accrued = accrue(inputs, run, as_of or run.period.first_day.replace(day=16), scheme)
-    compared = accrued.join(actual, _PAYEE)
+    history = _history(inputs, run, scheme)
+    actual = history.narrowed([run.period], [run.role]).payouts
+    accrued = _accrued(history, as_of or run.period.first_day.replace(day=16))
+    compared = accrued.join(actual.selectExpr(*_PAYEE, "payout AS actual_payout"), _PAYEE)
     return compared.select(*_PAYEE, "previous_payout", "actual_payout", "accrual")
 
 
@@ -59,13 +60,26 @@ def accrue(inputs: Inputs, run: Run, as_of: date, scheme: Scheme = DEFAULT_SCHEM
     Only sales loaded and cutoffs taken before ``as_of`` are read. Vacant posts get no row. Someone
     without earlier months is judged on this one alone, and someone without any sales accrues 0.
     """
+    return _accrued(_history(inputs, run, scheme), as_of)
+
+
+def _history(inputs: Inputs, run: Run, scheme: Scheme) -> Calculation:
+    """The run for all months up to its own, with the portfolios, which no fact affects, kept."""
     earlier = [month for month in months_in(inputs["assignments"]) if month < run.period]
+    return Calculation(inputs, run, scheme, months=[*earlier, run.period]).keep("portfolio")
+
+
+def _accrued(history: Calculation, as_of: date) -> DataFrame:
+    inputs, run, scheme = history.inputs, history.run, history.scheme
+    earlier = history.scope.months[:-1]
     known = inputs.replacing(
         monthly_sales=inputs["monthly_sales"].where(f"loaded_at < TIMESTAMP_NTZ '{as_of}'"),
         receivables=inputs["receivables"].where(f"cutoff_date < DATE '{as_of}'"),
     )
     early_on = _after_days(known, (as_of - run.period.first_day).days)
-    so_far = Calculation(early_on, run, scheme, months=[*earlier, run.period]).keep("portfolio")
+    so_far = Calculation(early_on, run, scheme, months=history.scope.months).given(
+        portfolio=history.portfolio
+    )
     settled = Calculation(known, run, scheme, months=earlier).given(
         portfolio=so_far.portfolio.where(in_months(earlier))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import FIGURE
+from tierpay.operators.keys import MONTH
 
 # Some tens of megabytes for a lookup of a few narrow columns.
 BROADCAST_ROWS = 500_000
@@ -21,7 +22,7 @@ def broadcast_if_small(
     lookup is returned as it is and goes through a shuffle join. Rows that hold lists count as
     often as the SQL expression ``entries`` says.
     """
-    if _is_estimated_small(lookup):
+    if is_estimated_small(lookup):
         return F.broadcast(lookup)
     size = lookup.selectExpr(f"coalesce(sum({entries}), 0)").collect()[0][0]
     return F.broadcast(lookup) if size <= max_rows else lookup
@@ -50,6 +51,20 @@ def join_summary(
     return rows.join(summary, ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_within_month(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join on equally named keys, and on the right side's month if the left has one too.
+
+    The month is matched as a range, which keeps it out of the shuffle key. So a side that has been
+    dealt by ``keys`` stays where it is, and the nearly equal rows of a key's months travel side by
+    side, where they compress to little more than one. Such rows also look small enough to broadcast
+    long after they have ceased to be, so the join always merges.
+    """
+    theirs = {name: f"their_{name}" for name in MONTH if name in left.columns}
+    matches = [f"{name} >= {other} AND {name} <= {other}" for name, other in theirs.items()]
+    joined = left.join(right.withColumnsRenamed(theirs).hint("merge"), list(keys))
+    return joined.where(" AND ".join(["true", *matches])).drop(*theirs.values())
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -64,7 +79,7 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _is_estimated_small(rows: DataFrame) -> bool:
+def is_estimated_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows by itself. Asking runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -1,11 +1,14 @@
 """Sales, credited to employees."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import figure, packs, total_packs, totals
+from tierpay.operators.dealing import Load, dealt, gathered, is_among
 from tierpay.operators.joins import broadcast_if_small, count_copies, times_copies
-from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, RUN, master_keys
+from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, RUN, SHARE, master_keys
 from tierpay.operators.territories import credit
 
 # Customer keys that agree in all of these are one outlet to the employee who holds them.
@@ -21,6 +24,9 @@ OUTLET = [
     "first_month",
 ]
 _MEASURES = ("net_qty", "net_amount")
+# Enough shares of a large portfolio for hashing to spread them evenly.
+_SHARES_PER_TASK = 8
+_HOLDING = ("employee_id", "region", SHARE)
 
 
 def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,17 +39,26 @@ def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     return sales.join(broadcast_if_small(lookup), keys, "left")
 
 
-def sales_by_pack(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales summed by month, customer, product group and pack factor.
+def listed_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """``with_products``, with quantity and amount counted once per copy of the listing."""
+    counted = {name: F.expr(times_copies(name)) for name in _MEASURES}
+    return with_products(sales, products).withColumns(counted).drop("copies")
+
+
+def by_customer(sales: DataFrame, load: Load | None = None) -> DataFrame:
+    """Sales dealt out by customer, those of the busiest ones summed by month and product first."""
+    keys = [*CUSTOMER, "product_key"]
+    lines = sales.select(*keys, *_MEASURES)
+    return gathered(lines, "customer_key", lambda busy: _summed(busy, *keys), load)
 
-    The sums are combined before the shuffle, which flattens the busiest customer, and they are
-    still in base units, so they can be added up further without any rounding.
+
+def sales_by_pack(sales: DataFrame, products: DataFrame, load: Load | None = None) -> DataFrame:
+    """Sales summed by month, customer, product group and pack factor, and dealt out by customer.
+
+    The sums are still in base units, so they can be added up further without any rounding.
     """
-    return (
-        with_products(sales, products)
-        .groupBy(*CUSTOMER, "product_group", "pack_factor")
-        .agg(*(F.expr(f"sum({times_copies(name)}) AS {name}") for name in _MEASURES))
-    )
+    listed = listed_sales(by_customer(sales, load), products)
+    return _summed(listed, *CUSTOMER, "product_group", "pack_factor")
 
 
 def credited_sales(by_pack: DataFrame, portfolio: DataFrame) -> DataFrame:
@@ -51,22 +66,42 @@ def credited_sales(by_pack: DataFrame, portfolio: DataFrame) -> DataFrame:
     return credit(by_pack, portfolio, *_MEASURES).withColumn("packs", packs())
 
 
-def customer_sales(credited: DataFrame) -> DataFrame:
+def customer_sales(
+    credited: DataFrame, tasks: int = 1, large_holders: Collection[str] = ()
+) -> DataFrame:
     """Packs and money per employee, outlet and product group.
 
     ``is_new`` marks outlets whose first transaction falls in the month. A product without a usable
     pack factor adds its amount but no quantity and marks the row as ``unconverted``. A sum of
     nothing but nulls stays null.
+
+    Rows are dealt out by employee, so tallying them takes no further large shuffle. Portfolios of
+    vacant posts and of the ids in ``large_holders`` are spread over the ``tasks`` instead: each
+    customer code falls in one ``SHARE`` of them.
     """
+    code = F.hash(F.coalesce("customer_code", "customer_name"))
+    is_large = is_among("employee_id", [None, *large_holders])
+    share = F.when(is_large, F.pmod(code, F.lit(tasks * _SHARES_PER_TASK))).otherwise(0)
     first = {"first_year": F.year("first_txn_date"), "first_month": F.month("first_txn_date")}
+    # With what differs between a customer's rows at their end, the rest compresses as one repeat.
+    line = [*_HOLDING, *OUTLET, *RUN, "product_group"]
+    per_customer = (
+        credited.withColumns(first | {SHARE: share})
+        .groupBy("customer_key", *line)
+        .agg(
+            F.sum("packs").alias("packs"),
+            F.sum("net_amount").alias("net_amount"),
+            F.expr("bool_or(pack_factor = 0) AS unconverted"),
+        )
+    )
     return (
-        credited.withColumns(first)
-        .groupBy(*EMPLOYEE, *OUTLET, "product_group")
+        dealt(per_customer, tasks, *_HOLDING)
+        .groupBy(line)
         .agg(
             F.expr("first_year = year AND first_month = month AS is_new"),
             figure(total_packs()).alias("qty"),
             figure("sum(net_amount)").alias("amount"),
-            F.expr("bool_or(pack_factor = 0) AS unconverted"),
+            F.bool_or("unconverted").alias("unconverted"),
         )
     )
 
@@ -86,6 +121,13 @@ def monthly_buyers(sales: DataFrame) -> DataFrame:
     )
 
 
+def unconvertible_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales of products that are listed without a usable pack factor."""
+    unusable = products.where("coalesce(pack_factor, 0) = 0")
+    keys = master_keys(products, "product_key")
+    return sales.join(broadcast_if_small(unusable.select(keys)), keys, "left_semi")
+
+
 def pack_factor_blockers(
     sales: DataFrame, products: DataFrame, customers: DataFrame, posts: DataFrame
 ) -> DataFrame:
@@ -93,11 +135,9 @@ def pack_factor_blockers(
 
     Such sales are rare, so they are followed to their holders without building the portfolio.
     """
-    unusable = products.where("coalesce(pack_factor, 0) = 0")
-    keys = master_keys(products, "product_key")
     located = master_keys(customers, "customer_key")
     return (
-        sales.join(broadcast_if_small(unusable.select(keys)), keys, "left_semi")
+        unconvertible_sales(sales, products)
         .groupBy(*CUSTOMER, "product_key")
         .agg(F.count("*").alias("sales_rows"), F.sum("net_amount").alias("amount"))
         .join(customers.select(*located, "region", "area"), located)
@@ -111,3 +151,7 @@ def pack_factor_blockers(
             *totals("amount"),
         )
     )
+
+
+def _summed(sales: DataFrame, *keys: str) -> DataFrame:
+    return sales.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _MEASURES))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierpay.functions.decimals import totals
 from tierpay.functions.tiers import BANDS, band
-from tierpay.operators.keys import EMPLOYEE
+from tierpay.operators.keys import EMPLOYEE, SHARE
 from tierpay.scheme import OutletBonus, Scheme
 
 GROUP, ACTIVE, NEW = "group", "active", "new"
@@ -38,18 +38,20 @@ def new_outlet_entry(scheme: Scheme) -> Column:
 def tally(customer_sales: DataFrame, *entries: Column) -> DataFrame:
     """One row per employee, ``tally`` and product group or area manager, with sums and band counts.
 
-    The first aggregation leaves each outlet once per band and is spread by outlet, so counting
-    distinct outlets needs no single task to see all of a large portfolio.
+    The first aggregation counts distinct outlets in each ``SHARE`` of a portfolio. No outlet is in
+    two of those, so the counts add up, and no single task sees all of a large portfolio.
     """
     keys = [*EMPLOYEE, "tally", "product_group", "aam_id"]
-    counts = [
-        F.expr(f"count(outlet) FILTER (WHERE band = '{name}') AS {name}_outlets") for name in BANDS
+    distinct = [
+        F.expr(f"size(collect_set(if(band = '{name}', outlet, NULL))) AS {name}_outlets")
+        for name in BANDS
     ]
+    counts = [F.expr(f"coalesce(sum({name}_outlets), 0) AS {name}_outlets") for name in BANDS]
     return (
-        customer_sales.select(*EMPLOYEE, F.inline(F.array(*entries)))
+        customer_sales.select(*EMPLOYEE, SHARE, F.inline(F.array(*entries)))
         .where("tally IS NOT NULL")
-        .groupBy(*keys, "band", "outlet")
-        .agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
+        .groupBy(*keys, SHARE)
+        .agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"), *distinct)
         .groupBy(keys)
         .agg(*totals("qty", "amount"), *counts)
     )

@@ -5,14 +5,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierpay.operators.dealing import dealt, load_of
 from tierpay.operators.joins import (
     broadcast_if_small,
     count_copies,
     join_summary,
+    join_within_month,
     stacked,
     times_copies,
 )
-from tierpay.operators.keys import AREA, CUSTOMER, EMPLOYEE, master_keys
+from tierpay.operators.keys import AREA, EMPLOYEE, master_keys
 from tierpay.operators.scoping import run_scope
 from tierpay.run import ROLES, Scope
 from tierpay.scheme import Scheme
@@ -80,14 +82,16 @@ def accounts(posts: DataFrame, customers: DataFrame) -> DataFrame:
     Nothing is deduplicated: a repeated assignment or customer, or a second depot name for the
     region, is credited again.
     """
-    # A well-compressed master looks small enough to broadcast. That would leave all accounts to the
-    # few tasks that hold the posts.
-    served = posts.join(customers.hint("merge"), master_keys(customers, "area", "region"))
+    served = join_within_month(customers, posts, ["area", "region"])
     return _with_region_name(served).fillna({"customer_name": NO_NAME})
 
 
 def folded_accounts(posts: DataFrame, customers: DataFrame) -> DataFrame:
     """The ``accounts`` of posts with ``copies``, repeated customers folded into that count."""
+    load = load_of(customers.where("area IS NOT NULL"), "area")
+    if load.even:
+        # One shuffle then serves the count and the join, but Spark couldn't split a crowded area.
+        customers = dealt(customers, load.tasks, "area", "region")
     listed = count_copies(customers).withColumnRenamed("copies", "listings")
     return accounts(posts, listed).withColumn("copies", F.expr("copies * listings"))
 
@@ -119,10 +123,10 @@ def customer_holders(portfolio: DataFrame) -> DataFrame:
 def credit(facts: DataFrame, portfolio: DataFrame, *measures: str) -> DataFrame:
     """Give each customer's facts in full to every portfolio row that holds it in that month.
 
-    A portfolio row stands for a number of equal ``copies``, which scales the measures. Sum the
-    facts by customer first: one with a third of all rows then reaches this join as a handful.
+    A portfolio row stands for a number of equal ``copies``, which scales the measures. Facts that
+    have been dealt by ``customer_key`` aren't shuffled again.
     """
-    return facts.join(portfolio, CUSTOMER).withColumns(
+    return join_within_month(facts, portfolio, ["customer_key"]).withColumns(
         {measure: F.expr(times_copies(measure)) for measure in measures}
     )
 

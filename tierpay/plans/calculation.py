@@ -19,22 +19,23 @@ from tierpay.operators import (
     targets,
     territories,
 )
+from tierpay.operators.dealing import Load, busy_keys, drawn, load_of
 from tierpay.operators.joins import count_copies
-from tierpay.operators.keys import RUN
+from tierpay.operators.keys import RUN, master_keys
 from tierpay.operators.masters import customer_master, region_names
 from tierpay.plans.masters import Masters, masters_at
 from tierpay.run import CURRENT, Run, Scope
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.session import concurrently
 from tierpay.sources.inputs import Inputs
-from tierpay.sources.scratch import materialize
+from tierpay.sources.scratch import COMPACT, materialize
 
 
 class Calculation:
     """Every step of a run as a lazy DataFrame, keyed by ``year``, ``month`` and ``role``.
 
     ``months`` and ``roles`` widen the run: each combination is worked out as if it were run alone,
-    but all in one plan that reads each fact once.
+    but all in one plan that credits each fact once.
     """
 
     def __init__(
@@ -54,14 +55,14 @@ class Calculation:
             (run.role,) if roles is None else tuple(roles),
             run.regions,
         )
-        self._given: dict[str, DataFrame | Masters] = {}
+        self._given: dict[str, DataFrame | Masters | Load] = {}
 
     @classmethod
     def of_all_months(cls, inputs: Inputs, run: Run, scheme: Scheme) -> Calculation:
         """The run repeated for every month that has an assignment sheet."""
         return cls(inputs, run, scheme, months=months_in(inputs["assignments"]))
 
-    def given(self, **steps: DataFrame | Masters) -> Calculation:
+    def given(self, **steps: DataFrame | Masters | Load) -> Calculation:
         """This calculation with the results of some steps supplied, and the rest built on them."""
         unknown = [name for name in steps if not hasattr(Calculation, name)]
         if unknown:
@@ -75,7 +76,7 @@ class Calculation:
 
     def keep(self, *steps: str, under: str | None = None) -> Calculation:
         """This calculation with the named steps computed now, so that later steps share them."""
-        actions = [partial(materialize, getattr(self, step), under) for step in steps]
+        actions = [partial(materialize, getattr(self, step), under, COMPACT) for step in steps]
         kept = concurrently(self.inputs.spark, *actions)
         return self.given(masters=self.masters, **dict(zip(steps, kept)))
 
@@ -85,6 +86,8 @@ class Calculation:
 
     def for_ledgers(self, under: str | None = None) -> Calculation:
         """This calculation with the portfolio built once and each fact credited once."""
+        if {"portfolio", "spine", "customer_sales", "invoices", "balances"} <= self._given.keys():
+            return self
         kept = self.keep("portfolio", "products", "targets", under=under)
         kept = kept.keep("spine", "customer_sales", "invoices", under=under)
         return kept.given(balances=kept.invoices)
@@ -176,9 +179,13 @@ class Calculation:
     def sales(self) -> DataFrame:
         return self.inputs["monthly_sales"].where(in_months(self.scope.months))
 
+    @cached_property
+    def sales_load(self) -> Load:
+        return load_of(self.sales, "customer_key")
+
     @cached_property
     def sales_by_pack(self) -> DataFrame:
-        return sales.sales_by_pack(self.sales, self.products)
+        return sales.sales_by_pack(self.sales, self.products, self.sales_load)
 
     @cached_property
     def credited_sales(self) -> DataFrame:
@@ -186,7 +193,16 @@ class Calculation:
 
     @cached_property
     def customer_sales(self) -> DataFrame:
-        return sales.customer_sales(self.credited_sales)
+        tasks = self.sales_load.tasks * len(self.scope.roles)
+        large_holders = self._large_holders(tasks) if self.sales_load.tasks > 1 else ()
+        return sales.customer_sales(self.credited_sales, tasks, large_holders)
+
+    def _large_holders(self, tasks: int) -> list[str]:
+        if "portfolio" in self._given:
+            return busy_keys(drawn(self.portfolio), "employee_id", tasks)
+        area = master_keys(self.customers, "area", "region")
+        held = drawn(self.customers).join(self.role_assignments.distinct().hint("merge"), area)
+        return busy_keys(held, "employee_id", tasks)
 
     @cached_property
     def blockers(self) -> DataFrame:

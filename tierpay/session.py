@@ -20,6 +20,13 @@ _SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# A sale takes six bytes in a file and thirty in a shuffle, but hundreds while it is sorted or
+# summed. Spark's own sizes of 128 and 64 MB would give one task gigabytes of them.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +36,13 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_tasks(spark: SparkSession) -> None:
+    """Have Spark cut tasks to sizes that suit these tables, unless the session says otherwise."""
+    for setting, size in _TASK_SIZES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side, wait for all, and return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

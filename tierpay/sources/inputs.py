@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierpay.session import concurrently
+from tierpay.session import concurrently, size_tasks
 from tierpay.sources.files import Folder
 from tierpay.sources.schemas import TABLES, ddl
 
@@ -28,6 +28,7 @@ class Inputs:
     ``month`` and the receivables by ``cutoff_date``, and a run opens only its own month.
     Tables in separate places are named by a mapping of their paths instead of the folder, and one
     that isn't in Parquet files, such as a catalog's, is passed as a keyword argument.
+    The session gets the task sizes of ``size_tasks``.
     """
 
     def __init__(
@@ -37,6 +38,7 @@ class Inputs:
         unknown = (given.keys() | self._paths.keys()) - TABLES.keys()
         if unknown:
             raise ValueError(f"unknown input tables: {sorted(unknown)}")
+        size_tasks(spark)
         self.spark = spark
         self._given = given
         self._opened: dict[str, DataFrame] = {}

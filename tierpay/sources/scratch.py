@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 
+# The Parquet codec for tables that repeat names and codes on many rows.
+COMPACT = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -28,7 +31,7 @@ def new_folder(spark: SparkSession, purpose: str, under: str | None = None) -> s
     return f"{under or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, under: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, under: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read back from a ``new_folder``.
 
     A written table serves better here than ``checkpoint()``. Readers can skip columns, and Spark
@@ -36,5 +39,5 @@ def materialize(rows: DataFrame, under: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows", under)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
