@@ -6,9 +6,13 @@ from datetime import date
 import pytest
 
 from tests.compare import bag
+from tests.data import customer, sale
+from tierpay import Inputs
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
 from tierpay.run import DEFAULT_RUN
+from tierpay.sources import clustering
+from tierpay.streaming.running_pay import OutletGate
 
 JUNE = DEFAULT_RUN.period
 
@@ -66,3 +70,16 @@ def test_only_busy_customers_are_summed_before_the_shuffle(large, monkeypatch):
     assert bag(dealt.select("net_qty", "net_amount")) == {(1, 2): 30_000, (30_000, 60_000): 2}
     per_task = bag(dealt.selectExpr("spark_partition_id()"))
     assert len(per_task) > 8 and max(per_task.values()) < 5_000
+
+
+def test_a_late_sale_brings_only_its_holders_totals_to_the_join(
+    spark, stored, example, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(clustering, "BUCKETS", 1)
+    example.customers.append(customer(200, area="A2"))
+    example.monthly_sales.append(sale(200))
+    inputs = Inputs(spark, stored(**vars(example)))
+    job, sold = OutletGate(inputs, str(tmp_path), DEFAULT_RUN), inputs["monthly_sales"]
+    job.totals.add(job.summarise(sold, [JUNE]), 0, [JUNE])
+    with job.reassessment(sold.where("customer_key = 200"), [JUNE]) as calculation:
+        assert bag(calculation.sales_by_pack.select("customer_key", "net_qty")) == {(200, 100): 1}
