@@ -83,3 +83,15 @@ def test_a_late_sale_brings_only_its_holders_totals_to_the_join(
     job.totals.add(job.summarise(sold, [JUNE]), 0, [JUNE])
     with job.reassessment(sold.where("customer_key = 200"), [JUNE]) as calculation:
         assert bag(calculation.sales_by_pack.select("customer_key", "net_qty")) == {(200, 100): 1}
+
+
+def test_a_batch_reaches_its_totals_in_one_shuffle(
+    spark, stored, example, tmp_path, calls, shuffles
+):
+    example.monthly_sales *= 2
+    inputs, writes = Inputs(spark, stored(**vars(example))), calls(clustering, "writer")
+    job = OutletGate(inputs, str(tmp_path), DEFAULT_RUN)
+    job.totals.add(job.summarise(inputs["monthly_sales"], [JUNE]), 0, [JUNE])
+    moves = shuffles(clustering.writer(*writes[0])._df)
+    assert [keys for keys in moves if "product_key" not in keys] == [{clustering.BUCKET}]
+    assert bag(job.totals.read().select("net_qty")) == {(200,): 100, (680,): 1}
