@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 
 from tests.compare import bag
-from tests.data import customer, sale
-from tierpay import Inputs
+from tests.data import customer, product, sale
+from tierpay import Calculation, Inputs
+from tierpay.jobs.publish import publish_run
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
 from tierpay.run import DEFAULT_RUN
 from tierpay.sources import clustering
+from tierpay.sources.ledgers import Ledgers
 from tierpay.streaming.running_pay import OutletGate
 
 JUNE = DEFAULT_RUN.period
@@ -95,3 +97,17 @@ def test_a_batch_reaches_its_totals_in_one_shuffle(
     moves = shuffles(clustering.writer(*writes[0])._df)
     assert [keys for keys in moves if "product_key" not in keys] == [{clustering.BUCKET}]
     assert bag(job.totals.read().select("net_qty")) == {(200,): 100, (680,): 1}
+
+
+def test_nothing_is_credited_for_a_refused_month(spark, stored, example, tmp_path, monkeypatch):
+    def stop(calculation, _):
+        raise InterruptedError(calculation.scope.months)
+
+    example.repeat_in(5)
+    example.products.append(product(3, 0))
+    example.monthly_sales.append(sale(1, 3, month=5))
+    both = Calculation(Inputs(spark, stored(**vars(example))), DEFAULT_RUN, months=JUNE.back(1))
+    monkeypatch.setattr(Calculation, "for_ledgers", stop)
+    with pytest.raises(InterruptedError) as credited:
+        publish_run(both, Ledgers(spark, str(tmp_path)))
+    assert credited.value.args == ((JUNE,),)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.months import Month
 from tierpay.jobs.logbook import error_code, logged
 from tierpay.operators.keys import RUN
+from tierpay.operators.sales import unconvertible_sales
 from tierpay.plans.calculation import Calculation
 from tierpay.run import ROLES, Run
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
@@ -70,7 +71,7 @@ def publish_run(
             calculation.check_inputs()
             scratch = OwnFolder(spark, shared_folder(spark))
             try:
-                _publish(calculation.for_ledgers(scratch.path), ledgers, attempt, force)
+                _publish(calculation, ledgers, attempt, force, scratch.path)
             finally:
                 scratch.discard()
         results = attempt.outcome()
@@ -85,6 +86,8 @@ def publish_run(
 
 def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[int]]:
     """For each month and role that must be refused, the products that need a pack factor."""
+    if unconvertible_sales(calculation.sales, calculation.products).isEmpty():
+        return {}
     products = F.array_sort(F.collect_set("product_key"))
     blocked = {}
     for year, month, role, keys in calculation.blockers.groupBy(RUN).agg(products).collect():
@@ -93,16 +96,18 @@ def blocking_products(calculation: Calculation) -> dict[tuple[Month, str], list[
     return blocked
 
 
-def _publish(kept: Calculation, ledgers: Ledgers, attempt: Attempt, force: bool) -> None:
-    # The sales are read a second time only if there are products to name.
-    blocked = {} if kept.customer_sales.where("unconverted").isEmpty() else blocking_products(kept)
-    payable = [run for run in _runs(kept) if force or run not in blocked]
+def _publish(
+    calculation: Calculation, ledgers: Ledgers, attempt: Attempt, force: bool, scratch: str
+) -> None:
+    # Refusals are settled first, so that nothing is credited for a run that won't be published.
+    blocked = blocking_products(calculation)
+    payable = [run for run in _runs(calculation) if force or run not in blocked]
+    paid = calculation.narrowed(*zip(*payable)).for_ledgers(scratch) if payable else None
     attempt.planned = {
         **{run: Result(REFUSED, _DIVISION_BY_ZERO, keys) for run, keys in blocked.items()},
         **{run: Result(PUBLISHED, NO_ERROR, blocked.get(run, ())) for run in payable},
     }
-    if payable:
-        paid = kept.narrowed(*zip(*payable))
+    if paid:
         where = run_slice(paid.scope, paid.scheme)
         ledgers.replace(where, paid.detail, paid.recap, paid.scope.months, attempt)
     else:
