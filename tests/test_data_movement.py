@@ -6,11 +6,13 @@ from datetime import date
 import pytest
 
 from tests.compare import bag
-from tests.data import customer, product, sale
+from tests.data import customer, depot, product, sale
 from tierpay import Calculation, Inputs
+from tierpay.functions.months import Month
 from tierpay.jobs.publish import publish_run
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
+from tierpay.plans.masters import masters_as_of
 from tierpay.run import DEFAULT_RUN
 from tierpay.sources import clustering
 from tierpay.sources.ledgers import Ledgers
@@ -111,3 +113,17 @@ def test_nothing_is_credited_for_a_refused_month(spark, stored, example, tmp_pat
     with pytest.raises(InterruptedError) as credited:
         publish_run(both, Ledgers(spark, str(tmp_path)))
     assert credited.value.args == ((JUNE,),)
+
+
+def test_a_snapshot_is_shuffled_by_area_once_for_all_its_months(large, stored, example, shuffles):
+    taken = {"year": 2025, "month": 4}
+    example.repeat_in(5)
+    example.depots.append(depot(is_current=False, **taken))
+    history = [customer(key, area=f"A{key % 10_000}", **taken) for key in range(40_000)]
+    inputs = Inputs(large, stored(**vars(example), customer_history=history, product_history=[]))
+    snapshots = dict.fromkeys(JUNE.back(1), Month(**taken))
+    calculation = Calculation(inputs, DEFAULT_RUN, months=snapshots)
+    accounts = calculation.given(masters=masters_as_of(inputs, snapshots)).accounts
+    moves = shuffles(accounts)
+    assert {"area", "region"} in moves and not any("customer_key" in keys for keys in moves)
+    assert bag(accounts.select("month", "copies")) == {(5, 1): 8, (6, 1): 8}
