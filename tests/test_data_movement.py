@@ -127,3 +127,11 @@ def test_a_snapshot_is_shuffled_by_area_once_for_all_its_months(large, stored, e
     moves = shuffles(accounts)
     assert {"area", "region"} in moves and not any("customer_key" in keys for keys in moves)
     assert bag(accounts.select("month", "copies")) == {(5, 1): 8, (6, 1): 8}
+
+
+def test_several_months_of_sales_move_by_customer_and_by_employee(large, stored, example, shuffles):
+    inputs = Inputs(large, stored(**vars(example)))
+    moves = shuffles(Calculation(inputs, DEFAULT_RUN, months=JUNE.back(2)).scorecards)
+    assert {"customer_key"} in moves and {"employee_id", "region", "portfolio_share"} in moves
+    of_sales = [keys for keys in moves if not keys & {"product_key", "area"}]
+    assert not any(keys & {"pack_factor", "customer_code", "outlet"} for keys in of_sales)
