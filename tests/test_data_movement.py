@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.compare import bag
-from tests.data import customer, depot, product, sale
+from tests.data import customer, depot, ledger_row, product, sale
 from tierpay import Calculation, Inputs
 from tierpay.functions.months import Month
 from tierpay.jobs.publish import publish_run
@@ -135,3 +135,17 @@ def test_several_months_of_sales_move_by_customer_and_by_employee(large, stored,
     assert {"customer_key"} in moves and {"employee_id", "region", "portfolio_share"} in moves
     of_sales = [keys for keys in moves if not keys & {"product_key", "area"}]
     assert not any(keys & {"pack_factor", "customer_code", "outlet"} for keys in of_sales)
+
+
+def test_detail_rows_are_written_without_a_shuffle(spark, stored, tmp_path):
+    folder = stored(stored_detail=[ledger_row(), ledger_row(region=2)])
+    rows = Inputs(spark, folder)["stored_detail"]
+    detail, context = Ledgers(spark, str(tmp_path)).detail, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        detail.replace("true", rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(detail.read()) == bag(rows)
+    (job,) = context.statusTracker().getJobIdsForGroup(str(tmp_path))
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
