@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.compare import bag
+from tests.compare import bag, keyed
 from tests.data import customer, depot, ledger_row, product, sale
 from tierpay import Calculation, Inputs
 from tierpay.functions.months import Month
 from tierpay.jobs.publish import publish_run
+from tierpay.jobs.rehearsals import new_scheme_run
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
 from tierpay.plans.masters import masters_as_of
@@ -149,3 +150,12 @@ def test_detail_rows_are_written_without_a_shuffle(spark, stored, tmp_path):
     assert bag(detail.read()) == bag(rows)
     (job,) = context.statusTracker().getJobIdsForGroup(str(tmp_path))
     assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+
+
+def test_two_letters_share_one_crediting_of_the_sales(spark, stored, example, calls):
+    credited = calls(sales, "customer_sales")
+    folder = stored(**vars(example), stored_detail=[], stored_recap=[])
+    paid = keyed(new_scheme_run(spark, folder), "employee_id")
+    assert len(credited) == 1
+    alone = keyed(Calculation(Inputs(spark, folder), DEFAULT_RUN).payouts, "employee_id")
+    assert paid["E1"].current_payout == alone["E1"].payout != paid["E1"].payout
