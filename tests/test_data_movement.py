@@ -159,3 +159,9 @@ def test_two_letters_share_one_crediting_of_the_sales(spark, stored, example, ca
     assert len(credited) == 1
     alone = keyed(Calculation(Inputs(spark, folder), DEFAULT_RUN).payouts, "employee_id")
     assert paid["E1"].current_payout == alone["E1"].payout != paid["E1"].payout
+
+
+def test_instalments_are_merged_in_one_shuffle(large, stored, example, shuffles):
+    invoices = Calculation(Inputs(large, stored(**vars(example))), DEFAULT_RUN).invoices
+    assert sum("invoice_no" in keys for keys in shuffles(invoices)) == 1
+    assert bag(invoices.select("due", "paid")) == {(10_000_000, 9_200_000): 1}

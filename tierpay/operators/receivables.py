@@ -48,12 +48,9 @@ def invoice_receivables(receivables: DataFrame, portfolio: DataFrame, scheme: Sc
     measures = ("invoice_value", "due", "paid")
     names = ("employee_name", "customer_code", "customer_name")
     invoice = ("invoice_no", "due_date", "cutoff_date")
-    invoices = (
-        receivables.withColumn("invoice_no", invoice_number(scheme))
-        .groupBy(*CUSTOMER, *invoice)
-        .agg(*totals(*measures))
-    )
-    credited = credit(invoices, portfolio, *measures)
+    # An invoice has few instalments, so merging them before the join wouldn't repay its shuffle.
+    instalments = receivables.withColumn("invoice_no", invoice_number(scheme))
+    credited = credit(instalments, portfolio, *measures)
     return credited.groupBy(*EMPLOYEE, *names, *invoice).agg(*totals(*measures))
 
 
