@@ -17,6 +17,7 @@ from tierpay.plans.masters import masters_as_of
 from tierpay.run import DEFAULT_RUN
 from tierpay.sources import clustering
 from tierpay.sources.ledgers import Ledgers
+from tierpay.streaming.attainment import GroupAttainment
 from tierpay.streaming.running_pay import OutletGate
 
 JUNE = DEFAULT_RUN.period
@@ -165,3 +166,12 @@ def test_instalments_are_merged_in_one_shuffle(large, stored, example, shuffles)
     invoices = Calculation(Inputs(large, stored(**vars(example))), DEFAULT_RUN).invoices
     assert sum("invoice_no" in keys for keys in shuffles(invoices)) == 1
     assert bag(invoices.select("due", "paid")) == {(10_000_000, 9_200_000): 1}
+
+
+def test_a_batch_is_summed_where_it_is_credited_and_not_where_it_is_read(
+    large, stored, example, tmp_path, shuffles
+):
+    inputs = Inputs(large, stored(**vars(example)))
+    job = GroupAttainment(inputs, str(tmp_path), DEFAULT_RUN)
+    moves = shuffles(job.summarise(inputs["monthly_sales"], [JUNE]))
+    assert [keys for keys in moves if "customer_key" in keys] == [{"customer_key"}] * 2
