@@ -14,6 +14,7 @@ from tierpay.jobs.rehearsals import new_scheme_run
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
 from tierpay.plans.masters import masters_as_of
+from tierpay.reports.outlets import outlet_band_migration
 from tierpay.run import DEFAULT_RUN
 from tierpay.sources import clustering
 from tierpay.sources.ledgers import Ledgers
@@ -175,3 +176,9 @@ def test_a_batch_is_summed_where_it_is_credited_and_not_where_it_is_read(
     job = GroupAttainment(inputs, str(tmp_path), DEFAULT_RUN)
     moves = shuffles(job.summarise(inputs["monthly_sales"], [JUNE]))
     assert [keys for keys in moves if "customer_key" in keys] == [{"customer_key"}] * 2
+
+
+def test_band_moves_take_one_shuffle_of_the_sales(large, stored, example, shuffles):
+    moved = outlet_band_migration(large, stored(**vars(example)))
+    assert [keys for keys in shuffles(moved) if "customer_key" in keys] == [{"customer_key"}]
+    assert bag(moved.select("to_band", "customers")) == {("low", 99): 1, ("middle", 1): 1}

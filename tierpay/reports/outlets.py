@@ -16,7 +16,7 @@ from tierpay.functions.months import (
 from tierpay.functions.tiers import band
 from tierpay.operators.joins import times_copies
 from tierpay.operators.keys import CUSTOMER, MONTH
-from tierpay.operators.sales import monthly_buyers, with_products
+from tierpay.operators.sales import by_customer, monthly_buyers, with_products
 from tierpay.operators.scoping import in_regions
 from tierpay.plans.masters import masters_at
 from tierpay.run import CURRENT, DEFAULT_RUN, NEXT_MONTH, Run
@@ -28,7 +28,7 @@ def outlet_amounts(inputs: Inputs) -> DataFrame:
     """The ``amount`` per month, customer and product group: what the bonus bands are tested on."""
     sales = inputs["monthly_sales"].where(f"{VALID_MONTH} AND customer_key IS NOT NULL")
     return (
-        with_products(sales, masters_at(inputs, CURRENT).products)
+        with_products(by_customer(sales), masters_at(inputs, CURRENT).products)
         .groupBy(*CUSTOMER, "product_group")
         .agg(*totals(amount=times_copies("net_amount")))
     )
