@@ -15,7 +15,7 @@ from tierpay.models import accrual
 from tierpay.operators import sales, territories
 from tierpay.plans.masters import masters_as_of
 from tierpay.reports.outlets import outlet_band_migration
-from tierpay.run import DEFAULT_RUN
+from tierpay.run import DEFAULT_RUN, ROLES
 from tierpay.sources import clustering
 from tierpay.sources.ledgers import Ledgers
 from tierpay.streaming.attainment import GroupAttainment
@@ -182,3 +182,12 @@ def test_band_moves_take_one_shuffle_of_the_sales(large, stored, example, shuffl
     moved = outlet_band_migration(large, stored(**vars(example)))
     assert [keys for keys in shuffles(moved) if "customer_key" in keys] == [{"customer_key"}]
     assert bag(moved.select("to_band", "customers")) == {("low", 99): 1, ("middle", 1): 1}
+
+
+def test_kept_sales_of_all_roles_are_tallied_without_moving_each_outlet(
+    large, stored, example, shuffles
+):
+    close = Calculation(Inputs(large, stored(**vars(example))), DEFAULT_RUN, roles=ROLES)
+    tariffs = close.keep("customer_sales").outlet_tariffs
+    assert not any("outlet" in keys for keys in shuffles(tariffs))
+    assert bag(tariffs.select("role", "outlets")) == {(role, 101): 1 for role in ROLES}
