@@ -191,3 +191,15 @@ def test_kept_sales_of_all_roles_are_tallied_without_moving_each_outlet(
     tariffs = close.keep("customer_sales").outlet_tariffs
     assert not any("outlet" in keys for keys in shuffles(tariffs))
     assert bag(tariffs.select("role", "outlets")) == {(role, 101): 1 for role in ROLES}
+
+
+def test_a_large_portfolio_is_spread_and_each_outlet_counts_once(
+    large, stored, example, monkeypatch
+):
+    monkeypatch.setattr("tierpay.operators.dealing.ROWS_PER_TASK", 2_000)
+    example.customers = [customer(key, customer_code=f"C{key // 2}") for key in range(24_000)]
+    example.monthly_sales = [sale(key) for key in range(24_000)]
+    calculation = Calculation(Inputs(large, stored(**vars(example))), DEFAULT_RUN)
+    per_task = bag(calculation.customer_sales.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 24_000 and max(per_task.values()) < 6_000
+    assert bag(calculation.outlet_tariffs.select("employee_id", "outlets")) == {("E1", 12_000): 1}
