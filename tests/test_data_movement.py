@@ -3,6 +3,7 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import bag, keyed
@@ -203,3 +204,10 @@ def test_a_large_portfolio_is_spread_and_each_outlet_counts_once(
     per_task = bag(calculation.customer_sales.selectExpr("spark_partition_id()"))
     assert per_task.total() == 24_000 and max(per_task.values()) < 6_000
     assert bag(calculation.outlet_tariffs.select("employee_id", "outlets")) == {("E1", 12_000): 1}
+
+
+def test_the_detail_ledger_is_stored_compactly(spark, stored, tmp_path):
+    rows = Inputs(spark, stored(stored_detail=[ledger_row()]))["stored_detail"]
+    Ledgers(spark, str(tmp_path)).detail.create(rows)
+    (path,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
