@@ -211,3 +211,12 @@ def test_the_detail_ledger_is_stored_compactly(spark, stored, tmp_path):
     Ledgers(spark, str(tmp_path)).detail.create(rows)
     (path,) = tmp_path.rglob("*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("own", [None, "1g"])
+def test_shuffled_rows_are_read_in_small_tasks_unless_the_session_chose(large, own):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if own:
+        large.conf.set(setting, own)
+    Inputs(large)
+    assert large.conf.get(setting) == (own or "8m")
