@@ -20,6 +20,7 @@ from tierpay.run import DEFAULT_RUN, ROLES
 from tierpay.sources import clustering
 from tierpay.sources.ledgers import Ledgers
 from tierpay.streaming.attainment import GroupAttainment
+from tierpay.streaming.feeds import read_feed
 from tierpay.streaming.running_pay import OutletGate
 
 JUNE = DEFAULT_RUN.period
@@ -220,3 +221,10 @@ def test_shuffled_rows_are_read_in_small_tasks_unless_the_session_chose(large, o
         large.conf.set(setting, own)
     Inputs(large)
     assert large.conf.get(setting) == (own or "8m")
+
+
+def test_a_longer_feed_gets_more_tasks_and_not_larger_ones(large, tmp_path):
+    large.conf.set("spark.sql.files.minPartitionNum", "1")
+    read_feed(large, str(tmp_path), "monthly_sales")
+    large.range(0, 16, numPartitions=16).write.parquet(str(tmp_path), mode="append")
+    assert large.read.parquet(str(tmp_path)).rdd.getNumPartitions() == 4
