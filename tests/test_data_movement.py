@@ -14,6 +14,7 @@ from tierpay.jobs.publish import publish_run
 from tierpay.jobs.rehearsals import new_scheme_run
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
+from tierpay.operators.dealing import Load
 from tierpay.plans.masters import masters_as_of
 from tierpay.reports.outlets import outlet_band_migration
 from tierpay.run import DEFAULT_RUN, ROLES
@@ -46,6 +47,17 @@ def shuffles(capsys):
     return keys
 
 
+@pytest.fixture
+def plan(capsys):
+    """The text of a plan."""
+
+    def text(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return text
+
+
 @pytest.fixture
 def calls(monkeypatch):
     """Start recording the arguments of a function."""
@@ -228,3 +240,18 @@ def test_a_longer_feed_gets_more_tasks_and_not_larger_ones(large, tmp_path):
     read_feed(large, str(tmp_path), "monthly_sales")
     large.range(0, 16, numPartitions=16).write.parquet(str(tmp_path), mode="append")
     assert large.read.parquet(str(tmp_path)).rdd.getNumPartitions() == 4
+
+
+def test_sales_and_balances_share_one_move_of_each_snapshot_row(large, stored, example, plan):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    taken = {"year": 2025, "month": 4}
+    example.repeat_in(5)
+    history = [customer(key, area=f"A{key % 10_000}", **taken) for key in range(40_000)]
+    inputs = Inputs(large, stored(**vars(example), customer_history=history))
+    snapshots = dict.fromkeys(JUNE.back(1), Month(**taken))
+    calculation = Calculation(inputs, DEFAULT_RUN, months=snapshots).given(
+        masters=masters_as_of(inputs, snapshots), sales_load=Load(busy=[1])
+    )
+    shared = re.findall(r"ReusedExchange \[(.*?)\]", plan(calculation.scorecards))
+    (customers,) = (columns for columns in shared if "customer_name" in columns)
+    assert "month#" not in customers

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.operators.joins import is_estimated_small, stacked
+from tierpay.operators.joins import is_estimated_small, join_with_nulls, stacked
 
 ROWS_PER_TASK = 300_000
 
@@ -73,8 +73,11 @@ def gathered(
     """
     load = load or load_of(rows, key)
     if load.busy:
-        is_busy = is_among(key, load.busy)
-        rows = stacked([rows.where(~is_busy), condense(rows.where(is_busy))])
+        # Spark would copy a filter on the key to whatever these rows are joined with, and then no
+        # longer share that side's shuffles with its other uses.
+        keys = F.broadcast(rows.sparkSession.tvf.explode(F.lit(list(load.busy))).toDF(key))
+        quiet, busy = (join_with_nulls(rows, keys, [key], how) for how in ("anti", "semi"))
+        rows = stacked([quiet, condense(busy)])
     return dealt(rows, load.tasks, key)
 
 

@@ -18,6 +18,9 @@ EMPLOYEE = ["employee_id", "region", *RUN]
 # A part of an employee's customer codes that is small enough for one task.
 SHARE = "portfolio_share"
 
+# The numbers of all months for which a row of a master's snapshot holds.
+SERVED = "months_served"
+
 # The ledgers hold the role as a code, and the rows of several policy letters side by side.
 STORED_REGION = [*MONTH, "role_code", "letter_no", "region"]
 STORED_EMPLOYEE = [*STORED_REGION, "employee_id"]

@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.months import Month, in_months
-from tierpay.operators.keys import master_keys
+from tierpay.functions.months import Month, in_months, month_of_number
+from tierpay.operators.keys import SERVED, master_keys
 from tierpay.operators.scoping import region_scope
 from tierpay.run import MAIN
 from tierpay.scheme import Scheme
@@ -28,6 +28,17 @@ def latest_snapshot(depots: DataFrame) -> str:
     return in_months([Month(*newest)] if newest else [])
 
 
+def by_month(master: DataFrame) -> DataFrame:
+    """A master's rows under each month that they have ``SERVED``, if they list such months."""
+    if SERVED not in master.columns:
+        return master
+    return (
+        master.withColumn(SERVED, F.explode(SERVED))
+        .withColumns(month_of_number(SERVED))
+        .drop(SERVED)
+    )
+
+
 def customer_master(customers: DataFrame, regions: Collection[int] | None) -> DataFrame:
     """The customers that can be credited: in a selected region, with a first transaction."""
     return region_scope(customers, regions).where("first_txn_date IS NOT NULL")

@@ -15,6 +15,7 @@ from tierpay.operators.joins import (
     times_copies,
 )
 from tierpay.operators.keys import AREA, EMPLOYEE, master_keys
+from tierpay.operators.masters import by_month
 from tierpay.operators.scoping import run_scope
 from tierpay.run import ROLES, Scope
 from tierpay.scheme import Scheme
@@ -87,12 +88,15 @@ def accounts(posts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def folded_accounts(posts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``accounts`` of posts with ``copies``, repeated customers folded into that count."""
+    """The ``accounts`` of posts with ``copies``, repeated customers folded into that count.
+
+    A customer's row that serves several months is moved and counted once for all of them.
+    """
     load = load_of(customers.where("area IS NOT NULL"), "area")
     if load.even:
         # One shuffle then serves the count and the join, but Spark couldn't split a crowded area.
         customers = dealt(customers, load.tasks, "area", "region")
-    listed = count_copies(customers).withColumnRenamed("copies", "listings")
+    listed = by_month(count_copies(customers)).withColumnRenamed("copies", "listings")
     return accounts(posts, listed).withColumn("copies", F.expr("copies * listings"))
 
 

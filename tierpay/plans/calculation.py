@@ -22,7 +22,7 @@ from tierpay.operators import (
 from tierpay.operators.dealing import Load, busy_keys, drawn, load_of
 from tierpay.operators.joins import count_copies
 from tierpay.operators.keys import RUN, master_keys
-from tierpay.operators.masters import customer_master, region_names
+from tierpay.operators.masters import by_month, customer_master, region_names
 from tierpay.plans.masters import Masters, masters_at
 from tierpay.run import CURRENT, Run, Scope
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
@@ -127,10 +127,17 @@ class Calculation:
         return territories.area_hierarchy(self.assignments)
 
     @cached_property
-    def customers(self) -> DataFrame:
+    def listed_customers(self) -> DataFrame:
+        """The ``customers``, before a snapshot's rows are repeated for each month they serve."""
+        if "customers" in self._given:
+            return self.customers
         of_entity = self.masters.customers.where(f"entity = '{self.run.entity}'")
         return customer_master(of_entity, self.scope.regions)
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        return by_month(self.listed_customers)
+
     @cached_property
     def region_names(self) -> DataFrame:
         of_entity = self.masters.depots.where(f"entity = '{self.run.entity}'")
@@ -153,7 +160,7 @@ class Calculation:
         """What facts are credited to: the portfolio, but without working out its empty areas."""
         if "portfolio" in self._given:
             return self.portfolio
-        return territories.folded_accounts(self.posts, self.customers)
+        return territories.folded_accounts(self.posts, self.listed_customers)
 
     @cached_property
     def portfolio(self) -> DataFrame:

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierpay.functions.months import Month, in_months, month_number, month_of_number, months_in
+from tierpay.functions.months import Month, in_months, month_number, months_in
 from tierpay.operators import masters
-from tierpay.operators.keys import MONTH
+from tierpay.operators.keys import MONTH, SERVED
 from tierpay.run import CURRENT
 from tierpay.sources.inputs import Inputs
 
@@ -51,7 +51,10 @@ def snapshots_as_of(inputs: Inputs, months: Collection[Month]) -> dict[Month, Mo
 
 
 def masters_as_of(inputs: Inputs, snapshots: Mapping[Month, Month]) -> Masters:
-    """Masters that hold, under each month's ``year`` and ``month``, the rows of its snapshot."""
+    """Masters that hold, under each month's ``year`` and ``month``, the rows of its snapshot.
+
+    Customers are many, so each of their rows lists the months ``SERVED``; see ``masters.by_month``.
+    """
     months_served = F.array_compact(
         F.array(
             F.lit(None).cast("int"),
@@ -62,16 +65,13 @@ def masters_as_of(inputs: Inputs, snapshots: Mapping[Month, Month]) -> Masters:
         )
     )
 
-    def by_month(history: DataFrame) -> DataFrame:
-        return (
-            history.where(in_months(snapshots.values()))
-            .withColumn("served", F.explode(months_served))
-            .withColumns(month_of_number("served"))
-            .drop("served")
-        )
+    def serving(history: DataFrame) -> DataFrame:
+        taken = history.where(in_months(snapshots.values()))
+        return taken.withColumn(SERVED, months_served).drop(*MONTH)
 
+    products = masters.by_month(serving(inputs["product_history"]))
     return Masters(
-        by_month(inputs["customer_history"]),
-        by_month(inputs["depots"].where("NOT is_current")),
-        masters.product_dim_current(by_month(inputs["product_history"]), inputs["item_groups"]),
+        serving(inputs["customer_history"]),
+        masters.by_month(serving(inputs["depots"].where("NOT is_current"))),
+        masters.product_dim_current(products, inputs["item_groups"]),
     )

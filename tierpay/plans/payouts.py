@@ -97,7 +97,8 @@ def payout_as_of_masters(
     calculation = Calculation(inputs, run, scheme, months=snapshots).given(masters=masters)
     taken = F.lit(sorted({snapshot.number for snapshot in snapshots.values()})).cast("array<int>")
     used = F.array_max(F.filter(taken, lambda snapshot: snapshot <= month_number()))
-    return calculation.payouts.withColumn("snapshot", used).select(
+    payouts = calculation.for_payouts().payouts
+    return payouts.withColumn("snapshot", used).select(
         *MONTH,
         "region",
         "employee_id",
