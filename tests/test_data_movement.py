@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import bag, keyed
-from tests.data import customer, depot, ledger_row, product, sale
+from tests.data import balance, customer, depot, ledger_row, product, sale
 from tierpay import Calculation, Inputs
 from tierpay.functions.months import Month
 from tierpay.jobs.publish import publish_run
 from tierpay.jobs.rehearsals import new_scheme_run
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
-from tierpay.operators.dealing import Load
+from tierpay.operators.dealing import Load, drawn
 from tierpay.plans.masters import masters_as_of
 from tierpay.reports.outlets import outlet_band_migration
 from tierpay.run import DEFAULT_RUN, ROLES
@@ -255,3 +255,27 @@ def test_sales_and_balances_share_one_move_of_each_snapshot_row(large, stored, e
     shared = re.findall(r"ReusedExchange \[(.*?)\]", plan(calculation.scorecards))
     (customers,) = (columns for columns in shared if "customer_name" in columns)
     assert "month#" not in customers
+
+
+def test_the_draw_that_decides_on_shuffles_is_repeatable(spark):
+    rows = spark.range(10_000)
+    assert bag(drawn(rows)) == bag(drawn(rows))
+
+
+def test_balances_are_summed_and_credited_after_one_shuffle(large, stored, example, shuffles):
+    example.repeat_in(5)
+    example.receivables += [balance(2, "INV-2025-00002", None, 5), balance(None, None, 7, 7)]
+    inputs = Inputs(large, stored(**vars(example)))
+    balances = Calculation(inputs, DEFAULT_RUN, months=JUNE.back(1)).keep("portfolio").balances
+    assert [keys for keys in shuffles(balances) if "customer_key" in keys] == [{"customer_key"}] * 2
+    assert bag(balances.select("month", "due", "paid")) == {
+        (5, 10_000_000, 9_200_000): 1,
+        (6, 10_000_000, 9_200_000): 1,
+        (6, 0, 5): 1,
+    }
+
+
+def test_an_employees_tallies_are_not_scattered_by_product_group(large, stored, example, shuffles):
+    inputs = Inputs(large, stored(**vars(example)))
+    moves = shuffles(Calculation(inputs, DEFAULT_RUN, months=JUNE.back(2)).scorecards)
+    assert not any("tally" in keys for keys in moves)

@@ -43,7 +43,7 @@ def load_of(rows: DataFrame, key: str) -> Load:
 
 def drawn(rows: DataFrame) -> DataFrame:
     """A sample by which to judge how rows are spread."""
-    return rows.sample(_DRAWN, seed=0)
+    return rows.sample(fraction=_DRAWN, seed=0)
 
 
 def busy_keys(sample: DataFrame, key: str, tasks: int) -> list:

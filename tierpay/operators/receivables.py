@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.decimals import ratio, totals
 from tierpay.functions.months import Month, dated_within, in_months, month_of_date
 from tierpay.functions.tiers import tier_value
+from tierpay.operators.dealing import gathered
 from tierpay.operators.keys import CUSTOMER, EMPLOYEE, MONTH
 from tierpay.operators.territories import credit
 from tierpay.scheme import Scheme
@@ -56,8 +57,13 @@ def invoice_receivables(receivables: DataFrame, portfolio: DataFrame, scheme: Sc
 
 def credited_balances(receivables: DataFrame, portfolio: DataFrame) -> DataFrame:
     """``due`` and ``paid`` per cutoff and customer, for every holder of the customer."""
-    balances = receivables.groupBy(*CUSTOMER, "cutoff_date").agg(*totals("due", "paid"))
-    return credit(balances, portfolio, "due", "paid")
+    keys, measures = [*CUSTOMER, "cutoff_date"], ("due", "paid")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(*totals(*measures))
+
+    instalments = receivables.select(*keys, *measures)
+    return credit(summed(gathered(instalments, "customer_key", summed)), portfolio, *measures)
 
 
 def collection_ratio(credited: DataFrame) -> DataFrame:

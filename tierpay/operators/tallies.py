@@ -39,7 +39,8 @@ def tally(customer_sales: DataFrame, *entries: Column) -> DataFrame:
     """One row per employee, ``tally`` and product group or area manager, with sums and band counts.
 
     The first aggregation counts distinct outlets in each ``SHARE`` of a portfolio. No outlet is in
-    two of those, so the counts add up, and no single task sees all of a large portfolio.
+    two of those, so the counts add up, and no single task sees all of a large portfolio. The second
+    leaves an employee's rows in one task, so they are folded into one before they move again.
     """
     keys = [*EMPLOYEE, "tally", "product_group", "aam_id"]
     distinct = [
@@ -52,6 +53,7 @@ def tally(customer_sales: DataFrame, *entries: Column) -> DataFrame:
         .where("tally IS NOT NULL")
         .groupBy(*keys, SHARE)
         .agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"), *distinct)
+        .repartition(*EMPLOYEE)
         .groupBy(keys)
         .agg(*totals("qty", "amount"), *counts)
     )

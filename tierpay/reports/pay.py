@@ -43,7 +43,7 @@ def payout_year_to_date(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """Each rep's pay in every month, its running total for the year, and the change on the last."""
-    payouts = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme).payouts
+    payouts = Calculation.of_all_months(Inputs(spark, data_dir), run, scheme).for_payouts().payouts
     career = Window.partitionBy("employee_id", "region").orderBy("month_no")
     this_year = Window.partitionBy("employee_id", "region", "year").orderBy("month_no")
     month_before = F.max("payout").over(career.rangeBetween(-1, -1))
