@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import bag, keyed
-from tests.data import balance, customer, depot, ledger_row, product, sale
+from tests.data import balance, customer, depot, ledger_row, post, product, sale
 from tierpay import Calculation, Inputs
 from tierpay.functions.months import Month
 from tierpay.jobs.publish import publish_run
@@ -22,6 +22,7 @@ from tierpay.run import DEFAULT_RUN, ROLES
 from tierpay.sources import clustering
 from tierpay.sources.files import OwnFolder
 from tierpay.sources.ledgers import Ledgers
+from tierpay.sources.tables import Table
 from tierpay.streaming.attainment import GroupAttainment
 from tierpay.streaming.feeds import read_feed
 from tierpay.streaming.running_pay import OutletGate
@@ -60,6 +61,17 @@ def plan(capsys):
     return text
 
 
+@pytest.fixture
+def tasks(plan):
+    """The number of partitions of each shuffle in a plan that has a column among its keys."""
+
+    def counts(rows, key):
+        found = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plan(rows))
+        return [int(count) for keys, count in found if f"{key}#" in keys]
+
+    return counts
+
+
 @pytest.fixture
 def calls(monkeypatch):
     """Start recording the arguments of a function."""
@@ -303,3 +315,21 @@ def test_replaced_ledger_rows_are_set_aside_compactly(spark, stored, tmp_path, m
     ledgers.replace("true", inputs["stored_detail"], inputs["stored_recap"])
     saved = [pq.read_metadata(path) for path in (tmp_path / "undo").rglob("*.parquet")]
     assert [file.row_group(0).column(0).compression for file in saved] == ["ZSTD"] * 3
+
+
+def test_running_attainment_is_summed_in_more_tasks_as_it_grows(
+    large, stored, example, tmp_path, tasks, monkeypatch
+):
+    monkeypatch.setattr("tierpay.operators.dealing.ROWS_PER_TASK", 500)
+    example.assignments = [post(f"A{key}", "AE", f"E{key}") for key in range(6_001)]
+    example.customers = [customer(key, area=f"A{min(key, 6_000)}") for key in range(9_000)]
+    example.monthly_sales = [sale(key) for key in range(9_000)]
+    inputs = Inputs(large, stored(**vars(example)))
+    job, batch = GroupAttainment(inputs, str(tmp_path), DEFAULT_RUN), inputs["monthly_sales"]
+    lines, results = job.summarise(batch, [JUNE]), []
+    assert max(tasks(lines, "employee_id"), default=0) > 8
+    job.totals.add(lines, 0, [JUNE])
+    monkeypatch.setattr(Table, "overwrite_partitions", lambda _, rows: results.append(rows))
+    job.refresh(batch, 0, [JUNE])
+    assert tasks(results[0], "employee_id") == [13]
+    assert bag(results[0].select("qty")) == {(10,): 6_000, (30_000,): 1}

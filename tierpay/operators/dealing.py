@@ -41,6 +41,13 @@ def load_of(rows: DataFrame, key: str) -> Load:
     return Load(max(ceil(size / per_task), 1), busy, even)
 
 
+def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
+    """The tasks that rows need if each becomes ``fan_out`` rows. A small table isn't counted."""
+    if is_estimated_small(rows):
+        return 1
+    return max(ceil(rows.count() * fan_out / ROWS_PER_TASK), 1)
+
+
 def drawn(rows: DataFrame) -> DataFrame:
     """A sample by which to judge how rows are spread."""
     return rows.sample(fraction=_DRAWN, seed=0)

@@ -199,10 +199,15 @@ class Calculation:
         return sales.credited_sales(self.sales_by_pack, self.accounts)
 
     @cached_property
-    def customer_sales(self) -> DataFrame:
+    def holder_load(self) -> Load:
+        """What dealing the credited sales by ``employee_id`` takes."""
         tasks = self.sales_load.tasks * len(self.scope.roles)
-        large_holders = self._large_holders(tasks) if self.sales_load.tasks > 1 else ()
-        return sales.customer_sales(self.credited_sales, tasks, large_holders)
+        return Load(tasks, self._large_holders(tasks) if self.sales_load.tasks > 1 else ())
+
+    @cached_property
+    def customer_sales(self) -> DataFrame:
+        load = self.holder_load
+        return sales.customer_sales(self.credited_sales, load.tasks, load.busy)
 
     def _large_holders(self, tasks: int) -> list[str]:
         if "portfolio" in self._given:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tierpay.functions.decimals import FIGURE, PACKS, figure, total_packs, totals
 from tierpay.functions.months import Month
 from tierpay.operators.commissions import group_commission, with_attainment
+from tierpay.operators.dealing import dealt, gathered, tasks_for
 from tierpay.operators.joins import broadcast_if_small
 from tierpay.operators.keys import EMPLOYEE, MONTH, RUN
 from tierpay.operators.targets import group_targets
@@ -37,17 +38,20 @@ class GroupAttainment(MonthlyStream):
         return Table(self.inputs.spark, f"{self.folder}/result", _RESULT, MONTH)
 
     def summarise(self, batch: DataFrame, months: Sequence[Month]) -> DataFrame:
-        return (
-            self.calculation(months, monthly_sales=batch)
-            .given(portfolio=self.holdings().of_customers(months, batch))
-            .credited_sales.where("employee_id IS NOT NULL AND product_group IS NOT NULL")
+        held = self.holdings().of_customers(months, batch).where("employee_id IS NOT NULL")
+        calculation = self.calculation(months, monthly_sales=batch).given(portfolio=held)
+        lines = (
+            calculation.credited_sales.where("product_group IS NOT NULL")
             .withColumnRenamed("net_amount", "amount")
+            .select(*self.keys, *self.measures)
         )
+        return gathered(lines, "employee_id", self._summed, calculation.holder_load)
 
     def refresh(self, batch: DataFrame, batch_id: int, months: Sequence[Month]) -> None:
         targets = broadcast_if_small(group_targets(self.calculation(months).targets))
+        sums = self.totals.unmerged(months)
         lines = (
-            self.totals.read(months)
+            dealt(sums, tasks_for(sums), *EMPLOYEE)
             .groupBy(*EMPLOYEE, "product_group")
             .agg(figure(total_packs()).alias("qty"), *totals("amount"))
             .join(targets, [*RUN, "product_group"], "left")
