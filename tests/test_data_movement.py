@@ -333,3 +333,17 @@ def test_running_attainment_is_summed_in_more_tasks_as_it_grows(
     job.refresh(batch, 0, [JUNE])
     assert tasks(results[0], "employee_id") == [13]
     assert bag(results[0].select("qty")) == {(10,): 6_000, (30_000,): 1}
+
+
+def test_a_close_moves_the_rows_of_all_roles_side_by_side(spark, stored, example, calls, shuffles):
+    example.assignments += [post("A3", "AE", "E1"), post("A3", "RBM", "R1")]
+    example.customers += [customer(1, area="A3", first_txn_date=date(2025, 6, 5))]
+    example.customers += [customer(200, area="A2", customer_code="C20", customer_name="Shop 20")]
+    example.monthly_sales.append(sale(200))
+    close = Calculation(Inputs(spark, stored(**vars(example))), DEFAULT_RUN, roles=ROLES)
+    deals = calls(sales, "dealt")
+    kept = close.for_ledgers()
+    ((_, _, *of_sales),) = deals
+    (of_invoices,) = (keys for keys in shuffles(close.invoices) if "invoice_no" in keys)
+    assert not {*of_sales, *of_invoices} & {"employee_id", "role"}
+    assert bag(kept.customer_sales) == bag(close.customer_sales)

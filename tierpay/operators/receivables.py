@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.decimals import ratio, totals
 from tierpay.functions.months import Month, dated_within, in_months, month_of_date
 from tierpay.functions.tiers import tier_value
-from tierpay.operators.dealing import gathered
+from tierpay.operators.dealing import dealt, gathered
 from tierpay.operators.keys import CUSTOMER, EMPLOYEE, MONTH
 from tierpay.operators.territories import credit
 from tierpay.scheme import Scheme
@@ -44,15 +44,19 @@ def mark_final(rows: DataFrame, receivables: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(final), "cutoff_date", "left").fillna({"is_final": False})
 
 
-def invoice_receivables(receivables: DataFrame, portfolio: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each employee's invoices at a cutoff, with the instalments merged."""
+def invoice_receivables(
+    receivables: DataFrame, portfolio: DataFrame, scheme: Scheme, tasks: int = 1
+) -> DataFrame:
+    """Each employee's invoices at a cutoff, with the instalments merged in so many ``tasks``."""
     measures = ("invoice_value", "due", "paid")
     names = ("employee_name", "customer_code", "customer_name")
     invoice = ("invoice_no", "due_date", "cutoff_date")
     # An invoice has few instalments, so merging them before the join wouldn't repay its shuffle.
     instalments = receivables.withColumn("invoice_no", invoice_number(scheme))
     credited = credit(instalments, portfolio, *measures)
-    return credited.groupBy(*EMPLOYEE, *names, *invoice).agg(*totals(*measures))
+    # Whoever holds them, an invoice's rows travel side by side, where they compress well.
+    together = dealt(credited, tasks, "customer_code", *invoice)
+    return together.groupBy(*EMPLOYEE, *names, *invoice).agg(*totals(*measures))
 
 
 def credited_balances(receivables: DataFrame, portfolio: DataFrame) -> DataFrame:

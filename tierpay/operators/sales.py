@@ -27,6 +27,8 @@ _MEASURES = ("net_qty", "net_amount")
 # Enough shares of a large portfolio for hashing to spread them evenly.
 _SHARES_PER_TASK = 8
 _HOLDING = ("employee_id", "region", SHARE)
+_TEAM_SHARE = "team_share"
+_TEAM = ("aam_id", "region", _TEAM_SHARE)
 
 
 def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def credited_sales(by_pack: DataFrame, portfolio: DataFrame) -> DataFrame:
 
 
 def customer_sales(
-    credited: DataFrame, tasks: int = 1, large_holders: Collection[str] = ()
+    credited: DataFrame, tasks: int = 1, large_holders: Collection[str] = (), by_team: bool = False
 ) -> DataFrame:
     """Packs and money per employee, outlet and product group.
 
@@ -78,15 +80,21 @@ def customer_sales(
     Rows are dealt out by employee, so tallying them takes no further large shuffle. Portfolios of
     vacant posts and of the ids in ``large_holders`` are spread over the ``tasks`` instead: each
     customer code falls in one ``SHARE`` of them.
+
+    ``by_team`` deals by area manager in the same way. A sale's rows for several roles then travel
+    side by side and compress well, which suits rows that are stored before they are tallied.
     """
     code = F.hash(F.coalesce("customer_code", "customer_name"))
-    is_large = is_among("employee_id", [None, *large_holders])
-    share = F.when(is_large, F.pmod(code, F.lit(tasks * _SHARES_PER_TASK))).otherwise(0)
+    spread = F.pmod(code, F.lit(tasks * _SHARES_PER_TASK))
+    shares = {
+        name: F.when(is_among(holder, [None, *large_holders]), spread).otherwise(0)
+        for name, holder in ((SHARE, "employee_id"), (_TEAM_SHARE, "aam_id"))
+    }
     first = {"first_year": F.year("first_txn_date"), "first_month": F.month("first_txn_date")}
     # With what differs between a customer's rows at their end, the rest compresses as one repeat.
-    line = [*_HOLDING, *OUTLET, *RUN, "product_group"]
+    line = [*_HOLDING, *([_TEAM_SHARE] if by_team else []), *OUTLET, *RUN, "product_group"]
     per_customer = (
-        credited.withColumns(first | {SHARE: share})
+        credited.withColumns(first | shares)
         .groupBy("customer_key", *line)
         .agg(
             F.sum("packs").alias("packs"),
@@ -95,7 +103,7 @@ def customer_sales(
         )
     )
     return (
-        dealt(per_customer, tasks, *_HOLDING)
+        dealt(per_customer, tasks, *(_TEAM if by_team else _HOLDING))
         .groupBy(line)
         .agg(
             F.expr("first_year = year AND first_month = month AS is_new"),
@@ -103,6 +111,7 @@ def customer_sales(
             figure("sum(net_amount)").alias("amount"),
             F.bool_or("unconverted").alias("unconverted"),
         )
+        .drop(_TEAM_SHARE)
     )
 
 

@@ -19,12 +19,12 @@ from tierpay.operators import (
     targets,
     territories,
 )
-from tierpay.operators.dealing import Load, busy_keys, drawn, load_of
+from tierpay.operators.dealing import Load, busy_keys, drawn, load_of, tasks_for
 from tierpay.operators.joins import count_copies
 from tierpay.operators.keys import RUN, master_keys
 from tierpay.operators.masters import by_month, customer_master, region_names
 from tierpay.plans.masters import Masters, masters_at
-from tierpay.run import CURRENT, Run, Scope
+from tierpay.run import AREA_MANAGER, CURRENT, Run, Scope
 from tierpay.scheme import DEFAULT_SCHEME, Scheme
 from tierpay.session import concurrently
 from tierpay.sources.inputs import Inputs
@@ -89,6 +89,8 @@ class Calculation:
         if {"portfolio", "spine", "customer_sales", "invoices", "balances"} <= self._given.keys():
             return self
         kept = self.keep("portfolio", "products", "targets", under=under)
+        if {AREA_MANAGER} < {*self.scope.roles} and "customer_sales" not in self._given:
+            kept = kept.given(customer_sales=kept._customer_sales(by_team=True))
         kept = kept.keep("spine", "customer_sales", "invoices", under=under)
         return kept.given(balances=kept.invoices)
 
@@ -206,8 +208,11 @@ class Calculation:
 
     @cached_property
     def customer_sales(self) -> DataFrame:
+        return self._customer_sales(by_team=False)
+
+    def _customer_sales(self, by_team: bool) -> DataFrame:
         load = self.holder_load
-        return sales.customer_sales(self.credited_sales, load.tasks, load.busy)
+        return sales.customer_sales(self.credited_sales, load.tasks, load.busy, by_team)
 
     def _large_holders(self, tasks: int) -> list[str]:
         if "portfolio" in self._given:
@@ -262,7 +267,8 @@ class Calculation:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return receivables.invoice_receivables(self.receivables, self.accounts, self.scheme)
+        tasks = tasks_for(self.receivables, len(self.scope.roles))
+        return receivables.invoice_receivables(self.receivables, self.accounts, self.scheme, tasks)
 
     @cached_property
     def balances(self) -> DataFrame:
