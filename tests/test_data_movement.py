@@ -15,7 +15,7 @@ from tierpay.jobs.rehearsals import new_scheme_run
 from tierpay.jobs.sales_extract import HEADER, SalesExtracts
 from tierpay.models import accrual
 from tierpay.operators import sales, territories
-from tierpay.operators.dealing import Load, drawn
+from tierpay.operators.dealing import Load, dealt, drawn
 from tierpay.plans.masters import masters_as_of
 from tierpay.reports.outlets import outlet_band_migration
 from tierpay.run import DEFAULT_RUN, ROLES
@@ -347,3 +347,22 @@ def test_a_close_moves_the_rows_of_all_roles_side_by_side(spark, stored, example
     (of_invoices,) = (keys for keys in shuffles(close.invoices) if "invoice_no" in keys)
     assert not {*of_sales, *of_invoices} & {"employee_id", "role"}
     assert bag(kept.customer_sales) == bag(close.customer_sales)
+
+
+def test_tasks_that_rows_need_are_not_merged_again(large):
+    needed = large.sparkContext.defaultParallelism + 1
+    large.conf.set("spark.sql.shuffle.partitions", 2 * needed)
+    assert dealt(large.range(1_000), needed, "id").rdd.getNumPartitions() == needed
+
+
+def test_sales_are_credited_in_more_tasks_for_more_roles(
+    large, stored, example, tasks, monkeypatch
+):
+    monkeypatch.setattr("tierpay.operators.dealing.ROWS_PER_TASK", 2_000)
+    example.monthly_sales = [sale(key) for key in range(24_000)]
+    inputs = Inputs(large, stored(**vars(example)))
+    alone, together = (
+        max(tasks(Calculation(inputs, DEFAULT_RUN, roles=roles).credited_sales, "customer_key"))
+        for roles in (None, ROLES)
+    )
+    assert together >= 3 * alone - 2

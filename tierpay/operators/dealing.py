@@ -30,12 +30,15 @@ class Load(NamedTuple):
     even: bool = False
 
 
-def load_of(rows: DataFrame, key: str) -> Load:
-    """What dealing the rows by ``key`` takes. For a small table, asking runs no job."""
+def load_of(rows: DataFrame, key: str, fan_out: int = 1) -> Load:
+    """What dealing the rows by ``key`` takes, if each becomes ``fan_out`` rows in its task.
+
+    For a small table, asking runs no job.
+    """
     if is_estimated_small(rows):
         return Load()
     size, counts = _frequent(drawn(rows), key)
-    per_task = ROWS_PER_TASK * _DRAWN
+    per_task = ROWS_PER_TASK * _DRAWN / max(fan_out, 1)
     busy = [value for value, count in counts.items() if count > _BUSY * per_task]
     even = not busy and max(counts.values(), default=0) < _UNEVEN * size
     return Load(max(ceil(size / per_task), 1), busy, even)
@@ -66,8 +69,13 @@ def is_among(key: str, values: Collection) -> Column:
 
 
 def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
-    """The rows shuffled by ``keys``, into more partitions than the session's if they need that."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The rows shuffled by ``keys``, into as many partitions as ``tasks`` if Spark may use fewer.
+
+    Spark merges partitions by their compressed size, down to about one for each core.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = min(partitions, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys) if tasks > usual else rows.repartition(*keys)
 
 

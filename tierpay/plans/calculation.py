@@ -174,6 +174,18 @@ class Calculation:
             return self.portfolio.select(territories.SPINE).distinct()
         return territories.employee_spine(self.posts, self.customers)
 
+    @cached_property
+    def _account_tasks(self) -> int:
+        if "portfolio" in self._given:
+            return tasks_for(self.portfolio)
+        months = 1 if "month" in self.customers.columns else len(self.scope.months)
+        return tasks_for(self.customers, months * len(self.scope.roles))
+
+    def _crediting_load(self, facts: DataFrame) -> Load:
+        """A task that credits facts holds them once per role, and its customers' accounts."""
+        load = load_of(facts, "customer_key", len(self.scope.roles))
+        return load._replace(tasks=max(load.tasks, self._account_tasks))
+
     # Sales against targets
 
     @cached_property
@@ -190,7 +202,7 @@ class Calculation:
 
     @cached_property
     def sales_load(self) -> Load:
-        return load_of(self.sales, "customer_key")
+        return self._crediting_load(self.sales)
 
     @cached_property
     def sales_by_pack(self) -> DataFrame:
@@ -203,8 +215,8 @@ class Calculation:
     @cached_property
     def holder_load(self) -> Load:
         """What dealing the credited sales by ``employee_id`` takes."""
-        tasks = self.sales_load.tasks * len(self.scope.roles)
-        return Load(tasks, self._large_holders(tasks) if self.sales_load.tasks > 1 else ())
+        tasks = self.sales_load.tasks
+        return Load(tasks, self._large_holders(tasks) if tasks > 1 else ())
 
     @cached_property
     def customer_sales(self) -> DataFrame:
