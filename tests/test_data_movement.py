@@ -366,3 +366,13 @@ def test_sales_are_credited_in_more_tasks_for_more_roles(
         for roles in (None, ROLES)
     )
     assert together >= 3 * alone - 2
+
+
+def test_few_balances_meet_many_accounts_in_enough_tasks(
+    large, stored, example, tasks, monkeypatch
+):
+    monkeypatch.setattr("tierpay.operators.dealing.ROWS_PER_TASK", 2_000)
+    example.customers = [customer(key) for key in range(8_000)]
+    close = Calculation(Inputs(large, stored(**vars(example))), DEFAULT_RUN, roles=ROLES)
+    assert max(tasks(close.collections, "customer_key")) == 12
+    assert bag(close.collections.select("role", "paid")) == {(role, 9_200_000): 1 for role in ROLES}

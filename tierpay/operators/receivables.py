@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierpay.functions.decimals import ratio, totals
 from tierpay.functions.months import Month, dated_within, in_months, month_of_date
 from tierpay.functions.tiers import tier_value
-from tierpay.operators.dealing import dealt, gathered
+from tierpay.operators.dealing import Load, dealt, gathered
 from tierpay.operators.keys import CUSTOMER, EMPLOYEE, MONTH
 from tierpay.operators.territories import credit
 from tierpay.scheme import Scheme
@@ -59,15 +59,17 @@ def invoice_receivables(
     return together.groupBy(*EMPLOYEE, *names, *invoice).agg(*totals(*measures))
 
 
-def credited_balances(receivables: DataFrame, portfolio: DataFrame) -> DataFrame:
+def credited_balances(
+    receivables: DataFrame, portfolio: DataFrame, load: Load | None = None
+) -> DataFrame:
     """``due`` and ``paid`` per cutoff and customer, for every holder of the customer."""
     keys, measures = [*CUSTOMER, "cutoff_date"], ("due", "paid")
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(keys).agg(*totals(*measures))
 
-    instalments = receivables.select(*keys, *measures)
-    return credit(summed(gathered(instalments, "customer_key", summed)), portfolio, *measures)
+    instalments = gathered(receivables.select(*keys, *measures), "customer_key", summed, load)
+    return credit(summed(instalments), portfolio, *measures)
 
 
 def collection_ratio(credited: DataFrame) -> DataFrame:

@@ -285,7 +285,7 @@ class Calculation:
     @cached_property
     def balances(self) -> DataFrame:
         """The same dues and payments as ``invoices``, in fewer rows."""
-        return receivables.credited_balances(self.receivables, self.accounts)
+        return self._balances_of(self.receivables)
 
     @cached_property
     def collections(self) -> DataFrame:
@@ -295,9 +295,12 @@ class Calculation:
     @cached_property
     def collection_history(self) -> DataFrame:
         """Ratios and multipliers at every cutoff; ``is_final`` marks those that decide pay."""
-        balances = receivables.credited_balances(self.all_cutoffs, self.accounts)
+        balances = self._balances_of(self.all_cutoffs)
         return receivables.mark_final(self._collections_of(balances), self.all_cutoffs)
 
+    def _balances_of(self, rows: DataFrame) -> DataFrame:
+        return receivables.credited_balances(rows, self.accounts, self._crediting_load(rows))
+
     def _collections_of(self, balances: DataFrame) -> DataFrame:
         ratios = receivables.collection_ratio(balances)
         return receivables.collection_multiplier(ratios, self.scheme)

@@ -115,7 +115,7 @@ def incentive_cost_rollup(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, scheme: Scheme = DEFAULT_SCHEME
 ) -> DataFrame:
     """The month's cost by role and region with subtotals, and what weak collections forfeited."""
-    payouts = Calculation(Inputs(spark, data_dir), run, scheme, roles=ROLES).payouts
+    payouts = Calculation(Inputs(spark, data_dir), run, scheme, roles=ROLES).for_payouts().payouts
     level = F.lit(["role_region", "role", "region", "all"])[F.grouping_id().cast("int")]
     return (
         payouts.where(_STAFFED)
